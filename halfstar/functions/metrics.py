@@ -43,7 +43,8 @@ def pooled_mean(totals: str = "total", counts: str = "n") -> Column:
 
 def clip_to_scale(prediction: Column | str = "prediction") -> Column:
     """The prediction, limited to the range of the rating scale."""
-    return F.least(F.greatest(prediction, F.lit(RATING_SCALE[0])), F.lit(RATING_SCALE[-1]))
+    clipped = F.least(F.greatest(prediction, F.lit(RATING_SCALE[0])), F.lit(RATING_SCALE[-1]))
+    return F.when(F.isnotnull(prediction), clipped)
 
 
 def reported_rmse(value: Column | str = "rmse") -> Column:

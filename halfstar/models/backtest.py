@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from halfstar.defaults import MOVIE_USER_PENALTY
 from halfstar.functions.calendar import utc_year
 from halfstar.functions.literals import literal_array, pick
-from halfstar.functions.metrics import rmse
-from halfstar.models.terms import MOVIE, USER, Term, join_terms
+from halfstar.models.terms import MOVIE, USER, Term
 from halfstar.operators.features import rated_and_dated
+from halfstar.operators.lookup import lookup
 from halfstar.scratch import materialize
 
 
@@ -31,31 +31,39 @@ def yearly_backtest(ratings: DataFrame, penalty: float = MOVIE_USER_PENALTY) ->
     totals = accumulate(total for _, _, total in calendar[:-1])
     means = [total / n for total, n in zip(totals, sizes)]
 
-    by_movie = _yearly_effects(rows, MOVIE, test_years, penalty, lambda i: f"rating - {means[i]}D")
+    by_movie = materialize(
+        _yearly_effects(rows, MOVIE, test_years, penalty, lambda i: f"rating - {means[i]}D")
+    )
+    rows = lookup(rows, by_movie, MOVIE.key)
     by_user = _yearly_effects(
-        join_terms(rows, [(MOVIE, by_movie)]),
-        USER,
-        test_years,
-        penalty,
-        lambda i: f"rating - {means[i]}D - movie_effects[{i}]",
+        rows, USER, test_years, penalty, lambda i: f"rating - {means[i]}D - movie_effects[{i}]"
     )
 
+    # A user's ratings of one year share their user effect, so a few sums stand in for them.
     slot = F.expr(f"int(array_position({literal_array(test_years, 'int')}, year)) - 1")
-    tested = rows.withColumn("slot", slot).where("slot >= 0")
-    scored = join_terms(tested, [(MOVIE, by_movie), (USER, by_user)]).select(
-        F.col("year").alias("test_year"),
-        "slot",
-        "rating",
-        pick(means, "slot").alias("mean"),
-        F.get("movie_effects", "slot").alias("movie_effect"),
-        F.get("user_effects", "slot").alias("user_effect"),
+    user_years = (
+        rows.withColumn("slot", slot)
+        .where("slot >= 0")
+        .withColumn("deviation", F.col("rating") - pick(means, "slot"))
+        .withColumn("error", F.expr("deviation - zeroifnull(movie_effects[slot])"))
+        .groupBy("user_id", "slot")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count(movie_effects[slot]) AS n_known"),
+            F.expr("sum(deviation * deviation) AS d2"),
+            F.expr("sum(error) AS e1"),
+            F.expr("sum(error * error) AS e2"),
+        )
     )
-    prediction = F.expr("mean + zeroifnull(movie_effect) + zeroifnull(user_effect)")
-    return scored.groupBy("test_year", pick(sizes, "slot", "bigint").alias("n_train")).agg(
-        F.count("*").alias("n_test"),
-        F.expr("count_if(movie_effect IS NULL OR user_effect IS NULL) AS n_cold"),
-        rmse(prediction).alias("rmse"),
-        rmse("mean").alias("mean_rmse"),
+    scored = user_years.join(by_user, "user_id").withColumn("u", F.get("user_effects", "slot"))
+    return scored.groupBy(
+        pick(test_years, "slot", "int").alias("test_year"),
+        pick(sizes, "slot", "bigint").alias("n_train"),
+    ).agg(
+        F.expr("sum(n) AS n_test"),
+        F.expr("sum(n - nvl2(u, n_known, 0)) AS n_cold"),
+        F.expr("sqrt(sum(e2 + zeroifnull(u * (n * u - 2 * e1))) / sum(n)) AS rmse"),
+        F.expr("sqrt(sum(d2) / sum(n)) AS mean_rmse"),
     )
 
 
@@ -72,4 +80,4 @@ def _yearly_effects(
         for i, year in enumerate(test_years)
     )
     by_year = F.expr(f"CAST(array({effects}) AS ARRAY<double>) AS {term.name}_effects")
-    return materialize(rows.groupBy(term.key).agg(by_year))
+    return rows.groupBy(term.key).agg(by_year)

@@ -4,9 +4,15 @@
 
 The best user effects follow in closed form from the others, so they are eliminated, and the rest is
 solved by conjugate gradients with a diagonal preconditioner (Hestenes and Stiefel, 1952). Unlike
-refitting the terms in turn, that doesn't crawl when one user and movie share many ratings or when
-genres and year compete with the movie effect. The vectors are tables; only dot products leave the
-cluster.
+refitting the terms in turn, that doesn't crawl when one user and movie share many ratings. The
+vectors are tables; only their dot products are collected.
+
+Traits of the movie, genres and year, compete with the movie effect for the same ratings. So the
+solver works with movie values that already give way to the traits::
+
+    movie effect = value - n / (n + penalty) * (the sum of the movie's trait effects)
+
+which makes the two nearly independent, and a few iterations enough.
 """
 
 from __future__ import annotations
@@ -19,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import EffectModel
-from halfstar.models.terms import USER, Recipe, Term, join_terms
+from halfstar.models.terms import GENRES, MOVIE, MOVIE_USER, USER, YEAR, Recipe, Term, join_terms
+from halfstar.operators.combine import append_rows
 from halfstar.operators.features import rated
 from halfstar.scratch import discard, materialize
 
@@ -36,66 +43,87 @@ class JointFit:
     objective: float
 
     def report(self) -> dict[str, float]:
-        return {
-            "iterations": self.iterations,
-            "converged": self.converged,
-            "objective": self.objective,
-        }
+        return {name: getattr(self, name) for name in ("iterations", "converged", "objective")}
 
 
-class _ReducedSystem:
-    """The normal equations of all terms but the user's, applied by passes over the ratings.
+class _NormalEquations:
+    """The equations of the movies and their traits, applied by passes over the ratings.
 
-    A vector is a table with a row per group: ``term``, the terms' keys and a value column.
+    A vector is a column of a table with one row per ``term`` and group. A trait's row has only its
+    own key; a movie's row also has the keys of its traits.
     """
 
-    def __init__(self, cells: DataFrame, terms: Sequence[Term], penalty: float):
-        self.cells, self.terms, self.penalty = cells, terms, penalty
-        self.group = ["term", *(term.key for term in terms)]
+    def __init__(self, ratings: DataFrame, traits: Sequence[Term], penalty: float):
+        self.ratings, self.traits, self.penalty = ratings, traits, f"{penalty}D"
+        self.keys = [term.key for term in (MOVIE, *traits)]
+        self.trust = f"n / (n + {self.penalty})"
 
-    def part(self, vector: DataFrame, term: Term) -> DataFrame:
-        """The rows of one term."""
-        return vector.where(F.col("term") == term.name)
+    def part(self, vectors: DataFrame, term: Term) -> DataFrame:
+        return vectors.where(F.col("term") == term.name)
 
-    def tables(self, vector: DataFrame, column: str) -> list[tuple[Term, DataFrame]]:
-        """A vector as one lookup table per term."""
-        return [
-            (term, self.part(vector, term).selectExpr(term.key, f"{column} AS _{term.name}"))
-            for term in self.terms
+    def per_movie(self, vectors: DataFrame, column: str) -> DataFrame:
+        """What a vector means for each movie: its own ``effect``, and ``shift`` with its traits."""
+        tables = [
+            (term, self.part(vectors, term).selectExpr(term.key, f"{column} AS _{term.name}"))
+            for term in self.traits
         ]
+        of_traits = " + ".join(f"_{term.name}" for term in self.traits) or "0"
+        effect = f"{column} - {self.trust} * ({of_traits})"
+        movies = join_terms(self.part(vectors, MOVIE), tables).selectExpr(
+            *self.keys, "n", f"{effect} AS effect", f"{effect} + {of_traits} AS shift"
+        )
+        return materialize(movies) if tables else movies
 
-    def explained(self) -> str:
-        """What the looked-up `tables` add to all ratings of a cell."""
-        return f"n * ({' + '.join(f'_{term.name}' for term in self.terms)})"
+    def shifted(self, movies: DataFrame) -> list[tuple[Term, DataFrame]]:
+        return [(MOVIE, movies.select(MOVIE.key, "shift"))]
 
-    def user_effects(self, tables: Sequence[tuple[Term, DataFrame]], amount: str) -> DataFrame:
-        """The user effects that best explain ``amount``, an expression over a cell."""
-        by_user = join_terms(self.cells, tables).groupBy(USER.key)
-        effect = F.expr(f"sum({amount}) / (sum(n) + {self.penalty}D) AS effect")
-        return materialize(by_user.agg(F.sum("n").alias("n"), effect))
+    def user_effects(self, amount: str, tables: Sequence[tuple[Term, DataFrame]]) -> DataFrame:
+        """The user effects that best explain ``amount``, an expression over a rating's row."""
+        by_user = join_terms(self.ratings, tables).groupBy(USER.key)
+        effect = F.expr(f"sum({amount}) / (count(*) + {self.penalty}) AS effect")
+        return materialize(by_user.agg(F.count("*").alias("n"), effect))
 
     def remainder(
-        self, tables: Sequence[tuple[Term, DataFrame]], amount: str, users: DataFrame
+        self, amount: str, tables: Sequence[tuple[Term, DataFrame]], users: DataFrame
     ) -> DataFrame:
-        """Contributions to each group's ``n`` and ``value``, the sum of what ``users`` leave."""
-        rows = join_terms(self.cells, [*tables, (USER, users.drop("n"))])
-        pooled = rows.groupBy(*self.group[1:]).agg(
-            F.sum("n").alias("n"), F.expr(f"sum({amount} - n * effect) AS value")
+        """Per movie, its ``n`` ratings and the sum ``rest`` of what ``users`` leave of ``amount``."""
+        by_movie = join_terms(self.ratings, [*tables, (USER, users.drop("n"))]).groupBy(MOVIE.key)
+        return by_movie.agg(F.count("*").alias("n"), F.expr(f"sum({amount} - effect) AS rest"))
+
+    def pull(self, movies: DataFrame) -> DataFrame:
+        """Each movie's share in the ``pull`` on itself and on its traits, and in their ``weight``."""
+        on_movie = f"(rest + {self.penalty} * effect)"
+        terms = F.explode(F.lit([term.name for term in (MOVIE, *self.traits)]))
+        return movies.withColumn("term", terms).selectExpr(
+            "term",
+            *(
+                f"if(term IN ('movie', '{term.name}'), {term.key}, NULL) AS {term.key}"
+                for term in (MOVIE, *self.traits)
+            ),
+            "n",
+            f"if(term = 'movie', n, {self.penalty} * {self.trust}) AS weight",
+            f"if(term = 'movie', {on_movie}, rest - {self.trust} * {on_movie}) AS pull",
         )
-        per_term = pooled.withColumn("term", F.explode(F.lit([term.name for term in self.terms])))
-        own_keys = (f"if(term = '{t.name}', {t.key}, NULL) AS {t.key}" for t in self.terms)
-        return per_term.selectExpr("term", *own_keys, "n", "value")
-
-    def with_product(self, state: DataFrame) -> DataFrame:
-        """Add ``product``: the system's matrix times the column ``direction``."""
-        tables = self.tables(state, "direction")
-        users = self.user_effects(tables, self.explained())
-        parts = self.remainder(tables, self.explained(), users).drop("n")
-        carried = (F.max(name).alias(name) for name in state.columns if name not in self.group)
-        product = F.expr(f"sum(value) + {self.penalty}D * max(direction) AS product")
-        merged = state.unionByName(parts, allowMissingColumns=True)
-        result = materialize(merged.groupBy(*self.group).agg(*carried, product))
-        discard(users)
+
+    def start(self, users: DataFrame, catalog: DataFrame | None) -> DataFrame:
+        """Each group's ``n``, diagonal ``scale`` and ``residual`` while only ``users`` have effects."""
+        remainder = self.remainder("deviation", [], users).withColumn("effect", F.lit(0.0))
+        by_group = self.pull(join_terms(remainder, [], catalog, also_keys=self.keys))
+        sums = "sum(n) n", f"sum(weight) + {self.penalty} AS scale", "sum(pull) AS residual"
+        return materialize(by_group.groupBy("term", *self.keys).agg(*map(F.expr, sums)))
+
+    def with_product(self, vectors: DataFrame) -> DataFrame:
+        """Add ``product``: the equations' matrix times the vector ``direction``."""
+        movies = self.per_movie(vectors, "direction")
+        users = self.user_effects("shift", self.shifted(movies))
+        remainder = self.remainder("shift", self.shifted(movies), users).drop("n")
+        pulls = self.pull(remainder.join(movies, MOVIE.key)).drop("n", "weight")
+
+        group = ["term", *self.keys]
+        carried = (F.max(name).alias(name) for name in vectors.columns if name not in group)
+        product = f"sum(pull) + if(term = 'movie', 0, {self.penalty} * max(direction)) AS product"
+        result = materialize(append_rows([vectors, pulls]).groupBy(*group).agg(*carried, F.expr(product)))
+        discard(movies, users)
         return result
 
 
@@ -104,68 +132,69 @@ def fit_jointly(
     terms: Sequence[Term],
     penalty: float,
     movies: DataFrame | None = None,
-    effect_tolerance: float = 2e-4,
+    effect_tolerance: float = 3e-4,
     objective_tolerance: float = 0.0,
     max_iterations: int = 200,
 ) -> JointFit:
-    """Minimise the penalized squared error over ``terms``, which include the user and another.
+    """Minimise the penalized squared error over movie and user, and perhaps genres and year.
 
-    It stops once an iteration moves no effect by more than ``effect_tolerance``, or two in a row
-    together lower the objective by less than the share ``objective_tolerance``.
+    It stops after an iteration that moves no value by more than ``effect_tolerance``, or that
+    lowers the objective by less than the share ``objective_tolerance``.
     """
-    others = [term for term in terms if term != USER]
-    if USER not in terms or not others or penalty <= 0:
-        raise ValueError("a joint fit needs the user term, another term and a positive penalty")
-    train, keys = rated(train), [term.key for term in terms]
+    traits = [term for term in terms if term in (GENRES, YEAR)]
+    if set(terms) - set(traits) != set(MOVIE_USER) or penalty <= 0:
+        raise ValueError("a joint fit takes movie, user, genres and year, and a positive penalty")
+    train = rated(train)
     n, mean, variance = train.agg(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
-    cells = materialize(
-        join_terms(train, [], movies, also_keys=keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.sum(F.col("rating") - mean).alias("total"))
-    )
-    system = _ReducedSystem(cells, others, penalty)
-
-    users = system.user_effects([], "total")
-    gain = users.agg(F.expr(f"sum(effect * effect * (n + {penalty}D))")).first()[0]
-    objectives = [n * variance - gain if n else 0.0]
-    by_group = system.remainder([], "total", users).groupBy(*system.group)
-    stored = materialize(by_group.agg(F.sum("n").alias("n"), F.sum("value").alias("residual")))
-    scale = f"(n + {penalty}D)"
-    state = stored.selectExpr("*", "0D AS effect", f"residual / {scale} AS direction")
-
-    converged = False
-    while not converged and len(objectives) <= max_iterations:
-        previous, stored = stored, system.with_product(state)
-        discard(previous)
-        dot = stored.selectExpr(
-            f"sum(residual * residual / {scale}) AS rr",
-            f"sum(residual * product / {scale}) AS rp",
-            f"sum(product * product / {scale}) AS pp",
-            "sum(direction * product) AS curvature",
-            "max(abs(direction)) AS reach",
-        ).first()
-        step = dot.rr / dot.curvature if dot.curvature else 0.0
-        # The next residual's norm follows from these dot products, which saves a pass.
-        momentum = 1 - step * (2 * dot.rp - step * dot.pp) / dot.rr if step else 0.0
-        next_residual = f"(residual - {step}D * product)"
-        state = stored.selectExpr(
-            *system.group,
-            "n",
-            f"{next_residual} AS residual",
-            f"effect + {step}D * direction AS effect",
-            f"{next_residual} / {scale} + {momentum}D * direction AS direction",
-        )
-        objectives.append(objectives[-1] - step * (dot.rr or 0.0))
-        log.info("joint fit, iteration %d: objective %.6f", len(objectives) - 1, objectives[-1])
-        settled = step * (dot.reach or 0.0) <= effect_tolerance
-        flat = len(objectives) > 2 and objectives[-3] < objectives[-1] * (1 + objective_tolerance)
-        converged = settled or flat
+    deviations = train.select(USER.key, MOVIE.key, (F.col("rating") - mean).alias("deviation"))
+    system = _NormalEquations(deviations, traits, penalty)
 
+    users = system.user_effects("deviation", [])
+    gain = users.agg(F.expr(f"sum(effect * effect * (n + {penalty}D))")).first()[0]
+    objective = n * variance - gain if n else 0.0
+    stored = system.start(users, movies)
+    vectors = stored.selectExpr("*", "0D AS value", "residual / scale AS direction")
     discard(users)
-    tables = {term: system.part(state, term).select(term.key, "n", "effect") for term in others}
-    tables[USER] = system.user_effects(system.tables(state, "effect"), f"total - {system.explained()}")
-    discard(cells)
-    model = EffectModel(Recipe.of(terms, penalty), n, mean, {term: tables[term] for term in terms})
-    fit = JointFit(model, len(objectives) - 1, converged, objectives[-1])
+
+    iterations, converged = 0, n == 0
+    while not converged and iterations < max_iterations:
+        previous, stored = stored, system.with_product(vectors)
+        discard(previous)
+        vectors, gain, movement = _descend(stored)
+        iterations, objective = iterations + 1, objective - gain
+        converged = movement <= effect_tolerance or gain < objective_tolerance * objective
+        log.info("joint fit, iteration %d: objective %.6f", iterations, objective)
+
+    solved = system.per_movie(vectors, "value")
+    tables = {
+        MOVIE: solved.select(MOVIE.key, "n", "effect"),
+        USER: system.user_effects("deviation - shift", system.shifted(solved)),
+        **{t: system.part(vectors, t).selectExpr(t.key, "n", "value AS effect") for t in traits},
+    }
+    model = EffectModel(Recipe.of(list(tables), penalty), n, mean, tables)
+    fit = JointFit(model, iterations, converged, objective)
     log.log(logging.INFO if converged else logging.WARNING, "joint fit ended: %s", fit.report())
     return fit
+
+
+def _descend(vectors: DataFrame) -> tuple[DataFrame, float, float]:
+    """One conjugate-gradient step: the new vectors, the objective's fall and the largest move."""
+    dot = vectors.selectExpr(
+        "sum(residual * residual / scale) AS rr",
+        "sum(residual * product / scale) AS rp",
+        "sum(product * product / scale) AS pp",
+        "sum(direction * product) AS curvature",
+        "max(abs(direction)) AS reach",
+    ).first()
+    if not dot.rr or not dot.curvature:
+        return vectors.drop("product"), 0.0, 0.0
+    step = dot.rr / dot.curvature
+    # The next residual's norm follows from these dot products, which saves a pass.
+    momentum = 1 - step * (2 * dot.rp - step * dot.pp) / dot.rr
+    residual = f"(residual - {step}D * product)"
+    moved = {
+        "value": F.expr(f"value + {step}D * direction"),
+        "residual": F.expr(residual),
+        "direction": F.expr(f"{residual} / scale + {momentum}D * direction"),
+    }
+    return vectors.withColumns(moved).drop("product"), step * dot.rr, step * dot.reach

@@ -3,56 +3,66 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from statistics import mean
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.defaults import RATING_SCALE
 from halfstar.functions.catalog import genre_tags, release_year
 from halfstar.functions.metrics import clip_to_scale
+from halfstar.scratch import materialize
 from halfstar.sources.store import Store, Version
 
 # Tags are hashed, so the number of weights stays fixed however many odd tags a catalog has.
 CONTENT_FEATURES = 512
 
 
-def content_words(movies: DataFrame) -> DataFrame:
-    """Add ``words``: a movie's tags and its release decade, marked by a pipe, which no tag has."""
+def _with_features(movies: DataFrame) -> DataFrame:
+    """Add the indicator vector ``features`` of a movie's tags and its release decade."""
+    # The pipe keeps a decade apart from the tags, none of which can contain one.
     decade = F.format_string("|%d", F.floor(release_year() / 10))
-    return movies.withColumn("words", F.array_append(F.coalesce(genre_tags(), F.array()), decade))
-
-
-def content_vector(rows: DataFrame, name: str) -> DataFrame:
-    """Add the indicator vector of ``words`` as the column ``name``."""
-    hasher = HashingTF(inputCol="words", outputCol=name, numFeatures=CONTENT_FEATURES, binary=True)
-    return hasher.transform(rows)
+    words = F.array_append(F.coalesce(genre_tags(), F.array()), decade)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=CONTENT_FEATURES)
+    return hasher.transform(movies.withColumn("words", words))
 
 
 @dataclass(frozen=True)
 class MoviePrior:
-    """A ridge regression of movies' mean ratings on their tags and release decade."""
+    """A ridge regression of movies' mean ratings on their tags and release decade.
+
+    If no listed movie had ratings there is no regression, and the prior is the middle of the scale.
+    """
 
-    regression: LinearRegressionModel
+    regression: LinearRegressionModel | None
 
     def predict(self, movies: DataFrame) -> DataFrame:
         """Add ``prior_rating``, which is on the rating scale even without tags or year."""
-        scored = self.regression.transform(content_vector(content_words(movies), "features"))
+        if self.regression is None:
+            return movies.withColumn("prior_rating", F.lit(mean(RATING_SCALE)))
+        scored = self.regression.transform(_with_features(movies))
         return scored.select(*movies.columns, clip_to_scale().alias("prior_rating"))
 
     def save(self, store: Store) -> Version:
+        if self.regression is None:
+            return store.publish(notes={"regression": None})
         part = store.new_part("regression")
         self.regression.save(f"{store.root}/{part}")
         return store.publish(notes={"regression": part})
 
     @classmethod
     def load(cls, version: Version) -> MoviePrior:
-        return cls(LinearRegressionModel.load(version.locate("regression")))
+        stored = version.notes["regression"]
+        return cls(LinearRegressionModel.load(version.locate("regression")) if stored else None)
 
 
 def fit_movie_prior(means: DataFrame, movies: DataFrame, regularization: float = 0.002) -> MoviePrior:
     """Learn from `movie_means`. Movies weigh the same, so that hits don't speak for the rest."""
-    examples = content_vector(content_words(movies.join(means, "movie_id")), "features")
+    examples = materialize(_with_features(movies.join(means, "movie_id")).select("features", "mean_rating"))
+    if examples.isEmpty():
+        return MoviePrior(None)
     learner = LinearRegression(
         labelCol="mean_rating", regParam=regularization, solver="normal", standardization=False
     )

@@ -59,6 +59,30 @@ class _Totals:
     def effect(self, recipe: Recipe) -> str:
         return f"{self.sum_at(self.slot(recipe))} / ({self.count} + {recipe.penalties[self.depth]}D)"
 
+    def effect_by_lane(self, recipes: Sequence[Recipe | None]) -> str:
+        """The effect under the recipe at the column ``lane``; 0 for an unseen group."""
+        slots = literal_array([self.slot(recipe) if recipe else 0 for recipe in recipes], "int")
+        penalties = literal_array([recipe.penalties[-1] if recipe else 0 for recipe in recipes], "double")
+        return f"coalesce({self.sum_at(f'{slots}[lane]')} / ({self.count} + {penalties}[lane]), 0D)"
+
+
+def _share_lanes(recipes: Sequence[Recipe]) -> tuple[list[dict], list[int]]:
+    """Put recipes in the same lane if they agree wherever they begin with the same terms.
+
+    A lane computes each effect once, however many nested models use it. Returns the lanes, which
+    map leading terms to their recipe, and each recipe's lane.
+    """
+    lanes: list[dict[tuple[Term, ...], Recipe]] = []
+    lane_of = []
+    for recipe in recipes:
+        heads = {recipe.terms[: i + 1]: recipe.first(i + 1) for i in range(len(recipe.terms))}
+        free = (i for i, lane in enumerate(lanes) if heads | lane == lane | heads)
+        lane_of.append(next(free, len(lanes)))
+        if lane_of[-1] == len(lanes):
+            lanes.append({})
+        lanes[lane_of[-1]] |= heads
+    return lanes, lane_of
+
 
 class Sweep:
     """The fits of many recipes to the same ratings. Rows without a rating are ignored.
@@ -69,10 +93,15 @@ class Sweep:
     def __init__(
         self, train: DataFrame, recipes: Iterable[Recipe], movies: DataFrame | None = None
     ):
-        self.recipes = list(recipes)
         self._train = rated(train)
         self._movies = movies
         self.n, self.mean = self._train.agg(F.count("*"), F.avg("rating")).first()
+        self._computed: dict[tuple, _Totals] = {}
+        self.refit(recipes)
+
+    def refit(self, recipes: Iterable[Recipe]) -> None:
+        """Switch to other recipes. Aggregations that they share with earlier ones aren't repeated."""
+        self.recipes = list(recipes)
         self._stages: dict[tuple[Term, ...], _Totals] = {}
         self._fit_from(0, self.recipes, self._as_totals(self._train))
 
@@ -92,38 +121,43 @@ class Sweep:
         Gives one row per recipe: its position as ``recipe``, ``rmse`` and the rows scored as ``n``.
         An unseen group of a coarse term adds 0.
         """
-        tables = [(terms[-1], self._stages[terms].table) for terms in sorted(self._stages, key=len)]
+        stages = sorted(self._stages.items(), key=lambda item: (len(item[0]), item[1].name))
+        tables = [(terms[-1], stage.table) for terms, stage in stages]
         unfitted = [term for term in MOVIE_USER if all(term != fitted for fitted, _ in tables)]
         seen = seen_values(self._train, [term.key for term in unfitted])
         tables += [(term, seen[term.key]) for term in unfitted]
         source = self._as_totals(rated(holdout))
         rows = join_terms(source.table, tables, self._movies, known_only=True)
 
-        # Rows are repeated per recipe only inside a task, between the joins and the partial sums.
-        error = F.col(source.sum_at(0))
-        for terms, stage in sorted(self._stages.items(), key=lambda item: item[1].name):
-            users = [r if r.terms[: len(terms)] == terms else None for r in self.recipes]
-            slots = literal_array([stage.slot(r) if r else 0 for r in users], "int")
-            penalties = literal_array([r and r.penalties[stage.depth] for r in users], "double")
-            effect = f"{stage.sum_at(f'{slots}[recipe]')} / ({stage.count} + {penalties}[recipe])"
-            error -= F.expr(f"zeroifnull({effect})")
-        squares = rows.selectExpr(
-            "*", f"explode({literal_array(range(len(self.recipes)), 'int')}) AS recipe"
-        ).select("recipe", F.pow(error, 2).alias("square"))
-
-        # Each recipe keeps its row even if there is nothing to score.
-        placeholders = holdout.sparkSession.range(0, len(self.recipes), 1, 1).selectExpr(
-            "int(id) AS recipe", "double(NULL) AS square"
+        # A row is repeated per lane only inside a task, between the joins and the partial sums.
+        lanes, lane_of = _share_lanes(self.recipes)
+        effects = rows.selectExpr("*", f"explode({literal_array(range(len(lanes)), 'int')}) lane")
+        effects = effects.withColumns(
+            {
+                f"_{stage.name}": F.expr(stage.effect_by_lane([lane.get(terms) for lane in lanes]))
+                for terms, stage in stages
+            }
         )
-        return (
-            squares.unionByName(placeholders)
-            .groupBy("recipe")
-            .agg(F.sqrt(F.avg("square")).alias("rmse"), F.count("square").alias("n"))
+        models = list(dict.fromkeys(recipe.terms for recipe in self.recipes))
+        errors = (
+            " - ".join([source.sum_at(0), *(f"_{stage.name}" for _, stage in self._stages_of(terms))])
+            for terms in models
+        )
+        rmses = ", ".join(f"sqrt(avg(pow({error}, 2)))" for error in errors)
+        by_lane = effects.groupBy("lane").agg(F.expr(f"array({rmses}) rmses"), F.count("*").alias("n"))
+
+        # The global aggregate has a row even if nothing was scored, so every recipe gets one.
+        summary = by_lane.selectExpr(
+            "map_from_entries(collect_list(struct(lane, rmses))) AS rmses", "zeroifnull(max(n)) AS n"
         )
+        model_of = literal_array([models.index(recipe.terms) for recipe in self.recipes], "int")
+        return summary.selectExpr(
+            "*", f"posexplode({literal_array(lane_of, 'int')}) AS (recipe, lane)"
+        ).selectExpr("recipe", f"rmses[lane][{model_of}[recipe]] AS rmse", "n")
 
     def discard(self) -> None:
         """Free the fitted tables. Results that still read them become unusable."""
-        discard(*(stage.table for stage in self._stages.values()))
+        discard(*(totals.table for totals in self._computed.values()))
 
     def _as_totals(self, ratings: DataFrame) -> _Totals:
         """Single ratings as groups of one, with only the mean taken off."""
@@ -155,6 +189,9 @@ class Sweep:
     ) -> _Totals:
         """Sum what the first ``depth`` terms of each recipe leave, by the keys of ``by``."""
         after = list(dict.fromkeys(recipe.first(depth) for recipe in recipes))
+        request = (tuple(by), frozenset(after))
+        if request in self._computed:
+            return self._computed[request]
         stages = self._stages_of(after[0].terms)[source.depth :]
         keys = [term.key for term in by]
         tables = [(term, stage.table) for term, stage in stages]
@@ -173,7 +210,8 @@ class Sweep:
             F.sum(source.count).alias(f"_{name}_n"),
             F.expr(f"array({sums})" if len(after) > 1 else sums).alias(f"_{name}_sums"),
         )
-        return _Totals(name, materialize(totals), after)
+        self._computed[request] = _Totals(name, materialize(totals), after)
+        return self._computed[request]
 
 
 def fit_model(

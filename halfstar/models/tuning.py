@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -184,16 +184,16 @@ def search_penalties(
     scores: dict[Recipe, float | None] = {}
     explored: list[Recipe] = []
     centre = Recipe.of(terms, min(choices, key=lambda choice: abs(choice - start)))
+    sweep = Sweep(train, [], movies)
     while True:
         lines = [[centre, *(centre.with_penalty(i, c) for c in choices)] for i in positions]
-        if unscored := [r for r in dict.fromkeys(sum(lines, [])) if r not in scores]:
-            sweep = Sweep(train, unscored, movies)
-            scores.update(_scores(sweep, holdout))
-            sweep.discard()
+        sweep.refit(dict.fromkeys(chain(*lines)))
+        scores.update(_scores(sweep, holdout))
         explored.append(centre)
 
-        rival = _best_of(sum(lines, []), scores)
+        rival = _best_of(sweep.recipes, scores)
         if scores[centre] is None or scores[centre] - scores[rival] <= tolerance:
+            sweep.discard()
             return centre, scores[centre]
         combined = Recipe.of(terms, [_best_of(lines[i], scores).penalties[i] for i in positions])
         progressing = _best_of(explored, scores) == centre and combined not in explored

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from halfstar.defaults import FIRST_RELEASE_YEAR, MAIN_GENRES
 from halfstar.functions.calendar import utc_year
 from halfstar.functions.catalog import release_year
+from halfstar.functions.metrics import pooled_mean
 from halfstar.operators.combine import append_rows
 from halfstar.operators.lookup import lookup
-from halfstar.operators.profile import count_by
 from halfstar.operators.ranking import top_with_ties
 from halfstar.scratch import materialize
 
@@ -31,31 +31,41 @@ def exploration_summary(
 ) -> DataFrame:
     """Rows, exact distinct users and movies, and mean rating for every group of every section.
 
-    A group is named by its ``section`` and by a ``label`` or a ``number``. All sections together
-    read the ratings twice: once condensed per movie, and once to count distinct users.
+    A group is named by its ``section`` and by a ``label`` or a ``number``. Ratings are condensed
+    per movie for every figure but the distinct users, which all sections count in a single pass.
     """
     rows = ratings.select("user_id", "movie_id", "rating", utc_year().alias("rating_year"))
-    cells = materialize(count_by(rows, "movie_id", "rating", "rating_year"))
-    of_movie = materialize(_movie_groups(cells, movies, top_titles, genres, first_year))
-
-    of_row = F.array(
-        _group("all"),
-        _group("rating", number="rating"),
-        F.when(F.isnotnull("rating_year"), _group("rating_year", number="rating_year")),
+    by_value = _group("rating", number="rating")
+    by_year = F.when(F.isnotnull("rating_year"), _group("rating_year", number="rating_year"))
+
+    def per_movie(*keys: str) -> DataFrame:
+        sums = "count(*) AS n", "count(rating) AS rated", "sum(rating) AS total"
+        return rows.groupBy("movie_id", *keys).agg(*map(F.expr, sums))
+
+    def figures(table: DataFrame, groups: Column, *aggregates: Column) -> DataFrame:
+        members = table.select("*", F.inline(groups)).where("section IS NOT NULL")
+        return members.groupBy(*_GROUP).agg(*aggregates)
+
+    totals = materialize(per_movie())
+    described = materialize(_with_groups(totals, movies, top_titles, genres, first_year))
+    movie_cells = [
+        described,
+        per_movie("rating").withColumn("groups", F.array(by_value)),
+        per_movie("rating_year").withColumn("groups", F.array(by_year)),
+    ]
+    of_movies = figures(
+        append_rows(movie_cells),
+        F.col("groups"),
+        F.sum("n").alias("n"),
+        F.count("*").alias("n_movies"),
+        pooled_mean(counts="rated").alias("mean_rating"),
     )
-
-    def figures(table: DataFrame, *aggregates: str) -> DataFrame:
-        members = lookup(table, of_movie, "movie_id").select("*", F.inline(F.concat(of_row, "groups")))
-        return members.where("section IS NOT NULL").groupBy(*_GROUP).agg(*map(F.expr, aggregates))
-
-    from_cells = figures(
-        cells,
-        "sum(n) AS n",
-        "count(DISTINCT movie_id) AS n_movies",
-        "sum(n * rating) / sum(n) FILTER (WHERE rating IS NOT NULL) AS mean_rating",
+    of_users = figures(
+        lookup(rows, described.select("movie_id", "groups"), "movie_id"),
+        F.concat(F.array(by_value, by_year), "groups"),
+        F.count_distinct("user_id").alias("n_users"),
     )
-    from_rows = figures(rows, "count(DISTINCT user_id) AS n_users")
-    merged = append_rows([from_cells, from_rows]).groupBy(*_GROUP)
+    merged = append_rows([of_movies, of_users]).groupBy(*_GROUP)
     summary = merged.agg(*(F.max(name).alias(name) for name in _FIGURES))
     return summary.withColumn("section", F.get(F.lit(list(SECTIONS)), "section"))
 
@@ -69,17 +79,18 @@ def _group(section: str, label: Column | None = None, number: str = "NULL") -> C
     )
 
 
-def _movie_groups(
-    cells: DataFrame, movies: DataFrame, top_titles: int, genres: Sequence[str], first_year: int
+def _with_groups(
+    totals: DataFrame, movies: DataFrame, top_titles: int, genres: Sequence[str], first_year: int
 ) -> DataFrame:
-    """For each rated movie, the ``groups`` that its title and genres put its ratings in."""
-    counts = cells.groupBy("movie_id").agg(F.sum("n").alias("n")).join(movies, "movie_id", "left")
+    """Add the ``groups`` that all ratings of a movie belong to."""
+    counts = totals.join(movies, "movie_id", "left")
     by_title = counts.groupBy("title").agg(F.sum("n").alias("n"))
     leaders = materialize(top_with_ties(by_title, "n", top_titles).drop("n"))
     described = lookup(counts, leaders, "title", null_safe=True).withColumn("year", release_year())
     groups = F.array(
+        _group("all"),
         F.when(F.isnotnull("place"), _group("top_title", F.col("title"))),
         F.when(F.col("year") >= first_year, _group("release_year", number="year")),
         *(F.when(F.col("genres").contains(name), _group("genre", F.lit(name))) for name in genres),
     )
-    return described.select("movie_id", F.array_compact(groups).alias("groups"))
+    return described.select(*totals.columns, F.array_compact(groups).alias("groups"))

@@ -12,22 +12,27 @@ from pyspark import cloudpickle
 # Executors can run the task without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARTNER_SCHEMA = (
-    "movie_id bigint, similar_id bigint, common bigint, dot double,"
-    " busy_common bigint, busy_dot double"
-)
+PARTNER_COLUMNS = {
+    "movie_id": "bigint",
+    "similar_id": "bigint",
+    "common": "double",
+    "dot": "double",
+    "busy_common": "double",
+    "busy_dot": "double",
+}
 
-# A task holds about this many products, or candidate pairs, at a time.
-_RUN_LENGTH = 1 << 17
+# A task holds about this many products, or new candidate pairs, at a time.
+_RUN_LENGTH = 1 << 15
 
 
 def best_partners(
     tile: pd.DataFrame, busy_columns: Sequence[str], k: int, min_common: int, min_similarity: float
 ) -> pd.DataFrame:
     """Each movie's ``k`` best partners in the tile, or the partial sums of a slice of a tile."""
-    ids, first, movie = np.unique(tile["movie_id"], return_index=True, return_inverse=True)
-    busy = tile.iloc[first][list(busy_columns)].to_numpy(float)
-    busy_bits = np.isfinite(busy) @ (1 << np.arange(len(busy_columns)))
+    movie, ids = pd.factorize(tile["movie_id"].to_numpy(), sort=True)
+    busy = np.empty((len(ids), len(busy_columns)))
+    busy[movie] = tile[list(busy_columns)]
+    busy_bits = (np.isfinite(busy) @ (1 << np.arange(len(busy_columns)))).astype(np.uint8)
     busy = np.nan_to_num(busy)
     if tile["high"].iloc[0] < 0:
         min_common, min_similarity = 0, -np.inf
@@ -35,51 +40,52 @@ def best_partners(
     # A pair is worth keeping only if it reaches the k-th best similarity of one of its movies.
     floor = np.full(len(ids), min_similarity, float)
     kept, fresh = [], 0
-    for one, other, common, dot in _pair_sums(tile, movie, len(ids)):
+    for one, other, common, dot in _pair_sums(tile, movie):
         busy_common = np.bitwise_count(busy_bits[one] & busy_bits[other])
-        at = np.flatnonzero(common + busy_common >= min_common)
-        busy_dot = np.einsum("ij,ij->i", busy[one[at]], busy[other[at]])
-        for own, partner in ((one[at], other[at]), (other[at], one[at])):
-            columns = own, partner, common[at], dot[at], busy_common[at], busy_dot
-            kept.append(np.column_stack(columns)[dot[at] + busy_dot >= floor[own]])
-            fresh += len(kept[-1])
+        enough = np.flatnonzero(common + busy_common >= min_common)
+        one, other, *sums = (values[enough] for values in (one, other, common, dot, busy_common))
+        busy_dot = np.einsum("ij,ij->i", busy.take(one, axis=0), busy.take(other, axis=0))
+        for own, partner in ((one, other), (other, one)):
+            good = np.flatnonzero(dot[enough] + busy_dot >= floor[own])
+            kept.append(np.column_stack([values[good] for values in (own, partner, *sums, busy_dot)]))
+            fresh += len(good)
         if fresh > max(_RUN_LENGTH, len(kept[0])):
             kept, fresh = [_cut_to_best(kept, k, floor)], 0
 
-    names = [column.split()[0] for column in PARTNER_SCHEMA.split(",")]
-    best = pd.DataFrame(_cut_to_best(kept, k, floor), columns=names)
-    return best.assign(**{name: ids[best[name].astype(int)] for name in names[:2]})
+    best = pd.DataFrame(_cut_to_best(kept, k, floor), columns=list(PARTNER_COLUMNS))
+    return best.assign(**{name: ids[best[name].astype(int)] for name in ("movie_id", "similar_id")})
 
 
 def _cut_to_best(kept: list[np.ndarray], k: int, floor: np.ndarray) -> np.ndarray:
     """Each movie's ``k`` best candidates. Raises ``floor`` for the movies that have that many."""
     pairs = np.concatenate(kept)
     own, partner, _, dot, _, busy_dot = pairs.T
-    order = np.lexsort((partner, -(dot + busy_dot), own))
+    # A cosine lies between -1 and 1, so this sorts by movie and then by falling similarity.
+    order = np.argsort(4 * own - dot - busy_dot)
     place = np.arange(len(order)) - np.searchsorted(own[order], own[order])
     last = order[place == k - 1]
     floor[own[last].astype(int)] = dot[last] + busy_dot[last]
     return pairs[order[place < k]]
 
 
-def _pair_sums(tile: pd.DataFrame, movie: np.ndarray, movies: int) -> Iterator[tuple]:
+def _pair_sums(tile: pd.DataFrame, movie: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For a few movies at a time: the pairs that share raters, how many, and their dot product."""
-    order = np.lexsort((movie, tile["block"], tile["user_id"]))
-    movie = movie[order]
-    user, block, x = (tile[name].to_numpy()[order] for name in ("user_id", "block", "x"))
+    user = pd.factorize(tile["user_id"])[0]
+    in_low, in_high = ((tile["block"] == tile[side]).to_numpy() for side in ("low", "high"))
+    width = int(movie.max()).bit_length()
+    order = np.argsort((2 * user + in_high) << width | movie)
+    movie, user, x = movie[order], user[order], tile["x"].to_numpy()[order]
 
-    # An entry's partners end with its user. They start right after it or, in a tile of two
-    # different blocks, where the user's entries of the higher block do.
-    stop = np.searchsorted(user, user, side="right")
-    low, high = tile["low"].iloc[0], tile["high"].iloc[0]
-    in_high = np.cumsum(block == high)
-    partners = np.where(block == low, in_high[stop - 1] - in_high, 0)
+    # An entry of the low block is paired with the same user's later entries of the high block.
+    stop = np.cumsum(np.bincount(user))[user]
+    highs = np.cumsum(in_high[order])
+    partners = (highs[stop - 1] - highs) * in_low[order]
 
     by_movie = np.argsort(movie)
     run = (np.cumsum(np.bincount(movie, partners)) // _RUN_LENGTH)[movie[by_movie]]
     for entries in np.split(by_movie, np.flatnonzero(np.diff(run)) + 1):
         n = partners[entries]
-        left = np.repeat(entries, n)
-        right = np.repeat(stop[entries] - np.cumsum(n), n) + np.arange(len(left))
-        pairs, slot = np.unique(movie[left] * movies + movie[right], return_inverse=True)
-        yield *np.divmod(pairs, movies), np.bincount(slot), np.bincount(slot, x[left] * x[right])
+        right = np.repeat(stop[entries] - np.cumsum(n), n) + np.arange(n.sum())
+        slot, pairs = pd.factorize(np.repeat(movie[entries] << width, n) | movie[right])
+        dot = np.bincount(slot, np.repeat(x[entries], n) * x[right])
+        yield pairs >> width, pairs & ((1 << width) - 1), np.bincount(slot), dot

@@ -74,9 +74,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
     """The well-formed lines, with the four rating columns in place of ``line``."""
-    fields = F.split("line", SEPARATOR)
+    # These lines have no stray colon, and splitting at one character needs no regular expression.
+    fields = F.split("line", ":")
     columns = {
-        name: F.get(fields, position).try_cast(dtype)
+        name: F.get(fields, 2 * position).try_cast(dtype)
         for position, (name, _, dtype) in enumerate(_RATING_FIELDS)
     }
     return lines.where(is_rating_line()).withColumns(columns).drop("line")

@@ -62,3 +62,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     types = [_SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
     assert_same_rows(result, expected.fetchall())
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that Spark would start with."""
+    return result._jdf.queryExecution().executedPlan().toString()
