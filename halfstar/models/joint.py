@@ -18,8 +18,10 @@ which makes the two nearly independent, and a few iterations enough.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import EffectModel
 from halfstar.models.terms import GENRES, MOVIE, MOVIE_USER, USER, YEAR, Recipe, Term, join_terms
 from halfstar.operators.combine import append_rows
-from halfstar.operators.features import rated
+from halfstar.operators.features import movie_traits, rated
 from halfstar.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
@@ -86,38 +88,61 @@ class _NormalEquations:
     def remainder(
         self, amount: str, tables: Sequence[tuple[Term, DataFrame]], users: DataFrame
     ) -> DataFrame:
-        """Per movie, its ``n`` ratings and the sum ``rest`` of what ``users`` leave of ``amount``."""
-        by_movie = join_terms(self.ratings, [*tables, (USER, users.drop("n"))]).groupBy(MOVIE.key)
-        return by_movie.agg(F.count("*").alias("n"), F.expr(f"sum({amount} - effect) AS rest"))
+        """Per movie: ``n`` ratings, and the sum ``rest`` of what ``users`` leave of ``amount``.
+
+        ``anchor`` is how many ratings would still hold the movie's effect in place if all other
+        effects followed it.
+        """
+        raters = users.withColumnRenamed("n", "user_n")
+        return (
+            join_terms(self.ratings, [*tables, (USER, raters)])
+            .groupBy(MOVIE.key)
+            .agg(
+                F.expr("count(*) AS n"),
+                F.expr(f"sum({amount} - effect) AS rest"),
+                F.expr(f"sum({self.penalty} / (user_n + {self.penalty})) AS anchor"),
+            )
+        )
 
-    def pull(self, movies: DataFrame) -> DataFrame:
-        """Each movie's share in the ``pull`` on itself and on its traits, and in their ``weight``."""
+    def shares(self, movies: DataFrame, *weights: str) -> DataFrame:
+        """Each movie's share in the ``pull`` on itself and on its traits, and in their weights."""
         on_movie = f"(rest + {self.penalty} * effect)"
-        terms = F.explode(F.lit([term.name for term in (MOVIE, *self.traits)]))
-        return movies.withColumn("term", terms).selectExpr(
+        terms = (MOVIE, *self.traits)
+        return movies.withColumn("term", F.explode(F.lit([t.name for t in terms]))).selectExpr(
             "term",
-            *(
-                f"if(term IN ('movie', '{term.name}'), {term.key}, NULL) AS {term.key}"
-                for term in (MOVIE, *self.traits)
-            ),
+            *(f"if(term IN ('movie', '{t.name}'), {t.key}, NULL) AS {t.key}" for t in terms),
             "n",
-            f"if(term = 'movie', n, {self.penalty} * {self.trust}) AS weight",
             f"if(term = 'movie', {on_movie}, rest - {self.trust} * {on_movie}) AS pull",
+            *(
+                f"{w} * if(term = 'movie', 1, {self.penalty} / ({w} + {self.penalty})) AS {w}_weight"
+                for w in weights
+            ),
         )
 
     def start(self, users: DataFrame, catalog: DataFrame | None) -> DataFrame:
-        """Each group's ``n``, diagonal ``scale`` and ``residual`` while only ``users`` have effects."""
+        """Each group's ``residual`` while only ``users`` have effects.
+
+        ``scale`` and ``floor`` are the most and the least that the objective curves along a group.
+        """
         remainder = self.remainder("deviation", [], users).withColumn("effect", F.lit(0.0))
-        by_group = self.pull(join_terms(remainder, [], catalog, also_keys=self.keys))
-        sums = "sum(n) n", f"sum(weight) + {self.penalty} AS scale", "sum(pull) AS residual"
-        return materialize(by_group.groupBy("term", *self.keys).agg(*map(F.expr, sums)))
+        if self.traits:
+            remainder = remainder.join(movie_traits(catalog), MOVIE.key, "left")
+        by_group = self.shares(remainder, "n", "anchor").groupBy("term", *self.keys)
+        return materialize(
+            by_group.agg(
+                F.expr("sum(n) AS n"),
+                F.expr("sum(pull) AS residual"),
+                F.expr(f"sum(n_weight) + {self.penalty} AS scale"),
+                F.expr(f"sum(anchor_weight) + {self.penalty} AS floor"),
+            )
+        )
 
     def with_product(self, vectors: DataFrame) -> DataFrame:
         """Add ``product``: the equations' matrix times the vector ``direction``."""
         movies = self.per_movie(vectors, "direction")
         users = self.user_effects("shift", self.shifted(movies))
         remainder = self.remainder("shift", self.shifted(movies), users).drop("n")
-        pulls = self.pull(remainder.join(movies, MOVIE.key)).drop("n", "weight")
+        pulls = self.shares(remainder.join(movies, MOVIE.key)).drop("n")
 
         group = ["term", *self.keys]
         carried = (F.max(name).alias(name) for name in vectors.columns if name not in group)
@@ -132,18 +157,21 @@ def fit_jointly(
     terms: Sequence[Term],
     penalty: float,
     movies: DataFrame | None = None,
-    effect_tolerance: float = 3e-4,
+    effect_tolerance: float = 5e-4,
     objective_tolerance: float = 0.0,
     max_iterations: int = 200,
 ) -> JointFit:
     """Minimise the penalized squared error over movie and user, and perhaps genres and year.
 
-    It stops after an iteration that moves no value by more than ``effect_tolerance``, or that
-    lowers the objective by less than the share ``objective_tolerance``.
+    It stops once no effect is further than ``effect_tolerance`` from the solution, or the objective
+    is within the share ``objective_tolerance`` of its minimum. For movies and users alone the
+    equations are diagonally dominant, so both are strict bounds; with traits they are estimates.
     """
     traits = [term for term in terms if term in (GENRES, YEAR)]
     if set(terms) - set(traits) != set(MOVIE_USER) or penalty <= 0:
         raise ValueError("a joint fit takes movie, user, genres and year, and a positive penalty")
+    if traits and movies is None:
+        raise ValueError("genres and year need the movies table")
     train = rated(train)
     n, mean, variance = train.agg(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
     deviations = train.select(USER.key, MOVIE.key, (F.col("rating") - mean).alias("deviation"))
@@ -153,17 +181,31 @@ def fit_jointly(
     gain = users.agg(F.expr(f"sum(effect * effect * (n + {penalty}D))")).first()[0]
     objective = n * variance - gain if n else 0.0
     stored = system.start(users, movies)
-    vectors = stored.selectExpr("*", "0D AS value", "residual / scale AS direction")
+    vectors = stored.selectExpr("*", "0D AS value", "0D AS direction")
     discard(users)
 
-    iterations, converged = 0, n == 0
-    while not converged and iterations < max_iterations:
-        previous, stored = stored, system.with_product(vectors)
+    previous_norm = math.inf
+    for iterations in count():
+        norm, effect_error, excess = vectors.selectExpr(
+            "sum(residual * residual / scale)",
+            "zeroifnull(max(abs(residual) / floor))",
+            "sum(residual * residual / floor)",
+        ).first()
+        log.info("joint fit after %d iterations: objective %.6f", iterations, objective)
+        converged = effect_error <= effect_tolerance or excess <= objective_tolerance * objective
+        if converged or iterations == max_iterations:
+            break
+
+        direction = F.expr(f"residual / scale + {norm / previous_norm}D * direction")
+        previous, stored = stored, system.with_product(vectors.withColumn("direction", direction))
         discard(previous)
-        vectors, gain, movement = _descend(stored)
-        iterations, objective = iterations + 1, objective - gain
-        converged = movement <= effect_tolerance or gain < objective_tolerance * objective
-        log.info("joint fit, iteration %d: objective %.6f", iterations, objective)
+        step = norm / stored.selectExpr("sum(direction * product)").first()[0]
+        moved = {
+            "value": F.expr(f"value + {step}D * direction"),
+            "residual": F.expr(f"residual - {step}D * product"),
+        }
+        vectors = stored.withColumns(moved).drop("product")
+        objective, previous_norm = objective - step * norm, norm
 
     solved = system.per_movie(vectors, "value")
     tables = {
@@ -175,26 +217,3 @@ def fit_jointly(
     fit = JointFit(model, iterations, converged, objective)
     log.log(logging.INFO if converged else logging.WARNING, "joint fit ended: %s", fit.report())
     return fit
-
-
-def _descend(vectors: DataFrame) -> tuple[DataFrame, float, float]:
-    """One conjugate-gradient step: the new vectors, the objective's fall and the largest move."""
-    dot = vectors.selectExpr(
-        "sum(residual * residual / scale) AS rr",
-        "sum(residual * product / scale) AS rp",
-        "sum(product * product / scale) AS pp",
-        "sum(direction * product) AS curvature",
-        "max(abs(direction)) AS reach",
-    ).first()
-    if not dot.rr or not dot.curvature:
-        return vectors.drop("product"), 0.0, 0.0
-    step = dot.rr / dot.curvature
-    # The next residual's norm follows from these dot products, which saves a pass.
-    momentum = 1 - step * (2 * dot.rp - step * dot.pp) / dot.rr
-    residual = f"(residual - {step}D * product)"
-    moved = {
-        "value": F.expr(f"value + {step}D * direction"),
-        "residual": F.expr(residual),
-        "direction": F.expr(f"{residual} / scale + {momentum}D * direction"),
-    }
-    return vectors.withColumns(moved).drop("product"), step * dot.rr, step * dot.reach

@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import FINAL_PENALTY, MOVIE_USER_PENALTY
 from halfstar.functions.literals import literal_array
+from halfstar.functions.metrics import pooled_mean, total
 from halfstar.models.effects import EffectModel
-from halfstar.models.terms import FINAL_TERMS, MOVIE_USER, Recipe, Term, join_terms, model_name
+from halfstar.models.terms import (
+    FINAL_TERMS,
+    MOVIE,
+    MOVIE_USER,
+    Recipe,
+    Term,
+    join_terms,
+    model_name,
+)
 from halfstar.operators.features import rated
 from halfstar.operators.split import seen_values
 from halfstar.parallel import map_concurrently
@@ -95,8 +104,14 @@ class Sweep:
     ):
         self._train = rated(train)
         self._movies = movies
-        self.n, self.mean = self._train.agg(F.count("*"), F.avg("rating")).first()
-        self._computed: dict[tuple, _Totals] = {}
+
+        # The totals per movie are the usual first step, and they give the mean without another scan.
+        by_movie = self._train.groupBy(MOVIE.key)
+        totals = materialize(by_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+        self.n, self.mean = totals.agg(total("n"), pooled_mean()).first()
+        centred = totals.select(MOVIE.key, "n", F.col("total") - F.col("n") * self.mean)
+        first_step = _Totals("movie", centred.toDF(MOVIE.key, "_movie_n", "_movie_sums"), [Recipe()])
+        self._computed = {((MOVIE,), frozenset(first_step.after)): first_step}
         self.refit(recipes)
 
     def refit(self, recipes: Iterable[Recipe]) -> None:

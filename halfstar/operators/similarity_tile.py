@@ -21,6 +21,9 @@ PARTNER_COLUMNS = {
     "busy_dot": "double",
 }
 
+# Which of the busiest users rated a movie is kept in the bits of one byte.
+MAX_BUSY_USERS = 8
+
 # A task holds about this many products, or new candidate pairs, at a time.
 _RUN_LENGTH = 1 << 15
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.operators.lookup import Lookup, lookup_all
 from halfstar.operators.ranking import order_statistics
-from halfstar.parallel import map_concurrently
+from halfstar.parallel import map_concurrently, run_concurrently
 from halfstar.scratch import materialize, measured
 
 # A model can score a row only if it has seen the row's value of each of these keys.
@@ -38,14 +38,15 @@ def stratified_split(
     if not 0 < share < 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
     columns = rows.columns
-    distinct = materialize(
-        rows.where(F.isnotnull(by)).groupBy(*columns).agg(F.count("*").alias("_copies"))
+    rows = rows.where(F.isnotnull(by))
+    distinct, rows_up_to = run_concurrently(
+        rows.sparkSession,
+        lambda: materialize(rows.groupBy(*columns).agg(F.count("*").alias("_copies"))),
+        lambda: _strata(rows, by),
     )
-    values = materialize(distinct.groupBy(by).agg(F.sum("_copies").alias("count")))
-    stratum = sum(
-        ((F.col(by) > limit).cast("int") for limit in _quartile_breaks(values, by)[1:]), F.lit(0)
-    )
-    sizes = dict(values.withColumn("stratum", stratum).groupBy("stratum").sum("count").collect())
+    stratum = sum(((F.col(by) > limit).cast("int") for limit in rows_up_to), F.lit(0))
+    bounds = enumerate(pairwise([0, *rows_up_to.values()]))
+    sizes = {number: end - start for number, (start, end) in bounds if end > start}
     numbered = _number_copies(distinct).withColumn("stratum", stratum)
 
     for attempt in count():
@@ -56,16 +57,23 @@ def stratified_split(
             return numbered.select(*columns, "stratum", split.alias("split"))
 
 
-def _quartile_breaks(values: DataFrame, by: str) -> list[float]:
-    """The distinct, linearly interpolated quartiles of a table of values and their ``count``."""
+def _strata(rows: DataFrame, by: str) -> dict[float, int]:
+    """Each stratum's upper limit, in rising order, and the number of rows up to that limit.
+
+    The limits are the distinct, linearly interpolated quartiles above the least value.
+    """
+    values = measured(rows.groupBy(by).count())
     n = values.agg(F.sum("count")).first()[0]
     if not n:
-        return []
+        return {}
     positions = [1 + quantile * (n - 1) for quantile in _QUARTILES]
     ranks = [side(position) for position in positions for side in (math.floor, math.ceil)]
-    found = [row[by] for row in order_statistics(values, [by], ranks)]
-    neighbours = zip(positions, found[::2], found[1::2])
-    return sorted({low + (high - low) * (position % 1) for position, low, high in neighbours})
+    found = order_statistics(values, [by], ranks)
+    breaks = {
+        low[by] + (high[by] - low[by]) * (position % 1): low.last_rank
+        for position, low, high in zip(positions, found[::2], found[1::2])
+    }
+    return dict(list(breaks.items())[1:]) or breaks
 
 
 def _number_copies(distinct: DataFrame) -> DataFrame:

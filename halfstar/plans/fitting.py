@@ -70,7 +70,7 @@ def joint_effects_full(
     by its objective and not by the effects coming to rest.
     """
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    fit = fit_jointly(ratings, FINAL_TERMS, defaults.FINAL_PENALTY, movies, objective_tolerance=3e-4)
+    fit = fit_jointly(ratings, FINAL_TERMS, defaults.FINAL_PENALTY, movies, objective_tolerance=4e-4)
     return _publish_fit(fit, Store(spark, output_dir)).effect_rows()
 
 
