@@ -21,13 +21,16 @@ def available_jobs() -> dict[str, Job]:
     """The public functions of `halfstar.plans` whose first parameter is the session."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in vars(importlib.import_module(found.name)).items():
-            own = inspect.isfunction(function) and function.__module__ == found.name
-            if own and name[0] != "_" and list(inspect.signature(function).parameters)[:1] == ["spark"]:
-                jobs[name] = function
+        for name, member in vars(importlib.import_module(found.name)).items():
+            if _is_job(member) and member.__module__ == found.name and not name.startswith("_"):
+                jobs[name] = member
     return jobs
 
 
+def _is_job(member: object) -> bool:
+    return inspect.isfunction(member) and [*inspect.signature(member).parameters][:1] == ["spark"]
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -54,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = jobs[given.job]
-    options = {name: value for name in ("output_dir", "model_dir") if (value := getattr(given, name))}
+    folders = {"output_dir": given.output_dir, "model_dir": given.model_dir}
+    options = {name: folder for name, folder in folders.items() if folder}
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{given.job} takes no --{name.replace('_', '-')}")
 

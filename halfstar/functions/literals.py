@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ def pick(numbers: Iterable[float | None], position: str, dtype: str = "double")
     return F.expr(f"{literal_array(numbers, dtype)}[{position}]")
 
 
+def is_any_date(column: str, dates: Iterable[date]) -> Column:
+    """Whether a date column is one of ``dates``."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     """A table with a single row of constants."""
     return spark.range(0, 1, 1, 1).select(*(value.alias(name) for name, value in columns.items()))

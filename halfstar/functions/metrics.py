@@ -41,6 +41,12 @@ def pooled_mean(totals: str = "total", counts: str = "n") -> Column:
     return F.try_divide(F.sum(totals), F.sum(counts))
 
 
+def rating_moments() -> list[Column]:
+    """Aggregates: the number ``n``, the ``mean`` and the population variance ``var`` of ratings."""
+    mean, variance = F.avg("rating").alias("mean"), F.var_pop("rating").alias("var")
+    return [F.count("rating").alias("n"), mean, variance]
+
+
 def clip_to_scale(prediction: Column | str = "prediction") -> Column:
     """The prediction, limited to the range of the rating scale."""
     clipped = F.least(F.greatest(prediction, F.lit(RATING_SCALE[0])), F.lit(RATING_SCALE[-1]))

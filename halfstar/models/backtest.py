@@ -13,6 +13,7 @@ from halfstar.functions.calendar import utc_year
 from halfstar.functions.literals import literal_array, pick
 from halfstar.models.terms import MOVIE, USER, Term
 from halfstar.operators.features import rated_and_dated
+from halfstar.operators.grouping import gathered
 from halfstar.operators.lookup import lookup
 from halfstar.scratch import materialize
 
@@ -31,8 +32,9 @@ def yearly_backtest(ratings: DataFrame, penalty: float = MOVIE_USER_PENALTY) ->
     totals = accumulate(total for _, _, total in calendar[:-1])
     means = [total / n for total, n in zip(totals, sizes)]
 
+    per_movie = gathered(rows, MOVIE.key, max(sizes, default=0), len(test_years))
     by_movie = materialize(
-        _yearly_effects(rows, MOVIE, test_years, penalty, lambda i: f"rating - {means[i]}D")
+        _yearly_effects(per_movie, MOVIE, test_years, penalty, lambda i: f"rating - {means[i]}D")
     )
     rows = lookup(rows, by_movie, MOVIE.key)
     by_user = _yearly_effects(

@@ -29,6 +29,7 @@ class EffectModel:
 
     @property
     def mean_column(self) -> Column:
+        """``mean`` as a constant column."""
         return F.lit(self.mean).cast("double")
 
     def predict(
@@ -67,7 +68,8 @@ class EffectModel:
 
     def effects_by_id(self) -> DataFrame:
         """The effects of a movie and user model, with the key of either term as ``id``."""
-        return self.effect_rows().selectExpr("term", "coalesce(movie_id, user_id) id", "n", "effect")
+        key = F.coalesce("movie_id", "user_id").alias("id")
+        return self.effect_rows().select("term", key, "n", "effect")
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """The effect tables under the names that `load` looks for."""

@@ -7,17 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.defaults import FINAL_PENALTY, MOVIE_USER_PENALTY
+from halfstar import defaults
 from halfstar.functions.catalog import genre_tags
 from halfstar.functions.metrics import clip_to_scale, mae, residual, rmse
 from halfstar.models.effects import EffectModel
 from halfstar.models.sweep import Sweep
 from halfstar.models.terms import FINAL_TERMS, GENRES, MOVIE, MOVIE_USER, USER, YEAR, Recipe, Term
 from halfstar.models.tuning import recipe_names
-from halfstar.operators.combine import append_labeled
 from halfstar.operators.features import rated
 from halfstar.operators.split import known_rows
 
+# The study's five models at their usual penalties, from the simplest up.
+STUDY_RECIPES = (
+    Recipe(),
+    Recipe.of([MOVIE], defaults.MOVIE_PENALTY),
+    Recipe.of([MOVIE, USER], defaults.MOVIE_USER_PENALTY),
+    Recipe.of([MOVIE, USER, YEAR], defaults.MOVIE_USER_YEAR_PENALTY),
+    Recipe.of(FINAL_TERMS, defaults.FINAL_PENALTY),
+)
+
 # The final model, then with each term left out, then with its first and last two terms swapped.
 ABLATIONS = (
     FINAL_TERMS,
@@ -52,8 +60,8 @@ def with_errors(predictions: DataFrame) -> DataFrame:
 
 def error_summary(predictions: DataFrame) -> DataFrame:
     """One row: ``n``, ``n_missing`` predictions, and the ``rmse`` if none is missing."""
-    missing = F.count_if(F.isnull("prediction"))
-    return predictions.agg(F.count("*").alias("n"), missing.alias("n_missing"), rmse().alias("rmse"))
+    missing = F.count_if(F.isnull("prediction")).alias("n_missing")
+    return predictions.agg(F.count("*").alias("n"), missing, rmse().alias("rmse"))
 
 
 def error_by_genre(predictions: DataFrame) -> DataFrame:
@@ -77,26 +85,52 @@ def calibration(predictions: DataFrame, width: float = 0.5) -> DataFrame:
 
 
 def error_by_support(
-    train: DataFrame, holdout: DataFrame, penalty: float = MOVIE_USER_PENALTY
+    train: DataFrame, holdout: DataFrame, penalty: float = defaults.MOVIE_USER_PENALTY
 ) -> DataFrame:
     """Holdout RMSE without and with a penalty, by how much training a user or movie had.
 
     ``support`` is the number of training rows rounded down to a power of ten, or 0 for none.
     """
-    recipes = {"plain": Recipe.of(MOVIE_USER, 0), "regularized": Recipe.of(MOVIE_USER, penalty)}
-    sweep = Sweep(train, recipes.values())
-    scored = append_labeled(
-        "fit", {fit: sweep.model(recipe).predict(rated(holdout)) for fit, recipe in recipes.items()}
-    )
-    by_kind = scored.selectExpr(
-        "fit",
-        "pow(rating - fallback_prediction, 2) AS square",
-        "stack(2, 'user', user_n, 'movie', movie_n) AS (kind, trained_on)",
+    sweep = Sweep(train, [Recipe.of(MOVIE_USER, 0), Recipe.of(MOVIE_USER, penalty)])
+    by_kind = sweep.predict(holdout).selectExpr(
+        "*", "stack(2, 'user', user_n, 'movie', movie_n) AS (kind, trained_on)"
     )
     support = F.expr("zeroifnull(bigint(pow(10, length(string(trained_on)) - 1)))")
     return by_kind.groupBy("kind", support.alias("support")).agg(
-        F.expr("count_if(fit = 'plain') AS n"),
-        *(F.expr(f"sqrt(avg(square) FILTER (WHERE fit = '{fit}')) AS rmse_{fit}") for fit in recipes),
+        F.count("*").alias("n"),
+        rmse(F.get("predictions", 0)).alias("rmse_plain"),
+        rmse(F.get("predictions", 1)).alias("rmse_regularized"),
+    )
+
+
+def stepwise_gains(
+    train: DataFrame,
+    holdout: DataFrame,
+    movies: DataFrame | None = None,
+    recipes: Sequence[Recipe] = STUDY_RECIPES,
+) -> DataFrame:
+    """How much each model lowers the validation mean squared error of the one before it.
+
+    ``se`` is the standard error of that ``gain``. Both models score the same rows, and a user's
+    ratings aren't independent, so it comes from the paired differences summed per user.
+    """
+    scored = Sweep(train, recipes, movies).predict(holdout, known_only=True)
+    saving = "pow(rating - predictions[recipe - 1], 2) - pow(rating - predictions[recipe], 2)"
+    per_user = (
+        scored.withColumn("recipe", F.expr(f"explode(sequence(1, {len(recipes) - 1}))"))
+        .groupBy("recipe", "user_id")
+        .agg(F.expr("double(count(*)) AS n"), F.expr(f"sum({saving}) AS saved"))
+    )
+    gain = "(sum(saved) / sum(n))"
+    # The sum over users of (saved - gain * n) ** 2, multiplied out so that one pass is enough.
+    scatter = f"sum(saved * saved) - 2 * {gain} * sum(saved * n) + pow({gain}, 2) * sum(n * n)"
+    variance = f"greatest({scatter}, 0) * try_divide(count(*), count(*) - 1)"
+    return per_user.groupBy(
+        recipe_names(recipes).alias("model"), recipe_names(recipes, "recipe - 1").alias("baseline")
+    ).agg(
+        F.expr("bigint(sum(n)) AS n"),
+        F.expr(f"{gain} AS gain"),
+        F.expr(f"sqrt({variance}) / sum(n) AS se"),
     )
 
 
@@ -105,7 +139,7 @@ def ablation(
     holdout: DataFrame,
     movies: DataFrame | None = None,
     variants: Sequence[Sequence[Term]] = ABLATIONS,
-    penalty: float = FINAL_PENALTY,
+    penalty: float = defaults.FINAL_PENALTY,
 ) -> DataFrame:
     """Training and validation RMSE of each list of terms, all scored on the same rows."""
     sweep = Sweep(train, [Recipe.of(terms, penalty) for terms in variants], movies)

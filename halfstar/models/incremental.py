@@ -2,7 +2,8 @@
 
 New ratings move the mean, and with it every effect. But both effects are linear in the mean::
 
-    movie effect = pull - mean * weight,  with pull = total / (n + penalty), weight = n / (n + penalty)
+    pull, weight = total / (n + penalty), n / (n + penalty)    (of a movie)
+    movie effect = pull - mean * weight
     user effect  = (total - pulls - mean * (n - weights)) / (n + penalty)
 
 Here ``pulls`` and ``weights`` are summed over the user's ratings. These sums are stored beside the
@@ -18,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import MOVIE_USER_PENALTY
-from halfstar.functions.metrics import total
-from halfstar.models.effects import EffectModel
+from halfstar.functions.metrics import pooled_mean, total
+from halfstar.models.effects import EffectModel, stored_name
 from halfstar.models.terms import MOVIE, MOVIE_USER, USER, Recipe
 from halfstar.operators.combine import append_rows
 from halfstar.operators.features import rated
+from halfstar.operators.grouping import sum_by
 from halfstar.operators.lookup import lookup
 from halfstar.scratch import discard, materialize
-from halfstar.sources.store import Store
+from halfstar.sources.store import Store, Version
 from halfstar.sources.tables import monthly_batches
 
 log = logging.getLogger(__name__)
@@ -39,36 +41,18 @@ def add_ratings(
 ) -> None:
     """Publish the model of everything in ``store`` plus ``ratings``. The store may be empty."""
     version = store.latest()
-    before = EffectModel.load(version) if version else None
     recipe = Recipe.of(MOVIE_USER, penalty)
-    if before and before.recipe != recipe:
-        raise ValueError(f"{store.root} holds a model with penalties {before.recipe.penalties}")
+    if version and EffectModel.load(version).recipe != recipe:
+        raise ValueError(f"{store.root} holds a model with penalties {version.notes['penalties']}")
     new = rated(ratings).selectExpr("user_id", "movie_id", "1L AS n", "rating AS total")
 
-    earlier = "movie_id", "n", "total", "pull AS old_pull", "weight AS old_weight"
-    parts = [new.selectExpr("movie_id", "n", "total", "0D AS old_pull", "0D AS old_weight")]
-    parts += [before.tables[MOVIE].selectExpr(*earlier)] if before else []
-    movies = materialize(
-        _sum_by(parts, "movie_id").selectExpr(
-            "*", f"total / (n + {penalty}D) AS pull", f"n / (n + {penalty}D) AS weight"
-        )
-    )
-    n, mean = movies.agg(total("n"), F.sum("total") / F.sum("n")).first()
-
-    shares = lookup(new, movies.select("movie_id", "pull", "weight"), "movie_id")
-    parts = [shares.selectExpr("user_id", "n", "total", "pull AS pulls", "weight AS weights")]
-    if before:
-        moved = movies.selectExpr("movie_id", "pull - old_pull pulls", "weight - old_weight weights")
-        changed = moved.where("pulls != 0 OR weights != 0")
-        corrections = lookup(version.read(_LINKS), changed, "movie_id", "inner").drop("movie_id")
-        parts += [before.tables[USER].drop("effect"), corrections]
-
-    user_excess = F.expr("total - pulls") - F.expr("n - weights") * mean
+    movies = materialize(_movie_sums(new, version, penalty))
+    n, mean = movies.agg(total("n"), pooled_mean()).first()
+    movie_effect = F.col("pull") - F.col("weight") * mean
+    user_effect = (F.expr("total - pulls") - F.expr("n - weights") * mean) / (F.col("n") + penalty)
     tables = {
-        MOVIE: movies.drop("old_pull", "old_weight").withColumn(
-            "effect", F.col("pull") - F.col("weight") * mean
-        ),
-        USER: _sum_by(parts, "user_id").withColumn("effect", user_excess / (F.col("n") + penalty)),
+        MOVIE: movies.drop("old_pull", "old_weight").withColumn("effect", movie_effect),
+        USER: _user_sums(new, version, movies).withColumn("effect", user_effect),
     }
     model = EffectModel(recipe, n, mean, tables)
     store.publish(
@@ -79,9 +63,28 @@ def add_ratings(
     discard(movies)
 
 
-def _sum_by(parts: list[DataFrame], key: str) -> DataFrame:
-    rows = append_rows(parts)
-    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+def _movie_sums(new: DataFrame, version: Version | None, penalty: float) -> DataFrame:
+    """Each movie's sums including ``new``, and its ``old_pull`` and ``old_weight`` without."""
+    parts = [new.selectExpr("movie_id", "n", "total", "0D AS old_pull", "0D AS old_weight")]
+    if version:
+        stored = version.read(stored_name(MOVIE)).drop("effect")
+        parts.append(stored.withColumnsRenamed({"pull": "old_pull", "weight": "old_weight"}))
+    return sum_by(append_rows(parts), "movie_id").selectExpr(
+        "*", f"total / (n + {penalty}D) AS pull", f"n / (n + {penalty}D) AS weight"
+    )
+
+
+def _user_sums(new: DataFrame, version: Version | None, movies: DataFrame) -> DataFrame:
+    """Each user's stored sums, plus their ``new`` ratings, plus what their old movies moved by."""
+    current = movies.selectExpr("movie_id", "pull AS pulls", "weight AS weights")
+    parts = [lookup(new, current, "movie_id")]
+    if version:
+        moved = movies.where("pull != old_pull OR weight != old_weight").selectExpr(
+            "movie_id", "pull - old_pull AS pulls", "weight - old_weight AS weights"
+        )
+        parts.append(lookup(version.read(_LINKS), moved, "movie_id", "inner"))
+        parts.append(version.read(stored_name(USER)))
+    return sum_by(append_rows(parts).drop("movie_id", "effect"), "user_id")
 
 
 def refresh_by_month(
@@ -89,18 +92,18 @@ def refresh_by_month(
 ) -> EffectModel:
     """Publish a model of ``history``, and another after each calendar month of ``received_at``.
 
-    A version records its months together with its tables, so a rerun goes on after the last
-    complete one and applies no month twice. Pass only months whose events have all arrived.
+    Together with its tables, a version records its ``months`` and the last arrival that it covers.
+    A rerun goes on from there, so it applies no event twice and completes a month that was open.
     """
     if store.latest() is None:
-        add_ratings(store, history, penalty, months=[])
-    applied = store.current().notes["months"]
-    for month, arrived in monthly_batches(feed).items():
-        if month in applied:
-            continue
-        # Copies of an event are equal in every column, so they are all in this month.
-        events = arrived.select("event_id", "user_id", "movie_id", "rating").distinct()
-        applied = [*applied, month]
-        add_ratings(store, events, penalty, months=applied)
-        log.info("applied the ratings received in %s", month)
+        add_ratings(store, history, penalty, months=[], last_arrival=None)
+    months, last_arrival = (store.current().notes[name] for name in ("months", "last_arrival"))
+    if last_arrival:
+        feed = feed.where(f"received_at > TIMESTAMP_NTZ '{last_arrival}'")
+    for batch in monthly_batches(feed):
+        # Copies of an event are equal in every column, so they are all in this batch.
+        events = batch.rows.select("event_id", "user_id", "movie_id", "rating").distinct()
+        months = sorted({*months, batch.month})
+        add_ratings(store, events, penalty, months=months, last_arrival=batch.last_arrival)
+        log.info("applied the ratings received up to %s", batch.last_arrival)
     return EffectModel.load(store.current())

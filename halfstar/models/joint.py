@@ -45,6 +45,7 @@ class JointFit:
     objective: float
 
     def report(self) -> dict[str, float]:
+        """Everything but the model."""
         return {name: getattr(self, name) for name in ("iterations", "converged", "objective")}
 
 
@@ -61,6 +62,7 @@ class _NormalEquations:
         self.trust = f"n / (n + {self.penalty})"
 
     def part(self, vectors: DataFrame, term: Term) -> DataFrame:
+        """The rows of one term."""
         return vectors.where(F.col("term") == term.name)
 
     def per_movie(self, vectors: DataFrame, column: str) -> DataFrame:
@@ -76,36 +78,23 @@ class _NormalEquations:
         )
         return materialize(movies) if tables else movies
 
-    def shifted(self, movies: DataFrame) -> list[tuple[Term, DataFrame]]:
-        return [(MOVIE, movies.select(MOVIE.key, "shift"))]
-
-    def user_effects(self, amount: str, tables: Sequence[tuple[Term, DataFrame]]) -> DataFrame:
-        """The user effects that best explain ``amount``, an expression over a rating's row."""
-        by_user = join_terms(self.ratings, tables).groupBy(USER.key)
+    def user_effects(self, amount: str, movies: DataFrame | None = None) -> DataFrame:
+        """The user effects that best explain ``amount``, which may use the movies' ``shift``."""
+        shifts = [] if movies is None else [(MOVIE, movies.select(MOVIE.key, "shift"))]
+        by_user = join_terms(self.ratings, shifts).groupBy(USER.key)
         effect = F.expr(f"sum({amount}) / (count(*) + {self.penalty}) AS effect")
         return materialize(by_user.agg(F.count("*").alias("n"), effect))
 
-    def remainder(
-        self, amount: str, tables: Sequence[tuple[Term, DataFrame]], users: DataFrame
-    ) -> DataFrame:
-        """Per movie: ``n`` ratings, and the sum ``rest`` of what ``users`` leave of ``amount``.
-
-        ``anchor`` is how many ratings would still hold the movie's effect in place if all other
-        effects followed it.
-        """
-        raters = users.withColumnRenamed("n", "user_n")
-        return (
-            join_terms(self.ratings, [*tables, (USER, raters)])
-            .groupBy(MOVIE.key)
-            .agg(
-                F.expr("count(*) AS n"),
-                F.expr(f"sum({amount} - effect) AS rest"),
-                F.expr(f"sum({self.penalty} / (user_n + {self.penalty})) AS anchor"),
-            )
-        )
+    def over_raters(self, users: DataFrame, *sums: str) -> DataFrame:
+        """Sums over each movie's ratings, which may use the ``n`` and ``effect`` of their users."""
+        by_movie = join_terms(self.ratings, [(USER, users)]).groupBy(MOVIE.key)
+        return by_movie.agg(*map(F.expr, sums))
 
     def shares(self, movies: DataFrame, *weights: str) -> DataFrame:
-        """Each movie's share in the ``pull`` on itself and on its traits, and in their weights."""
+        """What each movie adds to the ``pull`` on itself and on its traits, and to their weights.
+
+        ``rest`` is the sum, over the movie's ratings, of what the user effects leave.
+        """
         on_movie = f"(rest + {self.penalty} * effect)"
         terms = (MOVIE, *self.traits)
         return movies.withColumn("term", F.explode(F.lit([t.name for t in terms]))).selectExpr(
@@ -113,18 +102,26 @@ class _NormalEquations:
             *(f"if(term IN ('movie', '{t.name}'), {t.key}, NULL) AS {t.key}" for t in terms),
             "n",
             f"if(term = 'movie', {on_movie}, rest - {self.trust} * {on_movie}) AS pull",
-            *(
-                f"{w} * if(term = 'movie', 1, {self.penalty} / ({w} + {self.penalty})) AS {w}_weight"
-                for w in weights
-            ),
+            *(f"{name} * {self._passed_on(name)} AS {name}_weight" for name in weights),
         )
 
+    def _passed_on(self, weight: str) -> str:
+        """The share of a movie's weight that bears on a row: for a trait, what the movie leaves."""
+        return f"if(term = 'movie', 1, {self.penalty} / ({weight} + {self.penalty}))"
+
     def start(self, users: DataFrame, catalog: DataFrame | None) -> DataFrame:
         """Each group's ``residual`` while only ``users`` have effects.
 
         ``scale`` and ``floor`` are the most and the least that the objective curves along a group.
+        The first grows with ``n``, the second with ``anchor``: how many ratings would still hold a
+        movie's effect in place if all other effects followed it.
         """
-        remainder = self.remainder("deviation", [], users).withColumn("effect", F.lit(0.0))
+        remainder = self.over_raters(
+            users,
+            "count(*) AS n",
+            "sum(deviation - effect) AS rest",
+            f"sum({self.penalty} / (n + {self.penalty})) AS anchor",
+        ).withColumn("effect", F.lit(0.0))
         if self.traits:
             remainder = remainder.join(movie_traits(catalog), MOVIE.key, "left")
         by_group = self.shares(remainder, "n", "anchor").groupBy("term", *self.keys)
@@ -140,14 +137,15 @@ class _NormalEquations:
     def with_product(self, vectors: DataFrame) -> DataFrame:
         """Add ``product``: the equations' matrix times the vector ``direction``."""
         movies = self.per_movie(vectors, "direction")
-        users = self.user_effects("shift", self.shifted(movies))
-        remainder = self.remainder("shift", self.shifted(movies), users).drop("n")
-        pulls = self.shares(remainder.join(movies, MOVIE.key)).drop("n")
+        users = self.user_effects("shift", movies)
+        absorbed = self.over_raters(users, "sum(effect) AS absorbed").join(movies, MOVIE.key)
+        pulls = self.shares(absorbed.withColumn("rest", F.expr("n * shift - absorbed"))).drop("n")
 
         group = ["term", *self.keys]
         carried = (F.max(name).alias(name) for name in vectors.columns if name not in group)
         product = f"sum(pull) + if(term = 'movie', 0, {self.penalty} * max(direction)) AS product"
-        result = materialize(append_rows([vectors, pulls]).groupBy(*group).agg(*carried, F.expr(product)))
+        by_group = append_rows([vectors, pulls]).groupBy(*group)
+        result = materialize(by_group.agg(*carried, F.expr(product)))
         discard(movies, users)
         return result
 
@@ -177,7 +175,7 @@ def fit_jointly(
     deviations = train.select(USER.key, MOVIE.key, (F.col("rating") - mean).alias("deviation"))
     system = _NormalEquations(deviations, traits, penalty)
 
-    users = system.user_effects("deviation", [])
+    users = system.user_effects("deviation")
     gain = users.agg(F.expr(f"sum(effect * effect * (n + {penalty}D))")).first()[0]
     objective = n * variance - gain if n else 0.0
     stored = system.start(users, movies)
@@ -210,7 +208,7 @@ def fit_jointly(
     solved = system.per_movie(vectors, "value")
     tables = {
         MOVIE: solved.select(MOVIE.key, "n", "effect"),
-        USER: system.user_effects("deviation - shift", system.shifted(solved)),
+        USER: system.user_effects("deviation - shift", solved),
         **{t: system.part(vectors, t).selectExpr(t.key, "n", "value AS effect") for t in traits},
     }
     model = EffectModel(Recipe.of(list(tables), penalty), n, mean, tables)

@@ -46,6 +46,7 @@ class MoviePrior:
         return scored.select(*movies.columns, clip_to_scale().alias("prior_rating"))
 
     def save(self, store: Store) -> Version:
+        """Publish the regression in MLlib's own format."""
         if self.regression is None:
             return store.publish(notes={"regression": None})
         part = store.new_part("regression")
@@ -54,13 +55,17 @@ class MoviePrior:
 
     @classmethod
     def load(cls, version: Version) -> MoviePrior:
+        """A prior that `save` has published."""
         stored = version.notes["regression"]
         return cls(LinearRegressionModel.load(version.locate("regression")) if stored else None)
 
 
-def fit_movie_prior(means: DataFrame, movies: DataFrame, regularization: float = 0.002) -> MoviePrior:
+def fit_movie_prior(
+    means: DataFrame, movies: DataFrame, regularization: float = 0.002
+) -> MoviePrior:
     """Learn from `movie_means`. Movies weigh the same, so that hits don't speak for the rest."""
-    examples = materialize(_with_features(movies.join(means, "movie_id")).select("features", "mean_rating"))
+    described = _with_features(movies.join(means, "movie_id"))
+    examples = materialize(described.select("features", "mean_rating"))
     if examples.isEmpty():
         return MoviePrior(None)
     learner = LinearRegression(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import MAIN_GENRES, SEED
@@ -19,13 +19,15 @@ def taste_profiles(
 ) -> DataFrame:
     """Per user, ``n`` ratings and a ``profile``: each genre's shrunken offset from their mean."""
     mentions = F.array(*(F.col("genres").contains(genre) for genre in genres)).alias("mentions")
-    offsets = ", ".join(
-        f"zeroifnull((sum(rating) FILTER (WHERE mentions[{i}]) - count_if(mentions[{i}]) * avg(rating))"
-        f" / (count_if(mentions[{i}]) + {penalty}D))"
-        for i in range(len(genres))
-    )
+
+    def offset(position: int) -> Column:
+        in_genre = F.when(F.get("mentions", position), F.col("rating"))
+        excess = F.zeroifnull(F.sum(in_genre)) - F.count(in_genre) * F.avg("rating")
+        return excess / (F.count(in_genre) + penalty)
+
     by_user = with_movie(rated(ratings), movies.select("movie_id", mentions)).groupBy("user_id")
-    return by_user.agg(F.count("*").alias("n"), F.expr(f"array({offsets}) AS profile"))
+    profile = F.array(*map(offset, range(len(genres))))
+    return by_user.agg(F.count("*").alias("n"), profile.alias("profile"))
 
 
 def segment_users(profiles: DataFrame, segments: int = 8, seed: int = SEED) -> DataFrame:

@@ -4,9 +4,9 @@ A group's effect is its shrunken mean of what the earlier terms leave::
 
     effect = sum(rating - mean - earlier effects) / (rows + penalty)
 
-The sum doesn't involve the term's own penalty. So each term is fitted by a single aggregation that
-yields one sum per distinct setting of the earlier terms, and recipes that begin alike share it. A
-whole grid of penalties reads the ratings no more often than a single fit does.
+The sum doesn't involve the term's own penalty. So each term is fitted by a single aggregation, a
+*stage*, that yields one sum per distinct setting of the earlier terms, and recipes that begin alike
+share it. A whole grid of penalties reads the ratings no more often than a single fit does.
 """
 
 from __future__ import annotations
@@ -27,70 +27,64 @@ from halfstar.models.terms import (
     MOVIE_USER,
     Recipe,
     Term,
+    Terms,
     join_terms,
     model_name,
 )
 from halfstar.operators.features import rated
+from halfstar.operators.grouping import gathered, rating_totals
 from halfstar.operators.split import seen_values
 from halfstar.parallel import map_concurrently
 from halfstar.scratch import discard, materialize
 
-# Beyond these sizes, rows are grouped by user or movie before they are widened into many sums.
-_GATHER_FROM_ROWS = 20_000_000
-_GATHER_FROM_SUMS = 4
-
 
 @dataclass(frozen=True)
 class _Totals:
-    """Row counts and residual sums by some keys, with one sum for each recipe of ``after``.
+    """A table of row counts and residual sums by some keys, and the SQL to refer to them.
 
-    Those recipes have the same terms. Several sums are held in an array, a single one as it is.
+    There is one sum for each recipe of ``after``: what that recipe's terms leave unexplained. Those
+    recipes differ only in penalties. Several sums are held in an array, a single one as it is.
     """
 
     name: str
     table: DataFrame
     after: Sequence[Recipe]
 
+    @classmethod
+    def of(cls, name: str, table: DataFrame, after: Sequence[Recipe]) -> _Totals:
+        """Name a table's ``_n`` and ``_sums`` such that it can be joined with other totals."""
+        columns = {"_n": f"_{name}_n", "_sums": f"_{name}_sums"}
+        return cls(name, table.withColumnsRenamed(columns), after)
+
     @property
     def depth(self) -> int:
+        """How many terms have been taken out of the sums."""
         return len(self.after[0].terms)
 
     @property
     def count(self) -> str:
         return f"_{self.name}_n"
 
-    def sum_at(self, slot: int | str) -> str:
-        return f"_{self.name}_sums[{slot}]" if len(self.after) > 1 else f"_{self.name}_sums"
-
-    def slot(self, recipe: Recipe) -> int:
-        return self.after.index(recipe.first(self.depth))
+    def residual(self, recipe: Recipe) -> str:
+        """The sum that belongs to the leading terms of ``recipe``."""
+        return self._sum_at(self._slot(recipe))
 
     def effect(self, recipe: Recipe) -> str:
-        return f"{self.sum_at(self.slot(recipe))} / ({self.count} + {recipe.penalties[self.depth]}D)"
+        """The effect of the next term of ``recipe``."""
+        return f"{self.residual(recipe)} / ({self.count} + {recipe.penalties[self.depth]}D)"
 
     def effect_by_lane(self, recipes: Sequence[Recipe | None]) -> str:
-        """The effect under the recipe at the column ``lane``; 0 for an unseen group."""
-        slots = literal_array([self.slot(recipe) if recipe else 0 for recipe in recipes], "int")
-        penalties = literal_array([recipe.penalties[-1] if recipe else 0 for recipe in recipes], "double")
-        return f"coalesce({self.sum_at(f'{slots}[lane]')} / ({self.count} + {penalties}[lane]), 0D)"
-
+        """The `effect` of the recipe that the column ``lane`` picks. None is an unused lane."""
+        slots = [self._slot(recipe) if recipe else 0 for recipe in recipes]
+        penalties = [recipe.penalties[self.depth] if recipe else 0 for recipe in recipes]
+        residual = self._sum_at(f"{literal_array(slots, 'int')}[lane]")
+        return f"{residual} / ({self.count} + {literal_array(penalties, 'double')}[lane])"
 
-def _share_lanes(recipes: Sequence[Recipe]) -> tuple[list[dict], list[int]]:
-    """Put recipes in the same lane if they agree wherever they begin with the same terms.
+    def _slot(self, recipe: Recipe) -> int:
+        return self.after.index(recipe.first(self.depth))
 
-    A lane computes each effect once, however many nested models use it. Returns the lanes, which
-    map leading terms to their recipe, and each recipe's lane.
-    """
-    lanes: list[dict[tuple[Term, ...], Recipe]] = []
-    lane_of = []
-    for recipe in recipes:
-        heads = {recipe.terms[: i + 1]: recipe.first(i + 1) for i in range(len(recipe.terms))}
-        free = (i for i, lane in enumerate(lanes) if heads | lane == lane | heads)
-        lane_of.append(next(free, len(lanes)))
-        if lane_of[-1] == len(lanes):
-            lanes.append({})
-        lanes[lane_of[-1]] |= heads
-    return lanes, lane_of
+    def _sum_at(self, slot: int | str) -> str:
+        return f"_{self.name}_sums[{slot}]" if len(self.after) > 1 else f"_{self.name}_sums"
 
 
 class Sweep:
@@ -105,20 +99,27 @@ class Sweep:
         self._train = rated(train)
         self._movies = movies
 
-        # The totals per movie are the usual first step, and they give the mean without another scan.
-        by_movie = self._train.groupBy(MOVIE.key)
-        totals = materialize(by_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
-        self.n, self.mean = totals.agg(total("n"), pooled_mean()).first()
-        centred = totals.select(MOVIE.key, "n", F.col("total") - F.col("n") * self.mean)
-        first_step = _Totals("movie", centred.toDF(MOVIE.key, "_movie_n", "_movie_sums"), [Recipe()])
-        self._computed = {((MOVIE,), frozenset(first_step.after)): first_step}
+        # The totals per movie are the usual first stage, and give the mean without another scan.
+        by_movie = materialize(rating_totals(self._train, MOVIE.key))
+        self._scratch = [by_movie]
+        self.n, self.mean = by_movie.agg(total("n"), pooled_mean()).first()
+        centred = by_movie.select(MOVIE.key, "n", F.col("total") - F.col("n") * self.mean)
+        first_stage = _Totals.of(MOVIE.name, centred.toDF(MOVIE.key, "_n", "_sums"), [Recipe()])
+        self._computed = {((MOVIE,), frozenset(first_stage.after)): first_stage}
+
+        # Single ratings are groups of one, from which only the mean has been taken.
+        singles = self._train.withColumns({"_n": F.lit(1), "_sums": F.col("rating") - self.mean})
+        self._ratings = _Totals.of("row", singles, [Recipe()])
         self.refit(recipes)
 
     def refit(self, recipes: Iterable[Recipe]) -> None:
-        """Switch to other recipes. Aggregations that they share with earlier ones aren't repeated."""
+        """Switch to other recipes. Stages that they share with earlier ones aren't repeated."""
         self.recipes = list(recipes)
-        self._stages: dict[tuple[Term, ...], _Totals] = {}
-        self._fit_from(0, self.recipes, self._as_totals(self._train))
+        self._stages: dict[Terms, _Totals] = {}
+        self._fit_from(0, self.recipes, self._ratings)
+        # Branches finish in any order; the plans built from them shouldn't vary with it.
+        in_order = sorted(self._stages, key=lambda terms: (len(terms), model_name(terms)))
+        self._stages = {terms: self._stages[terms] for terms in in_order}
 
     def model(self, recipe: Recipe) -> EffectModel:
         """The fitted model of one of the recipes."""
@@ -126,71 +127,92 @@ class Sweep:
             term: stage.table.selectExpr(
                 term.key, f"{stage.count} AS n", f"{stage.effect(recipe)} AS effect"
             )
-            for term, stage in self._stages_of(recipe.terms)
+            for term, stage in zip(recipe.terms, self._stages_of(recipe.terms))
         }
         return EffectModel(recipe, self.n, self.mean, tables)
 
+    def predict(self, holdout: DataFrame, known_only: bool = False) -> DataFrame:
+        """The rated rows with an array of ``predictions``, one per recipe; meant for a few recipes.
+
+        An unseen group adds 0. ``movie_n`` and the like are the groups' numbers of training rows.
+        """
+        predictions = []
+        for recipe in self.recipes:
+            effects = (f"zeroifnull({s.effect(recipe)})" for s in self._stages_of(recipe.terms))
+            predictions.append(F.expr(" + ".join(effects) or "0D") + self.mean)
+        sizes = {f"{terms[-1].name}_n": stage.count for terms, stage in self._stages.items()}
+        return self._join_stages(rated(holdout), known_only).select(
+            *holdout.columns,
+            F.array(*predictions).alias("predictions"),
+            *(F.col(count).alias(name) for name, count in sizes.items()),
+        )
+
     def errors(self, holdout: DataFrame) -> DataFrame:
         """Score all recipes in one pass over the holdout rows whose user and movie are known.
 
         Gives one row per recipe: its position as ``recipe``, ``rmse`` and the rows scored as ``n``.
         An unseen group of a coarse term adds 0.
         """
-        stages = sorted(self._stages.items(), key=lambda item: (len(item[0]), item[1].name))
-        tables = [(terms[-1], stage.table) for terms, stage in stages]
-        unfitted = [term for term in MOVIE_USER if all(term != fitted for fitted, _ in tables)]
-        seen = seen_values(self._train, [term.key for term in unfitted])
-        tables += [(term, seen[term.key]) for term in unfitted]
-        source = self._as_totals(rated(holdout))
-        rows = join_terms(source.table, tables, self._movies, known_only=True)
-
-        # A row is repeated per lane only inside a task, between the joins and the partial sums.
         lanes, lane_of = _share_lanes(self.recipes)
-        effects = rows.selectExpr("*", f"explode({literal_array(range(len(lanes)), 'int')}) lane")
-        effects = effects.withColumns(
-            {
-                f"_{stage.name}": F.expr(stage.effect_by_lane([lane.get(terms) for lane in lanes]))
-                for terms, stage in stages
-            }
-        )
         models = list(dict.fromkeys(recipe.terms for recipe in self.recipes))
-        errors = (
-            " - ".join([source.sum_at(0), *(f"_{stage.name}" for _, stage in self._stages_of(terms))])
-            for terms in models
-        )
-        rmses = ", ".join(f"sqrt(avg(pow({error}, 2)))" for error in errors)
-        by_lane = effects.groupBy("lane").agg(F.expr(f"array({rmses}) rmses"), F.count("*").alias("n"))
+        model_of = [models.index(recipe.terms) for recipe in self.recipes]
 
-        # The global aggregate has a row even if nothing was scored, so every recipe gets one.
-        summary = by_lane.selectExpr(
-            "map_from_entries(collect_list(struct(lane, rmses))) AS rmses", "zeroifnull(max(n)) AS n"
+        # A global aggregate has a row even if nothing was scored, so every recipe gets one.
+        summary = self._errors_by_lane(holdout, lanes, models).selectExpr(
+            "map_from_entries(collect_list(struct(lane, rmses))) AS rmses",
+            "zeroifnull(max(n)) AS n",
         )
-        model_of = literal_array([models.index(recipe.terms) for recipe in self.recipes], "int")
-        return summary.selectExpr(
-            "*", f"posexplode({literal_array(lane_of, 'int')}) AS (recipe, lane)"
-        ).selectExpr("recipe", f"rmses[lane][{model_of}[recipe]] AS rmse", "n")
+        recipes = f"posexplode({literal_array(lane_of, 'int')}) AS (recipe, lane)"
+        rmse = f"rmses[lane][{literal_array(model_of, 'int')}[recipe]] AS rmse"
+        return summary.selectExpr("*", recipes).selectExpr("recipe", rmse, "n")
 
     def discard(self) -> None:
         """Free the fitted tables. Results that still read them become unusable."""
-        discard(*(totals.table for totals in self._computed.values()))
+        discard(*self._scratch)
+
+    def _errors_by_lane(
+        self, holdout: DataFrame, lanes: Sequence[dict[Terms, Recipe]], models: Sequence[Terms]
+    ) -> DataFrame:
+        """Per ``lane``, the rows scored and an array with the RMSE of each model."""
+        columns = {"_deviation": F.col("rating") - self.mean}
+        for terms, stage in self._stages.items():
+            effect = stage.effect_by_lane([lane.get(terms) for lane in lanes])
+            columns[f"_{stage.name}"] = F.expr(f"zeroifnull({effect})")
+        rmses = []
+        for terms in models:
+            error = " - ".join(["_deviation", *(f"_{s.name}" for s in self._stages_of(terms))])
+            rmses.append(F.expr(f"sqrt(avg(pow({error}, 2)))"))
 
-    def _as_totals(self, ratings: DataFrame) -> _Totals:
-        """Single ratings as groups of one, with only the mean taken off."""
-        columns = {"_row_n": F.lit(1), "_row_sums": F.col("rating") - self.mean}
-        return _Totals("row", ratings.withColumns(columns), [Recipe()])
+        # A row is repeated per lane only inside a task, between the joins and the partial sums.
+        return (
+            self._join_stages(rated(holdout), known_only=True)
+            .withColumn("lane", F.expr(f"explode({literal_array(range(len(lanes)), 'int')})"))
+            .withColumns(columns)
+            .groupBy("lane")
+            .agg(F.array(*rmses).alias("rmses"), F.count("*").alias("n"))
+        )
 
-    def _stages_of(self, terms: tuple[Term, ...]) -> list[tuple[Term, _Totals]]:
-        return [(term, self._stages[terms[: i + 1]]) for i, term in enumerate(terms)]
+    def _join_stages(self, rows: DataFrame, known_only: bool) -> DataFrame:
+        tables = [(terms[-1], stage.table) for terms, stage in self._stages.items()]
+        if known_only:
+            # Every model is scored on the same rows, even one without a user or a movie term.
+            unfitted = [term for term in MOVIE_USER if term not in dict(tables)]
+            seen = seen_values(self._train, [term.key for term in unfitted])
+            tables += [(term, seen[term.key]) for term in unfitted]
+        return join_terms(rows, tables, self._movies, known_only)
+
+    def _stages_of(self, terms: Terms) -> list[_Totals]:
+        return [self._stages[terms[: i + 1]] for i in range(len(terms))]
 
     def _fit_from(self, depth: int, recipes: Sequence[Recipe], source: _Totals) -> None:
         """Fit the remaining terms of recipes whose first ``depth`` terms are alike and fitted."""
         recipes = [recipe for recipe in recipes if len(recipe.terms) > depth]
-        remaining = list(dict.fromkeys(term for r in recipes for term in r.terms[depth:]))
-        if source.name == "row" and len(remaining) > 1 and all(term.coarse for term in remaining):
+        remaining = tuple(dict.fromkeys(term for r in recipes for term in r.terms[depth:]))
+        if source is self._ratings and len(remaining) > 1 and all(t.coarse for t in remaining):
             # One pass pools the ratings by all coarse keys; their terms are fitted from the pool.
             source = self._sum_residuals("pool", source, remaining, recipes, depth)
 
-        def fit_branch(terms: tuple[Term, ...]) -> None:
+        def fit_branch(terms: Terms) -> None:
             branch = [recipe for recipe in recipes if recipe.terms[: depth + 1] == terms]
             name = model_name(terms)
             self._stages[terms] = self._sum_residuals(name, source, terms[-1:], branch, depth)
@@ -200,33 +222,54 @@ class Sweep:
         map_concurrently(self._train.sparkSession, fit_branch, branches)
 
     def _sum_residuals(
-        self, name: str, source: _Totals, by: Sequence[Term], recipes: Sequence[Recipe], depth: int
+        self, name: str, source: _Totals, by: Terms, recipes: Sequence[Recipe], depth: int
     ) -> _Totals:
         """Sum what the first ``depth`` terms of each recipe leave, by the keys of ``by``."""
         after = list(dict.fromkeys(recipe.first(depth) for recipe in recipes))
-        request = (tuple(by), frozenset(after))
+        request = (by, frozenset(after))
         if request in self._computed:
             return self._computed[request]
-        stages = self._stages_of(after[0].terms)[source.depth :]
+
+        earlier = after[0].terms
+        stages = self._stages_of(earlier)[source.depth :]
+        tables = [(earlier[stage.depth], stage.table) for stage in stages]
         keys = [term.key for term in by]
-        tables = [(term, stage.table) for term, stage in stages]
         rows = join_terms(source.table, tables, self._movies, also_keys=keys)
-        if not by[0].coarse and len(after) >= _GATHER_FROM_SUMS and self.n >= _GATHER_FROM_ROWS:
-            # In a very large table a task sees most users once, so partial sums would only widen
-            # the rows. Rebalancing gathers the narrow rows first, and splits a hot key's partition.
-            rows = rows.withColumn("_gather", F.xxhash64(*keys)).hint("rebalance", "_gather")
+        if not by[0].coarse:
+            rows = gathered(rows, by[0].key, self.n, len(after))
 
         def residual_sum(recipe: Recipe) -> str:
-            effects = " + ".join(stage.effect(recipe) for _, stage in stages) or "0"
-            return f"sum({source.sum_at(source.slot(recipe))} - {source.count} * ({effects}))"
+            effects = " + ".join(stage.effect(recipe) for stage in stages) or "0"
+            return f"sum({source.residual(recipe)} - {source.count} * ({effects}))"
 
         sums = ", ".join(map(residual_sum, after))
-        totals = rows.groupBy(*keys).agg(
-            F.sum(source.count).alias(f"_{name}_n"),
-            F.expr(f"array({sums})" if len(after) > 1 else sums).alias(f"_{name}_sums"),
+        totals = materialize(
+            rows.groupBy(*keys).agg(
+                F.sum(source.count).alias("_n"),
+                F.expr(f"array({sums})" if len(after) > 1 else sums).alias("_sums"),
+            )
         )
-        self._computed[request] = _Totals(name, materialize(totals), after)
-        return self._computed[request]
+        self._scratch.append(totals)
+        return self._computed.setdefault(request, _Totals.of(name, totals, after))
+
+
+def _share_lanes(recipes: Sequence[Recipe]) -> tuple[list[dict[Terms, Recipe]], list[int]]:
+    """Put recipes in the same lane if they agree wherever they begin with the same terms.
+
+    A lane computes each effect once, however many nested models use it. Returns the lanes, which
+    map leading terms to their recipe, and each recipe's lane.
+    """
+    lanes: list[dict[Terms, Recipe]] = []
+    lane_of = []
+    for recipe in recipes:
+        heads = {recipe.terms[: i + 1]: recipe.first(i + 1) for i in range(len(recipe.terms))}
+        fits = [all(lane.get(t, head) == head for t, head in heads.items()) for lane in lanes]
+        if not any(fits):
+            lanes.append({})
+            fits.append(True)
+        lane_of.append(fits.index(True))
+        lanes[lane_of[-1]].update(heads)
+    return lanes, lane_of
 
 
 def fit_model(

@@ -24,6 +24,8 @@ class Term:
     coarse: bool = False
 
 
+Terms = tuple[Term, ...]
+
 MOVIE = Term("movie", "movie_id")
 USER = Term("user", "user_id")
 GENRES = Term("genres", "genres", coarse=True)
@@ -39,7 +41,7 @@ FINAL_TERMS = (MOVIE, USER, GENRES, YEAR)
 class Recipe:
     """Terms in fitting order, each with its penalty. No terms at all is the mean model."""
 
-    terms: tuple[Term, ...] = ()
+    terms: Terms = ()
     penalties: tuple[float, ...] = ()
 
     def __post_init__(self) -> None:
@@ -56,6 +58,7 @@ class Recipe:
 
     @property
     def name(self) -> str:
+        """The `model_name` of the terms."""
         return model_name(self.terms)
 
     def first(self, count: int) -> Recipe:

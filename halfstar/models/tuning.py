@@ -20,13 +20,15 @@ from halfstar.models.terms import (
     MOVIE_USER_YEAR,
     Recipe,
     Term,
+    Terms,
     model_name,
 )
 from halfstar.operators.combine import append_rows
+from halfstar.operators.split import stratified_split
 from halfstar.parallel import map_concurrently
 from halfstar.scratch import materialize
 
-Grids = Mapping[tuple[Term, ...], Sequence[float]]
+Grids = Mapping[Terms, Sequence[float]]
 
 # The study's five models and the penalties tried for each.
 STUDY_GRIDS: Grids = {
@@ -40,23 +42,27 @@ STUDY_GRIDS: Grids = {
 POWERS_OF_TWO = tuple(2.0**exponent for exponent in range(-1, 11))
 
 
-def recipe_names(recipes: Sequence[Recipe]) -> Column:
-    """The model name for the ``recipe`` column of `Sweep.errors`."""
-    return F.get(F.split(F.lit(" ".join(recipe.name for recipe in recipes)), " "), "recipe")
+def recipe_names(recipes: Sequence[Recipe], position: str = "recipe") -> Column:
+    """The name of the recipe at ``position``, which by default is the column of `Sweep.errors`."""
+    names = list(dict.fromkeys(recipe.name for recipe in recipes))
+    return F.get(F.lit(names), pick((names.index(r.name) for r in recipes), position, "int"))
 
 
 def error_curves(
-    train: DataFrame, holdout: DataFrame, grids: Grids = STUDY_GRIDS, movies: DataFrame | None = None
+    train: DataFrame,
+    holdout: DataFrame,
+    grids: Grids = STUDY_GRIDS,
+    movies: DataFrame | None = None,
 ) -> DataFrame:
-    """``model``, ``penalty``, validation ``rmse`` and ``n`` for each model at each of its penalties.
+    """The validation ``rmse`` and ``n`` of each ``model`` at each ``penalty`` of its grid.
 
     Validation is the holdout rows whose user and movie occur in training.
     """
     points = [(terms, float(penalty)) for terms, grid in grids.items() for penalty in grid]
     recipes = [Recipe.of(*point) for point in points]
     errors = Sweep(train, recipes, movies).errors(holdout)
-    penalty = pick((penalty for _, penalty in points), "recipe")
-    return errors.select(recipe_names(recipes).alias("model"), penalty.alias("penalty"), "rmse", "n")
+    penalty = pick((penalty for _, penalty in points), "recipe").alias("penalty")
+    return errors.select(recipe_names(recipes).alias("model"), penalty, "rmse", "n")
 
 
 def error_curve(
@@ -94,6 +100,29 @@ def study_tables(train: DataFrame, holdout: DataFrame, movies: DataFrame) -> dic
     return {**tables, "leaderboard": leaderboard(curves)}
 
 
+def nested_leaderboard(train: DataFrame, holdout: DataFrame, movies: DataFrame) -> DataFrame:
+    """The five models' holdout ``rmse`` at penalties that were chosen without the holdout.
+
+    Tuning and reporting on the same rows flatters a model. Here the penalty that reaches
+    ``tuning_rmse`` on a split of ``train`` is refitted on all of it, and only then scored.
+    """
+    drawn = stratified_split(train)
+    kept, held = drawn.where("split = 'train'"), drawn.where("split = 'holdout'")
+    curves = error_curves(kept, held, STUDY_GRIDS, movies)
+    best = dict(curves.groupBy("model").agg(best_point()).collect())
+    points = [best[model_name(terms)] or (None, grid[0]) for terms, grid in STUDY_GRIDS.items()]
+    errors, penalties = zip(*points)
+    recipes = list(map(Recipe.of, STUDY_GRIDS, penalties))
+    scores = Sweep(train, recipes, movies).errors(holdout)
+    return scores.select(
+        recipe_names(recipes).alias("model"),
+        pick(penalties, "recipe").alias("penalty"),
+        pick(errors, "recipe").alias("tuning_rmse"),
+        "rmse",
+        "n",
+    )
+
+
 def summarize_best(curve: DataFrame) -> DataFrame:
     """One curve's best point with a sentence that states it; no row if nothing was scored."""
     best = curve.agg(best_point().alias("best")).where("best IS NOT NULL")
@@ -153,8 +182,9 @@ def cross_validate(
     """
     fold = F.zeroifnull(F.pmod("ts", F.lit(folds)))
 
-    def curve(held: int) -> DataFrame:
-        return error_curve(ratings.where(fold != held), ratings.where(fold == held), terms, grid, movies)
+    def curve(number: int) -> DataFrame:
+        kept, held = ratings.where(fold != number), ratings.where(fold == number)
+        return error_curve(kept, held, terms, grid, movies)
 
     curves = append_rows(map_concurrently(ratings.sparkSession, curve, range(folds)))
     pooled = materialize(

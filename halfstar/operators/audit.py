@@ -11,8 +11,8 @@ from halfstar.functions.literals import as_rows
 from halfstar.functions.metrics import total
 from halfstar.operators.combine import append_rows
 from halfstar.operators.features import movie_traits
+from halfstar.operators.grouping import count_by
 from halfstar.operators.lookup import lookup
-from halfstar.operators.profile import count_by
 from halfstar.operators.split import flag_unseen
 from halfstar.scratch import is_small, measured
 
@@ -55,7 +55,7 @@ def quality_audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def _problem_totals(counts: DataFrame) -> DataFrame:
     """Sum a table of group sizes ``n`` and one count column per problem into a row per problem."""
     problems = counts.columns[1:]
-    rows = as_rows(problem=[F.lit(name) for name in problems], found=[total(name) for name in problems])
+    rows = as_rows(problem=list(map(F.lit, problems)), found=list(map(total, problems)))
     totals = counts.agg(rows, F.sum("n").alias("n_rows"))
     return totals.selectExpr("problem", "found AS n", "found / n_rows AS share")
 

@@ -11,7 +11,8 @@ from halfstar.functions.calendar import utc_year
 from halfstar.functions.literals import literal_array
 from halfstar.functions.metrics import total
 from halfstar.operators.combine import append_labeled, append_rows
-from halfstar.operators.profile import KEY_OF_KIND, count_by, rated_catalog
+from halfstar.operators.grouping import count_by
+from halfstar.operators.profile import KEY_OF_KIND, rated_catalog
 
 ACTIVITY_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -39,7 +40,9 @@ def activity_quantiles(
     ratings: DataFrame, levels: Sequence[float] = ACTIVITY_QUANTILES
 ) -> DataFrame:
     """Quantiles of the number of ratings per movie and per user."""
-    tables = {kind: quantiles(count_by(ratings, key), "n", levels) for kind, key in KEY_OF_KIND.items()}
+    tables = {
+        kind: quantiles(count_by(ratings, key), "n", levels) for kind, key in KEY_OF_KIND.items()
+    }
     return append_labeled("kind", tables).toDF("kind", "q", "n_keys", "n_ratings")
 
 

@@ -5,20 +5,19 @@ from __future__ import annotations
 import logging
 from itertools import count
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.combine import append_labeled, append_rows
+from halfstar.operators.combine import append_rows
 from halfstar.operators.features import rated
+from halfstar.operators.grouping import count_by
 from halfstar.operators.lookup import Lookup, lookup, lookup_all
-from halfstar.operators.profile import KEY_OF_KIND, activity_counts, count_by
+from halfstar.operators.profile import KEY_OF_KIND, activity_counts
 from halfstar.parallel import map_concurrently
 from halfstar.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
-_OTHER_KIND = {"movie": "user", "user": "movie"}
-
 
 def dense_core(ratings: DataFrame, min_links: int = 20) -> DataFrame:
     """The largest set of users and movies that each have ``min_links`` partners within the set.
@@ -28,24 +27,27 @@ def dense_core(ratings: DataFrame, min_links: int = 20) -> DataFrame:
     """
     links = materialize(rated(ratings).select("user_id", "movie_id").distinct())
     nodes = materialize(activity_counts(links))
-    while not (leaving := nodes.where(F.col("n") < min_links)).isEmpty():
-        lost = append_labeled("kind", {kind: _lost_links(links, leaving, kind) for kind in KEY_OF_KIND})
-        staying = nodes.where(F.col("n") >= min_links)
+    too_few = F.col("n") < min_links
+    while not (leaving := nodes.where(too_few)).isEmpty():
+        ledger = [
+            nodes.where(~too_few),
+            _lost_links(links, leaving, of="user", to="movie"),
+            _lost_links(links, leaving, of="movie", to="user"),
+        ]
         # A node that has left has no ``n`` any more, so its balance is null.
         balance = F.expr("max(n) - zeroifnull(max(lost)) AS n")
-        updated = append_rows([staying, lost]).groupBy("kind", "id").agg(balance)
-        previous, nodes = nodes, materialize(updated.where("n > 0"))
+        updated = append_rows(ledger).groupBy("kind", "id").agg(balance).where("n > 0")
+        previous, nodes = nodes, materialize(updated)
         discard(previous)
     discard(links)
     return nodes.withColumnRenamed("n", "n_links")
 
 
-def _lost_links(links: DataFrame, leaving: DataFrame, kind: str) -> DataFrame:
-    """How many partners each node of ``kind`` has among those that are leaving."""
-    other = _OTHER_KIND[kind]
-    partners = leaving.where(F.col("kind") == other).select(F.col("id").alias(KEY_OF_KIND[other]))
-    cut = lookup(links, partners, KEY_OF_KIND[other], "left_semi")
-    return count_by(cut, KEY_OF_KIND[kind]).toDF("id", "lost")
+def _lost_links(links: DataFrame, leaving: DataFrame, of: str, to: str) -> DataFrame:
+    """How many links each node of the kind ``of`` has to leaving nodes of the kind ``to``."""
+    partners = leaving.where(F.col("kind") == to).select(F.col("id").alias(KEY_OF_KIND[to]))
+    cut = lookup(links, partners, KEY_OF_KIND[to], "left_semi")
+    return count_by(cut, KEY_OF_KIND[of]).toDF("id", "lost").withColumn("kind", F.lit(of))
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
@@ -57,21 +59,19 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     time, so even long paths need few steps. Sizes are summed as the nodes merge.
     """
     rows = rated(ratings).select("user_id", "movie_id")
-    users = materialize(
-        rows.groupBy("user_id").agg(F.min("movie_id").alias("node"), F.count("*").alias("n_ratings"))
-    )
-    edges = _edges(lookup(rows, users.select("user_id", "node"), "user_id"), "node", "movie_id")
+    by_user = rows.groupBy("user_id")
+    users = materialize(by_user.agg(F.min("movie_id").alias("node"), F.count("*").alias("n")))
+    edges = _edges(lookup(rows, users.drop("n"), "user_id"), "node", "movie_id")
     nodes = append_rows(
         [
-            users.selectExpr("node", "user_id AS first_user_id", "1L AS n_users", "n_ratings"),
+            users.selectExpr("node", "user_id AS first_user_id", "1L AS n_users", "n AS n_ratings"),
             rows.select("movie_id").distinct().selectExpr("movie_id AS node", "1L AS n_movies"),
         ]
     )
 
     spent = [users]
     for step in count():
-        merged = _sizes(nodes.groupBy("node"))
-        nodes, edges = map_concurrently(ratings.sparkSession, materialize, [merged, edges])
+        nodes, edges = map_concurrently(ratings.sparkSession, materialize, [_merge(nodes), edges])
         discard(*spent)
         if edges.isEmpty():
             log.info("components found after %d contractions", step)
@@ -91,12 +91,14 @@ def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """For each linked ``node``, the ``name`` with the least hash among itself and its neighbours."""
-    first = f"least(struct(xxhash64({step}, low) draw, low name), struct(xxhash64({step}, high) draw, high name))"
-    offers = edges.selectExpr(f"{first} AS offer", "explode(array(low, high)) AS node")
-    return offers.groupBy("node").agg(F.min_by("offer.name", "offer.draw").alias("name"))
+    """Each linked ``node``'s new ``name``: that of least hash among itself and its neighbours."""
+    offers = edges.selectExpr(
+        f"if(xxhash64({step}, low) < xxhash64({step}, high), low, high) AS name",
+        "explode(array(low, high)) AS node",
+    )
+    return offers.groupBy("node").agg(F.expr(f"min_by(name, xxhash64({step}, name)) AS name"))
 
 
-def _sizes(merging: GroupedData) -> DataFrame:
+def _merge(nodes: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_users", "n_movies", "n_ratings"))
-    return merging.agg(F.min("first_user_id").alias("first_user_id"), *sums)
+    return nodes.groupBy("node").agg(F.min("first_user_id").alias("first_user_id"), *sums)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _SAMPLE_FRACTION = 0.01
 # A piece of a hot key is about a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+# Iterative jobs join the same DataFrame again and again. It is sampled only once.
+_hot_keys_found: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -77,12 +81,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Shares add up to one, so there are fewer than four such keys per shuffle partition, however
     large the data. That bound makes the table safe to broadcast.
     """
+    known = _hot_keys_found.setdefault(rows, {})
+    if tuple(keys) in known:
+        return known[tuple(keys)]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(*keys).sample(_SAMPLE_FRACTION, SEED).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * (partitions * _PIECES_PER_PARTITION)).cast("int")
     # Written out, so that both sides of the join, and any retried task, see the same keys.
-    return materialize(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"))
+    hot = materialize(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"))
+    return known.setdefault(tuple(keys), hot)
 
 
 def _scatter(rows: DataFrame, keys: Sequence[str], salt: str, hot: DataFrame) -> DataFrame:

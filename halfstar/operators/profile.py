@@ -17,17 +17,13 @@ from halfstar.functions.literals import as_rows
 from halfstar.functions.metrics import total
 from halfstar.operators.combine import append_labeled
 from halfstar.operators.features import keep_large_groups, rated
+from halfstar.operators.grouping import count_by, sum_by
 from halfstar.operators.ranking import number_rows, top_with_ties
 from halfstar.scratch import measured
 
 KEY_OF_KIND = {"movie": "movie_id", "user": "user_id"}
 
 
-def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """The number of rows, ``n``, for each value of the keys. Null is a value."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
-
-
 def movie_means(ratings: DataFrame) -> DataFrame:
     """The number ``n`` and the ``mean_rating`` of each movie's ratings."""
     by_movie = rated(ratings).groupBy("movie_id")
@@ -40,7 +36,7 @@ def rated_catalog(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def column_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """For each column of the ratings joined to the catalog: its type, nulls and the table's size."""
+    """Each column's type and nulls, and the size, of the ratings joined to the catalog."""
     nulls = [F.count_if(F.isnull(name)).alias(f"_null_{name}") for name in ratings.columns]
     per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("_n"), *nulls)
     dtypes = dict(ratings.dtypes + movies.dtypes)
@@ -55,7 +51,8 @@ def column_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         n_null=[n_null(name) for name in dtypes],
     )
     profile = per_movie.join(movies, "movie_id", "left").agg(total("_n").alias("n_rows"), columns)
-    return profile.selectExpr("column_name", "dtype", "n_rows", f"{len(dtypes)} n_columns", "n_null")
+    n_columns = F.lit(len(dtypes)).alias("n_columns")
+    return profile.select("column_name", "dtype", "n_rows", n_columns, "n_null")
 
 
 def preview(ratings: DataFrame, movies: DataFrame, rows: int = 6) -> DataFrame:
@@ -102,9 +99,8 @@ def pattern_counts(
 
 def activity_counts(ratings: DataFrame) -> DataFrame:
     """The number of ratings of every movie and of every user."""
-    return append_labeled(
-        "kind", {kind: count_by(ratings, F.col(key).alias("id")) for kind, key in KEY_OF_KIND.items()}
-    )
+    counts = {kind: count_by(ratings, key).toDF("id", "n") for kind, key in KEY_OF_KIND.items()}
+    return append_labeled("kind", counts)
 
 
 def by_frequency(counts: DataFrame, value: str, name: str = "place") -> DataFrame:
@@ -135,12 +131,13 @@ def genre_counts(
 ) -> DataFrame:
     """Ratings per piece of the genres, among users with at least ``min_user_ratings`` ratings."""
     active = keep_large_groups(ratings, "user_id", min_user_ratings)
-    pieces = rated_catalog(active, movies).select(F.explode_outer(genre_pieces()).alias("genre"), "n")
-    return by_frequency(pieces.groupBy("genre").agg(F.sum("n").alias("n")), "genre")
+    genre = F.explode_outer(genre_pieces()).alias("genre")
+    return by_frequency(sum_by(rated_catalog(active, movies).select(genre, "n"), "genre"), "genre")
 
 
 def genre_combination_levels(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Category numbers for the whole genres strings, by value and by frequency."""
     listed = rated_catalog(ratings, movies).where("genres IS NOT NULL")
-    counts = listed.groupBy("genres").agg(F.sum("n").alias("n"))
-    return by_frequency(number_rows(counts, ["genres"], "value_level", "int"), "genres", "count_level")
+    counts = sum_by(listed.select("genres", "n"), "genres")
+    by_value = number_rows(counts, ["genres"], "value_level", "int")
+    return by_frequency(by_value, "genres", "count_level")

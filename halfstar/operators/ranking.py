@@ -50,7 +50,8 @@ def running_total(
         return rows.withColumn(name, F.sum(weight).over(so_far))
 
     # Range bounds come from a sample, so the ranges are written out before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*order)
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
     start = pick(starts, "_range", "bigint")

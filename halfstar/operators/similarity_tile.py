@@ -50,7 +50,8 @@ def best_partners(
         busy_dot = np.einsum("ij,ij->i", busy.take(one, axis=0), busy.take(other, axis=0))
         for own, partner in ((one, other), (other, one)):
             good = np.flatnonzero(dot[enough] + busy_dot >= floor[own])
-            kept.append(np.column_stack([values[good] for values in (own, partner, *sums, busy_dot)]))
+            columns = (own, partner, *sums, busy_dot)
+            kept.append(np.column_stack([values[good] for values in columns]))
             fresh += len(good)
         if fresh > max(_RUN_LENGTH, len(kept[0])):
             kept, fresh = [_cut_to_best(kept, k, floor)], 0

@@ -42,7 +42,8 @@ def smooth(
         labeled = curve.assign(**{name: group[name].iloc[0] for name in series})
         return labeled if len(group) >= min_points else labeled[:0]
 
-    schema = points.selectExpr(*series, "1 step", "0D x", "double(NULL) fit", "double(NULL) se").schema
+    keys = "".join(f"{name} {dtype}, " for name, dtype in points.dtypes if name in series)
+    schema = f"{keys}step int, x double, fit double, se double"
     numeric = points.select(*series, F.col("x").cast("double"), F.col("y").cast("double"))
     curves = numeric.groupBy(*series).applyInPandas(draw, schema)
     return curves if standard_errors else curves.drop("se")
@@ -72,4 +73,4 @@ def _curve(x: np.ndarray, y: np.ndarray, span: float, steps: int, with_se: bool)
         if freedom >= _MIN_DEGREES_OF_FREEDOM:
             variance = np.sum((leftover @ y) ** 2) / freedom
     se = np.sqrt(variance * np.sum(influence**2, axis=1))
-    return pd.DataFrame({"step": np.arange(steps) + 1, "x": targets, "fit": influence @ y, "se": se})
+    return pd.DataFrame({"step": range(1, steps + 1), "x": targets, "fit": influence @ y, "se": se})

@@ -157,16 +157,19 @@ def cold_rows(holdout: DataFrame, train: DataFrame) -> DataFrame:
     return cold.selectExpr(*holdout.columns, f"{reason} AS reason")
 
 
-def warm_start_split(train: DataFrame, holdout: DataFrame) -> DataFrame:
-    """All rows of both sets, with holdout rows of an unseen user or movie moved to training.
+def assign_holdout(holdout: DataFrame, train: DataFrame) -> DataFrame:
+    """Add ``split``: ``validation``, or ``train`` for a row ``moved`` because a key is unseen.
 
-    Adds ``split``, which is ``train`` or ``validation``, and ``moved``. The test is made once,
-    against ``train`` as given, so a moved row makes no other row known.
+    The test is made once, against ``train`` as given, so a moved row makes no other row known.
     """
-    kept = train.selectExpr("*", "'train' AS split", "false AS moved")
-    tested = flag_unseen(holdout, train).selectExpr(
+    return flag_unseen(holdout, train).selectExpr(
         *holdout.columns,
         "if(unseen_movie OR unseen_user, 'train', 'validation') AS split",
         "unseen_movie OR unseen_user AS moved",
     )
-    return kept.unionByName(tested)
+
+
+def warm_start_split(train: DataFrame, holdout: DataFrame) -> DataFrame:
+    """All rows of both sets, such that every validation user and movie occurs in training."""
+    kept = train.selectExpr("*", "'train' AS split", "false AS moved")
+    return kept.unionByName(assign_holdout(holdout, train))

@@ -12,18 +12,15 @@ from pyspark.sql import functions as F
 from halfstar.defaults import FIRST_RELEASE_YEAR, RATING_SCALE
 from halfstar.functions.calendar import months_since_epoch, nearest_month, utc_year
 from halfstar.functions.catalog import genre_tags
-from halfstar.functions.metrics import pooled_mean
+from halfstar.functions.metrics import pooled_mean, rating_moments
 from halfstar.operators.combine import append_rows
 from halfstar.operators.features import movie_traits, per_genre_tag, rated_and_dated
+from halfstar.operators.grouping import rating_totals
 from halfstar.operators.smoothing import smooth
 
 MIN_MONTHS_FOR_A_TREND = 8
 
 
-def _totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
-    return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-
-
 def mean_by_rating_year(ratings: DataFrame) -> DataFrame:
     """Count and mean of the ratings made in each UTC calendar year."""
     by_year = rated_and_dated(ratings).groupBy(utc_year().alias("rating_year"))
@@ -37,9 +34,9 @@ def yearly_trend(ratings: DataFrame) -> DataFrame:
 
 def genre_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """A smooth curve through each tag's monthly mean ratings; ``x`` is months since 1970."""
-    monthly = _totals(rated_and_dated(ratings), "movie_id", months_since_epoch().alias("x"))
-    tagged = monthly.join(movies.select("movie_id", F.explode(genre_tags()).alias("genre")), "movie_id")
-    points = tagged.groupBy("genre", "x").agg(pooled_mean().alias("y"))
+    monthly = rating_totals(rated_and_dated(ratings), "movie_id", months_since_epoch().alias("x"))
+    tags = movies.select("movie_id", F.explode(genre_tags()).alias("genre"))
+    points = monthly.join(tags, "movie_id").groupBy("genre", "x").agg(pooled_mean().alias("y"))
     return smooth(points, ["genre"], MIN_MONTHS_FOR_A_TREND, standard_errors=False)
 
 
@@ -68,11 +65,11 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
 
 
 def genre_year_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Volume, audience, mean and share of all ratings for each tag, per year and (null) in total."""
+    """Each tag's volume, audience, mean and share of all ratings, per year and (null) in total."""
     rows = rated_and_dated(ratings).select(
         "user_id", "movie_id", "rating", utc_year().alias("rating_year")
     )
-    per_user = _totals(per_genre_tag(rows, movies), "genre", "rating_year", "user_id")
+    per_user = rating_totals(per_genre_tag(rows, movies), "genre", "rating_year", "user_id")
 
     # Both levels read the same shuffle, in which a user already appears once per tag and year.
     def level(audience: Column, *keys: str) -> DataFrame:
@@ -96,7 +93,7 @@ def rating_by_movie_age(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     cells = (
         rated_and_dated(ratings)
         .groupBy("movie_id", utc_year().alias("rating_year"))
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("var"))
+        .agg(*rating_moments())
     )
     dated = movie_traits(movies).where("year_released IS NOT NULL")
     # The squared deviations are those within the cells plus those between the cells' means.

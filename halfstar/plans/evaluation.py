@@ -1,4 +1,4 @@
-"""Jobs that measure fitted models. Validation is the holdout rows whose user and movie are known."""
+"""Jobs that measure models. Validation is the holdout rows whose user and movie are known."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from halfstar.models.sweep import fit_final_model, fit_movie_user_model
 from halfstar.operators.combine import append_labeled
 from halfstar.operators.estimates import quantiles
 from halfstar.operators.features import rated
-from halfstar.sources.tables import read_table, read_tables
+from halfstar.sources.tables import read_model_inputs, read_table, read_tables
 
 ERROR_QUANTILES = (0.5, 0.8, 0.9, 0.95, 0.99)
 
@@ -44,7 +44,7 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout rating with the final model's four effects, its prediction and its error."""
-    train, holdout, movies = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
+    train, holdout, movies = read_model_inputs(spark, data_dir)
     model = fit_final_model(train, movies)
     effects = [f"{term.name}_effect" for term in model.recipe.terms]
     predictions = model.predict(holdout, movies).select(*holdout.columns, *effects, "prediction")
@@ -53,7 +53,13 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's errors with one effect left out, or with two fitted in swapped order."""
-    return evaluation.ablation(*read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies"))
+    return evaluation.ablation(*read_model_inputs(spark, data_dir))
+
+
+def model_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each richer model's gain over the one before it is larger than chance."""
+    train, holdout, movies = read_model_inputs(spark, data_dir)
+    return evaluation.stepwise_gains(train, holdout, movies)
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +74,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's validation errors per single genre."""
-    train, holdout, movies = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
+    train, holdout, movies = read_model_inputs(spark, data_dir)
     predictions = evaluation.validation_predictions(fit_final_model(train, movies), holdout, movies)
     return evaluation.error_by_genre(predictions)
 

@@ -49,6 +49,33 @@ SELECT '{terms.replace(" ", "_")}' AS model,
     )
 )
 
+_PENALTIES = {"": 0, "movie": 2.5, "movie user": 5.25, "movie user year": 5, sql.FINAL_TERMS: 4.9}
+
+_SQUARES_PER_USER = " UNION ALL ".join(
+    f"""(
+WITH {sql.model_sets()}, {sql.fit(terms, penalty)}
+SELECT {step} AS step, '{terms.replace(" ", "_") or "mean"}' AS model, user_id, count(*) AS size,
+       sum(pow(rating - prediction, 2)) AS squares
+FROM {sql.predict("validation", terms)}
+GROUP BY user_id
+)"""
+    for step, (terms, penalty) in enumerate(_PENALTIES.items())
+)
+
+STEPWISE_GAINS_SQL = f"""
+WITH per_user AS ({_SQUARES_PER_USER}),
+paired AS (
+    SELECT b.model, a.model AS baseline, a.size, a.squares - b.squares AS saved,
+           sum(saved) OVER step / sum(a.size) OVER step AS mean_saved
+    FROM per_user a JOIN per_user b ON a.user_id = b.user_id AND a.step + 1 = b.step
+    WINDOW step AS (PARTITION BY a.step)
+)
+SELECT model, baseline, sum(size)::BIGINT AS n, max(mean_saved) AS gain,
+       stddev_samp(saved - size * mean_saved) * sqrt(count(*)) / n AS se
+FROM paired
+GROUP BY model, baseline
+"""
+
 BACKTEST_SQL = f"""
 WITH dated AS (
     SELECT *, {sql.RATING_YEAR} AS rating_year FROM ratings

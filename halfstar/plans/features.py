@@ -9,11 +9,11 @@ from halfstar.functions.catalog import release_year
 from halfstar.operators import features
 from halfstar.operators.combine import append_labeled
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, read_tables
+from halfstar.sources.tables import read_model_inputs, read_table, read_tables
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with its title and genres; ``listed`` tells whether the catalog has the movie."""
+    """Every rating with its title and genres, and whether its movie is ``listed`` at all."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     enriched = features.with_movie(ratings, movies.selectExpr("*", "true AS listed"))
     return enriched.fillna(False, ["listed"])
@@ -53,7 +53,7 @@ def build_feature_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the ``train`` and ``holdout`` sets with the same release-year and month features."""
-    train, holdout, movies = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
+    train, holdout, movies = read_model_inputs(spark, data_dir)
     sets = {"train": train, "holdout": holdout}
     version = Store(spark, output_dir).publish(
         {name: features.with_features(ratings, movies) for name, ratings in sets.items()}

@@ -1,6 +1,14 @@
 """What the feature jobs return, in DuckDB SQL."""
 
-from halfstar.plans.common_sql import JOINED, NEAREST_MONTH, PIECES, RATING_YEAR, TIME, YEAR, with_keys
+from halfstar.plans.common_sql import (
+    JOINED,
+    NEAREST_MONTH,
+    PIECES,
+    RATING_YEAR,
+    TIME,
+    YEAR,
+    with_keys,
+)
 
 ENRICHED_RATINGS_SQL = f"SELECT *, movies.movie_id IS NOT NULL AS listed FROM {JOINED}"
 

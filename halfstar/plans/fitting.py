@@ -16,7 +16,7 @@ from halfstar.models.tuning import tune_model
 from halfstar.operators.combine import append_rows
 from halfstar.operators.profile import movie_means
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, read_tables
+from halfstar.sources.tables import read_model_inputs, read_table, read_tables
 
 
 def regularized_movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +36,16 @@ def fit_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """An effect per single genre instead of per combination, and that model's validation RMSE."""
-    return single_genre_effects(*read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies"))
+    return single_genre_effects(*read_model_inputs(spark, data_dir))
 
 
 def publish_final_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tune and store the movie, user, genres and year model; return it as another job loads it."""
-    train, holdout, movies = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
-    model = EffectModel.load(tune_model(train, holdout, movies=movies).save(Store(spark, output_dir)))
+    train, holdout, movies = read_model_inputs(spark, data_dir)
+    published = tune_model(train, holdout, movies=movies).save(Store(spark, output_dir))
+    model = EffectModel.load(published)
     mean = one_row(spark, term=F.lit("mean"), n=F.lit(model.n), effect=model.mean_column)
     penalty = F.lit(model.recipe.penalties[0])
     return append_rows([model.effect_rows(), mean]).withColumn("penalty", penalty)
@@ -70,7 +71,8 @@ def joint_effects_full(
     by its objective and not by the effects coming to rest.
     """
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    fit = fit_jointly(ratings, FINAL_TERMS, defaults.FINAL_PENALTY, movies, objective_tolerance=4e-4)
+    penalty = defaults.FINAL_PENALTY
+    fit = fit_jointly(ratings, FINAL_TERMS, penalty, movies, objective_tolerance=4e-4)
     return _publish_fit(fit, Store(spark, output_dir)).effect_rows()
 
 

@@ -1,15 +1,17 @@
-"""Jobs that turn text exports and zip archives into typed tables."""
+"""Jobs that turn text exports and zip archives into typed tables.
+
+``data_dir`` holds the export as tables or as files (see `halfstar.sources.exports`).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.combine import append_labeled
 from halfstar.operators.features import with_movie
-from halfstar.scratch import materialize, measured
-from halfstar.sources import archives, delimited
+from halfstar.scratch import measured
+from halfstar.sources import delimited
+from halfstar.sources.exports import TextExport, ZippedExport
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, read_tables
 
 
 def scan_zip_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,20 +19,20 @@ def scan_zip_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Damaged archives don't fail the job. They are stored in the table ``unreadable_archives``.
     """
-    blocks = materialize(archives.unzip_blocks(archives.read_archives(spark, data_dir)))
-    Store(spark, output_dir).publish({"unreadable_archives": archives.unreadable_archives(blocks)})
-    return archives.member_lines(blocks).drop("file_name")
+    lines = ZippedExport(spark, data_dir).lines()
+    Store(spark, output_dir).publish(lines.set_aside)
+    return lines.ratings.unionByName(lines.movies).drop("file_name")
 
 
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating line as four typed columns, with nulls for fields that are no numbers."""
-    lines = read_table(spark, data_dir, "rating_lines")
+    lines = TextExport(spark, data_dir).read("rating_lines")
     return delimited.parse_rating_lines(lines).drop("file_name", "line")
 
 
 def scan_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog line as id, title and genres."""
-    lines = read_table(spark, data_dir, "movie_lines")
+    lines = TextExport(spark, data_dir).read("movie_lines")
     return delimited.parse_movie_lines(lines).drop("file_name", "line")
 
 
@@ -42,7 +44,7 @@ def replace_delimiter(
     The note ``text_files`` names the output. It has a folder per source file, whose parts hold the
     lines in their original order; a large file is written by many tasks.
     """
-    converted = delimited.to_tab_separated(read_table(spark, data_dir, "rating_lines"))
+    converted = delimited.to_tab_separated(TextExport(spark, data_dir).read("rating_lines"))
     position = ["file_name", "line_id"]
     in_order = converted.repartitionByRange(*position).sortWithinPartitions(*position)
 
@@ -57,14 +59,10 @@ def ingest_rating_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the valid rating lines with their movies as ``ratings``, the rest as ``quarantine``."""
-    rating_lines, movie_lines = read_tables(spark, data_dir, "rating_lines", "movie_lines")
-    movies = measured(delimited.accepted_movies(movie_lines, ["line_id"]))
-    rejected = {
-        "rating": delimited.rejected_rating_lines(rating_lines),
-        "movie": delimited.rejected_movie_lines(movie_lines),
-    }
+    lines = TextExport(spark, data_dir).lines()
+    movies = measured(delimited.accepted_movies(lines.movies, lines.position))
     tables = {
-        "ratings": with_movie(delimited.accepted_ratings(rating_lines).drop("file_name"), movies),
-        "quarantine": append_labeled("kind", rejected),
+        "ratings": with_movie(delimited.accepted_ratings(lines.ratings).drop("file_name"), movies),
+        "quarantine": delimited.rejected_lines(lines.ratings, lines.movies),
     }
     return Store(spark, output_dir).publish(tables).read("ratings")

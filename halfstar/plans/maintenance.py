@@ -22,11 +22,12 @@ def merge_rating_feed(
     higher event id wins, and within the history the higher rating.
     """
     history, feed = map(rated, read_tables(spark, data_dir, "ratings", "rating_feed"))
-    table = KeyedTable(Store(spark, output_dir), ["user_id", "movie_id"], ["ts", "event_id", "rating"])
+    store = Store(spark, output_dir)
+    table = KeyedTable(store, keys=["user_id", "movie_id"], precedence=["ts", "event_id", "rating"])
     known = history.selectExpr("*", "'history' AS source", "bigint(NULL) AS event_id")
     table.create_if_missing(latest_per_key(known, table.keys, table.precedence))
-    for batch in monthly_batches(feed).values():
-        table.merge(batch.selectExpr(*history.columns, "'feed' AS source", "event_id"))
+    for batch in monthly_batches(feed):
+        table.merge(batch.rows.selectExpr(*history.columns, "'feed' AS source", "event_id"))
     table.compact()
     return table.read().drop("event_id")
 
@@ -39,10 +40,17 @@ def upsert_movie_catalog(
     ``status`` compares a movie with the ``movies`` table: inserted, updated or unchanged.
     """
     movies, updates = read_tables(spark, data_dir, "movies", "movie_updates")
-    catalog = KeyedTable(Store(spark, output_dir), ["movie_id"], ["updated_at", "update_id"])
+    store = Store(spark, output_dir)
+    catalog = KeyedTable(store, keys=["movie_id"], precedence=["updated_at", "update_id"])
     described = [*movies.columns, release_year().alias("year_released")]
-    unrevised = [F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in catalog.precedence]
-    catalog.create_if_missing(movies.select(*described, F.lit("unchanged").alias("status"), *unrevised))
+    catalog.create_if_missing(
+        movies.select(
+            *described,
+            F.lit("unchanged").alias("status"),
+            F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+            F.lit(None).cast("bigint").alias("update_id"),
+        )
+    )
 
     text = F.struct("title", "genres")
     status = (

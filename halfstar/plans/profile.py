@@ -11,12 +11,12 @@ from halfstar.operators.exploration import SECTIONS, exploration_summary
 from halfstar.operators.histogram import activity_histogram
 from halfstar.scratch import materialize
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, read_tables
+from halfstar.sources.tables import read_model_inputs, read_table, read_tables
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, column types and missing values of the training and holdout sets with their movies."""
-    train, holdout, movies = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
+    train, holdout, movies = read_model_inputs(spark, data_dir)
     sets = {"train": train, "holdout": holdout}
     profiles = {name: profile.column_profile(ratings, movies) for name, ratings in sets.items()}
     return append_labeled("dataset", profiles)

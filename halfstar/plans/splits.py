@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import audit, split
 from halfstar.operators.features import with_movie
-from halfstar.sources.tables import read_table, read_tables
+from halfstar.sources.tables import read_model_inputs, read_table, read_tables
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def holdout_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout ratings that no model can score, with their movies and the reason."""
-    train, holdout, movies = read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
+    train, holdout, movies = read_model_inputs(spark, data_dir)
     cold = with_movie(split.cold_rows(holdout, train), movies)
     return cold.select(*holdout.columns, "title", "genres", "reason")
 

@@ -23,7 +23,8 @@ def stream_ingest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each arriving rating, checked and with its features, to a stored table once."""
-    feed, movies = stream_table(spark, data_dir, "rating_feed"), read_table(spark, data_dir, "movies")
+    feed = stream_table(spark, data_dir, "rating_feed")
+    movies = read_table(spark, data_dir, "movies")
     return ingest.ingest_feed(feed, movies, Store(spark, output_dir)).catch_up().read("ratings")
 
 
@@ -39,7 +40,8 @@ def stream_daily_genre_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the count and mean of the arriving ratings per day and genre."""
-    feed, movies = stream_table(spark, data_dir, "rating_feed"), read_table(spark, data_dir, "movies")
+    feed = stream_table(spark, data_dir, "rating_feed")
+    movies = read_table(spark, data_dir, "movies")
     job = activity.daily_genre_ratings(feed, movies, Store(spark, output_dir))
     return job.catch_up().read("daily").drop("total")
 
@@ -48,7 +50,8 @@ def stream_trending_titles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the ten most-rated titles of every sliding seven-day window."""
-    feed, movies = stream_table(spark, data_dir, "rating_feed"), read_table(spark, data_dir, "movies")
+    feed = stream_table(spark, data_dir, "rating_feed")
+    movies = read_table(spark, data_dir, "movies")
     job = activity.trending_titles(feed, movies, Store(spark, output_dir))
     return job.catch_up().read("leaders")
 
@@ -68,7 +71,8 @@ def stream_movie_effects(
     """Keep every movie's shrunken effect current as ratings arrive on top of the history."""
     feed = stream_table(spark, data_dir, "rating_feed")
     history = read_table(spark, data_dir, "ratings")
-    model = EffectModel.load(scoring.movie_effects(feed, history, Store(spark, output_dir)).catch_up())
+    job = scoring.movie_effects(feed, history, Store(spark, output_dir))
+    model = EffectModel.load(job.catch_up())
     return model.tables[MOVIE].select("movie_id", "n", model.mean_column.alias("mu"), "effect")
 
 
@@ -76,10 +80,11 @@ def stream_model_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score arriving ratings with the frozen final model; flag the days that miss the target."""
+    feed = stream_table(spark, data_dir, "rating_feed")
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     store = Store(spark, output_dir)
     model = _frozen_model(store, lambda: fit_final_model(ratings, movies))
-    job = scoring.daily_model_error(stream_table(spark, data_dir, "rating_feed"), model, movies, store)
+    job = scoring.daily_model_error(feed, model, movies, store)
     return job.catch_up().read("daily").drop("squares")
 
 
@@ -87,10 +92,13 @@ def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pair each served prediction with the ratings that its user gave the movie within a day."""
-    requests, feed = (stream_table(spark, data_dir, t) for t in ("score_requests", "rating_feed"))
+    requests = stream_table(spark, data_dir, "score_requests")
+    feed = stream_table(spark, data_dir, "rating_feed")
+    ratings = read_table(spark, data_dir, "ratings")
     store = Store(spark, output_dir)
-    model = _frozen_model(store, lambda: fit_movie_user_model(read_table(spark, data_dir, "ratings")))
-    return scoring.stored_outcomes(scoring.request_outcomes(requests, feed, model, store).catch_up())
+    model = _frozen_model(store, lambda: fit_movie_user_model(ratings))
+    job = scoring.request_outcomes(requests, feed, model, store)
+    return scoring.stored_outcomes(job.catch_up())
 
 
 def _frozen_model(store: Store, fit: Callable[[], EffectModel]) -> EffectModel:

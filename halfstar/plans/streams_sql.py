@@ -37,7 +37,8 @@ GROUP BY user_id, sitting
 """
 
 CURRENT_MOVIE_EFFECTS_SQL = f"""
-WITH {sql.model_sets(f"(FROM ratings UNION ALL BY NAME FROM {sql.EVENTS})")}, {sql.fit("movie", 2.5)}
+WITH {sql.model_sets(f"(FROM ratings UNION ALL BY NAME FROM {sql.EVENTS})")},
+{sql.fit("movie", 2.5)}
 SELECT movie_id, n, mu, effect FROM fit_movie, overall
 """
 

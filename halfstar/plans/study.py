@@ -1,44 +1,28 @@
-"""The whole study, from zipped exports to prepared sets, tuned models and the full report.
+"""The whole study, from a delivered export to prepared sets, tuned models and the full report.
 
-``data_dir`` is a folder with a ``rating_archives`` table, a folder of zip files, or one zip file.
-Jobs that are given the same ``output_dir`` share the prepared sets in its subfolder ``sets``.
+``data_dir`` holds the export as tables or as files (see `halfstar.sources.exports`). Jobs that are
+given the same ``output_dir`` share the prepared sets in its subfolder ``sets``.
 """
 
 from __future__ import annotations
 
-import logging
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.models.tuning import study_tables
-from halfstar.operators import audit, profile, split, trends
+from halfstar.operators import audit, profile, trends
 from halfstar.operators.combine import append_labeled, append_rows
-from halfstar.operators.features import with_movie
 from halfstar.operators.histogram import activity_histogram
-from halfstar.parallel import map_concurrently
-from halfstar.scratch import discard, materialize
-from halfstar.sources import archives, delimited
-from halfstar.sources.store import Store, Version
-
-log = logging.getLogger(__name__)
-
-SETS = ("train", "validation")
-
-_RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
-
-
-class UnsoundSplit(RuntimeError):
-    """The written sets failed a check, so they weren't published."""
+from halfstar.plans.preparation import SETS, prepared_sets, read_sets
+from halfstar.sources.exports import TextExport, ZippedExport
+from halfstar.sources.store import Store
 
 
 def prepare_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store training and validation sets in which every validation user and movie is known."""
-    sets = prepared_sets(data_dir, Store(spark, output_dir).child("sets"))
+    sets = prepared_sets(ZippedExport(spark, data_dir), Store(spark, output_dir).child("sets"))
     return append_rows(sets.read(name).withColumn("split", F.lit(name)) for name in SETS)
 
 
@@ -46,8 +30,18 @@ def archive_to_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Prepare the sets, tune the five models on them, and store the curves and the leaderboard."""
-    output = Store(spark, output_dir)
-    train, validation, movies = _read_sets(prepared_sets(data_dir, output.child("sets")))
+    return _to_leaderboard(ZippedExport(spark, data_dir), Store(spark, output_dir))
+
+
+def text_to_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The leaderboard of an export in plain text, which suits files too large to be zipped."""
+    return _to_leaderboard(TextExport(spark, data_dir), Store(spark, output_dir))
+
+
+def _to_leaderboard(export: ZippedExport | TextExport, output: Store) -> DataFrame:
+    train, validation, movies = read_sets(prepared_sets(export, output.child("sets")))
     tables = study_tables(train, validation, movies)
     n_ratings = train.unionByName(validation).agg(F.count("*")).scalar()
     tables["leaderboard"] = tables["leaderboard"].withColumn("n_ratings", n_ratings)
@@ -59,7 +53,8 @@ def archive_to_full_report(
 ) -> DataFrame:
     """Prepare the sets and store every table of the report; return its table of contents."""
     output = Store(spark, output_dir)
-    chapters = report_chapters(*_read_sets(prepared_sets(data_dir, output.child("sets"))))
+    sets = prepared_sets(ZippedExport(spark, data_dir), output.child("sets"))
+    chapters = report_chapters(*read_sets(sets))
     report = output.child("report").publish(
         {name: table for tables in chapters.values() for name, table in tables.items()}
     )
@@ -99,69 +94,3 @@ def report_chapters(
         },
         "models": study_tables(train, validation, movies),
     }
-
-
-def prepared_sets(
-    location: str, store: Store, share: Fraction | float = HOLDOUT_SHARE, seed: int = SEED
-) -> Version:
-    """The ``train`` and ``validation`` sets of the archives at ``location``, with their ``movies``.
-
-    ``unreadable_archives`` and ``rejected_lines`` hold what was set aside. Finished sets are reused
-    as long as the input files, share and seed are the same.
-    """
-    origin = {"input": archives.delivery_digest(store.spark, location), "share": str(share), "seed": seed}
-    finished = store.latest()
-    if finished and finished.notes["origin"] == origin:
-        log.info("reusing version %d of the sets in %s", finished.number, store.root)
-        return finished
-
-    blocks = materialize(archives.unzip_blocks(archives.read_archives(store.spark, location)))
-    rating_lines, movie_lines = (
-        archives.member_lines(blocks.where(F.col("member") == member))
-        for member in (archives.RATINGS_MEMBER, archives.MOVIES_MEMBER)
-    )
-    parsed = [
-        delimited.accepted_ratings(rating_lines).select(*_RATING_COLUMNS),
-        delimited.accepted_movies(movie_lines, ["archive_id", "line_no"]),
-    ]
-    ratings, movies = map_concurrently(store.spark, materialize, parsed)
-
-    drawn = split.stratified_split(ratings, share, seed)
-    repaired = split.warm_start_split(_side(drawn, "train"), _side(drawn, "holdout"))
-    rejected = [
-        delimited.rejected_rating_lines(rating_lines),
-        delimited.rejected_movie_lines(movie_lines),
-    ]
-    tables = {
-        **{name: with_movie(_side(repaired, name), movies) for name in SETS},
-        "movies": movies,
-        "unreadable_archives": archives.unreadable_archives(blocks),
-        "rejected_lines": append_rows(rejected),
-    }
-    sets = store.publish(tables, notes={"origin": origin}, check=lambda v: check_sets(v, ratings))
-    discard(blocks, ratings, movies)
-    return sets
-
-
-def check_sets(sets: Version, accepted: DataFrame) -> None:
-    """Raise unless the sets hold exactly the accepted ratings and validation has no unseen key."""
-    train, validation, _ = _read_sets(sets)
-    digest = F.struct(F.count("*"), F.sum(F.xxhash64(*_RATING_COLUMNS).cast("decimal(38, 0)")))
-    figures = [
-        accepted.agg(digest),
-        train.unionByName(validation).agg(digest),
-        split.cold_rows(validation, train).agg(F.count("*")),
-    ]
-    expected, written, cold = map_concurrently(sets.store.spark, lambda f: f.first()[0], figures)
-    if written != expected:
-        raise UnsoundSplit(f"the {written[0]} written ratings differ from the {expected[0]} accepted")
-    if cold:
-        raise UnsoundSplit(f"{cold} validation ratings have a user or movie that training lacks")
-
-
-def _side(ratings: DataFrame, name: str) -> DataFrame:
-    return ratings.where(F.col("split") == name).select(*_RATING_COLUMNS)
-
-
-def _read_sets(sets: Version) -> list[DataFrame]:
-    return [*(sets.read(name).select(*_RATING_COLUMNS) for name in SETS), sets.read("movies")]

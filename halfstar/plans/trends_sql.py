@@ -22,7 +22,9 @@ FROM ratings WHERE {_COMPLETE} GROUP BY rated_month
 """
 
 GENRE_YEAR_SUMMARY_SQL = f"""
-WITH periods AS (SELECT *, unnest([{RATING_YEAR}, NULL]) AS rating_year FROM {JOINED} WHERE {_COMPLETE}),
+WITH periods AS (
+    SELECT *, unnest([{RATING_YEAR}, NULL]) AS rating_year FROM {JOINED} WHERE {_COMPLETE}
+),
 sized AS (SELECT *, count(*) OVER (PARTITION BY rating_year) AS period_n FROM periods),
 tagged AS (SELECT *, unnest({TAGS}) AS genre FROM sized)
 SELECT genre, rating_year, count(*) AS n, count(DISTINCT user_id) AS n_users,
@@ -40,7 +42,9 @@ FROM {JOINED} WHERE {_COMPLETE} AND {YEAR} IS NOT NULL GROUP BY age
 # From points(series, px, py): each point's coefficient l in the fit at x, by Cramer's rule. The
 # positions x are 80 steps along the series and, with a null step, the points themselves.
 _INFLUENCE = """
-extent AS (SELECT series, min(px) AS first, max(px) AS last, count(*) AS n FROM points GROUP BY series),
+extent AS (
+    SELECT series, min(px) AS first, max(px) AS last, count(*) AS n FROM points GROUP BY series
+),
 targets AS (
     SELECT series, n, (range + 1)::INTEGER AS step, first + (last - first) * range / 79 AS x
     FROM extent, range(80)
@@ -49,7 +53,9 @@ targets AS (
 ),
 weighted AS (
     SELECT *, px - x AS d,
-           list_sort(list(abs(px - x)) OVER (PARTITION BY series, step, x))[floor(0.75 * n)::INT] AS h,
+           nth_value(abs(px - x), floor(0.75 * n)::INT) OVER (
+               PARTITION BY series, step, x ORDER BY abs(px - x)
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS h,
            CASE WHEN abs(d) < h THEN pow(1 - pow(abs(d) / h, 3), 3) ELSE 0 END AS w
     FROM targets JOIN points USING (series)
     WHERE {wanted}
@@ -69,7 +75,9 @@ influence AS (
 )"""
 
 YEARLY_TREND_SQL = f"""
-WITH points AS (SELECT 0 AS series, rating_year::DOUBLE AS px, mean_rating AS py FROM ({YEARLY_MEANS_SQL})),
+WITH points AS (
+    SELECT 0 AS series, rating_year::DOUBLE AS px, mean_rating AS py FROM ({YEARLY_MEANS_SQL})
+),
 {_INFLUENCE.format(wanted="n >= 2")},
 at_points AS (
     SELECT pow(max(py) FILTER (d = 0) - sum(l * py), 2) AS square,
@@ -88,7 +96,8 @@ FROM influence, noise WHERE step IS NOT NULL GROUP BY step, x
 GENRE_TRENDS_SQL = f"""
 WITH tagged AS (SELECT *, unnest({TAGS}) AS series FROM {JOINED} WHERE {_COMPLETE}),
 points AS (
-    SELECT series, date_diff('month', TIMESTAMP '1970-01-01', {TIME})::DOUBLE AS px, avg(rating) AS py
+    SELECT series, date_diff('month', TIMESTAMP '1970-01-01', {TIME})::DOUBLE AS px,
+           avg(rating) AS py
     FROM tagged GROUP BY series, px
 ),
 {_INFLUENCE.format(wanted="n >= 8 AND step IS NOT NULL")}

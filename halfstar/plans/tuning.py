@@ -12,13 +12,11 @@ from halfstar.models import tuning
 from halfstar.models.genre import taste_curve
 from halfstar.models.terms import FINAL_TERMS, MONTH, MOVIE, MOVIE_USER, MOVIE_USER_YEAR, USER
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_tables
+from halfstar.sources.tables import read_model_inputs, read_tables
 
 # The penalties of the two-dimensional grid: 0 to 15 by 1.5.
 SURFACE_GRID = tuple(1.5 * step for step in range(11))
 
-_INPUTS = ("ratings", "holdout_ratings", "movies")
-
 
 def model_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie model's validation error at every penalty from 0 to 15."""
@@ -34,13 +32,13 @@ def model_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_movie_user_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie, user and release-year model's validation error at every penalty from 0 to 15."""
-    train, holdout, movies = read_tables(spark, data_dir, *_INPUTS)
+    train, holdout, movies = read_model_inputs(spark, data_dir)
     return tuning.error_curve(train, holdout, MOVIE_USER_YEAR, movies=movies)
 
 
 def model_movie_user_genres_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's validation error at every penalty from 4 to 5.5."""
-    train, holdout, movies = read_tables(spark, data_dir, *_INPUTS)
+    train, holdout, movies = read_model_inputs(spark, data_dir)
     return tuning.error_curve(train, holdout, FINAL_TERMS, FINE_GRID, movies)
 
 
@@ -51,6 +49,12 @@ def model_rating_month_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.error_curve(train, holdout, [MOVIE, USER, MONTH])
 
 
+def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error curves of all five models, 200 fits in all, from three passes over the ratings."""
+    train, holdout, movies = read_model_inputs(spark, data_dir)
+    return tuning.error_curves(train, holdout, movies=movies)
+
+
 def best_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie and user model's best penalty and error, with a sentence that states them."""
     return tuning.summarize_best(model_movie_user(spark, data_dir))
@@ -60,10 +64,15 @@ def model_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tune all five models, and store their error curves and the ``leaderboard``."""
-    tables = tuning.study_tables(*read_tables(spark, data_dir, *_INPUTS))
+    tables = tuning.study_tables(*read_model_inputs(spark, data_dir))
     return Store(spark, output_dir).publish(tables).read("leaderboard")
 
 
+def nested_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five models' holdout errors when their penalties are tuned inside the training set."""
+    return tuning.nested_leaderboard(*read_model_inputs(spark, data_dir))
+
+
 def cross_validated_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie and user model's five-fold error per penalty. The holdout stays untouched."""
     return tuning.cross_validate(*read_tables(spark, data_dir, "ratings"))
@@ -77,7 +86,7 @@ def separate_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_penalty_per_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """A penalty for each of the final model's effects, such that no single change helps."""
-    train, holdout, movies = read_tables(spark, data_dir, *_INPUTS)
+    train, holdout, movies = read_model_inputs(spark, data_dir)
     recipe, rmse = tuning.search_penalties(train, holdout, movies=movies)
     choices = as_rows(
         term=[F.lit(term.name) for term in recipe.terms],
@@ -88,4 +97,4 @@ def tune_penalty_per_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_user_genre_taste(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error with each user's liking for each genre, per penalty of that term."""
-    return taste_curve(*read_tables(spark, data_dir, *_INPUTS))
+    return taste_curve(*read_model_inputs(spark, data_dir))

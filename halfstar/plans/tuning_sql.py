@@ -26,17 +26,18 @@ ORDER BY c.rmse, penalty
 LIMIT 1
 """
 
+ALL_CURVES_SQL = f"""
+SELECT 'mean' AS model, * FROM ({_error_curve("", 0)})
+UNION ALL SELECT 'movie', * FROM ({MOVIE_CURVE_SQL})
+UNION ALL SELECT 'movie_user', * FROM ({MOVIE_USER_CURVE_SQL})
+UNION ALL SELECT 'movie_user_year', * FROM ({MOVIE_USER_YEAR_CURVE_SQL})
+UNION ALL SELECT 'movie_user_genres_year', * FROM ({FINAL_CURVE_SQL})
+"""
+
 LEADERBOARD_SQL = f"""
-WITH curves AS (
-    SELECT 'mean' AS model, * FROM ({_error_curve("", 0)})
-    UNION ALL SELECT 'movie', * FROM ({MOVIE_CURVE_SQL})
-    UNION ALL SELECT 'movie_user', * FROM ({MOVIE_USER_CURVE_SQL})
-    UNION ALL SELECT 'movie_user_year', * FROM ({MOVIE_USER_YEAR_CURVE_SQL})
-    UNION ALL SELECT 'movie_user_genres_year', * FROM ({FINAL_CURVE_SQL})
-)
 SELECT model, CASE WHEN n > 0 THEN c.penalty END AS penalty, round_even(c.rmse, 5) AS rmse,
        c.rmse < 0.8649 AS meets_target
-FROM curves c
+FROM ({ALL_CURVES_SQL}) c
 QUALIFY row_number() OVER (PARTITION BY model ORDER BY c.rmse, c.penalty) = 1
 """
 

@@ -18,22 +18,13 @@ from typing import IO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.files import SharedPath
-from halfstar.operators.lookup import lookup
-from halfstar.operators.ranking import number_rows
-from halfstar.sources.tables import read_table, table_path
-
 # Executors can run the unzipping task without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The names of the two members that an export consists of.
-RATINGS_MEMBER = "ratings.dat"
-MOVIES_MEMBER = "movies.dat"
-
 BLOCK_BYTES = 1 << 18
 
 _BLOCK_SCHEMA = pa.schema(
@@ -61,42 +52,6 @@ _DAMAGE = (
 )
 
 
-def _zip_files(spark: SparkSession, location: str) -> DataFrame:
-    reader = spark.read.format("binaryFile")
-    return reader.load(str(location), pathGlobFilter="*.zip", recursiveFileLookup=True)
-
-
-def _archive_table(spark: SparkSession, location: str) -> str | None:
-    path = table_path(location, "rating_archives")
-    return path if SharedPath(spark, path).exists() else None
-
-
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """``archive_id``, ``file_name`` and ``content`` of the archives at ``location``.
-
-    That is a data folder with a ``rating_archives`` table, a zip file, or a folder of zip files.
-    Files are numbered in the order of their paths, so a later name counts as a later delivery.
-    """
-    if _archive_table(spark, location):
-        return read_table(spark, location, "rating_archives")
-    files = _zip_files(spark, location).selectExpr("path AS file_name", "content")
-    numbers = number_rows(files.select("file_name"), ["file_name"], "archive_id")
-    return lookup(files, numbers, "file_name").select("archive_id", "file_name", "content")
-
-
-def delivery_digest(spark: SparkSession, location: str) -> str:
-    """A digest of the names, sizes and times of the files behind `read_archives`.
-
-    It tells whether the input changed since an earlier run, without reading any content.
-    """
-    if table := _archive_table(spark, location):
-        files = spark.read.format("binaryFile").load(table, recursiveFileLookup=True)
-    else:
-        files = _zip_files(spark, location)
-    fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{}:{}".format(*files.agg(F.count("*"), fingerprint).first())
-
-
 def _find_damage(content: bytes | None) -> str | None:
     """Why ``content`` is not a complete, valid zip file; None if it is one."""
     if not content:
@@ -148,9 +103,7 @@ def _unzip_batches(
 
 
 def unzip_blocks(
-    archives: DataFrame,
-    members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
-    block_bytes: int = BLOCK_BYTES,
+    archives: DataFrame, members: Sequence[str], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Inflate the named members, in whatever folder they lie, into evenly spread blocks of text.
 

@@ -12,11 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.combine import append_labeled
 from halfstar.operators.upsert import latest_per_key
-from halfstar.sources.tables import FILES_PER_BATCH
+from halfstar.sources.tables import FILES_PER_BATCH, file_stream_reader
 
 SEPARATOR = "::"
 
+_LINE_COLUMNS = ("_metadata.file_path AS file_name", "value AS line")
+
 # Numbers are plain ASCII digits, perhaps with spaces around them. 18 digits always fit a bigint.
 _WHOLE = " *[0-9]{1,18} *"
 _DECIMAL = r" *[0-9]{1,18}(?:\.[0-9]+)? *"
@@ -32,21 +35,24 @@ def _is_exactly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
-
+def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """``line_id``, ``file_name`` and ``line`` of the files under ``path`` that match ``pattern``.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` of every line of the text files under ``path``."""
-    return _with_file_name(spark.read.text(path, recursiveFileLookup=True))
+    Numbering the lines would take an extra pass, so ``line_id`` is a struct that sorts them by file
+    and position instead.
+    """
+    text = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True)
+    lines = text.selectExpr(*_LINE_COLUMNS, "_metadata.file_block_start AS block")
+    line_id = F.struct("file_name", "block", F.monotonically_increasing_id().alias("row"))
+    return lines.select(line_id.alias("line_id"), "file_name", "line")
 
 
 def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The same for text files as they land in ``folder``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_name(reader.text(folder, recursiveFileLookup=True))
+    """``file_name`` and ``line`` of text files as they land anywhere in ``folder``."""
+    reader = file_stream_reader(spark, files_per_batch)
+    return reader.text(str(folder), recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
 
 
 def is_rating_line() -> Column:
@@ -125,6 +131,12 @@ def rejected_movie_lines(lines: DataFrame) -> DataFrame:
     return rejected.select(*lines.columns, reason.alias("reason"))
 
 
+def rejected_lines(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
+    """The rejected lines of both files, with ``kind`` being ``rating`` or ``movie``."""
+    ratings, movies = rejected_rating_lines(rating_lines), rejected_movie_lines(movie_lines)
+    return append_labeled("kind", {"rating": ratings, "movie": movies})
+
+
 def to_tab_separated(lines: DataFrame) -> DataFrame:
     """Replace each separator in ``line`` by a tab, and count the resulting ``n_fields``."""
     converted = lines.withColumn("line", F.replace("line", F.lit(SEPARATOR), F.lit("\t")))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 _RATING_COLUMNS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 _MOVIE_COLUMNS = "movie_id bigint, title string, genres string"
@@ -41,23 +45,42 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_model_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The training ratings, the holdout ratings and the catalog."""
+    return read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that also takes old files; Spark's default skips any a week behind the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream, which also picks up files added to it later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # A file stream accepts a single file only in the form of a glob, hence the braces.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def monthly_batches(feed: DataFrame, arrival: str = "received_at") -> dict[str, DataFrame]:
-    """A feed cut by calendar month of arrival, oldest first, under names like ``2024-01``.
+class MonthlyBatch(NamedTuple):
+    """The ``rows`` that arrived in a ``month`` such as ``2024-01``, and when the last one did."""
+
+    month: str
+    last_arrival: str
+    rows: DataFrame
+
+
+def monthly_batches(feed: DataFrame) -> list[MonthlyBatch]:
+    """A feed cut by calendar month of ``received_at``, oldest first.
 
     Each batch is a range filter, which lets the scan skip the files of other months.
     """
-    months = feed.selectExpr(f"substr(string(date({arrival})), 1, 7)").distinct().collect()
-    starts = {month: f"TIMESTAMP_NTZ '{month}-01'" for (month,) in sorted(months)}
-    return {
-        month: feed.where(f"{arrival} >= {start} AND {arrival} < {start} + INTERVAL 1 MONTH")
-        for month, start in starts.items()
-    }
+    by_month = feed.groupBy(F.trunc(F.to_date("received_at"), "month"))
+    spans = by_month.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string"))
+    between = "received_at BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
+    return [
+        MonthlyBatch(f"{month:%Y-%m}", last, feed.where(between.format(first, last)))
+        for month, first, last in sorted(spans.collect())
+    ]

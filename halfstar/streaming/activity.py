@@ -6,12 +6,15 @@ thus lands in its own day, however old that is.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import utc_date
+from halfstar.functions.literals import is_any_date
 from halfstar.operators.features import per_genre_tag, rated_and_dated
-from halfstar.operators.profile import count_by
+from halfstar.operators.grouping import count_by
 from halfstar.operators.ranking import top_per_group
 from halfstar.operators.sessions import SESSION_GAP, merge_spans, session_spans
 from halfstar.sources.store import Store, Version
@@ -24,7 +27,8 @@ def daily_genre_ratings(feed: DataFrame, movies: DataFrame, store: Store) -> Str
     """Keep ``daily``: count and mean rating per UTC day and tag. Untagged events have no tag."""
 
     def update(events: DataFrame, before: Version | None) -> Update:
-        tagged = per_genre_tag(events.withColumn("rating_day", utc_date()), movies, keep_untagged=True)
+        dated = events.withColumn("rating_day", utc_date())
+        tagged = per_genre_tag(dated, movies, keep_untagged=True)
         amounts = tagged.selectExpr("rating_day", "genre", "1L AS n", "rating AS total")
         daily = add_to_totals(amounts, ["rating_day", "genre"], before, "daily")
         return Update({"daily": daily.selectExpr("*", "total / n AS mean_rating")})
@@ -40,27 +44,30 @@ def trending_titles(
 
     A batch appends its counts per day and title, and ranks again only the windows that it touches.
     """
-    window_starts = F.expr(f"explode(sequence(0, {days - 1})) AS days_before")
-
-    def per_window(counts: DataFrame) -> DataFrame:
-        start = F.date_sub("rating_day", "days_before")
-        return counts.select("*", window_starts).withColumn("window_start", start)
 
     def rank(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("window_start", "title").agg(F.sum("n").alias("n"))
+        totals = (
+            counts.withColumn("days_in", F.explode(F.lit(list(range(days)))))
+            .groupBy(F.date_sub("rating_day", "days_in").alias("window_start"), "title")
+            .agg(F.sum("n").alias("n"))
+        )
         return top_per_group(totals, "window_start", [F.desc("n")], k)
 
     def update(events: DataFrame, before: Version | None) -> Update:
-        per_movie = count_by(events, utc_date().alias("rating_day"), "movie_id")
+        dated = events.withColumn("rating_day", utc_date())
+        per_movie = count_by(dated, "rating_day", "movie_id")
         new = per_movie.join(movies, "movie_id", "left").select("rating_day", "title", "n")
         if before is None:
-            return Update({"leaders": rank(per_window(new))}, append={"counts": new})
-        # At most one row per calendar day.
-        touched = F.broadcast(per_window(per_movie).select("window_start").distinct())
-        counts = per_window(before.read("counts").unionByName(new))
-        ranked = rank(counts.join(touched, "window_start", "left_semi"))
-        unchanged = before.read("leaders").join(touched, "window_start", "left_anti")
-        return Update({"leaders": unchanged.unionByName(ranked)}, append={"counts": new})
+            return Update({"leaders": rank(new)}, append={"counts": new})
+
+        # The calendar bounds these sets. As constants, they let the scan skip older files.
+        new_days = [day for (day,) in dated.select("rating_day").distinct().collect()]
+        starts = {day - timedelta(offset) for day in new_days for offset in range(days)}
+        covered = {start + timedelta(offset) for start in starts for offset in range(days)}
+        counts = before.read("counts").where(is_any_date("rating_day", covered)).unionByName(new)
+        touched = is_any_date("window_start", starts)
+        leaders = before.read("leaders").where(~touched).unionByName(rank(counts).where(touched))
+        return Update({"leaders": leaders}, append={"counts": new})
 
     events = feed.where("ts IS NOT NULL").select("event_id", "movie_id", "ts")
     return StreamJob(first_deliveries(events), store, update)

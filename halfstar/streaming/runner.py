@@ -7,14 +7,16 @@ in full and skipped, or not applied at all and run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.operators.grouping import sum_by
 from halfstar.sources.store import Store, Version
 
 
@@ -67,8 +69,15 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event of a stream once.
 
     There is no watermark, because a copy can come weeks later. The state is one id per event.
+    Spark shuffles every row to that state, so each task first drops the copies that it sees close
+    together; otherwise one event sent in a flood would land on a single task.
     """
-    return feed.dropDuplicates(["event_id"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
 
 
 def add_to_totals(
@@ -77,5 +86,4 @@ def add_to_totals(
     """Sum every other column of ``amounts`` by ``keys``, on top of the stored sums in ``table``."""
     if before is not None:
         amounts = amounts.unionByName(before.read(table).select(*amounts.columns))
-    sums = (F.sum(name).alias(name) for name in amounts.columns if name not in keys)
-    return amounts.groupBy(*keys).agg(*sums)
+    return sum_by(amounts, *keys)

@@ -45,7 +45,11 @@ def movie_effects(
 
 
 def daily_model_error(
-    feed: DataFrame, model: EffectModel, movies: DataFrame, store: Store, target: float = TARGET_RMSE
+    feed: DataFrame,
+    model: EffectModel,
+    movies: DataFrame,
+    store: Store,
+    target: float = TARGET_RMSE,
 ) -> StreamJob:
     """Keep ``daily``: a frozen model's RMSE per UTC day, and whether it is below ``target``.
 
@@ -96,7 +100,7 @@ def request_outcomes(
 
 
 def stored_outcomes(version: Version) -> DataFrame:
-    """One row per match of `request_outcomes`, and one with no event per request still unmatched."""
+    """One row per match of `request_outcomes`, and one without an event per unmatched request."""
     predictions, matches = version.read("predictions"), version.read("matches")
     unmatched = predictions.join(matches.select("request_id").distinct(), "request_id", "left_anti")
     outcomes = append_rows([lookup(matches, predictions, "request_id"), unmatched])

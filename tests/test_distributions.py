@@ -81,16 +81,18 @@ def test_small_audiences_are_counted_exactly(spark, odd_dir, empty_dir):
         if ts is not None:
             for period in (datetime.fromtimestamp(ts, timezone.utc).year, None):
                 periods[period].append((user, movie))
-    assert_same_rows(
-        profile.approx_distinct_audience(spark, odd_dir),
-        [(year, len(rows), *(len(set(ids)) for ids in zip(*rows))) for year, rows in periods.items()],
-    )
+    expected = [
+        (year, len(pairs), *(len(set(ids)) for ids in zip(*pairs)))
+        for year, pairs in periods.items()
+    ]
+    assert_same_rows(profile.approx_distinct_audience(spark, odd_dir), expected)
     assert_same_rows(profile.approx_distinct_audience(spark, empty_dir), [(None, 0, 0, 0)])
 
 
 def test_large_audiences_are_close_and_unmoved_by_repeats(spark):
     ratings = spark.range(300_000).selectExpr("id AS user_id", "id % 70000 AS movie_id", "0L AS ts")
     once = estimates.distinct_audience(ratings).drop("n")
-    assert_same_rows(once, estimates.distinct_audience(ratings.union(ratings).repartition(3)).drop("n"))
+    twice = estimates.distinct_audience(ratings.union(ratings).repartition(3)).drop("n")
+    assert_same_rows(once, twice)
     for _, users, movies in once.collect():
         assert (users, movies) == pytest.approx((300_000, 70_000), rel=0.03)

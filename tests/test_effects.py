@@ -2,16 +2,18 @@
 
 import pytest
 
-from halfstar.models import sweep, tuning
+from halfstar.models import tuning
 from halfstar.models.effects import EffectModel
 from halfstar.models.sweep import Sweep, fit_model
 from halfstar.models.terms import FINAL_TERMS, GENRES, MOVIE, MOVIE_USER, USER, YEAR, Recipe
-from halfstar.plans import fitting, serving
-from halfstar.plans.tuning import tune_penalty_per_effect
+from halfstar.operators import grouping
+from halfstar.plans import fitting, serving, splits
+from halfstar.plans.tuning import nested_leaderboard, tune_penalty_per_effect
 from halfstar.sources.store import Store
 from tests.brute_force import forward_rmse, model_frames
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopped_at_commit
+from tests.tables import add_file, stored_rows
 
 TRIPLES = "user_id bigint, movie_id bigint, rating double"
 
@@ -67,7 +69,7 @@ def test_one_sweep_scores_any_mix_of_orders_and_penalties(train, holdout, movies
 def test_gathering_rows_first_changes_no_sum(train, holdout, monkeypatch):
     grid = [0, 1, 2, 3, 4]
     direct = tuning.error_curve(train, holdout, MOVIE_USER, grid)
-    monkeypatch.setattr(sweep, "_GATHER_FROM_ROWS", 0)
+    monkeypatch.setattr(grouping, "_GATHER_FROM_ROWS", 0)
     assert_same_rows(tuning.error_curve(train, holdout, MOVIE_USER, grid), direct)
 
 
@@ -88,7 +90,8 @@ def test_an_unseen_user_has_only_a_fallback_prediction(model, holdout, movies):
 
 
 def test_the_first_lowest_error_wins_and_gaps_are_skipped(table):
-    rows = [("a", 1.0, None), ("a", 3.0, 0.5), ("a", 2.0, 0.5), ("b", 1.0, None), ("c", 0.0, 0.864899)]
+    rows = [("a", 1.0, None), ("a", 3.0, 0.5), ("a", 2.0, 0.5)]
+    rows += [("b", 1.0, None), ("c", 0.0, 0.864899)]
     assert_same_rows(
         tuning.leaderboard(table(rows, "model string, penalty double, rmse double")),
         [("a", 2.0, 0.5, True), ("b", None, None, None), ("c", 0.0, 0.8649, True)],
@@ -121,6 +124,22 @@ def test_requests_can_be_scored_by_a_published_model(spark, sample_dir, tmp_path
     assert scores.join(known_users, "user_id", "left_anti").dropna(subset="prediction").isEmpty()
 
 
+def test_nested_tuning_sees_only_a_split_of_the_training_set(spark, odd_dir, tmp_path):
+    drawn = rows_of(splits.stratified_split(spark, odd_dir))
+    for name, side in [("ratings", "train"), ("holdout_ratings", "holdout")]:
+        add_file(tmp_path, name, [row[:4] for row in drawn if row[5] == side])
+    add_file(tmp_path, "movies", stored_rows(odd_dir, "movies"))
+    inner, outer = model_frames(tmp_path), model_frames(odd_dir)
+
+    expected = []
+    for terms, grid in tuning.STUDY_GRIDS.items():
+        names = [term.name for term in terms]
+        tuned, penalty = min((forward_rmse(*inner, dict.fromkeys(names, p)), p) for p in grid)
+        rmse = forward_rmse(*outer, dict.fromkeys(names, penalty))
+        expected.append(("_".join(names) or "mean", penalty, tuned, rmse, len(outer[1])))
+    assert_same_rows(nested_leaderboard(spark, odd_dir), expected)
+
+
 def test_no_single_change_improves_the_searched_penalties(spark, odd_dir):
     result = tune_penalty_per_effect(spark, odd_dir).collect()
     chosen = {row.term: row.penalty for row in result}

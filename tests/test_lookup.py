@@ -14,7 +14,7 @@ def skewed(spark):
 
 @pytest.fixture
 def labels(table):
-    return table([(None, "none"), *((key, f"#{key}") for key in range(900))], "key bigint, label string")
+    return table([(key, f"#{key}") for key in [None, *range(900)]], "key bigint, label string")
 
 
 @pytest.mark.parametrize(

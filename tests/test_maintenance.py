@@ -11,6 +11,7 @@ from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopped_at_commit
+from tests.tables import NOON, add_file
 
 VERSIONS = "key bigint, version bigint, value string"
 BATCHES = [[(1, 2, "newer"), (2, 0, "dated"), (4, 1, "first")], [(1, 0, "late"), (4, 2, None)]]
@@ -64,6 +65,16 @@ def test_a_stopped_refresh_resumes_and_applies_each_month_once(spark, odd_dir, t
     assert_same_rows(EffectModel.load(store.version(1)).effect_rows(), of_history.effect_rows())
 
 
+def test_a_month_that_was_still_open_is_completed_by_the_next_run(spark, tmp_path):
+    add_file(tmp_path, "ratings", [(1, 1, 3.0, 0)])
+    first, second = (1, 1, 2, 5.0, 0, NOON), (2, 2, 2, 1.0, 0, NOON.replace(microsecond=1))
+    for delivery in ([first], [first, second]):
+        add_file(tmp_path, "rating_feed", delivery)
+        effects = maintenance.refresh_effects_incrementally(spark, tmp_path, tmp_path / "model")
+    sizes = [("movie", 1, 1), ("movie", 2, 2), ("user", 1, 2), ("user", 2, 1)]
+    assert_same_rows(effects.drop("effect"), sizes)
+
+
 def test_a_stored_model_keeps_its_penalty(spark, table):
     store, ratings = Store(spark), table([(1, 1, 3.0, 0)], "ratings")
     add_ratings(store, ratings, penalty=1.0)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from halfstar.plans import study, tuning_sql
+from halfstar.plans import preparation, study, tuning_sql
 from halfstar.sources.store import Store
 from tests.compare import assert_same_rows, duckdb_over, rows_of
 from tests.faults import stopped_at_commit
@@ -12,7 +12,10 @@ from tests.tables import add_file, zipped
 
 DRAW = random.Random(4)
 RATINGS = [
-    *((DRAW.randrange(20), DRAW.randrange(12), DRAW.randint(1, 10) / 2, i * 10**6) for i in range(500)),
+    *(
+        (DRAW.randrange(20), DRAW.randrange(12), DRAW.randint(1, 10) / 2, ts)
+        for ts in range(0, 500_000_000, 1_000_000)
+    ),
     *[(1, 1, 4.0, 5)] * 40,
     *((100 + i, 100 + i, 3.0, 5) for i in range(60)),
 ]
@@ -44,14 +47,14 @@ def test_prepared_sets_are_whole_reused_and_renewed(spark, deliveries, tmp_path)
     expected = [(*row, *CATALOG.get(row[1], (None, None))) for row in RATINGS]
     assert_same_rows([row[:6] for row in rows], expected)
 
-    train, validation = ([row for row in rows if row[6] == name] for name in study.SETS)
+    train, validation = ([row for row in rows if row[6] == name] for name in preparation.SETS)
     assert 45 <= len(validation) < 60
     for key in (0, 1):
         assert {row[key] for row in validation} <= {row[key] for row in train}
     store = Store(spark, tmp_path / "sets")
     assert_same_rows(store.current().read("unreadable_archives").select("archive_id"), [[3]])
     assert_same_rows(
-        store.current().read("rejected_lines").select("archive_id", "line_no", "line"),
+        store.current().read("quarantine").select("archive_id", "line_no", "line"),
         [(1, 401, "NA::1::3::4"), (2, 2, "id")],
     )
 
@@ -70,8 +73,25 @@ def test_unsound_sets_are_caught(spark, table, validation, complaint):
     accepted = table([(1, 1, 3.0, 0), (2, 1, 4.0, 0)], "ratings")
     tables = {"train": accepted.where("user_id = 1"), "validation": table(validation, "ratings")}
     sets = Store(spark).publish({**tables, "movies": table([], "movies")})
-    with pytest.raises(study.UnsoundSplit, match=complaint):
-        study.check_sets(sets, accepted)
+    with pytest.raises(preparation.UnsoundSplitError, match=complaint):
+        preparation.check_sets(sets, accepted)
+
+
+def test_a_location_without_an_export_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="zip"):
+        study.prepare_datasets(spark, tmp_path)
+
+
+def test_text_and_zip_files_give_the_same_leaderboard(spark, tmp_path):
+    catalog = lines((movie, *details) for movie, details in CATALOG.items())
+    files = {"ratings.dat": lines(RATINGS), "movies.dat": catalog}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    (tmp_path / "export.zip").write_bytes(zipped(files))
+    assert_same_rows(
+        study.text_to_leaderboard(spark, tmp_path),
+        study.archive_to_leaderboard(spark, tmp_path / "export.zip"),
+    )
 
 
 def test_leaderboard_and_report_follow_from_the_written_sets(spark, odd_dir, tmp_path):
@@ -83,7 +103,7 @@ def test_leaderboard_and_report_follow_from_the_written_sets(spark, odd_dir, tmp
     add_file(tmp_path / "refit", "movies", rows_of(sets.read("movies")))
 
     refitted = duckdb_over(tmp_path / "refit").sql(tuning_sql.LEADERBOARD_SQL).fetchall()
-    n_ratings = sum(sets.read(name).count() for name in study.SETS)
+    n_ratings = sum(sets.read(name).count() for name in preparation.SETS)
     assert_same_rows(leaderboard, [(*row[:3], n_ratings) for row in refitted])
 
     contents = study.archive_to_full_report(spark, odd_dir, tmp_path).collect()

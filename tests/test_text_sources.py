@@ -1,3 +1,4 @@
+import gzip
 import io
 import zipfile
 from collections import defaultdict
@@ -12,6 +13,8 @@ from halfstar.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.tables import stored_rows, zipped
 
+MEMBERS = ("ratings.dat", "movies.dat")
+
 
 def test_rejected_lines_name_their_first_fault(table):
     # Deliberately corrupted lines, made up for the test.
@@ -41,6 +44,24 @@ def test_ingest_accounts_for_every_line_also_after_a_rerun(spark, odd_dir, tmp_p
     assert quarantine.where("kind = 'movie' AND line = 'x::No id::Drama'").count() == 1
 
 
+def test_ingest_reads_plain_and_compressed_files_in_their_order(spark, tmp_path):
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+    revisions = "".join(f"{movie}::Take {take}::\n" for take in range(500) for movie in (1, 2))
+    (tmp_path / "a" / "movies.dat").write_text(revisions)
+    (tmp_path / "b" / "movies.dat").write_text("2::Later file::X")
+    (tmp_path / "a" / "ratings.dat").write_text("7::1::3::0\r\n")
+    (tmp_path / "a" / "ratings.dat.bak").write_text("9::1::3::0\n")
+    (tmp_path / "b" / "ratings.dat.gz").write_bytes(gzip.compress(b"8::2::4::0\n"))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        loaded = ingest.ingest_rating_files(spark, tmp_path).select("user_id", "title")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(loaded, [(7, "Take 499"), (8, "Later file")])
+
+
 def test_converted_files_keep_their_lines_in_order(spark, odd_dir, tmp_path):
     ingest.replace_delimiter(spark, odd_dir, tmp_path)
     expected = defaultdict(str)
@@ -64,7 +85,7 @@ def test_lines_are_the_same_wherever_blocks_are_cut(table, block_bytes):
         "ratings.dat.bak": "ignored",
     }
     rows = [(1, "a.zip", zipped(members)), (2, "b.zip", zipped({"ratings.dat": ""}))]
-    blocks = archives.unzip_blocks(table(rows, "rating_archives"), block_bytes=block_bytes)
+    blocks = archives.unzip_blocks(table(rows, "rating_archives"), MEMBERS, block_bytes)
     lines = ["één", "", "", "x\ry", " last "]
     assert_same_rows(
         archives.member_lines(blocks).drop("file_name"),
@@ -77,7 +98,7 @@ def test_damaged_archives_give_no_lines_and_are_listed(table):
     whole = zipped({"ratings.dat": "1::2::3::4\n", "notes.txt": "intact"}, zipfile.ZIP_STORED)
     contents = [whole, None, b"", b"plain text", whole[:-30], whole.replace(b"intact", b"broken")]
     rows = [(number, f"{number}.zip", content) for number, content in enumerate(contents)]
-    blocks = archives.unzip_blocks(table(rows, "rating_archives"))
+    blocks = archives.unzip_blocks(table(rows, "rating_archives"), MEMBERS)
 
     assert_same_rows(archives.member_lines(blocks).select("archive_id"), [[0]])
     unreadable = archives.unreadable_archives(blocks).select("archive_id")
@@ -92,7 +113,7 @@ def test_scanning_archives_equals_reading_them_one_by_one(spark, larger_dir, tmp
             continue
         archive = zipfile.ZipFile(io.BytesIO(content))
         for path in archive.namelist():
-            if (member := path.split("/")[-1]) in ("ratings.dat", "movies.dat"):
+            if (member := path.split("/")[-1]) in MEMBERS:
                 numbered = enumerate(archive.read(path).splitlines(), 1)
                 lines += [(archive_id, member, number, line.decode()) for number, line in numbered]
 
