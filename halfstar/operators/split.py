@@ -21,7 +21,8 @@ KNOWN_KEYS = ("movie_id", "user_id")
 
 _QUARTILES = (0, 0.25, 0.5, 0.75, 1)
 _DRAW_RANGE = 1 << 63
-_COPIES_PER_TASK = 1 << 16
+# A row with more copies than this is multiplied out in runs, which are spread over the cluster.
+_FEW_COPIES = 256
 
 
 def stratified_split(
@@ -77,15 +78,16 @@ def _strata(rows: DataFrame, by: str) -> dict[float, int]:
 
 
 def _number_copies(distinct: DataFrame) -> DataFrame:
-    """Repeat each row ``_copies`` times, numbered in ``_copy``. Tasks share out a huge group."""
-    few = distinct.where(F.col("_copies") <= _COPIES_PER_TASK).selectExpr(
+    """Repeat each row ``_copies`` times, numbered in ``_copy``."""
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = distinct.where(F.col("_copies") <= _FEW_COPIES).selectExpr(
         "*", "explode(sequence(1L, _copies)) AS _copy"
     )
     many = (
-        distinct.where(F.col("_copies") > _COPIES_PER_TASK)
-        .selectExpr("*", f"greatest({_COPIES_PER_TASK}, ceil(sqrt(_copies))) AS _run")
+        distinct.where(F.col("_copies") > _FEW_COPIES)
+        .selectExpr("*", f"greatest({_FEW_COPIES}, ceil(sqrt(_copies))) AS _run")
         .selectExpr("*", "explode(sequence(1L, _copies, _run)) AS _first")
-        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "_first")
+        .repartition(partitions, *distinct.columns, "_first")
         .selectExpr("*", "explode(sequence(_first, least(_first + _run - 1, _copies))) AS _copy")
     )
     return few.unionByName(many.drop("_run", "_first"))

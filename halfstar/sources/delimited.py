@@ -69,12 +69,13 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     columns = {}
     for position, (name, form, dtype) in enumerate(_RATING_FIELDS):
         field = F.get("_fields", position)
-        columns[name] = F.when(complete & _is_exactly(field, form), field.cast(dtype))
+        # Nearly all lines are well formed, and those need no check of each field.
+        is_number = F.col("well_formed") | (complete & _is_exactly(field, form))
+        columns[name] = F.when(is_number, field.cast(dtype))
     return (
-        lines.withColumn("_fields", F.split("line", SEPARATOR))
+        lines.withColumns({"_fields": F.split("line", SEPARATOR), "well_formed": is_rating_line()})
         .withColumns(columns)
-        .withColumn("well_formed", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns)))
-        .drop("_fields")
+        .select(*lines.columns, *columns, "well_formed")
     )
 
 

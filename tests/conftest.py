@@ -60,11 +60,23 @@ def table(spark):
 
 
 @pytest.fixture
-def nothing_is_small(spark):
+def configure(spark):
+    """Changes a session setting until the end of the test."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def nothing_is_small(configure):
     """Makes operators take the paths that they take on very large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(params=["small", "large"])

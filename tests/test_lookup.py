@@ -29,13 +29,10 @@ def test_a_salted_join_equals_a_plain_one(skewed, labels, nothing_is_small, how,
     assert_same_rows(salted.groupBy(salted.columns).count(), plain.groupBy(plain.columns).count())
 
 
-def test_a_hot_key_is_spread_over_several_tasks(spark, skewed, labels, nothing_is_small):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = lookup(skewed, labels, "key").withColumn("task", F.spark_partition_id())
-        loads = [row["count"] for row in joined.where("key = 7").groupBy("task").count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+def test_a_hot_key_is_spread_over_several_tasks(skewed, labels, configure, nothing_is_small):
+    configure("spark.sql.adaptive.enabled", "false")
+    joined = lookup(skewed, labels, "key").withColumn("task", F.spark_partition_id())
+    loads = [row["count"] for row in joined.where("key = 7").groupBy("task").count().collect()]
     assert len(loads) >= 4
     assert max(loads) < sum(loads) / 2
 

@@ -24,6 +24,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_shuffled_repeated_and_interrupted_deliveries(spark, odd_dir, tmp_path, job):
     data_dir, output_dir = tmp_path / "data", tmp_path / "output"

@@ -44,7 +44,7 @@ def test_ingest_accounts_for_every_line_also_after_a_rerun(spark, odd_dir, tmp_p
     assert quarantine.where("kind = 'movie' AND line = 'x::No id::Drama'").count() == 1
 
 
-def test_ingest_reads_plain_and_compressed_files_in_their_order(spark, tmp_path):
+def test_ingest_reads_plain_and_compressed_files_in_their_order(spark, tmp_path, configure):
     for folder in ("a", "b"):
         (tmp_path / folder).mkdir()
     revisions = "".join(f"{movie}::Take {take}::\n" for take in range(500) for movie in (1, 2))
@@ -54,11 +54,8 @@ def test_ingest_reads_plain_and_compressed_files_in_their_order(spark, tmp_path)
     (tmp_path / "a" / "ratings.dat.bak").write_text("9::1::3::0\n")
     (tmp_path / "b" / "ratings.dat.gz").write_bytes(gzip.compress(b"8::2::4::0\n"))
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        loaded = ingest.ingest_rating_files(spark, tmp_path).select("user_id", "title")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    loaded = ingest.ingest_rating_files(spark, tmp_path).select("user_id", "title")
     assert_same_rows(loaded, [(7, "Take 499"), (8, "Later file")])
 
 
