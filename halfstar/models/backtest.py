@@ -42,10 +42,9 @@ def yearly_backtest(ratings: DataFrame, penalty: float = MOVIE_USER_PENALTY) ->
     )
 
     # A user's ratings of one year share their user effect, so a few sums stand in for them.
-    slot = F.expr(f"int(array_position({literal_array(test_years, 'int')}, year)) - 1")
+    slot = F.expr(f"int(nullifzero(array_position({literal_array(test_years, 'int')}, year))) - 1")
     user_years = (
         rows.withColumn("slot", slot)
-        .where("slot >= 0")
         .withColumn("deviation", F.col("rating") - pick(means, "slot"))
         .withColumn("error", F.expr("deviation - zeroifnull(movie_effects[slot])"))
         .groupBy("user_id", "slot")
@@ -58,15 +57,15 @@ def yearly_backtest(ratings: DataFrame, penalty: float = MOVIE_USER_PENALTY) ->
         )
     )
     scored = user_years.join(by_user, "user_id").withColumn("u", F.get("user_effects", "slot"))
-    return scored.groupBy(
-        pick(test_years, "slot", "int").alias("test_year"),
-        pick(sizes, "slot", "bigint").alias("n_train"),
-    ).agg(
+    by_year = scored.groupBy(pick(test_years, "slot", "int").alias("test_year")).agg(
+        F.max(pick(sizes, "slot", "bigint")).alias("n_train"),
         F.expr("sum(n) AS n_test"),
         F.expr("sum(n - nvl2(u, n_known, 0)) AS n_cold"),
-        F.expr("sqrt(sum(e2 + zeroifnull(u * (n * u - 2 * e1))) / sum(n)) AS rmse"),
+        F.expr("sqrt(greatest(sum(e2 + zeroifnull(u * (n * u - 2 * e1))), 0) / sum(n)) AS rmse"),
         F.expr("sqrt(sum(d2) / sum(n)) AS mean_rmse"),
     )
+    # The first year is dropped only now, so that fitting and scoring share one shuffle by movie.
+    return by_year.where("n_train IS NOT NULL")
 
 
 def _yearly_effects(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import MAIN_GENRES, SEED
 from halfstar.operators.features import rated, with_movie
+from halfstar.operators.lookup import lookup
+from halfstar.operators.ranking import number_rows
 from halfstar.scratch import materialize
 
 
@@ -32,12 +34,17 @@ def taste_profiles(
 
 def segment_users(profiles: DataFrame, segments: int = 8, seed: int = SEED) -> DataFrame:
     """Add ``segment``, the number of the k-means cluster that a user's profile falls in."""
-    points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    # Profiles are in stars, so centres that move by less than this have settled.
-    clusters = KMeans(k=segments, seed=seed, tol=2e-3, maxIter=50, predictionCol="segment")
-    return clusters.fit(points).transform(points).drop("features")
+    profiles = materialize(profiles)
+    kinds = profiles.select("profile").distinct()
+    if kinds.limit(segments + 1).count() <= segments:
+        # MLlib fails with fewer distinct points than clusters. Each is a segment of its own then.
+        numbered = number_rows(kinds, ["profile"], "segment", "int")
+        return lookup(profiles, numbered.withColumn("segment", F.col("segment") - 1), "profile")
+
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    # Profiles are in stars, so centres that move by less than the tolerance have settled.
+    clusters = KMeans(k=segments, seed=seed, initSteps=4, tol=2e-3, maxIter=50)
+    return clusters.setPredictionCol("segment").fit(points).transform(points).drop("features")
 
 
 def describe_segments(segmented: DataFrame, genres: Sequence[str] = MAIN_GENRES) -> DataFrame:

@@ -8,6 +8,7 @@ from halfstar.defaults import MAIN_GENRES
 from halfstar.functions.metrics import rmse
 from halfstar.models.factors import fit_factor_model
 from halfstar.models.prior import MoviePrior, fit_movie_prior
+from halfstar.models.segments import segment_users
 from halfstar.operators.features import rated
 from halfstar.plans import learning
 from halfstar.sources.store import Store
@@ -74,6 +75,12 @@ def test_the_prior_needs_neither_tags_nor_many_ratings(table, means, expected):
     assert_same_rows(prior.predict(movies).select("prior_rating"), [[expected]] * 2)
 
 
+def test_fewer_distinct_profiles_than_segments(spark):
+    profiles = spark.range(30).selectExpr("id AS user_id", "array(double(id % 3)) AS profile")
+    segments = segment_users(profiles).select("user_id", "segment")
+    assert_same_rows(segments, [(user, user % 3) for user in range(30)])
+
+
 def test_segments_are_tight_clusters_of_the_profiles(spark, odd_dir, tmp_path):
     train, _ = model_frames(odd_dir)
     offset = train.rating - train.groupby("user").rating.transform("mean")
