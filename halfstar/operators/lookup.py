@@ -1,9 +1,11 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows.
 
-A table that is known to be small is joined as it is, and Spark broadcasts it. A larger one needs a
-shuffle, which would send all rows of a hot key to one task. Those rows are salted into several
-pieces instead, and the table's row for that key is repeated for each piece. Either way the result
-is that of a plain join.
+The result is always that of a plain join. How it is reached depends on the measured sizes:
+
+- A small table is joined as it is, and Spark broadcasts it.
+- A few rows first pick their keys out of a large table, which is thus scanned but not shuffled.
+- Two large sides need a shuffle, which would send all rows of a hot key to one task. Those rows are
+  salted into several pieces instead, and the table's row for that key is repeated for each piece.
 """
 
 from __future__ import annotations
@@ -62,11 +64,14 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     salts: dict[tuple[str, ...], tuple[str, DataFrame]] = {}
     for step in lookups:
         keys, table = step.keys, step.table
-        if not (is_small(table) or is_small(rows)):
+        # Taking the keys from the original rows, where those have them, repeats no earlier join.
+        keyed = rows if set(keys) <= set(rows.columns) else joined
+        large_table = not is_small(table)
+        if large_table and is_small(rows):
+            table = _join(table, keyed.select(*keys), keys, "left_semi", step.null_safe)
+        elif large_table:
             if keys not in salts:
-                # Sampling the original rows, where they have the key, repeats no earlier join.
-                hot = hot_keys(rows if set(keys) <= set(rows.columns) else joined, keys)
-                salts[keys] = (f"_salt_{len(salts)}", hot)
+                salts[keys] = (f"_salt_{len(salts)}", hot_keys(keyed, keys))
                 joined = _scatter(joined, keys, *salts[keys])
             table = _repeat(table, keys, *salts[keys])
             keys = (*keys, salts[keys][0])

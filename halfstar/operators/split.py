@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import count, pairwise
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ KNOWN_KEYS = ("movie_id", "user_id")
 
 _QUARTILES = (0, 0.25, 0.5, 0.75, 1)
 _DRAW_RANGE = 1 << 63
+_MAX_DRAWS = 5
 # A row with more copies than this is multiplied out in runs, which are spread over the cluster.
 _FEW_COPIES = 256
 
@@ -50,12 +51,13 @@ def stratified_split(
     sizes = {number: end - start for number, (start, end) in bounds if end > start}
     numbered = _number_copies(distinct).withColumn("stratum", stratum)
 
-    for attempt in count():
+    for attempt in range(_MAX_DRAWS):
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(attempt), *columns, "_copy"), 1)
         held = _lowest_draws(numbered, draw, sizes, share)
         if held is not None:
             split = F.when(held, "holdout").otherwise("train")
             return numbered.select(*columns, "stratum", split.alias("split"))
+    raise RuntimeError("no draw met the quotas; does the input change between reads?")
 
 
 def _strata(rows: DataFrame, by: str) -> dict[float, int]:

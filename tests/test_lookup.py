@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,13 @@ def test_a_small_table_is_joined_without_a_shuffle(skewed, labels):
     assert "hashpartitioning" not in plan
 
 
+def test_a_few_rows_cut_a_large_table_down_before_it_is_shuffled(spark, table):
+    squares = spark.range(3_000_000).selectExpr("nullif(id, 0) AS key", "id * id AS square")
+    joined = lookup(table([[3], [3], [-1], [None]], "key bigint"), squares, "key", null_safe=True)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", executed_plan(joined))
+    assert_same_rows(joined, [(3, 9), (3, 9), (-1, None), (None, 0)])
+
+
 def test_lookups_by_one_key_shuffle_the_rows_once(skewed, labels, nothing_is_small):
     others = labels.selectExpr("key", "length(label) AS size")
     joined = lookup_all(skewed, [Lookup(labels, "key"), Lookup(others, "key")])
