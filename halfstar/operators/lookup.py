@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED
-from halfstar.scratch import is_small, materialize
+from halfstar.scratch import is_small
 
 # Hot keys are spotted in a sample. It decides where rows are joined, never which rows are.
 _SAMPLE_FRACTION = 0.01
@@ -84,7 +84,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would overload a shuffle partition, and the ``_pieces`` each is cut into.
 
     Shares add up to one, so there are fewer than four such keys per shuffle partition, however
-    large the data. That bound makes the table safe to broadcast.
+    large the data. That bound makes the table safe to collect and to broadcast.
     """
     known = _hot_keys_found.setdefault(rows, {})
     if tuple(keys) in known:
@@ -93,9 +93,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.select(*keys).sample(_SAMPLE_FRACTION, SEED).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * (partitions * _PIECES_PER_PARTITION)).cast("int")
-    # Written out, so that both sides of the join, and any retried task, see the same keys.
-    hot = materialize(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"))
-    return known.setdefault(tuple(keys), hot)
+    hot = counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1")
+    # As constants, the keys are the same for both sides of the join and for any retried task.
+    fixed = rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+    return known.setdefault(tuple(keys), fixed)
 
 
 def _scatter(rows: DataFrame, keys: Sequence[str], salt: str, hot: DataFrame) -> DataFrame:
