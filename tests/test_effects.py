@@ -66,6 +66,13 @@ def test_one_sweep_scores_any_mix_of_orders_and_penalties(train, holdout, movies
     assert_same_rows(Sweep(train, recipes, movies).errors(holdout), errors, tolerance=1e-6)
 
 
+def test_tuning_returns_the_fit_at_the_best_penalty(train, holdout, movies):
+    tuned = tuning.tune_model(train, holdout, [MOVIE, GENRES], [2, 0], movies)
+    assert tuned.recipe.penalties == (2, 2)
+    refitted = fit_model(train, [MOVIE, GENRES], 2, movies)
+    assert_same_rows(tuned.predict(holdout, movies), refitted.predict(holdout, movies))
+
+
 def test_gathering_rows_first_changes_no_sum(train, holdout, monkeypatch):
     grid = [0, 1, 2, 3, 4]
     direct = tuning.error_curve(train, holdout, MOVIE_USER, grid)
