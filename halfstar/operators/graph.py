@@ -77,10 +77,9 @@ def connected_components(ratings: DataFrame) -> DataFrame:
             log.info("components found after %d contractions", step)
             return nodes.drop("node")
 
-        names = materialize(_first_neighbours(edges, step))
+        names = materialize(first_neighbours(edges, step))
         spent = [nodes, edges, names]
-        renames = [Lookup(names.toDF(end, f"new_{end}"), end) for end in ("low", "high")]
-        edges = _edges(lookup_all(edges, renames), "new_low", "new_high")
+        edges = contract(edges, names)
         nodes = nodes.join(names, "node", "left").withColumn("node", F.coalesce("name", "node"))
 
 
@@ -90,7 +89,13 @@ def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return ends.where("low < high").distinct()
 
 
-def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+def contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges from ``low`` to ``high`` that are left when each ``node`` takes its ``name``."""
+    renames = [Lookup(names.toDF(end, f"new_{end}"), end) for end in ("low", "high")]
+    return _edges(lookup_all(edges, renames), "new_low", "new_high")
+
+
+def first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """Each linked ``node``'s new ``name``: that of least hash among itself and its neighbours."""
     offers = edges.selectExpr(
         f"if(xxhash64({step}, low) < xxhash64({step}, high), low, high) AS name",
