@@ -110,12 +110,13 @@ class _Search:
         text_ends = words.offsets[np.searchsorted(words.offsets, places, "right")]
         spans = np.stack([places - before, np.minimum(places + self.min_words, text_ends)], axis=1)
         contexts = _passages(words, spans)
-        is_first, has_twin = ~contexts.duplicated(), contexts.duplicated(keep=False)
+        alike = pd.Index(_split(before, pd.factorize(contexts)[0]))
+        is_first, has_twin = ~alike.duplicated(), alike.duplicated(keep=False)
 
         packets = []
         for shard, part in shard_slices(keys[key_of[hits]], self.n_shards):
             sent = part.start + np.flatnonzero(is_first[part])
-            lines = zstandard.compress(b"\n".join(contexts.values[sent]))
+            lines = zstandard.compress(b"\n".join(contexts[sent]))
             known = pack(spans[part][has_twin[part]])
             packets.append((shard, pack(places[sent]), pack(before[sent]), lines, known))
         columns = dict.fromkeys(["places", "before", "contexts", "known"], bytes)
@@ -184,11 +185,11 @@ def _joined(words: Words, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pc.binary_join(list_array(offsets, spellings), " ")
 
 
-def _passages(words: Words, spans: np.ndarray) -> pd.Index:
+def _passages(words: Words, spans: np.ndarray) -> np.ndarray:
     """The bytes of each span of places, with one space between words."""
     whole = _joined(words, words.ids, np.array([0, len(words.ids)])).cast(pa.binary())[0].as_py()
     at = offsets_of(pc.binary_length(words.vocabulary).to_numpy()[words.ids] + 1)
-    return pd.Index([whole[start : stop - 1] for start, stop in at[spans].tolist()], dtype=object)
+    return np.array([whole[start : stop - 1] for start, stop in at[spans].tolist()], object)
 
 
 def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
