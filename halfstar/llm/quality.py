@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED
-from halfstar.llm.arrays import distinct, span_hashes, starts_run
+from halfstar.llm.arrays import span_hashes, starts_run
 from halfstar.llm.batches import count_over_texts, per_text
 from halfstar.llm.rows import filter_by_keys, row_key
 from halfstar.llm.words import PUNCTUATION, Words
@@ -29,13 +29,17 @@ from halfstar.scratch import materialize
 
 MAX_LABELS = 200_000
 # Unigrams fill the first half of the buckets, and bigrams the second.
-_BUCKET_BITS = 21
+_BUCKET_BITS = 20
 _N_BUCKETS = 1 << _BUCKET_BITS
 # Stands for a word that repeats the one before it, which no bag of plain n-grams would notice.
 _DITTO = "〃"
 # A target departs from the raw model only in buckets that differ by this many standard errors, by
-# this factor, and in this share of its documents. Elsewhere the ratio would be sampling noise.
-_LEAST_ERRORS, _LEAST_FACTOR, _LEAST_SHARE = 4.0, 3.0, 0.01
+# this factor, and by this much probability. Elsewhere the ratio would be sampling noise.
+_LEAST_ERRORS, _LEAST_FACTOR, _LEAST_PROBABILITY = 4.0, 3.0, 1e-5
+# One document adds at most this to a bucket, so that a few very long ones can't sway a model.
+_SATURATION = 64
+# Rejecting a clean document is as bad as keeping this many others.
+_FALSE_ALARM_COST = 3
 
 
 def judge_quality(
@@ -50,16 +54,16 @@ def judge_quality(
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0, 1 or null for unknown; of
     contradicting labels the worse holds. The targets are fitted on at most ``max_labels`` labelled
     ids, and the raw model on all documents. By default ``k`` is the number of documents whose weight
-    is beyond the cut that best separates the labelled good from the labelled bad.
+    is above the cut that best separates the labelled good from the labelled bad, so without bad
+    examples nothing is rejected.
 
-    A text without words has log weight 0. So have all if there are no labels, and then all are
-    selected. Rows equal in id and text draw the same noise and are selected together, even beyond
-    ``k``. ``key`` is the `row_key`.
+    A text without words has log weight 0, as have all if there are no labels. Rows equal in id and
+    text draw the same noise and are selected together, even beyond ``k``. ``key`` is the `row_key`.
     """
     sample = F.broadcast(_label_sample(labels, max_labels, seed))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    counts = count_over_texts(labelled.drop("doc_id"), _count_documents, (3, _N_BUCKETS + 1))
-    ratios = [_log_ratios(target, counts[0]) for target in counts[1:]]
+    raw, good, toxic, squares = count_over_texts(labelled, _count_grams, (4, _N_BUCKETS))
+    ratios = [_log_ratios(good, raw, squares), _log_ratios(toxic, raw, squares, excess_only=True)]
 
     def weigh(texts: pa.Array) -> pa.Array:
         owners, buckets = _features(texts)
@@ -70,17 +74,12 @@ def judge_quality(
     weighed = labelled.select("doc_id", row_key().alias("key"), "is_good", "is_toxic", weights)
     weighed = materialize(weighed.select("*", "weights.*").drop("weights"))
 
-    toxic_cut = _best_cut(weighed, "toxic_log_weight", "is_toxic", otherwise=math.inf)
-    judged = weighed.withColumns(
-        {
-            "toxic": F.col("toxic_log_weight") > max(toxic_cut, 0.0),
-            "priority": F.col("log_weight") + _gumbel_noise(seed),
-        }
-    )
+    toxicity, weight = F.col("toxic_log_weight"), F.col("log_weight")
+    is_toxic = toxicity > _rejection_cut(weighed, toxicity, bad=F.col("is_toxic"))
+    judged = weighed.withColumns({"toxic": is_toxic, "priority": weight + _gumbel_noise(seed)})
     eligible = judged.where("NOT toxic")
     if k is None:
-        good_cut = _best_cut(weighed, "log_weight", "is_good", otherwise=0.0)
-        k = eligible.where(F.col("log_weight") >= min(good_cut, 0.0)).count()
+        k = eligible.where(-weight <= _rejection_cut(weighed, -weight, bad=~F.col("is_good"))).count()
     selected = ~F.col("toxic") & (F.col("priority") >= _kth_priority(eligible, k))
     return judged.select("doc_id", "key", "log_weight", "toxic", selected.alias("selected"))
 
@@ -112,46 +111,49 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.append(owners, owners[pairs]), buckets.astype(np.int64)
 
 
-def _count_documents(counts: np.ndarray, docs: pa.RecordBatch) -> None:
-    """Count the raw, good and toxic documents that fill each bucket, and in a last column all."""
+def _count_grams(counts: np.ndarray, docs: pa.RecordBatch) -> None:
+    """Add each bucket's count in all, the good and the toxic documents, and its squared count."""
     owners, buckets = _features(docs["text"])
-    filled = distinct(buckets << 32 | owners)
-    owners, buckets = filled & 0xFFFFFFFF, filled >> 32
+    filled, uses = np.unique(buckets << 32 | owners, return_counts=True)
+    owners, buckets, uses = filled & 0xFFFFFFFF, filled >> 32, np.minimum(uses, _SATURATION)
     flags = (docs[name].fill_null(False).to_numpy(False) for name in ("is_good", "is_toxic"))
     for row, members in zip(counts, [np.ones(len(docs), bool), *flags]):
-        np.add.at(row, buckets[members[owners]], 1)
-        row[-1] += members.sum()
+        np.add.at(row, buckets, uses * members[owners])
+    np.add.at(counts[-1], buckets, uses**2)
 
 
-def _log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
+def _log_ratios(
+    target: np.ndarray, raw: np.ndarray, squares: np.ndarray, excess_only: bool = False
+) -> np.ndarray:
     """For each bucket, the log of its probability in the target over that in the raw text.
 
-    The buckets that don't clearly differ are pooled, and share the probability that the others leave.
+    The buckets that don't clearly differ, or with ``excess_only`` aren't clearly more frequent in
+    the target, are pooled. They share the probability that the others leave.
     """
-    target, n_documents, raw = target_counts[:-1], target_counts[-1], raw_counts[:-1]
     if not target.any():
         return np.zeros(_N_BUCKETS, np.float32)
     expected = raw * (target.sum() / raw.sum())
     ratios = np.log((target + 0.5) / (expected + 0.5))
-    # The square root of a Poisson count has a standard error of one half.
-    differs = 2 * np.abs(np.sqrt(target) - np.sqrt(expected)) >= _LEAST_ERRORS
-    differs &= np.abs(ratios) >= math.log(_LEAST_FACTOR)
-    differs &= np.abs(target - expected) >= _LEAST_SHARE * n_documents
-    left_over = [target.sum() - counts[differs].sum() + 0.5 for counts in (target, expected)]
+    # N-grams come in clumps. The root of the number of clumps has a standard error of one half.
+    clump = np.maximum(squares, 1) / np.maximum(raw, 1)
+    differs = 2 * np.abs(np.sqrt(target / clump) - np.sqrt(expected / clump)) >= _LEAST_ERRORS
+    differs &= (ratios if excess_only else np.abs(ratios)) >= math.log(_LEAST_FACTOR)
+    differs &= np.abs(target - expected) >= _LEAST_PROBABILITY * target.sum()
+    left_over = [counts[~differs].sum() + 0.5 for counts in (target, expected)]
     return np.where(differs, ratios, math.log(left_over[0] / left_over[1])).astype(np.float32)
 
 
-def _best_cut(weighed: DataFrame, weight: str, label: str, otherwise: float) -> float:
-    """The weight above which ``label`` is best taken to be true, if it has both of its values."""
-    per_id = weighed.where(F.col(label).isNotNull()).groupBy("doc_id", label)
-    sample = per_id.agg(F.min(weight).alias(weight)).toArrow()
-    values, places = np.unique(sample[weight].to_numpy(), return_inverse=True)
-    truth = sample[label].to_numpy()
-    if len(values) < 2 or truth.all() or not truth.any():
-        return otherwise
-    extra_errors = np.cumsum(np.bincount(places, np.where(truth, 1, -1)))
-    below = int(np.argmin(extra_errors[:-1]))
-    return float(values[below : below + 2].mean())
+def _rejection_cut(weighed: DataFrame, evidence: Column, bad: Column) -> float:
+    """The positive ``evidence`` above which rejecting does the labelled documents the most good."""
+    suspects = weighed.where(bad.isNotNull() & (evidence > 0)).groupBy("doc_id", bad.alias("bad"))
+    sample = suspects.agg(F.max(evidence).alias("evidence")).toArrow()
+    values, places = np.unique(sample["evidence"].to_numpy(), return_inverse=True)
+    gains = np.bincount(places, np.where(sample["bad"].to_numpy(), 1, -_FALSE_ALARM_COST))
+    gains_from = np.cumsum(gains[::-1])[::-1]
+    if not (gains_from > 0).any():
+        return math.inf
+    lowest = int(np.argmax(gains_from))
+    return float(np.append(0.0, values)[lowest : lowest + 2].mean())
 
 
 def _gumbel_noise(seed: int) -> Column:
