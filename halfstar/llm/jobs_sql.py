@@ -62,9 +62,9 @@ threes AS (SELECT u, v, w, count(*) AS c FROM events WHERE NOT held_out AND plac
 chances AS (
     SELECT e.doc_id, e.held_out, a.c IS NOT NULL AS known,
            (coalesce(a.c, 0) + 1) / whole AS p1,
-           20 * pow(coalesce(ha.c, 1), 0.7) AS m1,
+           5 * pow(coalesce(ha.c, 1), 0.8) AS m1,
            (coalesce(b.c, 0) + m1 * p1) / (coalesce(ha.c, 0) + m1) AS p2,
-           20 * pow(coalesce(hb.c, 1), 0.7) AS m2,
+           5 * pow(coalesce(hb.c, 1), 0.8) AS m2,
            (coalesce(t.c, 0) + m2 * p2) / (coalesce(hb.c, 0) + m2) AS p3
     FROM (SELECT *, (SELECT coalesce(sum(c), 0) + count(*) + 1 FROM ones) AS whole FROM events) e
     LEFT JOIN ones a ON a.w = e.w

@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
 _LONGEST_GRAM = 4
+# Every text is taken to have this many more n-grams that tell nothing.
+_NEUTRAL_GRAMS = 20
 # Up to this many languages, the code has every possible split.
 _MOST_FOR_EXHAUSTIVE_CODE = 6
 _PREDICTION_TYPE = "lang_pred string, score double, ambiguous boolean"
@@ -45,9 +47,9 @@ class LanguageModel:
     reliability: np.ndarray
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """For each text and bit, the log odds of its n-grams over the root of their number."""
+        """For each text and bit, the mean log odds of its n-grams: small if mixed or short."""
         grams = _Grams(texts)
-        scale = np.sqrt(np.maximum(grams.sum_by_text(np.ones(1 << _BUCKET_BITS, np.float32)), 1))
+        scale = grams.sum_by_text(np.ones(1 << _BUCKET_BITS, np.float32)) + _NEUTRAL_GRAMS
         return np.stack([grams.sum_by_text(weights) / scale for weights in self.weights], axis=1)
 
     def decode(self, margins: np.ndarray) -> np.ndarray:

@@ -44,8 +44,8 @@ _STRETCH = 64
 class Smoothing:
     """How much probability a history leaves to its shorter history."""
 
-    novelty: float = 20.0
-    growth: float = 0.7
+    novelty: float = 5.0
+    growth: float = 0.8
 
     def mass(self, counts: np.ndarray) -> np.ndarray:
         return self.novelty * np.maximum(counts, 1) ** self.growth
