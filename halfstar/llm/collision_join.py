@@ -42,13 +42,13 @@ class InvertedLists:
 
     def __init__(self, nodes: DataFrame, similarity: Similarity, block_nodes: int = BLOCK_NODES):
         self._similarity, self._block_nodes = similarity, block_nodes
-        self._prefixes = materialize(_prefixes(nodes, similarity))
-        posted = self._prefixes.selectExpr("*", "posexplode(prefix) AS (rank, list)")
-        self._postings = posted.selectExpr(
+        posted = _prefixes(nodes, similarity).selectExpr("*", "posexplode(prefix) AS (rank, list)")
+        postings = posted.selectExpr(
             "* EXCEPT (prefix, rank)",
             f"slice(concat({_NO_EARLIER_LISTS}, prefix), rank + 1, {_LOOKBACK}) AS earlier",
             f"rank >= size(prefix) - {_SCOUTED_LISTS} AS scouted",
         )
+        self._postings = materialize(postings)
         loads = self._postings.groupBy("list").agg(self._blocks(f"sum({_LOAD})").alias("n_blocks"))
         self._crowded = materialize(loads.where("n_blocks > 1"))
         self.any_crowded = not self._crowded.isEmpty()
@@ -78,7 +78,7 @@ class InvertedLists:
 
     def release(self) -> None:
         """Free the stored lists."""
-        discard(self._prefixes, self._crowded)
+        discard(self._postings, self._crowded)
 
     def _blocks(self, load: str) -> Column:
         return F.expr(f"int(ceil(({load}) / {self._block_nodes}))")
