@@ -27,6 +27,7 @@ BUNDLE_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 16
 # A small input is still cut up for parallelism, down to bundles of this size.
 _LEAST_BUNDLE_BYTES = 256 << 10
+_TASK_BYTES = 512 << 20
 _BUNDLES_PER_SHARD = 3
 
 # Ascending, uniformly spread 64-bit keys, and a non-negative weight for each.
@@ -40,24 +41,28 @@ class Bundles:
         """``payload`` names the string or binary column that makes up a row's size."""
         row_bytes = F.zeroifnull(F.octet_length(payload)) + _ROW_OVERHEAD_BYTES
         size = rows.agg(F.sum(row_bytes)).first()[0] or 1
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.count = max(math.ceil(size / bundle_bytes), min(tasks, size // _LEAST_BUNDLE_BYTES))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        least = min(partitions, size // _LEAST_BUNDLE_BYTES)
+        self.count = max(math.ceil(size / bundle_bytes), least)
+        self._n_tasks = max(min(self.count, partitions), size // _TASK_BYTES)
         # The input partition is a salt that separates identical rows and is the same on a retry.
         draw = F.xxhash64(*rows.columns, F.spark_partition_id())
-        self._rows = rows.withColumn("bundle", F.pmod(draw, self.count))
+        self._rows = rows.withColumn("bundle", F.pmod(draw, self.count).cast("int"))
 
     def visit(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply a function to each bundle's rows, which hold its number in ``bundle``."""
-        return self._groups().applyInArrow(function, schema)
+        return self.group(self._rows, "bundle").applyInArrow(function, schema)
 
     def revisit(
         self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply a function to each bundle's rows and the ``answers`` with its ``bundle`` number."""
-        return self._groups().cogroup(answers.groupBy("bundle")).applyInArrow(function, schema)
+        both = self.group(self._rows, "bundle").cogroup(self.group(answers, "bundle"))
+        return both.applyInArrow(function, schema)
 
-    def _groups(self) -> GroupedData:
-        return self._rows.toDF(*self._rows.columns).groupBy("bundle")
+    def group(self, rows: DataFrame, number: str) -> GroupedData:
+        """Group by a bundle or shard number. Hashing so few groups would load the tasks unevenly."""
+        return rows.toDF(*rows.columns).repartitionById(self._n_tasks, number).groupBy(number)
 
 
 class Totals:
@@ -77,19 +82,20 @@ class Totals:
         shifts = [max(64 - bits - (n_shards - 1).bit_length(), 0) for bits in key_bits]
 
         def send(rows: pa.Table) -> pa.Table:
-            packets = [
-                (channel, shard, _pack_ascending(keys[part] >> shift), pack(weights[part]))
-                for channel, ((keys, weights), shift) in enumerate(zip(tally(rows), shifts))
-                for shard, part in shard_slices(keys, n_shards)
-            ]
+            packets = []
+            for channel, (keys, weights) in enumerate(tally(rows)):
+                for shard, part in shard_slices(keys, n_shards):
+                    gaps = np.diff(keys[part] >> shifts[channel], prepend=np.uint64(0))
+                    address = (channel, channel * n_shards + shard)
+                    packets.append((*address, pack(gaps), pack(weights[part])))
             return addressed(rows, packets, channel=int, shard=int, keys=bytes, weights=bytes)
 
-        schema = "bundle bigint, channel bigint, shard bigint, keys binary, weights binary"
-        self._shards = bundles.visit(send, schema).groupBy("channel", "shard")
+        schema = "bundle int, channel int, shard int, keys binary, weights binary"
+        self._shards = bundles.group(bundles.visit(send, schema), "shard")
 
     def answers(self) -> DataFrame:
         """What `Bundles.revisit` delivers and `read_totals` reads."""
-        schema = "bundle bigint, channel bigint, shard bigint, totals binary"
+        schema = "bundle int, channel int, shard int, totals binary"
         return self._shards.applyInArrow(_answer, schema)
 
     def census(self, channel: int) -> Column:
@@ -123,17 +129,13 @@ def shard_slices(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]
 
 def addressed(rows: pa.Table, packets: Sequence[tuple], **columns: type) -> pa.Table:
     """Packets as a table whose first column, ``bundle``, says that they come from ``rows``."""
-    types = {int: pa.int64(), bytes: pa.binary()}
+    types = {int: pa.int32(), bytes: pa.binary()}
     table = {"bundle": pa.repeat(rows["bundle"][0], len(packets))}
     for place, (name, kind) in enumerate(columns.items()):
         table[name] = pa.array([packet[place] for packet in packets], types[kind])
     return pa.table(table)
 
 
-def _pack_ascending(keys: np.ndarray) -> bytes:
-    return pack(np.diff(keys, prepend=np.uint64(0)))
-
-
 def _sum_by_key(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sum for each distinct key, the place of each entry among them, and the packets' offsets."""
     keys = [unpack(gaps).cumsum() for gaps in packets["keys"].to_pylist()]

@@ -59,10 +59,10 @@ def remove_repeated_passages(
     hits = bundles.revisit(
         anchors,
         lambda bundle, answers: search.send_hits(bundle, answers),
-        "bundle bigint, shard bigint, places binary, before binary, contexts binary, known binary",
+        "bundle int, shard int, places binary, before binary, contexts binary, known binary",
     )
     repeats = hits.groupBy("shard").applyInArrow(
-        lambda packets: search.extend(packets), "bundle bigint, spans binary"
+        lambda packets: search.extend(packets), "bundle int, spans binary"
     )
     return bundles.revisit(
         repeats,
