@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from halfstar.defaults import SEED
 from halfstar.scratch import is_small
@@ -80,6 +81,17 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in hidden))
 
 
+def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have many rows of a key."""
+    if is_small(left) or is_small(right):
+        return left.join(right, list(keys))
+    salts = {"_left_salt": hot_keys(left, keys), "_right_salt": hot_keys(right, keys)}
+    of_left, of_right = salts.items()
+    left = _repeat(_scatter(left, keys, *of_left), keys, *of_right)
+    right = _repeat(_scatter(right, keys, *of_right), keys, *of_left)
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would overload a shuffle partition, and the ``_pieces`` each is cut into.
 
@@ -100,9 +112,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _scatter(rows: DataFrame, keys: Sequence[str], salt: str, hot: DataFrame) -> DataFrame:
-    # The input partition is a salt that also separates identical rows and is the same on a retry.
+    # A row's integers spread an input that is ordered by key, and its input partition separates
+    # identical rows. Unlike row order or floating-point sums, both are the same on a retry.
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    draw = F.hash(F.lit(SEED), *integers).cast("bigint") + F.spark_partition_id()
+    piece = F.pmod(draw, F.coalesce("_pieces", F.lit(1))).cast("int")
     marked = _join(rows, F.broadcast(hot), keys, "left", null_safe=True)
-    piece = F.expr("spark_partition_id() % coalesce(_pieces, 1)")
     return marked.withColumn(salt, piece).drop("_pieces")
 
 

@@ -3,7 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup, lookup, lookup_all
+from halfstar.operators.lookup import Lookup, join_pairs, lookup, lookup_all
 from tests.compare import assert_same_rows, executed_plan
 
 
@@ -39,6 +39,20 @@ def test_a_hot_key_is_spread_over_several_tasks(skewed, labels, configure, nothi
     assert max(loads) < sum(loads) / 2
 
 
+def test_a_hot_key_within_one_partition_is_spread_too(spark, labels, configure, nothing_is_small):
+    configure("spark.sql.adaptive.enabled", "false")
+    ordered = spark.range(0, 60_000, 1, 3).selectExpr("id", "if(id < 20000, 7, id) AS key")
+    joined = lookup(ordered, labels, "key").withColumn("task", F.spark_partition_id())
+    loads = [row["count"] for row in joined.where("key = 7").groupBy("task").count().collect()]
+    assert sum(loads) == 20_000 and max(loads) < 8000
+
+
+def test_keys_may_be_hot_on_either_side_of_a_pair_join(spark, nothing_is_small):
+    left = spark.range(3000).selectExpr("if(id % 3 = 0, 1, id) AS key", "id AS a")
+    right = spark.range(3000).selectExpr("if(id % 3 = 0, 2, if(id % 50 = 0, 1, id)) key", "id b")
+    assert_same_rows(join_pairs(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_a_small_table_is_joined_without_a_shuffle(skewed, labels):
     plan = executed_plan(lookup(skewed, labels, "key"))
     assert "BroadcastHashJoin" in plan
