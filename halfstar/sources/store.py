@@ -8,6 +8,9 @@ that make up a version::
 
 A job that stops halfway leaves no manifest, so readers keep seeing the version before it and a
 rerun simply writes again. Nothing is overwritten or removed. A store has one writer at a time.
+
+Eight appends to a table are merged into one folder, eight of those into another, and so on. After a
+million appends, a table has fewer than fifty folders, and a row has been rewritten six times.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from halfstar.files import SharedPath
 from halfstar.parallel import map_concurrently
 from halfstar.scratch import new_folder
 
+_MERGE_FACTOR = 8
+
 
 @dataclass(frozen=True)
 class Version:
@@ -96,22 +101,36 @@ class Store:
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
         check: Callable[[Version], None] | None = None,
+        cluster_by: Mapping[str, str] | None = None,
     ) -> Version:
         """Write a new version. Tables and notes that aren't named carry over unchanged.
 
         ``check`` sees the written tables before any reader can; if it raises, none ever will.
+        ``cluster_by`` names the column by which to sort an appended table's folders when they
+        merge.
         """
-        append = append or {}
+        append, cluster_by = append or {}, cluster_by or {}
         changed = {**(replace or {}), **append}
         before = self.latest() or Version(self, 0, {}, {})
         number = before.number + 1
         folder = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
 
         def write(name: str) -> dict[str, Any]:
-            changed[name].write.parquet(f"{self.root}/{name}/{folder}")
-            kept = before.tables[name]["parts"] if name in append and name in before.tables else []
-            parts = [*kept, f"{name}/{folder}"]
-            return {"schema": changed[name].schema.jsonValue(), "parts": parts}
+            rows, parts, appends = changed[name], [], []
+            if name in append and name in before.tables:
+                parts = before.tables[name]["parts"]
+                appends = before.tables[name].get("appends", [1] * len(parts))
+            kept = _parts_to_keep(appends)
+            if kept < len(parts):
+                merged = before.paths(name)[kept:]
+                rows = self.spark.read.schema(rows.schema).parquet(*merged).union(rows)
+                rows = rows.orderBy(cluster_by[name]) if name in cluster_by else rows
+            rows.write.parquet(f"{self.root}/{name}/{folder}")
+            return {
+                "schema": rows.schema.jsonValue(),
+                "parts": [*parts[:kept], f"{name}/{folder}"],
+                "appends": [*appends[:kept], sum(appends[kept:]) + 1],
+            }
 
         written = dict(zip(changed, map_concurrently(self.spark, write, changed)))
         manifest = {
@@ -126,3 +145,11 @@ class Store:
 
     def _manifest(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{number:06d}.json")
+
+
+def _parts_to_keep(appends: list[int]) -> int:
+    """How many folders, which hold these numbers of appends, stay as they are at the next one."""
+    kept, size = len(appends), 1
+    while appends[:kept][1 - _MERGE_FACTOR :] == [size] * (_MERGE_FACTOR - 1):
+        kept, size = kept - (_MERGE_FACTOR - 1), size * _MERGE_FACTOR
+    return kept

@@ -23,6 +23,17 @@ def test_a_version_replaces_appends_and_carries_over(spark, tmp_path):
     assert_same_rows(store.version(1).read("swapped"), [[0]])
 
 
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("halfstar.sources.store._MERGE_FACTOR", 3)
+    store = Store(spark, tmp_path)
+    for number in range(20):
+        row = spark.range(number, number + 1, 1, 1)
+        version = store.publish(append={"grown": row}, cluster_by={"grown": "id"})
+        assert len(version.paths("grown")) <= 5
+    assert_same_rows(version.read("grown"), spark.range(20))
+    assert_same_rows(store.version(8).read("grown"), spark.range(8))
+
+
 def test_the_latest_version_is_found_among_any_number(spark, tmp_path):
     store = Store(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
