@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_session()
+
+
+@cache
+def _folder_of_local_session() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='halfstar-')}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
