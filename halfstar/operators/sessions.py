@@ -29,22 +29,17 @@ def session_spans(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Join the spans of any number of `session_spans` results into sittings."""
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("first_ts") - F.lag("last_ts").over(in_time)
-    numbered = (
-        _combine(spans, "slot")
-        .withColumn("starts", pause > gap)
-        .withColumn("sitting", F.count_if("starts").over(in_time))
-    )
-    return _combine(numbered, "sitting").selectExpr(
-        "user_id", "first_ts", "last_ts", "n", "try_divide(total, rated) AS mean_rating"
-    )
+    """Join spans into sittings. A sitting is a span itself, and can be joined with later ones."""
+    in_time = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
+    reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("starts", F.col("first_ts") - reached > gap)
+    return _combine(marked.withColumn("sitting", F.count_if("starts").over(in_time)), "sitting")
 
 
 def _combine(spans: DataFrame, key: str) -> DataFrame:
-    return spans.groupBy("user_id", key).agg(
+    combined = spans.groupBy("user_id", key).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         *(F.sum(name).alias(name) for name in ("n", "rated", "total")),
     )
+    return combined.drop(key)

@@ -7,6 +7,7 @@ thus lands in its own day, however old that is.
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,17 @@ from halfstar.operators.features import per_genre_tag, rated_and_dated
 from halfstar.operators.grouping import count_by
 from halfstar.operators.ranking import top_per_group
 from halfstar.operators.sessions import SESSION_GAP, merge_spans, session_spans
+from halfstar.scratch import materialize
 from halfstar.sources.store import Store, Version
+from halfstar.streaming.ledger import Ledger
 from halfstar.streaming.runner import StreamJob, Update, add_to_totals, first_deliveries
 
 WINDOW_DAYS = 7
 
+# A sitting that takes in an event gets a higher ``n``, and so a new key.
+_SESSIONS = Ledger("sessions", key=("user_id", "first_ts", "last_ts", "n"), cluster_by="first_ts")
+_MAX_PERIODS = 32
+
 
 def daily_genre_ratings(feed: DataFrame, movies: DataFrame, store: Store) -> StreamJob:
     """Keep ``daily``: count and mean rating per UTC day and tag. Untagged events have no tag."""
@@ -67,20 +74,37 @@ def trending_titles(
         counts = before.read("counts").where(is_any_date("rating_day", covered)).unionByName(new)
         touched = is_any_date("window_start", starts)
         leaders = before.read("leaders").where(~touched).unionByName(rank(counts).where(touched))
-        return Update({"leaders": leaders}, append={"counts": new})
+        return Update({"leaders": leaders}, {"counts": new}, cluster_by={"counts": "rating_day"})
 
     events = feed.where("ts IS NOT NULL").select("event_id", "movie_id", "ts")
     return StreamJob(first_deliveries(events), store, update)
 
 
 def rating_sessions(feed: DataFrame, store: Store, gap: int = SESSION_GAP) -> StreamJob:
-    """Append each batch's stretches of activity to ``spans``; `stored_sessions` joins them up.
+    """Keep each user's sittings, which `stored_sessions` reads.
 
-    No sitting is ever closed for good, so a late event can still join two of them.
+    A batch merges its events with the stored sittings of the same users on the same days. No
+    sitting is ever closed for good, so a late event can still join two of them.
     """
 
-    def update(events: DataFrame, _: Version | None) -> Update:
-        return Update(append={"spans": session_spans(events, gap)}, notes={"gap": gap})
+    def update(events: DataFrame, before: Version | None) -> Update:
+        spans = session_spans(events, gap)
+        if before is None:
+            return _SESSIONS.start(merge_spans(spans, gap))
+
+        periods = [
+            f"last_ts >= {start - gap} AND first_ts <= {stop + gap}"
+            for start, stop in _busy_periods(events)
+        ]
+        users = events.select("user_id").distinct()
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return rows.where(" OR ".join(periods) or "false").join(users, "user_id", "left_semi")
+
+        old = materialize(_SESSIONS.read(before, touched))
+        new, key = merge_spans(old.unionByName(spans), gap), list(_SESSIONS.key)
+        added, withdrawn = new.join(old, key, "left_anti"), old.join(new, key, "left_anti")
+        return _SESSIONS.change(before, added, withdrawn) | Update(scratch=[old])
 
     events = feed.where("ts IS NOT NULL").select("event_id", "user_id", "rating", "ts")
     return StreamJob(first_deliveries(events), store, update)
@@ -88,4 +112,14 @@ def rating_sessions(feed: DataFrame, store: Store, gap: int = SESSION_GAP) -> St
 
 def stored_sessions(version: Version) -> DataFrame:
     """The sittings of all events that `rating_sessions` has seen, open ones included."""
-    return merge_spans(version.read("spans"), version.notes["gap"])
+    mean = "try_divide(total, rated) AS mean_rating"
+    return _SESSIONS.read(version).selectExpr(*_SESSIONS.key, mean)
+
+
+def _busy_periods(events: DataFrame) -> list[tuple[int, int]]:
+    """At most `_MAX_PERIODS` ranges of ``ts`` that hold all events and skip the longest lulls."""
+    by_day = events.groupBy(utc_date()).agg(F.min("ts"), F.max("ts"))
+    days = sorted((first, last) for _, first, last in by_day.collect())
+    longest = sorted(range(1, len(days)), key=lambda i: days[i - 1][1] - days[i][0])
+    cuts = sorted({0, *longest[: _MAX_PERIODS - 1], len(days)})
+    return [(days[low][0], days[high - 1][1]) for low, high in pairwise(cuts)]

@@ -7,26 +7,37 @@ in full and skipped, or not applied at all and run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.grouping import sum_by
+from halfstar.scratch import discard
 from halfstar.sources.store import Store, Version
 
 
 @dataclass(frozen=True)
 class Update:
-    """What one batch does to a store: the tables it replaces, those it appends to, and notes."""
+    """What a batch does to a store, as for `Store.publish`, and the ``scratch`` tables it used."""
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    cluster_by: Mapping[str, str] = field(default_factory=dict)
+    scratch: Sequence[DataFrame] = ()
+
+    def __or__(self, other: Update) -> Update:
+        return Update(
+            {**self.replace, **other.replace},
+            {**self.append, **other.append},
+            {**self.notes, **other.notes},
+            {**self.cluster_by, **other.cluster_by},
+            [*self.scratch, *other.scratch],
+        )
 
 
 @dataclass(frozen=True)
@@ -39,7 +50,7 @@ class StreamJob:
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume, for example with ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.foreachBatch(self._apply)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply)
         writer = writer.option("checkpointLocation", f"{self.store.root}/_checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -60,7 +71,10 @@ class StreamJob:
             if before is None or before.notes["batch_id"] < batch_id:
                 update = self.update(batch, before)
                 notes = {**update.notes, "batch_id": batch_id}
-                self.store.publish(update.replace, update.append, notes)
+                self.store.publish(
+                    update.replace, update.append, notes, cluster_by=update.cluster_by
+                )
+                discard(*update.scratch)
         finally:
             batch.unpersist()
 
@@ -68,16 +82,13 @@ class StreamJob:
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event of a stream once.
 
-    There is no watermark, because a copy can come weeks later. The state is one id per event.
-    Spark shuffles every row to that state, so each task first drops the copies that it sees close
-    together; otherwise one event sent in a flood would land on a single task.
+    There is no watermark, because a copy can come weeks later. Unlike ``dropDuplicates``, an
+    aggregation merges copies before the shuffle, so an event sent in a flood doesn't land on a
+    single task. An event is new if the first batch that had it is also the last.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
-
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
+    stamped = feed.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    return stamped.groupBy(*feed.columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
 def add_to_totals(

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import MOVIE_PENALTY, TARGET_RMSE
 from halfstar.functions.calendar import utc_date, utc_time
+from halfstar.functions.literals import is_any_date
 from halfstar.functions.metrics import residual
 from halfstar.models.effects import EffectModel, stored_name
 from halfstar.models.terms import MOVIE, Recipe
 from halfstar.operators.combine import append_rows
 from halfstar.operators.features import rated, rated_and_dated
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import join_pairs
+from halfstar.scratch import materialize
 from halfstar.sources.store import Store, Version
+from halfstar.streaming.ledger import Ledger
 from halfstar.streaming.runner import StreamJob, Update, add_to_totals, first_deliveries
 
+_PAIR = ("user_id", "movie_id")
+_UNMATCHED = Ledger("unmatched", key=("request_id", "day"), cluster_by="day")
+
 
 def movie_effects(
     feed: DataFrame, history: DataFrame, store: Store, penalty: float = MOVIE_PENALTY
@@ -76,32 +85,63 @@ def request_outcomes(
 ) -> StreamJob:
     """Log each request's prediction, and the ratings of its pair that follow within a day.
 
-    Either side may arrive first, by any margin, so both stay in the join's state. The day is part
-    of the join key: a busy pair is spread over time, and a request only meets nearby events.
+    Either side may arrive first, by any margin. So both are stored by day, and a batch is joined
+    with the stored days that it touches. `stored_outcomes` reads the result.
     """
-    asked = requests.withColumn("days_later", F.explode(F.lit([0, 1]))).withColumn(
-        "day", F.date_add(F.to_date("requested_at"), "days_later")
-    )
-    given = first_deliveries(rated_and_dated(feed)).select(
-        "event_id", "user_id", "movie_id", "rating", utc_time().alias("at"), utc_date().alias("day")
-    )
-    matches = (
-        asked.join(given, ["user_id", "movie_id", "day"])
-        .where("at BETWEEN requested_at AND requested_at + INTERVAL 24 HOURS")
-        .select("request_id", "event_id", "rating")
-    )
-
-    def update(batch: DataFrame, _: Version | None) -> Update:
-        served = model.predict(batch.where("event_id IS NULL")).select("request_id", "prediction")
-        matched = batch.where("event_id IS NOT NULL").select(*matches.columns)
-        return Update(append={"predictions": served, "matches": matched})
-
-    return StreamJob(append_rows([requests.drop("requested_at"), matches]), store, update)
+
+    def update(batch: DataFrame, before: Version | None) -> Update:
+        asked = model.predict(batch.where("event_id IS NULL")).selectExpr(
+            "request_id", *_PAIR, "prediction", "requested_at", "to_date(requested_at) AS day"
+        )
+        given = batch.where("event_id IS NOT NULL").select(
+            "event_id", *_PAIR, "rating", utc_time().alias("at"), utc_date().alias("day")
+        )
+        asked = materialize(asked)
+        matches = materialize(_new_matches(asked, given, before))
+        matched = matches.select(*_UNMATCHED.key).distinct()
+        waiting = asked.select(*_UNMATCHED.key, "prediction")
+        waiting = waiting.join(matched, matched.columns, "left_anti")
+        if before is None:
+            unmatched = _UNMATCHED.start(waiting)
+        else:
+            days = _on_days(matched, [0])
+            earlier = _UNMATCHED.read(before, lambda rows: rows.where(days))
+            answered = earlier.join(matched, matched.columns, "left_semi")
+            unmatched = _UNMATCHED.change(before, waiting, answered)
+        tables = {"requests": asked, "events": given, "matches": matches}
+        by_day = dict.fromkeys(tables, "day")
+        return unmatched | Update(append=tables, cluster_by=by_day, scratch=[asked, matches])
+
+    events = first_deliveries(rated_and_dated(feed).drop("received_at"))
+    return StreamJob(append_rows([requests, events]), store, update)
 
 
 def stored_outcomes(version: Version) -> DataFrame:
     """One row per match of `request_outcomes`, and one without an event per unmatched request."""
-    predictions, matches = version.read("predictions"), version.read("matches")
-    unmatched = predictions.join(matches.select("request_id").distinct(), "request_id", "left_anti")
-    outcomes = append_rows([lookup(matches, predictions, "request_id"), unmatched])
+    outcomes = append_rows([version.read("matches"), _UNMATCHED.read(version)])
     return outcomes.select("request_id", "event_id", "prediction", "rating")
+
+
+def _new_matches(asked: DataFrame, given: DataFrame, before: Version | None) -> DataFrame:
+    """The matches in which the request, the event or both are new."""
+    if before is None:
+        return _matches(asked, given)
+    old_requests = before.read("requests").where(_on_days(given, [-1, 0]))
+    old_events = before.read("events").where(_on_days(asked, [0, 1]))
+    return _matches(asked, old_events.unionByName(given)).union(_matches(old_requests, given))
+
+
+def _matches(asked: DataFrame, given: DataFrame) -> DataFrame:
+    """The day is part of the join key, so that a request meets only nearby events."""
+    due = F.explode(F.array("day", F.date_add("day", 1)))
+    signed_in = asked.where("user_id IS NOT NULL").withColumn("rating_day", due)
+    events = given.withColumnRenamed("day", "rating_day")
+    nearby = join_pairs(signed_in, events, [*_PAIR, "rating_day"])
+    in_time = nearby.where("at BETWEEN requested_at AND requested_at + INTERVAL 24 HOURS")
+    return in_time.select("request_id", "day", "event_id", "prediction", "rating")
+
+
+def _on_days(rows: DataFrame, offsets: Sequence[int]) -> Column:
+    """Whether ``day`` is so far from a day of ``rows``. As constants, they let scans skip files."""
+    days = [day for (day,) in rows.select("day").distinct().collect()]
+    return is_any_date("day", {day + timedelta(offset) for day in days for offset in offsets})

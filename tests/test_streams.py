@@ -8,7 +8,7 @@ from halfstar.models.effects import EffectModel
 from halfstar.plans import streams, streams_sql
 from halfstar.sources.store import Store
 from halfstar.sources.tables import stream_table
-from halfstar.streaming import scoring
+from halfstar.streaming import activity, scoring
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stopped_at_commit
 from tests.tables import NOON, add_file, stored_rows
@@ -64,6 +64,19 @@ def test_a_late_event_joins_two_sittings(spark, tmp_path):
     )
 
 
+def test_a_batch_writes_only_the_sittings_that_it_changes(spark, tmp_path):
+    add_file(tmp_path, "rating_feed", [(user, user, 1, 3.0, 0, NOON) for user in range(20)])
+    streams.stream_rating_sessions(spark, tmp_path, tmp_path / "output")
+    for batch in range(1, 11):
+        add_file(tmp_path, "rating_feed", [(100 + batch, 7, 1, 3.0, 1000 * batch, NOON)] * 2)
+    feed = stream_table(spark, tmp_path, "rating_feed", files_per_batch=1)
+    last = activity.rating_sessions(feed, Store(spark, tmp_path / "output")).catch_up()
+    assert_matches_sql(activity.stored_sessions(last), streams_sql.SESSIONS_SQL, tmp_path)
+
+    sizes = [last.store.version(number).read("sessions").count() for number in range(1, 12)]
+    assert sizes == [20, 21, 22, 23, 24, 25, 26, 20, 21, 22, 23]
+
+
 def test_a_running_stream_publishes_a_model_after_each_batch(spark, table, tmp_path):
     add_file(tmp_path, "rating_feed", [(1, 1, 1, 4.0, 0, NOON)])
     feed, history = stream_table(spark, tmp_path, "rating_feed"), table([(1, 2, 2.0, 0)], "ratings")
