@@ -5,70 +5,64 @@ from __future__ import annotations
 from dataclasses import dataclass
 from statistics import mean
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import RATING_SCALE
 from halfstar.functions.catalog import genre_tags, release_year
-from halfstar.functions.metrics import clip_to_scale
-from halfstar.scratch import materialize
+from halfstar.functions.metrics import clip_to_scale, pooled_mean
+from halfstar.models.ridge import fit_ridge
+from halfstar.operators.grouping import rating_totals
+from halfstar.operators.lookup import lookup
+from halfstar.scratch import discard, materialize, measured
 from halfstar.sources.store import Store, Version
 
-# Tags are hashed, so the number of weights stays fixed however many odd tags a catalog has.
-CONTENT_FEATURES = 512
+PRIOR_PENALTY = 10.0
 
 
-def _with_features(movies: DataFrame) -> DataFrame:
-    """Add the indicator vector ``features`` of a movie's tags and its release decade."""
-    # The pipe keeps a decade apart from the tags, none of which can contain one.
-    decade = F.format_string("|%d", F.floor(release_year() / 10))
-    words = F.array_append(F.coalesce(genre_tags(), F.array()), decade)
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=CONTENT_FEATURES)
-    return hasher.transform(movies.withColumn("words", words))
+def _features() -> Column:
+    """A movie's tags, its release year, and its decade, which thinly filled years fall back on."""
+    # The pipe keeps the dates apart from the tags, none of which can contain one.
+    year, decade = release_year(), F.floor(release_year() / 10) * 10
+    dates = F.array(F.format_string("|%d", year), F.format_string("|%ds", decade))
+    return F.concat(F.coalesce(genre_tags(), F.array()), dates).alias("features")
 
 
 @dataclass(frozen=True)
 class MoviePrior:
-    """A ridge regression of movies' mean ratings on their tags and release decade.
+    """A ``base`` rating plus the ``weights`` of a movie's features. An unseen feature adds 0."""
 
-    If no listed movie had ratings there is no regression, and the prior is the middle of the scale.
-    """
-
-    regression: LinearRegressionModel | None
+    base: float
+    weights: DataFrame
 
     def predict(self, movies: DataFrame) -> DataFrame:
         """Add ``prior_rating``, which is on the rating scale even without tags or year."""
-        if self.regression is None:
-            return movies.withColumn("prior_rating", F.lit(mean(RATING_SCALE)))
-        scored = self.regression.transform(_with_features(movies))
-        return scored.select(*movies.columns, clip_to_scale().alias("prior_rating"))
+        entries = movies.select(_features()).distinct().withColumn("feature", F.explode("features"))
+        prior = clip_to_scale(F.zeroifnull(F.sum("weight")) + self.base).alias("prior_rating")
+        priors = lookup(entries, self.weights, "feature").groupBy("features").agg(prior)
+        described = movies.select("*", _features())
+        return lookup(described, measured(priors), "features").drop("features")
 
     def save(self, store: Store) -> Version:
-        """Publish the regression in MLlib's own format."""
-        if self.regression is None:
-            return store.publish(notes={"regression": None})
-        part = store.new_part("regression")
-        self.regression.save(f"{store.root}/{part}")
-        return store.publish(notes={"regression": part})
+        """Publish the prior."""
+        return store.publish({"weights": self.weights}, notes={"base": self.base})
 
     @classmethod
     def load(cls, version: Version) -> MoviePrior:
         """A prior that `save` has published."""
-        stored = version.notes["regression"]
-        return cls(LinearRegressionModel.load(version.locate("regression")) if stored else None)
+        return cls(version.notes["base"], version.read("weights"))
 
 
 def fit_movie_prior(
-    means: DataFrame, movies: DataFrame, regularization: float = 0.002
+    means: DataFrame, movies: DataFrame, penalty: float = PRIOR_PENALTY
 ) -> MoviePrior:
-    """Learn from `movie_means`. Movies weigh the same, so that hits don't speak for the rest."""
-    described = _with_features(movies.join(means, "movie_id"))
-    examples = materialize(described.select("features", "mean_rating"))
-    if examples.isEmpty():
-        return MoviePrior(None)
-    learner = LinearRegression(
-        labelCol="mean_rating", regParam=regularization, solver="normal", standardization=False
-    )
-    return MoviePrior(learner.fit(examples))
+    """Learn from `movie_means`. Movies weigh the same, so that hits don't speak for the rest.
+
+    If no listed movie has ratings, the prior is the middle of the scale.
+    """
+    examples = movies.join(means, "movie_id").withColumnRenamed("mean_rating", "rating")
+    groups = materialize(rating_totals(examples, _features()))
+    base = groups.agg(F.coalesce(pooled_mean(), F.lit(mean(RATING_SCALE)))).first()[0]
+    weights = fit_ridge(groups.withColumn("total", F.col("total") - F.col("n") * base), penalty)
+    discard(groups)
+    return MoviePrior(base, weights)

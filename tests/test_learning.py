@@ -5,14 +5,13 @@ import pandas as pd
 import pytest
 
 from halfstar.defaults import MAIN_GENRES
-from halfstar.functions.metrics import rmse
-from halfstar.models.factors import fit_factor_model
+from halfstar.models.factors import best_factors, fit_factor_model
 from halfstar.models.prior import MoviePrior, fit_movie_prior
+from halfstar.models.ridge import fit_ridge
 from halfstar.models.segments import segment_users
-from halfstar.operators.features import rated
 from halfstar.plans import learning
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_table, read_tables
+from halfstar.sources.tables import read_table
 from tests.brute_force import forward_rmse, model_frames
 from tests.compare import assert_same_rows
 from tests.tables import add_file, stored_rows
@@ -47,11 +46,42 @@ def test_holdout_ratings_change_no_prediction(spark, odd_dir, tmp_path, job):
     assert_same_rows(job(spark, tmp_path), predictions, tolerance=1e-4)
 
 
-def test_cutting_hot_keys_into_pieces_keeps_the_accuracy(spark, larger_dir):
-    train, holdout = read_tables(spark, larger_dir, "ratings", "holdout_ratings")
-    scored = fit_factor_model(train, min_piece_rows=300).predict(rated(holdout), known_only=True)
-    error, additive = scored.agg(rmse(), rmse("additive_prediction")).first()
-    assert error < 0.96 * additive
+def test_a_hot_key_gets_the_one_solution_of_all_its_rows(spark):
+    rows = spark.range(0, 90_000, 1, 7).selectExpr(
+        "if(id % 3 = 0, -1, id % 5) AS key",
+        "array(sin(id), cos(2 * id), 1D) AS factors",
+        "2 * sin(id) + id % 7 AS residual",
+    )
+    found = dict(best_factors(rows, "key", rank=3, regularization=0.1).collect())
+    for key, group in rows.toPandas().groupby("key"):
+        x = np.stack(group.factors)
+        best = np.linalg.solve(x.T @ x + 0.1 * len(x) * np.eye(3), x.T @ group.residual)
+        assert found[key] == pytest.approx(best)
+
+
+def test_salted_joins_give_the_same_factors(spark, odd_dir, configure):
+    train = read_table(spark, odd_dir, "ratings")
+    plain = fit_factor_model(train, iterations=2).predict(train).collect()
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(fit_factor_model(train, iterations=2).predict(train), plain, tolerance=1e-6)
+
+
+def test_ridge_weights_equal_a_direct_solution(spark, nothing_is_small):
+    groups = [(["a"], 3, 4.0), (["a", "b"], 2, -1.0), (["b", "c"], 5, 2.5), (["a", "c"], 1, 0.0)]
+    table = spark.createDataFrame(groups, "features array<string>, n bigint, total double")
+    x = np.array([[name in features for name in "abc"] for features, _, _ in groups], float)
+    n, totals = np.array([group[1:] for group in groups]).T
+    best = np.linalg.solve(x.T * n @ x + 0.5 * np.eye(3), x.T @ totals)
+    assert_same_rows(fit_ridge(table, 0.5, tolerance=1e-9), zip("abc", best.tolist()))
+
+
+def test_no_two_tags_or_years_share_a_weight(table):
+    rows = [(i, None, f"tag{i}") for i in range(5000)]
+    rows += [(5000 + year, f"({1900 + year})", None) for year in range(100)]
+    movies = table(rows, "movies")
+    means = movies.selectExpr("movie_id", "2D + 2 * (movie_id % 2) AS mean_rating")
+    priors = fit_movie_prior(means, movies, penalty=1.0).predict(movies)
+    assert_same_rows(priors.drop("title", "genres"), [(i, 2.5 + i % 2) for i, _, _ in rows])
 
 
 def test_the_prior_beats_any_constant_and_survives_storage(spark, larger_dir, tmp_path):
