@@ -41,12 +41,11 @@ class JointFit:
 
     model: EffectModel
     iterations: int
-    converged: bool
     objective: float
 
     def report(self) -> dict[str, float]:
         """Everything but the model."""
-        return {name: getattr(self, name) for name in ("iterations", "converged", "objective")}
+        return {name: getattr(self, name) for name in ("iterations", "objective")}
 
 
 class _NormalEquations:
@@ -157,13 +156,14 @@ def fit_jointly(
     movies: DataFrame | None = None,
     effect_tolerance: float = 5e-4,
     objective_tolerance: float = 0.0,
-    max_iterations: int = 200,
+    max_iterations: int | None = None,
 ) -> JointFit:
     """Minimise the penalized squared error over movie and user, and perhaps genres and year.
 
     It stops once no effect is further than ``effect_tolerance`` from the solution, or the objective
     is within the share ``objective_tolerance`` of its minimum. For movies and users alone the
     equations are diagonally dominant, so both are strict bounds; with traits they are estimates.
+    If ``max_iterations`` is given and reached before that, it raises an error and returns no model.
     """
     traits = [term for term in terms if term in (GENRES, YEAR)]
     if set(terms) - set(traits) != set(MOVIE_USER) or penalty <= 0:
@@ -190,9 +190,10 @@ def fit_jointly(
             "sum(residual * residual / floor)",
         ).first()
         log.info("joint fit after %d iterations: objective %.6f", iterations, objective)
-        converged = effect_error <= effect_tolerance or excess <= objective_tolerance * objective
-        if converged or iterations == max_iterations:
+        if effect_error <= effect_tolerance or excess <= objective_tolerance * objective:
             break
+        if iterations == max_iterations or not math.isfinite(norm):
+            raise ArithmeticError(f"the joint fit hasn't converged in {iterations} iterations")
 
         direction = F.expr(f"residual / scale + {norm / previous_norm}D * direction")
         previous, stored = stored, system.with_product(vectors.withColumn("direction", direction))
@@ -212,6 +213,4 @@ def fit_jointly(
         **{t: system.part(vectors, t).selectExpr(t.key, "n", "value AS effect") for t in traits},
     }
     model = EffectModel(Recipe.of(list(tables), penalty), n, mean, tables)
-    fit = JointFit(model, iterations, converged, objective)
-    log.log(logging.INFO if converged else logging.WARNING, "joint fit ended: %s", fit.report())
-    return fit
+    return JointFit(model, iterations, objective)

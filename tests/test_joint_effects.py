@@ -30,10 +30,10 @@ def test_movie_and_user_effects_reach_the_minimum(spark, odd_dir, tmp_path):
     adjusted = [found[name].adjusted_mean for name in design]
     assert adjusted == pytest.approx(ratings.mean() + best, rel=2e-4)
     report = Store(spark, tmp_path).current().read("fit_report").first()
-    assert report.converged and report.objective == pytest.approx(objective(best))
+    assert report.objective == pytest.approx(objective(best))
 
 
-def test_four_terms_come_close_to_the_least_objective(spark, odd_dir, tmp_path):
+def test_four_terms_come_close_to_the_least_objective(spark, odd_dir, tmp_path, either_size):
     keys = {"movie": "movie_id", "user": "user_id", "genres": "genres", "year": "year_released"}
     design, _, best, objective = ridge(odd_dir, list(keys), 4.9)
     result = fitting.joint_effects_full(spark, odd_dir, tmp_path).collect()
@@ -46,13 +46,13 @@ def test_four_terms_come_close_to_the_least_objective(spark, odd_dir, tmp_path):
     assert report.objective == pytest.approx(reached)
 
 
-def test_a_fit_that_is_cut_short_says_so(spark, sample_dir):
-    fit = fit_jointly(read_table(spark, sample_dir, "ratings"), MOVIE_USER, 5, max_iterations=1)
-    assert (fit.iterations, fit.converged) == (1, False)
+def test_a_fit_that_is_cut_short_gives_no_model(spark, sample_dir):
+    with pytest.raises(ArithmeticError, match="converged"):
+        fit_jointly(read_table(spark, sample_dir, "ratings"), MOVIE_USER, 5, max_iterations=1)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, 1, 3.0, 0), (2, 1, 3.0, 0)]])
 def test_nothing_to_explain(table, rows):
     fit = fit_jointly(table(rows, "ratings"), MOVIE_USER, 5)
-    assert fit.converged and fit.objective == 0
+    assert fit.objective == 0
     assert fit.model.effect_rows().where("effect IS NULL OR effect != 0").isEmpty()
