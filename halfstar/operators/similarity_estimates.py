@@ -1,0 +1,60 @@
+"""The task that shortlists partners for one block of movies in `similar_movies`."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Executors can run the task without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Which of the busiest users rated a movie is kept in the bits of ``busy_raters``. Of the other
+# users, ``divided_raters`` counts those with several baskets.
+BUSY_USERS = 8
+BASKET_FIELDS = ("movie_id", "x", "of_busy_user", "raters", "busy_raters", "divided_raters")
+
+# An estimate shrinks by the first factor for each shared rater that the pair still lacks, and by
+# the second if users with several baskets can't make up for them.
+_PER_MISSING_RATER, _OUT_OF_REACH = 0.4, 1e-6
+
+
+def likely_partners(baskets: pa.Table, length: int, min_common: int) -> pa.Table:
+    """For each movie of the block, the ``length`` partners with the highest ``estimate``."""
+    entry = {name: pc.list_flatten(baskets[name]).to_numpy() for name in ("blocks", *BASKET_FIELDS)}
+    sizes = pc.list_value_length(baskets["blocks"]).to_numpy()
+    basket_of, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+    own = np.flatnonzero(entry["blocks"] == baskets["block"][0].as_py())
+
+    found = []
+    for places in pd.Series(own).groupby(entry["movie_id"][own]).indices.values():
+        rows = own[places]
+        n = sizes[basket_of[rows]]
+        others = np.repeat(ends[basket_of[rows]] - np.cumsum(n), n) + np.arange(n.sum())
+        slot, ids = pd.factorize(entry["movie_id"][others])
+        movie, partners = rows[0], np.empty(len(ids), np.int64)
+        partners[slot] = others
+
+        busy, divided = entry["busy_raters"], entry["divided_raters"]
+        common = np.bincount(slot, np.repeat(~entry["of_busy_user"][rows], n))
+        common += np.bitwise_count(busy[movie] & busy[partners])
+        missing = np.maximum(min_common - common, 0)
+        estimates = np.bincount(slot, np.repeat(entry["x"][rows], n) * entry["x"][others])
+        estimates *= _PER_MISSING_RATER**missing * (ids != entry["movie_id"][movie])
+        estimates[missing > np.minimum(divided[movie], divided[partners])] *= _OUT_OF_REACH
+        best = np.argpartition(-estimates, min(length, len(ids) - 1))[:length]
+        found.append((np.full(len(best), movie), partners[best], estimates[best]))
+
+    movies, partners, estimates = map(np.concatenate, zip(*found))
+    ids, lead = entry["movie_id"], entry["raters"][movies] - entry["raters"][partners]
+    shortlists = {
+        "movie_id": ids[movies],
+        "partner_id": ids[partners],
+        "partner_is_rarer": np.where(lead == 0, ids[partners] < ids[movies], lead > 0),
+        "estimate": estimates,
+    }
+    return pa.table(shortlists).filter(estimates > 0)
