@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.combine import append_rows
 from halfstar.operators.features import rated
-from halfstar.operators.grouping import count_by
 from halfstar.operators.lookup import Lookup, lookup, lookup_all
 from halfstar.operators.profile import KEY_OF_KIND, activity_counts
 from halfstar.parallel import map_concurrently
@@ -23,31 +22,45 @@ def dense_core(ratings: DataFrame, min_links: int = 20) -> DataFrame:
     """The largest set of users and movies that each have ``min_links`` partners within the set.
 
     Gives ``kind``, ``id`` and ``n_links``. Nodes below the limit are peeled off until none is left.
-    The links are written once; a step only subtracts those of the nodes that it removes.
+    A step reads the links once, and they are written anew whenever half of them have gone.
     """
     links = materialize(rated(ratings).select("user_id", "movie_id").distinct())
-    nodes = materialize(activity_counts(links))
+    nodes, n_stored = materialize(activity_counts(links)), links.count()
     too_few = F.col("n") < min_links
-    while not (leaving := nodes.where(too_few)).isEmpty():
-        ledger = [
-            nodes.where(~too_few),
-            _lost_links(links, leaving, of="user", to="movie"),
-            _lost_links(links, leaving, of="movie", to="user"),
-        ]
+    while True:
+        n_leaving, n_ends = nodes.agg(F.count_if(too_few), F.sum("n")).first()
+        if not n_leaving:
+            discard(links)
+            return nodes.withColumnRenamed("n", "n_links")
+        if n_ends <= n_stored:
+            alive = [Lookup(_ids(nodes, kind), key, "inner") for kind, key in KEY_OF_KIND.items()]
+            previous, links, n_stored = links, materialize(lookup_all(links, alive)), n_ends // 2
+            discard(previous)
+        log.info("peeling %d nodes off %d stored links", n_leaving, n_stored)
+
+        ledger = append_rows([nodes.where(~too_few), _lost_links(links, nodes.where(too_few))])
         # A node that has left has no ``n`` any more, so its balance is null.
-        balance = F.expr("max(n) - zeroifnull(max(lost)) AS n")
-        updated = append_rows(ledger).groupBy("kind", "id").agg(balance).where("n > 0")
-        previous, nodes = nodes, materialize(updated)
+        balances = ledger.groupBy("kind", "id").agg(F.expr("max(n) - count(lost) AS n"))
+        previous, nodes = nodes, materialize(balances.where("n > 0"))
         discard(previous)
-    discard(links)
-    return nodes.withColumnRenamed("n", "n_links")
 
 
-def _lost_links(links: DataFrame, leaving: DataFrame, of: str, to: str) -> DataFrame:
-    """How many links each node of the kind ``of`` has to leaving nodes of the kind ``to``."""
-    partners = leaving.where(F.col("kind") == to).select(F.col("id").alias(KEY_OF_KIND[to]))
-    cut = lookup(links, partners, KEY_OF_KIND[to], "left_semi")
-    return count_by(cut, KEY_OF_KIND[of]).toDF("id", "lost").withColumn("kind", F.lit(of))
+def _ids(nodes: DataFrame, kind: str) -> DataFrame:
+    return nodes.where(F.col("kind") == kind).select(F.col("id").alias(KEY_OF_KIND[kind]))
+
+
+def _lost_links(links: DataFrame, leaving: DataFrame) -> DataFrame:
+    """For each link of which only one end is ``leaving``, the other end."""
+    flags = [
+        Lookup(_ids(leaving, kind).withColumn(f"{kind}_leaves", F.lit(True)), key)
+        for kind, key in KEY_OF_KIND.items()
+    ]
+    cut = lookup_all(links, flags).where("user_leaves IS DISTINCT FROM movie_leaves")
+    return cut.selectExpr(
+        "if(user_leaves, 'movie', 'user') AS kind",
+        "if(user_leaves, movie_id, user_id) AS id",
+        "true AS lost",
+    )
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:

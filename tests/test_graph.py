@@ -28,7 +28,7 @@ def flooded(rows):
         left = [(u, m) for u, m in left if u not in users]
 
 
-def test_the_core_equals_repeated_filtering(spark, odd_dir):
+def test_the_core_equals_repeated_filtering(spark, odd_dir, either_size):
     expected = peeled(stored_rows(odd_dir, "ratings"), 20)
     assert expected
     assert_same_rows(graph.dense_rating_core(spark, odd_dir), expected)
@@ -42,7 +42,17 @@ def test_a_tail_is_peeled_off_link_by_link(table, min_links):
     assert_same_rows(dense_core(table(rows, "ratings"), min_links), peeled(rows, min_links))
 
 
-def test_components_equal_flood_filling(spark, odd_dir):
+def test_a_long_band_around_a_core_is_peeled_off_a_shrinking_table(table, caplog):
+    core = [(user, movie) for user in range(-4, 0) for movie in range(-4, 0)]
+    band = [(user, user + offset) for user in range(40) for offset in range(-2, 2)]
+    rows = [(user, movie, 3.0, 0) for user, movie in core + band]
+    with caplog.at_level("INFO", "halfstar"):
+        assert_same_rows(dense_core(table(rows, "ratings"), 4), peeled(rows, 4))
+    n_stored = [record.args[1] for record in caplog.records]
+    assert len(n_stored) > 6 and n_stored[-1] <= n_stored[0] / 2
+
+
+def test_components_equal_flood_filling(spark, odd_dir, either_size):
     expected = flooded(stored_rows(odd_dir, "ratings"))
     assert_same_rows(graph.rating_graph_components(spark, odd_dir), expected)
 
