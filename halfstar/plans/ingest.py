@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.operators.features import with_movie
 from halfstar.scratch import measured
@@ -42,16 +43,20 @@ def replace_delimiter(
     """Convert the rating files to tab-separated text, for readers that need a one-byte separator.
 
     The note ``text_files`` names the output. It has a folder per source file, whose parts hold the
-    lines in their original order; a large file is written by many tasks.
+    lines in their original order; a large file is written by many tasks. A file's name can be too
+    long for a folder, so the table ``sources`` gives the digest that stands for each ``file_name``.
     """
     converted = delimited.to_tab_separated(TextExport(spark, data_dir).read("rating_lines"))
-    position = ["file_name", "line_id"]
-    in_order = converted.repartitionByRange(*position).sortWithinPartitions(*position)
+    source = F.md5("file_name").alias("source")
+    position = ["source", "line_id"]
+    lines = converted.select(source, "line_id", "line")
+    in_order = lines.repartitionByRange(*position).sortWithinPartitions(*position)
 
     store = Store(spark, output_dir)
     part = store.new_part("text_files")
-    in_order.select("file_name", "line").write.partitionBy("file_name").text(f"{store.root}/{part}")
-    store.publish(notes={"text_files": part})
+    in_order.drop("line_id").write.partitionBy("source").text(f"{store.root}/{part}")
+    sources = converted.select("file_name").distinct().select("file_name", source)
+    store.publish({"sources": sources}, notes={"text_files": part})
     return converted
 
 

@@ -13,6 +13,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from typing import IO
 
@@ -38,6 +39,9 @@ _BLOCK_SCHEMA = pa.schema(
     ]
 )
 _BLOCKS_PER_BATCH = 64
+# A damaged archive must give no line at all. Text up to this size is held back until its checksum
+# is known; larger members are inflated once more beforehand.
+_HELD_BYTES = 128 << 20
 
 # What reading a damaged, encrypted or exotically compressed archive can raise.
 _DAMAGE = (
@@ -52,18 +56,6 @@ _DAMAGE = (
 )
 
 
-def _find_damage(content: bytes | None) -> str | None:
-    """Why ``content`` is not a complete, valid zip file; None if it is one."""
-    if not content:
-        return "no content"
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            broken = archive.testzip()
-    except _DAMAGE as error:
-        return str(error) or type(error).__name__
-    return None if broken is None else f"damaged member {broken}"
-
-
 def _line_blocks(member: IO[bytes], block_bytes: int) -> Iterator[dict]:
     """Blocks of whole lines, joined by LF and without a final line end."""
     line_no = 1
@@ -73,18 +65,38 @@ def _line_blocks(member: IO[bytes], block_bytes: int) -> Iterator[dict]:
         line_no += lines.count(b"\n") + 1
 
 
-def _unzip(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterator[dict]:
-    # The whole archive is verified first, so that a damaged one contributes no line at all.
-    if problem := _find_damage(content):
-        yield {"problem": problem}
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for entry in archive.infolist():
-            name = entry.filename.rpartition("/")[2]
-            if name in members:
-                with archive.open(entry) as member:
-                    for block in _line_blocks(member, block_bytes):
-                        yield {"member": name, **block}
+def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+    with archive.open(entry) as member:
+        while member.read(BLOCK_BYTES):
+            pass
+
+
+def _unzip(content: bytes | None, members: Sequence[str], block_bytes: int) -> Iterable[dict]:
+    """The blocks of the wanted members, or only the ``problem`` of an archive that is damaged."""
+    if not content:
+        return [{"problem": "no content"}]
+
+    def blocks() -> Iterator[dict]:
+        for entry, name in wanted.items():
+            with archive.open(entry) as member:
+                for block in _line_blocks(member, block_bytes):
+                    yield {"member": name, **block}
+
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        names = {entry: entry.filename.rpartition("/")[2] for entry in archive.infolist()}
+        wanted = {entry: name for entry, name in names.items() if name in members}
+        for entry in names.keys() - wanted.keys():
+            # An ignored member that is encrypted or exotically compressed is no damage.
+            with suppress(RuntimeError):
+                _verify(archive, entry)
+        if sum(entry.file_size for entry in wanted) <= _HELD_BYTES:
+            return list(blocks())
+        for entry in wanted:
+            _verify(archive, entry)
+    except _DAMAGE as error:
+        return [{"problem": str(error) or type(error).__name__}]
+    return blocks()
 
 
 def _unzip_batches(

@@ -3,7 +3,6 @@ import io
 import zipfile
 from collections import defaultdict
 from pathlib import Path
-from urllib.parse import unquote
 
 import pytest
 
@@ -11,11 +10,21 @@ from halfstar.plans import ingest
 from halfstar.sources import archives, delimited
 from halfstar.sources.store import Store
 from tests.compare import assert_same_rows
-from tests.tables import stored_rows, zipped
+from tests.tables import add_file, stored_rows, zipped
 
 MEMBERS = ("ratings.dat", "movies.dat")
 
 
+def with_unknown_method(member):
+    """An archive whose directory says that ``member`` is compressed with Deflate64."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("ratings.dat", "1::2::3::4")
+        archive.writestr("notes.txt", "notes")
+        archive.getinfo(member).compress_type = 9
+    return content.getvalue()
+
+
 def test_rejected_lines_name_their_first_fault(table):
     # Deliberately corrupted lines, made up for the test.
     faults = {
@@ -60,16 +69,17 @@ def test_ingest_reads_plain_and_compressed_files_in_their_order(spark, tmp_path,
 
 
 def test_converted_files_keep_their_lines_in_order(spark, odd_dir, tmp_path):
-    ingest.replace_delimiter(spark, odd_dir, tmp_path)
+    lines = [*stored_rows(odd_dir, "rating_lines"), (-1, "nested/" * 43 + "ratings.dat", "1::2")]
+    add_file(tmp_path, "rating_lines", lines)
+    ingest.replace_delimiter(spark, tmp_path, tmp_path / "output")
     expected = defaultdict(str)
-    for _, file_name, line in sorted(stored_rows(odd_dir, "rating_lines")):
-        expected[f"file_name={file_name}"] += line.replace("::", "\t") + "\n"
+    for _, file_name, line in sorted(lines):
+        expected[file_name] += line.replace("::", "\t") + "\n"
 
-    folders = Path(Store(spark, tmp_path).current().locate("text_files")).glob("file_name=*")
-    written = {
-        unquote(folder.name): "".join(p.read_text("utf-8") for p in sorted(folder.glob("part-*")))
-        for folder in folders
-    }
+    output, written = Store(spark, tmp_path / "output").current(), {}
+    for file_name, source in output.read("sources").collect():
+        parts = Path(output.locate("text_files"), f"source={source}").glob("part-*")
+        written[file_name] = "".join(part.read_text("utf-8") for part in sorted(parts))
     assert written == expected
 
 
@@ -90,16 +100,24 @@ def test_lines_are_the_same_wherever_blocks_are_cut(table, block_bytes):
     )
 
 
-def test_damaged_archives_give_no_lines_and_are_listed(table):
+@pytest.mark.parametrize("held_bytes", [0, 1000])
+def test_damaged_archives_give_no_lines_and_are_listed(table, monkeypatch, held_bytes):
+    monkeypatch.setattr(archives, "_HELD_BYTES", held_bytes)
     # Deliberately corrupted archives, made up for the test.
     whole = zipped({"ratings.dat": "1::2::3::4\n", "notes.txt": "intact"}, zipfile.ZIP_STORED)
     contents = [whole, None, b"", b"plain text", whole[:-30], whole.replace(b"intact", b"broken")]
+    contents += [whole.replace(b"::4", b"::5"), with_unknown_method("ratings.dat")]
     rows = [(number, f"{number}.zip", content) for number, content in enumerate(contents)]
     blocks = archives.unzip_blocks(table(rows, "rating_archives"), MEMBERS)
 
     assert_same_rows(archives.member_lines(blocks).select("archive_id"), [[0]])
     unreadable = archives.unreadable_archives(blocks).select("archive_id")
-    assert_same_rows(unreadable, [[number] for number in range(1, 6)])
+    assert_same_rows(unreadable, [[number] for number in range(1, 8)])
+
+
+def test_an_ignored_member_needs_no_known_compression_method(table):
+    rows = table([(1, "a.zip", with_unknown_method("notes.txt"))], "rating_archives")
+    assert archives.member_lines(archives.unzip_blocks(rows, MEMBERS)).first().line == "1::2::3::4"
 
 
 def test_scanning_archives_equals_reading_them_one_by_one(spark, larger_dir, tmp_path):
