@@ -1,4 +1,4 @@
-"""Choosing penalties: error curves, the leaderboard, cross-validation and per-term search."""
+"""Choosing penalties: error curves, the leaderboard and per-term search."""
 
 from __future__ import annotations
 
@@ -23,9 +23,7 @@ from halfstar.models.terms import (
     Terms,
     model_name,
 )
-from halfstar.operators.combine import append_rows
 from halfstar.operators.split import stratified_split
-from halfstar.parallel import map_concurrently
 from halfstar.scratch import materialize
 
 Grids = Mapping[Terms, Sequence[float]]
@@ -125,10 +123,15 @@ def nested_leaderboard(train: DataFrame, holdout: DataFrame, movies: DataFrame)
 
 def summarize_best(curve: DataFrame) -> DataFrame:
     """One curve's best point with a sentence that states it; no row if nothing was scored."""
-    best = curve.agg(best_point().alias("best")).where("best IS NOT NULL")
-    rounded = best.select("best.penalty", reported_rmse("best.rmse").alias("rmse"))
+    best = curve.agg(best_point().alias("best"))
+    return with_summary(best.select("best.penalty", reported_rmse("best.rmse").alias("rmse")))
+
+
+def with_summary(best: DataFrame) -> DataFrame:
+    """The rows that have an ``rmse``, with a sentence that states it and the ``penalty``."""
     sentence = "The lowest validation RMSE is %.5f at a penalty of %s"
-    return rounded.withColumn("summary", F.format_string(sentence, "rmse", "penalty"))
+    summary = F.format_string(sentence, "rmse", "penalty")
+    return best.where("rmse IS NOT NULL").withColumn("summary", summary)
 
 
 def _scores(sweep: Sweep, holdout: DataFrame) -> dict[Recipe, float | None]:
@@ -169,33 +172,6 @@ def penalty_surface(
     return Sweep(train, recipes, movies).errors(holdout).select(*penalties, "rmse")
 
 
-def cross_validate(
-    ratings: DataFrame,
-    terms: Sequence[Term] = MOVIE_USER,
-    grid: Sequence[float] = COARSE_GRID,
-    folds: int = 5,
-    movies: DataFrame | None = None,
-) -> DataFrame:
-    """The pooled out-of-fold ``rmse`` per penalty, with the winner marked as ``best``.
-
-    A row's fold comes from its time, so copies of a row can't be on both sides.
-    """
-    fold = F.zeroifnull(F.pmod("ts", F.lit(folds)))
-
-    def curve(number: int) -> DataFrame:
-        kept, held = ratings.where(fold != number), ratings.where(fold == number)
-        return error_curve(kept, held, terms, grid, movies)
-
-    curves = append_rows(map_concurrently(ratings.sparkSession, curve, range(folds)))
-    pooled = materialize(
-        curves.groupBy("penalty").agg(
-            F.expr("sqrt(try_divide(sum(rmse * rmse * n), sum(n))) AS rmse"), F.sum("n").alias("n")
-        )
-    )
-    winner = pooled.agg(best_point()["penalty"]).scalar()
-    return pooled.withColumn("best", F.col("penalty").eqNullSafe(winner))
-
-
 def search_penalties(
     train: DataFrame,
     holdout: DataFrame,

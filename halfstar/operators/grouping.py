@@ -5,19 +5,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import total
+
 # Beyond these sizes, rows are grouped by user or movie before they are widened into many sums.
 _GATHER_FROM_ROWS = 20_000_000
 _GATHER_FROM_SUMS = 4
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``_copies``.
+
+    The counts and sums below give the same on such a table as on the rows that it stands for. With
+    few columns it is small, so that many reports can share one pass over the ratings.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+
+def row_count(rows: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: the number of rows, or of those that meet a condition, with their copies."""
+    if "_copies" not in rows.columns:
+        return F.count("*") if condition is None else F.count_if(condition)
+    return total("_copies" if condition is None else F.when(condition, F.col("_copies")))
+
+
+def rating_sum(rows: DataFrame) -> Column:
+    """Aggregate: the sum of the ratings of the rows and their copies."""
+    return F.sum(F.expr("rating * _copies") if "_copies" in rows.columns else "rating")
+
+
 def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of rows, ``n``, for each value of the keys. Null is a value."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    return rows.groupBy(*keys).agg(row_count(rows).alias("n"))
 
 
 def rating_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of rows, ``n``, and the ``total`` of their ratings, for each value of the keys."""
-    return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    sums = row_count(ratings).alias("n"), rating_sum(ratings).alias("total")
+    return ratings.groupBy(*keys).agg(*sums)
 
 
 def sum_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import HISTOGRAM_BINS
+from halfstar.operators.grouping import row_count
 
 # The bin width when all groups are equally large, and the slack that keeps a size exactly on an
 # edge in the lower bin despite rounding.
@@ -19,7 +20,7 @@ def activity_histogram(rows: DataFrame, key: str, bins: int = HISTOGRAM_BINS) ->
     On the log10 scale the bins are equally wide and centred on multiples of their width. Empty
     bins between the first and the last are included.
     """
-    sizes = rows.groupBy(key).agg(F.log10(F.count("*")).alias("x"))
+    sizes = rows.groupBy(key).agg(F.log10(row_count(rows)).alias("x"))
     spread = (F.max("x") - F.min("x")) / (bins - 1)
     width = sizes.agg(F.when(spread > 0, spread).otherwise(FLAT_WIDTH)).scalar()
     occupied = (

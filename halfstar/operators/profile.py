@@ -17,7 +17,7 @@ from halfstar.functions.literals import as_rows
 from halfstar.functions.metrics import total
 from halfstar.operators.combine import append_labeled
 from halfstar.operators.features import keep_large_groups, rated
-from halfstar.operators.grouping import count_by, sum_by
+from halfstar.operators.grouping import count_by, row_count, sum_by
 from halfstar.operators.ranking import number_rows, top_with_ties
 from halfstar.scratch import measured
 
@@ -69,17 +69,22 @@ def count_values(ratings: DataFrame, values: Sequence[float] = COUNTED_RATINGS)
     return ratings.where(rating.isin(*values)).agg(
         as_rows(
             rating=[F.lit(float(value)) for value in values],
-            n=[F.count_if(rating == value) for value in values],
+            n=[row_count(ratings, rating == value) for value in values],
         )
     )
 
 
-def distinct_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The exact numbers of rated movies, users and titles; a missing title counts as one."""
+def distinct_counts(
+    ratings: DataFrame, movies: DataFrame, users: DataFrame | None = None
+) -> DataFrame:
+    """The exact numbers of rated movies, users and titles; a missing title counts as one.
+
+    ``users`` supplies the user ids if ``ratings`` lacks them.
+    """
     per_catalog = rated_catalog(ratings, movies).agg(
         F.count("*").alias("n_movies"), F.count_distinct(F.struct("title")).alias("n_titles")
     )
-    n_users = ratings.agg(F.count_distinct("user_id")).scalar()
+    n_users = (ratings if users is None else users).agg(F.count_distinct("user_id")).scalar()
     summary = F.format_string("The ratings cover %d movies and %d users", "n_movies", "n_users")
     counts = per_catalog.select("n_movies", n_users.alias("n_users"), "n_titles")
     return counts.withColumn("summary", summary)

@@ -17,6 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The share of the points that each local fit reaches, and the positions that a curve is drawn at.
 SPAN = 0.75
 STEPS = 80
+CONFIDENCE = 0.95
 
 _COEFFICIENTS = 3
 _MIN_DEGREES_OF_FREEDOM = 1e-9
@@ -32,9 +33,10 @@ def smooth(
 ) -> DataFrame:
     """Draw a curve through each series of points ``x``, ``y``, at evenly spaced positions.
 
-    Gives ``step``, ``x``, ``fit`` and, if asked for, ``se``. A fit is null where fewer than three
-    points have weight. Each series is solved in one task, so it should be an aggregate whose length
-    doesn't grow with the data, such as one point per calendar month.
+    Gives ``step``, ``x``, ``fit`` and, if asked for, ``se`` and the 95% band from ``low`` to
+    ``high``. A fit is null where fewer than three points have weight. Each series is solved in one
+    task, so it should be an aggregate whose length doesn't grow with the data, such as one point
+    per calendar month.
     """
 
     def draw(group: pd.DataFrame) -> pd.DataFrame:
@@ -43,10 +45,10 @@ def smooth(
         return labeled if len(group) >= min_points else labeled[:0]
 
     keys = "".join(f"{name} {dtype}, " for name, dtype in points.dtypes if name in series)
-    schema = f"{keys}step int, x double, fit double, se double"
+    schema = f"{keys}step int, x double, fit double, se double, low double, high double"
     numeric = points.select(*series, F.col("x").cast("double"), F.col("y").cast("double"))
     curves = numeric.groupBy(*series).applyInPandas(draw, schema)
-    return curves if standard_errors else curves.drop("se")
+    return curves if standard_errors else curves.drop("se", "low", "high")
 
 
 def _influence(x: np.ndarray, targets: np.ndarray, span: float) -> np.ndarray:
@@ -66,11 +68,22 @@ def _influence(x: np.ndarray, targets: np.ndarray, span: float) -> np.ndarray:
 def _curve(x: np.ndarray, y: np.ndarray, span: float, steps: int, with_se: bool) -> pd.DataFrame:
     targets = np.linspace(x.min(), x.max(), steps)
     influence = _influence(x, targets, span)
-    variance = np.nan
+    variance = reach = np.nan
     if with_se:
         leftover = np.eye(len(x)) - _influence(x, x, span)
         freedom = np.sum(leftover**2)
         if freedom >= _MIN_DEGREES_OF_FREEDOM:
             variance = np.sum((leftover @ y) ** 2) / freedom
+            reach = _student_limit(freedom**2 / np.sum((leftover.T @ leftover) ** 2))
     se = np.sqrt(variance * np.sum(influence**2, axis=1))
-    return pd.DataFrame({"step": range(1, steps + 1), "x": targets, "fit": influence @ y, "se": se})
+    fit = influence @ y
+    curve = pd.DataFrame({"step": range(1, steps + 1), "x": targets, "fit": fit, "se": se})
+    return curve.assign(low=fit - reach * se, high=fit + reach * se)
+
+
+def _student_limit(freedom: float) -> float:
+    """The size that Student's t stays within at the `CONFIDENCE` level."""
+    # As an angle, with t = sqrt(freedom) * tan(angle), its density is a power of the cosine.
+    edges = np.linspace(0, np.pi / 2, 20_001)
+    mass = np.cumsum(np.cos((edges[:-1] + edges[1:]) / 2) ** (freedom - 1))
+    return np.sqrt(freedom) * np.tan(np.interp(CONFIDENCE, mass / mass[-1], edges[1:]))

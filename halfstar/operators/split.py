@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import HOLDOUT_SHARE, SEED
+from halfstar.operators.grouping import count_copies
 from halfstar.operators.lookup import Lookup, lookup_all
 from halfstar.operators.ranking import order_statistics
-from halfstar.parallel import map_concurrently, run_concurrently
+from halfstar.parallel import map_concurrently
 from halfstar.scratch import materialize, measured
 
 # A model can score a row only if it has seen the row's value of each of these keys.
@@ -36,16 +37,18 @@ def stratified_split(
     rows, and the lowest draws of a stratum are held out. So the result doesn't depend on the order
     or partitioning of the input, and no stratum is ever sorted.
     """
+    counted = materialize(count_copies(rows.where(F.isnotnull(by))))
+    return split_counted(counted, share, seed, by)
+
+
+def split_counted(
+    distinct: DataFrame, share: Fraction | float, seed: int, by: str = "rating"
+) -> DataFrame:
+    """The `stratified_split` of the rows that a stored result of `count_copies` stands for."""
     share = Fraction(str(share))
     if not 0 < share < 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
-    columns = rows.columns
-    rows = rows.where(F.isnotnull(by))
-    distinct, rows_up_to = run_concurrently(
-        rows.sparkSession,
-        lambda: materialize(rows.groupBy(*columns).agg(F.count("*").alias("_copies"))),
-        lambda: _strata(rows, by),
-    )
+    columns, rows_up_to = distinct.drop("_copies").columns, _strata(distinct, by)
     stratum = sum(((F.col(by) > limit).cast("int") for limit in rows_up_to), F.lit(0))
     bounds = enumerate(pairwise([0, *rows_up_to.values()]))
     sizes = {number: end - start for number, (start, end) in bounds if end > start}
@@ -60,12 +63,12 @@ def stratified_split(
     raise RuntimeError("no draw met the quotas; does the input change between reads?")
 
 
-def _strata(rows: DataFrame, by: str) -> dict[float, int]:
+def _strata(distinct: DataFrame, by: str) -> dict[float, int]:
     """Each stratum's upper limit, in rising order, and the number of rows up to that limit.
 
     The limits are the distinct, linearly interpolated quartiles above the least value.
     """
-    values = measured(rows.groupBy(by).count())
+    values = materialize(distinct.groupBy(by).agg(F.sum("_copies").alias("count")))
     n = values.agg(F.sum("count")).first()[0]
     if not n:
         return {}
@@ -85,9 +88,11 @@ def _number_copies(distinct: DataFrame) -> DataFrame:
     few = distinct.where(F.col("_copies") <= _FEW_COPIES).selectExpr(
         "*", "explode(sequence(1L, _copies)) AS _copy"
     )
+    frequent = distinct.where(F.col("_copies") > _FEW_COPIES)
+    if frequent.isEmpty():
+        return few
     many = (
-        distinct.where(F.col("_copies") > _FEW_COPIES)
-        .selectExpr("*", f"greatest({_FEW_COPIES}, ceil(sqrt(_copies))) AS _run")
+        frequent.selectExpr("*", f"greatest({_FEW_COPIES}, ceil(sqrt(_copies))) AS _run")
         .selectExpr("*", "explode(sequence(1L, _copies, _run)) AS _first")
         .repartition(partitions, *distinct.columns, "_first")
         .selectExpr("*", "explode(sequence(_first, least(_first + _run - 1, _copies))) AS _copy")

@@ -15,7 +15,7 @@ from halfstar.functions.catalog import genre_tags
 from halfstar.functions.metrics import pooled_mean, rating_moments
 from halfstar.operators.combine import append_rows
 from halfstar.operators.features import movie_traits, per_genre_tag, rated_and_dated
-from halfstar.operators.grouping import rating_totals
+from halfstar.operators.grouping import rating_sum, rating_totals, row_count
 from halfstar.operators.smoothing import smooth
 
 MIN_MONTHS_FOR_A_TREND = 8
@@ -23,12 +23,12 @@ MIN_MONTHS_FOR_A_TREND = 8
 
 def mean_by_rating_year(ratings: DataFrame) -> DataFrame:
     """Count and mean of the ratings made in each UTC calendar year."""
-    by_year = rated_and_dated(ratings).groupBy(utc_year().alias("rating_year"))
-    return by_year.agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
+    by_year = rating_totals(rated_and_dated(ratings), utc_year().alias("rating_year"))
+    return by_year.selectExpr("rating_year", "n", "total / n AS mean_rating")
 
 
 def yearly_trend(ratings: DataFrame) -> DataFrame:
-    """A smooth curve, with standard errors, through the yearly mean ratings."""
+    """A smooth curve through the yearly mean ratings, with standard errors and a 95% band."""
     return smooth(mean_by_rating_year(ratings).selectExpr("rating_year AS x", "mean_rating AS y"))
 
 
@@ -45,7 +45,9 @@ def release_year_profile(
 ) -> DataFrame:
     """Rows and mean rating per release year. The mean weighs ratings, not movies."""
     per_movie = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total")
+        row_count(ratings).alias("n"),
+        row_count(ratings, F.isnotnull("rating")).alias("rated"),
+        rating_sum(ratings).alias("total"),
     )
     recent = movie_traits(movies).where(F.col("year_released") >= first_year)
     by_year = per_movie.join(recent, "movie_id").groupBy("year_released")

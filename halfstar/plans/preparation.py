@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import HOLDOUT_SHARE, SEED
+from halfstar.functions.metrics import total
 from halfstar.operators import split
 from halfstar.operators.features import with_movie
+from halfstar.operators.grouping import count_copies
 from halfstar.parallel import map_concurrently
 from halfstar.scratch import discard, materialize
 from halfstar.sources import delimited
@@ -47,11 +49,11 @@ def prepared_sets(
 
     lines = export.lines()
     parsed = [
-        delimited.accepted_ratings(lines.ratings).select(*_RATING_COLUMNS),
+        count_copies(delimited.accepted_ratings(lines.ratings).select(*_RATING_COLUMNS)),
         delimited.accepted_movies(lines.movies, lines.position),
     ]
-    ratings, movies = map_concurrently(store.spark, materialize, parsed)
-    drawn = split.stratified_split(ratings, share, seed)
+    counted, movies = map_concurrently(store.spark, materialize, parsed)
+    drawn = split.split_counted(counted, share, seed)
     kept = _side(drawn, "train")
     # Both sets take rows from the holdout, so it is tested against training only once.
     tested = materialize(split.assign_holdout(_side(drawn, "holdout"), kept))
@@ -63,8 +65,8 @@ def prepared_sets(
         "quarantine": delimited.rejected_lines(lines.ratings, lines.movies),
         **lines.set_aside,
     }
-    sets = store.publish(tables, notes={"origin": origin}, check=lambda v: check_sets(v, ratings))
-    discard(ratings, movies, tested)
+    sets = store.publish(tables, notes={"origin": origin}, check=lambda v: check_sets(v, counted))
+    discard(counted, movies, tested, *lines.scratch)
     return sets
 
 
@@ -73,13 +75,14 @@ def read_sets(sets: Version) -> list[DataFrame]:
     return [*(sets.read(name).select(*_RATING_COLUMNS) for name in SETS), sets.read("movies")]
 
 
-def check_sets(sets: Version, accepted: DataFrame) -> None:
-    """Raise unless the sets hold exactly the accepted ratings and validation has no unseen key."""
+def check_sets(sets: Version, counted: DataFrame) -> None:
+    """Raise unless the sets hold just the ``counted`` ratings and validation has no unseen key."""
     train, validation, _ = read_sets(sets)
-    digest = F.struct(F.count("*"), F.sum(F.xxhash64(*_RATING_COLUMNS).cast("decimal(38, 0)")))
+    checksum = F.xxhash64(*_RATING_COLUMNS).cast("decimal(38, 0)") * F.col("_copies")
+    digest = F.struct(total("_copies"), F.sum(checksum))
     figures = [
-        accepted.agg(digest),
-        train.unionByName(validation).agg(digest),
+        counted.agg(digest),
+        train.unionByName(validation).withColumn("_copies", F.lit(1)).agg(digest),
         split.cold_rows(validation, train).agg(F.count("*")),
     ]
     expected, written, cold = map_concurrently(sets.store.spark, lambda f: f.first()[0], figures)

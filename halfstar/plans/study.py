@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.tuning import study_tables
+from halfstar.functions.calendar import SECONDS_PER_DAY, utc_date
+from halfstar.models.tuning import study_tables, with_summary
 from halfstar.operators import audit, profile, trends
 from halfstar.operators.combine import append_labeled, append_rows
+from halfstar.operators.grouping import count_copies
 from halfstar.operators.histogram import activity_histogram
+from halfstar.parallel import map_concurrently
 from halfstar.plans.preparation import SETS, prepared_sets, read_sets
+from halfstar.scratch import materialize
 from halfstar.sources.exports import TextExport, ZippedExport
 from halfstar.sources.store import Store
 
@@ -72,25 +76,31 @@ def report_chapters(
     """The report's tables by chapter. A chart is represented by the table that it would draw."""
     sets = dict(zip(SETS, (train, validation)))
     columns = {name: profile.column_profile(ratings, movies) for name, ratings in sets.items()}
+    # Most tables need only the ratings' totals by user, or by movie, value and year.
+    year_start = F.unix_date(F.trunc(utc_date(), "year")).cast("bigint") * SECONDS_PER_DAY
+    pools = [train.select("user_id"), train.select("movie_id", "rating", year_start.alias("ts"))]
+    users, totals = map_concurrently(train.sparkSession, materialize, map(count_copies, pools))
+    models = study_tables(train, validation, movies)
+    tuned = models["leaderboard"].where("model != 'mean'").drop("meets_target")
     return {
         "profile": {
             "preview": profile.preview(train, movies),
             "columns": append_labeled("dataset", columns),
             "quality": audit.quality_audit(train, movies),
-            "counted_ratings": profile.count_values(train),
-            "distinct_counts": profile.distinct_counts(train, movies),
-            "main_genres": profile.pattern_counts(train, movies),
-            "top_titles": profile.top_titles(train, movies),
-            "top_ratings": profile.top_rating_values(train),
+            "counted_ratings": profile.count_values(totals),
+            "distinct_counts": profile.distinct_counts(totals, movies, users),
+            "main_genres": profile.pattern_counts(totals, movies),
+            "top_titles": profile.top_titles(totals, movies),
+            "top_ratings": profile.top_rating_values(totals),
         },
         "charts": {
-            "rating_distribution": profile.rating_distribution(train),
-            "movie_activity": activity_histogram(train, "movie_id"),
-            "user_activity": activity_histogram(train, "user_id"),
+            "rating_distribution": profile.rating_distribution(totals),
+            "movie_activity": activity_histogram(totals, "movie_id"),
+            "user_activity": activity_histogram(users, "user_id"),
             "active_user_genres": profile.genre_counts(train, movies),
-            "rating_years": trends.mean_by_rating_year(train),
-            "rating_year_trend": trends.yearly_trend(train),
-            "release_years": trends.release_year_profile(train, movies),
+            "rating_years": trends.mean_by_rating_year(totals),
+            "rating_year_trend": trends.yearly_trend(totals),
+            "release_years": trends.release_year_profile(totals, movies),
         },
-        "models": study_tables(train, validation, movies),
+        "models": {**models, "best_penalties": with_summary(tuned)},
     }

@@ -20,7 +20,7 @@ def release_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A local quadratic curve through the yearly mean ratings, with standard errors."""
-    return trends.yearly_trend(read_table(spark, data_dir, "ratings"))
+    return trends.yearly_trend(read_table(spark, data_dir, "ratings")).drop("low", "high")
 
 
 def smooth_trend_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from halfstar.defaults import FINE_GRID
 from halfstar.functions.calendar import nearest_month
 from halfstar.functions.literals import as_rows
 from halfstar.models import tuning
+from halfstar.models.cross_validation import cross_validate
 from halfstar.models.genre import taste_curve
 from halfstar.models.terms import FINAL_TERMS, MONTH, MOVIE, MOVIE_USER, MOVIE_USER_YEAR, USER
 from halfstar.sources.store import Store
@@ -75,7 +76,7 @@ def nested_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie and user model's five-fold error per penalty. The holdout stays untouched."""
-    return tuning.cross_validate(*read_tables(spark, data_dir, "ratings"))
+    return cross_validate(*read_tables(spark, data_dir, "ratings"))
 
 
 def separate_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:

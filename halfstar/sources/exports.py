@@ -33,12 +33,16 @@ _FILE_PATTERNS = {
 
 @dataclass(frozen=True)
 class Lines:
-    """An export's lines, the columns that order them, and tables of what couldn't be read."""
+    """An export's lines, the columns that order them, and tables of what couldn't be read.
+
+    ``scratch`` is the tables behind them, which can be discarded once the lines are used.
+    """
 
     ratings: DataFrame
     movies: DataFrame
     position: Sequence[str]
     set_aside: Mapping[str, DataFrame] = field(default_factory=dict)
+    scratch: Sequence[DataFrame] = ()
 
 
 @dataclass(frozen=True)
@@ -88,6 +92,7 @@ class ZippedExport(_Export):
             *(archives.member_lines(blocks.where(F.col("member") == name)) for name in members),
             position=["archive_id", "line_no"],
             set_aside={"unreadable_archives": archives.unreadable_archives(blocks)},
+            scratch=[blocks],
         )
 
 

@@ -34,11 +34,23 @@ def test_smoothing_equals_weighted_polynomial_fits(table):
     x, y = np.arange(1995.0, 2010), np.array(YEARLY_MEANS, float)
     curve = sorted(smooth(table(zip(x, y), "x double, y double")).collect())
     assert [round(curve[end].fit, 6) for end in (0, -1)] == [3.842763, 3.451030]
-    for point in curve:
-        distance = np.abs(x - point.x)
+
+    def coefficients(at):
+        """The fit at a position to each series that is 1 in one year and 0 in the others."""
+        distance = np.abs(x - at)
         weight = np.maximum(1 - (distance / np.sort(distance)[10]) ** 3, 0) ** 3
-        assert point.fit == pytest.approx(np.polyfit(x - point.x, y, 2, w=np.sqrt(weight))[-1])
-        assert 0 < point.se < 0.1
+        return np.polyfit(x - at, np.eye(len(x)), 2, w=np.sqrt(weight))[-1]
+
+    hat = np.array([coefficients(year) for year in x])
+    variance = np.sum((y - hat @ y) ** 2) / (len(x) - 2 * np.trace(hat) + np.sum(hat**2))
+    scatter = (np.eye(len(x)) - hat).T @ (np.eye(len(x)) - hat)
+    # From a table of the 95% limits of Student's t by degrees of freedom.
+    limit = np.interp(np.trace(scatter) ** 2 / np.trace(scatter @ scatter), [9, 10], [2.262, 2.228])
+    for point in curve:
+        assert point.fit == pytest.approx(coefficients(point.x) @ y)
+        assert point.se == pytest.approx(np.sqrt(variance) * np.linalg.norm(coefficients(point.x)))
+        assert (point.high - point.fit) / point.se == pytest.approx(limit, abs=1e-3)
+        assert point.low + point.high == pytest.approx(2 * point.fit)
 
 
 def test_short_series_get_no_rows_or_no_fit(table):

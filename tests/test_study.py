@@ -1,12 +1,14 @@
 """The study from zip files to the report."""
 
 import random
+from pathlib import Path
 
 import pytest
 
-from halfstar.plans import preparation, study, tuning_sql
+from halfstar.operators.grouping import count_copies
+from halfstar.plans import preparation, profile_sql, study, trends_sql, tuning_sql
 from halfstar.sources.store import Store
-from tests.compare import assert_same_rows, duckdb_over, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 from tests.faults import stopped_at_commit
 from tests.tables import add_file, zipped
 
@@ -74,7 +76,15 @@ def test_unsound_sets_are_caught(spark, table, validation, complaint):
     tables = {"train": accepted.where("user_id = 1"), "validation": table(validation, "ratings")}
     sets = Store(spark).publish({**tables, "movies": table([], "movies")})
     with pytest.raises(preparation.UnsoundSplitError, match=complaint):
-        preparation.check_sets(sets, accepted)
+        preparation.check_sets(sets, count_copies(accepted))
+
+
+def test_preparation_leaves_no_copy_of_the_ratings_behind(spark, deliveries):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("scratch-*"))
+    study.prepare_datasets(spark, deliveries)
+    for left in set(shared.glob("scratch-*")) - before:
+        assert not {"ts", "text"} & set(spark.read.parquet(str(left)).columns)
 
 
 def test_a_location_without_an_export_is_an_error(spark, tmp_path):
@@ -113,5 +123,24 @@ def test_leaderboard_and_report_follow_from_the_written_sets(spark, odd_dir, tmp
     assert sizes.keys() == report.tables.keys()
     assert (sizes["preview"], sizes["rating_year_trend"], sizes["curve_movie"]) == (6, 80, 61)
     assert_same_rows(report.read("leaderboard"), refitted)
-    counted = sum(row.n for row in report.read("rating_distribution").collect())
-    assert counted == sets.read("train").count()
+    from_shared_totals = {
+        "counted_ratings": profile_sql.COUNTED_RATINGS_SQL,
+        "distinct_counts": profile_sql.DISTINCT_COUNTS_SQL,
+        "main_genres": profile_sql.GENRE_PATTERN_COUNTS_SQL,
+        "top_titles": profile_sql.TOP_TITLES_SQL,
+        "top_ratings": profile_sql.TOP_RATING_VALUES_SQL,
+        "rating_distribution": profile_sql.RATING_DISTRIBUTION_SQL,
+        "movie_activity": profile_sql.MOVIE_HISTOGRAM_SQL,
+        "user_activity": profile_sql.USER_HISTOGRAM_SQL,
+        "rating_years": trends_sql.YEARLY_MEANS_SQL,
+        "release_years": trends_sql.RELEASE_YEAR_PROFILE_SQL,
+    }
+    for name, sql in from_shared_totals.items():
+        assert_matches_sql(report.read(name), sql, tmp_path / "refit")
+    assert report.read("rating_year_trend").where("low < fit AND fit < high").count() == 80
+    sentences = {row.model: row.summary for row in report.read("best_penalties").collect()}
+    assert sentences == {
+        model: f"The lowest validation RMSE is {rmse:.5f} at a penalty of {penalty}"
+        for model, penalty, rmse, _ in refitted
+        if model != "mean"
+    }
