@@ -8,6 +8,8 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,21 +20,28 @@ Job = Callable[..., DataFrame]
 
 
 def available_jobs() -> dict[str, Job]:
-    """The public functions of `halfstar.plans` whose first parameter is the session."""
+    """The jobs of all modules of `halfstar.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            if _is_job(member) and member.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = member
+        jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions whose first parameter is the session."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if _is_job(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _is_job(member: object) -> bool:
     return inspect.isfunction(member) and [*inspect.signature(member).parameters][:1] == ["spark"]
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="halfstar", description="Rating analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="halfstar", description="Run data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the jobs and say what each does")
     run = commands.add_parser("run", help="run a job, and show or save its result")
@@ -40,15 +49,16 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("input", metavar="INPUT", help="the folder that the job reads")
     run.add_argument("--output-dir", help="where the job keeps its stored tables and models")
     run.add_argument("--model-dir", help="a published model to score with")
+    run.add_argument("--cutoff", type=datetime.fromisoformat, help="the UTC time to retrain up to")
     run.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
     run.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, describe."""
-    jobs = available_jobs()
+    jobs = jobs or available_jobs()
     parser = _parser(jobs)
     given = parser.parse_args(arguments)
     if given.command == "list":
@@ -57,8 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = jobs[given.job]
-    folders = {"output_dir": given.output_dir, "model_dir": given.model_dir}
-    options = {name: folder for name, folder in folders.items() if folder}
+    optional = {name: getattr(given, name) for name in ("output_dir", "model_dir", "cutoff")}
+    options = {name: value for name, value in optional.items() if value}
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{given.job} takes no --{name.replace('_', '-')}")
 

@@ -32,8 +32,8 @@ from halfstar.sources.tables import monthly_batches
 
 log = logging.getLogger(__name__)
 
-# Who rated what, one row per rating so far. It tells whose sums a changed movie is part of.
-_LINKS = "links"
+# The rows applied so far. They tell whose sums a changed movie is part of.
+_APPLIED = "applied"
 
 
 def add_ratings(
@@ -57,7 +57,7 @@ def add_ratings(
     model = EffectModel(recipe, n, mean, tables)
     store.publish(
         model.stored_tables(),
-        append={_LINKS: new.select("user_id", "movie_id")},
+        append={_APPLIED: ratings.drop("ts")},
         notes={**model.stored_notes(), **notes},
     )
     discard(movies)
@@ -82,7 +82,8 @@ def _user_sums(new: DataFrame, version: Version | None, movies: DataFrame) -> Da
         moved = movies.where("pull != old_pull OR weight != old_weight").selectExpr(
             "movie_id", "pull - old_pull AS pulls", "weight - old_weight AS weights"
         )
-        parts.append(lookup(version.read(_LINKS), moved, "movie_id", "inner"))
+        links = rated(version.read(_APPLIED)).select("user_id", "movie_id")
+        parts.append(lookup(links, moved, "movie_id", "inner"))
         parts.append(version.read(stored_name(USER)))
     return sum_by(append_rows(parts).drop("movie_id", "effect"), "user_id")
 
@@ -92,18 +93,22 @@ def refresh_by_month(
 ) -> EffectModel:
     """Publish a model of ``history``, and another after each calendar month of ``received_at``.
 
-    Together with its tables, a version records its ``months`` and the last arrival that it covers.
-    A rerun goes on from there, so it applies no event twice and completes a month that was open.
+    Together with its tables, a version records the events applied and a digest of each of its
+    ``months``. A rerun looks again at the months that have changed, however old they are, and
+    applies exactly the events that are new.
     """
     if store.latest() is None:
-        add_ratings(store, history, penalty, months=[], last_arrival=None)
-    months, last_arrival = (store.current().notes[name] for name in ("months", "last_arrival"))
-    if last_arrival:
-        feed = feed.where(f"received_at > TIMESTAMP_NTZ '{last_arrival}'")
-    for batch in monthly_batches(feed):
+        add_ratings(store, append_rows([history, feed.limit(0)]), penalty, months={})
+    for batch in monthly_batches(feed, done=store.current().notes["months"]):
+        version = store.current()
         # Copies of an event are equal in every column, so they are all in this batch.
-        events = batch.rows.select("event_id", "user_id", "movie_id", "rating").distinct()
-        months = sorted({*months, batch.month})
-        add_ratings(store, events, penalty, months=months, last_arrival=batch.last_arrival)
-        log.info("applied the ratings received up to %s", batch.last_arrival)
+        applied = version.read(_APPLIED).where(batch.arrived)
+        events = materialize(batch.rows.distinct().join(applied, "event_id", "left_anti"))
+        months = {**version.notes["months"], batch.month: batch.digest}
+        if events.isEmpty():
+            store.publish(notes={"months": months})
+        else:
+            add_ratings(store, events, penalty, months=months)
+        discard(events)
+        log.info("applied the ratings received in %s", batch.month)
     return EffectModel.load(store.current())

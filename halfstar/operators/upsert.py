@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,13 +56,13 @@ class KeyedTable:
         if self.store.latest() is None:
             self.store.publish({"rows": rows}, notes={"has_recent": False})
 
-    def merge(self, batch: DataFrame) -> None:
-        """Apply a batch. A stop on the way leaves the table as it was."""
+    def merge(self, batch: DataFrame, **notes: Any) -> None:
+        """Apply a batch and record ``notes``. A stop on the way leaves the table as it was."""
         version = self.store.current()
         if version.notes["has_recent"]:
             batch = version.read("recent").unionByName(batch)
         recent = latest_per_key(batch, self.keys, self.precedence)
-        self.store.publish({"recent": recent}, notes={"has_recent": True})
+        self.store.publish({"recent": recent}, notes={**notes, "has_recent": True})
 
     def read(self) -> DataFrame:
         """The table with every merged batch applied."""

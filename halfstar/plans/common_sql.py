@@ -35,16 +35,16 @@ _KEYS = {
 }
 
 
-def with_keys(table: str) -> str:
+def with_keys(table: str, catalog: str = "movies") -> str:
     """A table of ratings with every column that a model can use as a key."""
     return f"""SELECT *, {YEAR} AS year_released, {NEAREST_MONTH} AS rated_month
-        FROM {table} LEFT JOIN movies USING (movie_id)"""
+        FROM {table} LEFT JOIN {catalog} USING (movie_id)"""
 
 
-def model_sets(training: str = "ratings") -> str:
+def model_sets(training: str = "ratings", catalog: str = "movies") -> str:
     """The common table expressions ``train``, ``holdout``, ``validation`` and ``overall``."""
     return f"""
-    train AS ({with_keys(training)} WHERE rating IS NOT NULL),
+    train AS ({with_keys(training, catalog)} WHERE rating IS NOT NULL),
     holdout AS ({with_keys("holdout_ratings")}),
     validation AS (
         SELECT * FROM holdout

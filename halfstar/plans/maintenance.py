@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import release_year
+from halfstar.models import promotion
 from halfstar.models.incremental import refresh_by_month
 from halfstar.operators.features import rated, with_movie
 from halfstar.operators.upsert import KeyedTable, latest_per_key
 from halfstar.sources.store import Store
 from halfstar.sources.tables import monthly_batches, read_tables
 
+RETRAINING_CUTOFF = datetime(2024, 3, 1)
+
 
 def merge_rating_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -19,15 +24,18 @@ def merge_rating_feed(
     """Merge the feed, month by month, into a stored table of each pair's current rating.
 
     The latest ``ts`` wins. On a tie the feed beats the history, which has no event ids; then the
-    higher event id wins, and within the history the higher rating.
+    higher event id wins, and within the history the higher rating. A rerun skips unchanged months.
     """
     history, feed = map(rated, read_tables(spark, data_dir, "ratings", "rating_feed"))
     store = Store(spark, output_dir)
     table = KeyedTable(store, keys=["user_id", "movie_id"], precedence=["ts", "event_id", "rating"])
     known = history.selectExpr("*", "'history' AS source", "bigint(NULL) AS event_id")
     table.create_if_missing(latest_per_key(known, table.keys, table.precedence))
-    for batch in monthly_batches(feed):
-        table.merge(batch.rows.selectExpr(*history.columns, "'feed' AS source", "event_id"))
+    months = store.current().notes.get("months", {})
+    for batch in monthly_batches(feed, done=months):
+        months[batch.month] = batch.digest
+        events = batch.rows.selectExpr(*history.columns, "'feed' AS source", "event_id")
+        table.merge(events, months=months)
     table.compact()
     return table.read().drop("event_id")
 
@@ -70,3 +78,17 @@ def refresh_effects_incrementally(
     """Update a stored movie and user model with each month of the feed, and return its effects."""
     history, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
     return refresh_by_month(Store(spark, output_dir), history, feed).effects_by_id()
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = RETRAINING_CUTOFF,
+) -> DataFrame:
+    """Retrain with the events before ``cutoff``, and serve the model that does better after it.
+
+    The subfolder ``serving`` is then the ``model_dir`` for scoring jobs.
+    """
+    tables = read_tables(spark, data_dir, "ratings", "rating_feed", "movies", "movie_updates")
+    return promotion.retrain_and_promote(*tables, cutoff, Store(spark, output_dir)).read("decision")

@@ -37,3 +37,32 @@ WITH {sql.model_sets(f"(FROM ratings UNION ALL BY NAME FROM {sql.EVENTS})")},
 {sql.fit("movie user", 5.25)}
 SELECT term, coalesce(movie_id, user_id) AS id, n, effect FROM {sql.effect_rows("movie user")}
 """
+
+
+def _trial(name: str, training: str, catalog: str) -> str:
+    return f"""(
+    WITH {sql.model_sets(training, catalog)}, {sql.fit(sql.FINAL_TERMS, 4.9)},
+    test AS (
+        {sql.with_keys(sql.EVENTS, catalog)}
+        WHERE rating IS NOT NULL AND received_at >= '2024-03-01'
+    )
+    SELECT '{name}' AS model, (SELECT count(*) FROM train) AS n_train, count(*) AS n_test,
+           {sql.rmse("fallback")} AS rmse
+    FROM {sql.predict("test", sql.FINAL_TERMS)})"""
+
+
+_KNOWN_RATINGS = f"""(
+    FROM ratings UNION ALL BY NAME FROM {sql.EVENTS} WHERE received_at < '2024-03-01')"""
+_KNOWN_CATALOG = """(
+    SELECT movie_id, title, genres
+    FROM (FROM movies UNION ALL BY NAME FROM movie_updates WHERE updated_at < '2024-03-01')
+    QUALIFY row_number() OVER (
+        PARTITION BY movie_id ORDER BY updated_at DESC NULLS LAST, update_id DESC) = 1)"""
+
+PROMOTION_SQL = f"""
+WITH incumbent AS {_trial("incumbent", "ratings", "movies")},
+candidate AS {_trial("candidate", _KNOWN_RATINGS, _KNOWN_CATALOG)},
+decision AS (SELECT coalesce(i.rmse - c.rmse > 1e-6, false) AS won FROM incumbent i, candidate c)
+SELECT trials.*, (model = 'candidate') = won AS serving
+FROM (FROM incumbent UNION ALL FROM candidate) trials, decision
+"""

@@ -34,3 +34,31 @@ SELECT user_id,
 FROM {sql.predict("candidates", "movie user")}
 QUALIFY place <= 10
 """
+
+LIST_QUALITY_SQL = f"""
+WITH {sql.model_sets()}, {sql.fit("movie", 5.25)},
+methods AS (SELECT unnest(['popular', 'model']) AS method),
+liked AS (
+    SELECT user_id, movie_id FROM validation WHERE rating >= 4
+    EXCEPT SELECT user_id, movie_id FROM train
+),
+users AS (SELECT user_id, count(*) AS n_liked FROM liked GROUP BY user_id),
+lists AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY method, user_id
+        ORDER BY if(method = 'model', round(effect, 9), n) DESC, movie_id) AS place
+    FROM (FROM methods, users, fit_movie) ANTI JOIN train USING (user_id, movie_id)
+    QUALIFY place <= 10
+),
+judged AS (
+    SELECT method, user_id, n_liked, count(hit) AS hits,
+           coalesce(sum(hit / log2(place + 1)), 0) AS gain,
+           list_sum([1 / log2(i + 2) FOR i IN range(least(n_liked, 10))]) AS ideal
+    FROM lists LEFT JOIN (SELECT *, 1 AS hit FROM liked) USING (user_id, movie_id)
+    GROUP BY method, user_id, n_liked
+)
+SELECT method, count(user_id) AS n_users,
+       (SELECT count(DISTINCT movie_id) FROM lists WHERE lists.method = methods.method) AS n_movies,
+       avg(hits / 10) AS precision, avg(hits / n_liked) AS recall, avg(gain / ideal) AS ndcg
+FROM methods LEFT JOIN judged USING (method) GROUP BY methods.method
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,22 +66,31 @@ def stream_table(
 
 
 class MonthlyBatch(NamedTuple):
-    """The ``rows`` that arrived in a ``month`` such as ``2024-01``, and when the last one did."""
+    """The ``rows`` that arrived in a ``month`` such as ``2024-01``.
+
+    ``arrived`` is the condition that picks them, and ``digest`` changes whenever they do.
+    """
 
     month: str
-    last_arrival: str
+    digest: str
+    arrived: str
     rows: DataFrame
 
 
-def monthly_batches(feed: DataFrame) -> list[MonthlyBatch]:
+def monthly_batches(feed: DataFrame, done: Mapping[str, str]) -> list[MonthlyBatch]:
     """A feed cut by calendar month of ``received_at``, oldest first.
 
-    Each batch is a range filter, which lets the scan skip the files of other months.
+    Months that are ``done`` with the same digest are left out. Each batch is a range filter, which
+    lets the scan skip the files of other months.
     """
-    by_month = feed.groupBy(F.trunc(F.to_date("received_at"), "month"))
-    spans = by_month.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string"))
-    between = "received_at BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
-    return [
-        MonthlyBatch(f"{month:%Y-%m}", last, feed.where(between.format(first, last)))
-        for month, first, last in sorted(spans.collect())
-    ]
+    checksum = F.sum(F.xxhash64("event_id").cast("decimal(38, 0)"))
+    months = feed.groupBy(F.trunc(F.to_date("received_at"), "month")).agg(
+        F.concat_ws(":", F.count("*"), checksum),
+        F.min("received_at").cast("string"),
+        F.max("received_at").cast("string"),
+    )
+    batches = []
+    for month, digest, first, last in sorted(months.collect()):
+        arrived = f"received_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+        batches.append(MonthlyBatch(f"{month:%Y-%m}", digest, arrived, feed.where(arrived)))
+    return [batch for batch in batches if done.get(batch.month) != batch.digest]

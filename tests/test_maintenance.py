@@ -1,3 +1,4 @@
+from datetime import timedelta
 from itertools import permutations
 
 import pytest
@@ -6,7 +7,7 @@ from halfstar.models.effects import EffectModel
 from halfstar.models.incremental import add_ratings
 from halfstar.models.sweep import fit_movie_user_model
 from halfstar.operators.upsert import KeyedTable
-from halfstar.plans import maintenance, maintenance_sql
+from halfstar.plans import maintenance, maintenance_sql, serving
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -41,6 +42,9 @@ def test_a_stopped_merge_leaves_a_whole_table_and_can_be_rerun(spark, odd_dir, t
 
     merged = maintenance.merge_rating_feed(spark, odd_dir, tmp_path)
     assert_matches_sql(merged, maintenance_sql.CURRENT_RATINGS_SQL, odd_dir)
+    n_versions = Store(spark, tmp_path).current().number
+    maintenance.merge_rating_feed(spark, odd_dir, tmp_path)
+    assert Store(spark, tmp_path).current().number == n_versions
 
 
 def test_applying_revisions_again_changes_nothing(spark, odd_dir, tmp_path):
@@ -53,12 +57,12 @@ def test_a_stopped_refresh_resumes_and_applies_each_month_once(spark, odd_dir, t
     with stopped_at_commit(3):
         maintenance.refresh_effects_incrementally(spark, odd_dir, tmp_path)
     store = Store(spark, tmp_path)
-    assert store.current().notes["months"] == ["2024-01"]
+    assert list(store.current().notes["months"]) == ["2024-01"]
 
     for _ in range(2):
         effects = maintenance.refresh_effects_incrementally(spark, odd_dir, tmp_path)
     assert store.current().number == 4
-    assert store.current().notes["months"] == ["2024-01", "2024-02", "2024-03"]
+    assert list(store.current().notes["months"]) == ["2024-01", "2024-02", "2024-03"]
     assert_matches_sql(effects, maintenance_sql.REFRESHED_EFFECTS_SQL, odd_dir)
 
     of_history = fit_movie_user_model(read_table(spark, odd_dir, "ratings"))
@@ -75,6 +79,42 @@ def test_a_month_that_was_still_open_is_completed_by_the_next_run(spark, tmp_pat
     assert_same_rows(effects.drop("effect"), sizes)
 
 
+def test_events_that_land_late_are_applied_once_whatever_their_arrival_time(spark, tmp_path):
+    for name in ("holdout_ratings", "movies"):
+        add_file(tmp_path, name, [])
+    add_file(tmp_path, "ratings", [(1, 1, 3.0, 0)])
+    first = (1, 1, 2, 5.0, 0, NOON)
+    arrivals = [NOON, NOON - timedelta(hours=1), NOON - timedelta(90), NOON + timedelta(1)]
+    late = [(i, i % 3, i % 2, i / 2, 0, arrival) for i, arrival in enumerate(arrivals, 2)]
+    for delivery in ([first], [first, *late, late[0]], late):
+        add_file(tmp_path, "rating_feed", delivery)
+        effects = maintenance.refresh_effects_incrementally(spark, tmp_path, tmp_path / "model")
+        assert_matches_sql(effects, maintenance_sql.REFRESHED_EFFECTS_SQL, tmp_path)
+    assert Store(spark, tmp_path / "model").current().notes["n"] == 6
+
+
+def test_only_a_better_model_is_promoted_and_a_stop_leaves_the_last_one(spark, tmp_path):
+    later, output = NOON + timedelta(1), tmp_path / "output"
+    add_file(tmp_path, "ratings", [(1, 1, 2.0, 0)])
+    add_file(tmp_path, "movies", [(1, "Old (1999)", "Drama")])
+    add_file(tmp_path, "movie_updates", [(1, 1, "New (2001)", None, NOON)])
+    add_file(tmp_path, "rating_feed", [(1, 1, 1, 4.0, 0, NOON), (2, 1, 1, 4.5, 0, later)] * 2)
+    add_file(tmp_path, "score_requests", [(1, 1, 1, later)])
+
+    def served():
+        return serving.score_requested_pairs(spark, tmp_path, model_dir=output / "serving").first()
+
+    decision = maintenance.retrain_and_promote(spark, tmp_path, output, cutoff=NOON)
+    assert decision.where("serving").first().model == "incumbent"
+    with stopped_at_commit(3):
+        maintenance.retrain_and_promote(spark, tmp_path, output, cutoff=later)
+    assert served().prediction == 2.0
+
+    decision = maintenance.retrain_and_promote(spark, tmp_path, output, cutoff=later)
+    assert_same_rows(decision, [("incumbent", 1, 1, 2.5, False), ("candidate", 2, 1, 1.5, True)])
+    assert served().prediction == 3.0
+
+
 def test_a_stored_model_keeps_its_penalty(spark, table):
     store, ratings = Store(spark), table([(1, 1, 3.0, 0)], "ratings")
     add_ratings(store, ratings, penalty=1.0)
