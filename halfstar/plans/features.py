@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import ACTIVE_USER_RATINGS, FIRST_RELEASE_YEAR
 from halfstar.functions.catalog import release_year
-from halfstar.operators import features
+from halfstar.operators import features, history
 from halfstar.operators.combine import append_labeled
+from halfstar.scratch import discard
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_model_inputs, read_table, read_tables
 
@@ -59,3 +60,14 @@ def build_feature_tables(
         {name: features.with_features(ratings, movies) for name, ratings in sets.items()}
     )
     return append_labeled("dataset", {name: version.read(name) for name in sets})
+
+
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each rating with ``features`` of its user and movie as they stood just before it."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    tables = history.history_tables(ratings, movies)
+    version = Store(spark, output_dir).publish({"features": history.with_history(ratings, tables)})
+    discard(*(step.table for step in tables))
+    return version.read("features")

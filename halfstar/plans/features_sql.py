@@ -5,6 +5,7 @@ from halfstar.plans.common_sql import (
     NEAREST_MONTH,
     PIECES,
     RATING_YEAR,
+    TAGS,
     TIME,
     YEAR,
     with_keys,
@@ -36,3 +37,27 @@ SELECT 'train' AS dataset, * FROM ({with_keys("ratings")})
 UNION ALL
 SELECT 'holdout', * FROM ({with_keys("holdout_ratings")})
 """
+
+_EARLIER = "ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+PAST_FEATURES_SQL = f"""
+WITH usable AS (FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL),
+tagged AS (SELECT *, unnest({TAGS}) AS genre FROM usable JOIN movies USING (movie_id)),
+tastes AS (
+    SELECT user_id, movie_id, ts, avg(mean) AS user_genre_mean
+    FROM (SELECT *, avg(rating) OVER (PARTITION BY user_id, genre {_EARLIER}) AS mean FROM tagged)
+    GROUP BY ALL
+)
+SELECT user_id, movie_id, rating, ts,
+       avg(rating) OVER past AS past_mean,
+       count(*) OVER of_movie AS movie_n,
+       (coalesce(sum(rating) OVER of_movie, 0) + 2.5 * past_mean) / (movie_n + 2.5) AS movie_score,
+       count(*) OVER of_user AS user_n,
+       avg(rating) OVER of_user AS user_mean,
+       ts - max(ts) OVER of_user AS user_gap,
+       user_genre_mean
+FROM usable LEFT JOIN tastes USING (user_id, movie_id, ts)
+WINDOW past AS ({_EARLIER}),
+       of_movie AS (PARTITION BY movie_id {_EARLIER}),
+       of_user AS (PARTITION BY user_id {_EARLIER})
+"""
