@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,12 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import offsets_of, ranges
+from halfstar.llm.arrays import ranges
 from halfstar.llm.batches import chunks
 from halfstar.llm.words import Words
 
-# About 70 MB in a task.
+# About 20 MB in a task.
 _MAX_REMEMBERED_WORDS = 500_000
+_IDS_TYPE = pa.list_(pa.uint32())
+_END_OF_LATIN = 0x250
 # A tokenizer is used word by word only if that gives the right ids for this text.
 _TRIAL_TEXT = " It's  MIXED Case,\twith stops.\n\nAnd 12.5 more... naïve zyxwvutsrq, end. "
 
@@ -56,8 +57,8 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._merge = self._tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
+        self._letters = _prepared_letters(self._tokenizer)
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS_TYPE)
         trial = pa.array([_TRIAL_TEXT])
         self.works_by_word = np.array_equal(self._by_word(trial)[0], self._by_text(trial)[0])
 
@@ -66,32 +67,51 @@ class Encoder:
         return self._by_word(texts) if self.works_by_word else self._by_text(texts)
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _flattened([self._ids(text or "") for text in texts.to_pylist()])
+        return _flattened(pa.array([self._ids(text or "") for text in texts.to_pylist()], _IDS_TYPE))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts)
+        words = Words.of(texts.cast(pa.string()))
         apart = pc.replace_substring_regex(words.vocabulary, r"([a-zA-Z])([!#$%&*,.:;?])", r"\1 \2")
         words = words.respelled(apart)
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        known, spellings = self._known.get, words.vocabulary.to_numpy(zero_copy_only=False)
-        return words.expand(*_flattened([known(word) or self._learn(word) for word in spellings]))
-
-    def _learn(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            ids = array("I", [token.id for token in self._merge(word.lower())]).tobytes()
-        else:
-            ids = self._ids(word)
-        self._known[word] = ids
-        return ids
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
-def _flattened(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    return np.frombuffer(b"".join(encoded), np.uint32), offsets_of(lengths)
+        places = pc.index_in(words.vocabulary, self._known_words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new_words = words.vocabulary.filter(is_new)
+        places[is_new] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._word_ids(new_words)])
+        # The words that were met first are the frequent ones.
+        self._known_words = pa.concat_arrays([self._known_words, new_words])[:_MAX_REMEMBERED_WORDS]
+        self._known_ids = ids[:_MAX_REMEMBERED_WORDS]
+        return words.expand(*_flattened(ids.take(places)))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """A word of plain letters goes straight to the tokenizer's model."""
+        is_plain, merge = frozenset(self._letters).issuperset, self._tokenizer.model.tokenize
+        prepared = str.maketrans(self._letters)
+        ids = [
+            [token.id for token in merge(word.translate(prepared))]
+            if is_plain(word)
+            else self._ids(word)
+            for word in words.to_numpy(zero_copy_only=False)
+        ]
+        return pa.array(ids, _IDS_TYPE)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _prepared_letters(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer hands to its model for each Latin letter that stays in one piece."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    pieces = {
+        letter: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN)))
+    }
+    return {letter: found[0][0] for letter, found in pieces.items() if len(found) == 1}
+
+
+def _flattened(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, size: int) -> pa.RecordBatch:
