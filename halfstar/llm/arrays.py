@@ -62,7 +62,7 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers. Each byte position is coded apart, so small ones cost little."""
+    """Compress non-negative integers by byte position, so that small ones cost little."""
     planes = values.astype("<u8").reshape(-1, 1).view(np.uint8).T
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     blocks = [

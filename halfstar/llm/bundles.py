@@ -61,7 +61,7 @@ class Bundles:
         return both.applyInArrow(function, schema)
 
     def group(self, rows: DataFrame, number: str) -> GroupedData:
-        """Group by a bundle or shard number. Hashing so few groups would load the tasks unevenly."""
+        """Group by a bundle or shard number. Hashing so few groups would load tasks unevenly."""
         return rows.toDF(*rows.columns).repartitionById(self._n_tasks, number).groupBy(number)
 
 
@@ -137,7 +137,7 @@ def addressed(rows: pa.Table, packets: Sequence[tuple], **columns: type) -> pa.T
 
 
 def _sum_by_key(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sum for each distinct key, the place of each entry among them, and the packets' offsets."""
+    """The sum for each distinct key, each entry's place among them, and the packets' offsets."""
     keys = [unpack(gaps).cumsum() for gaps in packets["keys"].to_pylist()]
     weights = np.concatenate([unpack(data) for data in packets["weights"].to_pylist()])
     found, places = np.unique(np.concatenate(keys), return_inverse=True)

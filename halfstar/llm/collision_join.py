@@ -1,9 +1,10 @@
 """Finding the signatures that agree in many coordinates, through inverted lists.
 
-A set, or node, belongs on the list of each coordinate and value of its signature. If two nodes share
-T of K lists, they share one of the K - T + 1 shortest lists of either: its prefix. Only prefixes are
-posted and merged. The long lists are skipped, and a pair's collisions there are looked up in a copy
-of the signatures, until too few coordinates remain to reach T (DivideSkip; Li, Lu and Lu, 2008).
+A set, or node, belongs on the list of each coordinate and value of its signature. If two nodes
+share T of K lists, they share one of the K - T + 1 shortest lists of either: its prefix. Only
+prefixes are posted and merged. The long lists are skipped, and a pair's collisions there are looked
+up in a copy of the signatures, until too few coordinates remain to reach T (DivideSkip; Li, Lu and
+Lu, 2008).
 
 Lists are merged in tiles of bounded size. A short list is one tile, and a crowded one is cut into
 blocks that meet two at a time.
@@ -38,7 +39,7 @@ _SCOUTED_LISTS = 3
 
 
 class InvertedLists:
-    """The prefix lists of ``nodes``, which have ``node``, ``key``, ``n_shingles`` and ``signature``."""
+    """The prefix lists of a table of ``node``, ``key``, ``n_shingles`` and ``signature``."""
 
     def __init__(self, nodes: DataFrame, similarity: Similarity, block_nodes: int = BLOCK_NODES):
         self._similarity, self._block_nodes = similarity, block_nodes
@@ -97,7 +98,8 @@ class InvertedLists:
         postings = lookup(postings, materialize(cuts.where("n_fringe > 0")), "list", "inner")
 
         in_core, n_fringe = F.expr("component = core"), F.col("n_fringe")
-        own = F.when(in_core, n_fringe + _random_block("n_core")).otherwise(_random_block("n_fringe"))
+        core_block = n_fringe + _random_block("n_core")
+        own = F.when(in_core, core_block).otherwise(_random_block("n_fringe"))
         n_met = F.when(in_core, n_fringe).otherwise(n_fringe + F.col("n_core"))
         met = F.explode(F.sequence(F.lit(0), n_met - 1))
         tiles = postings.select("*", own.alias("side"), met.alias("met"))
@@ -166,10 +168,11 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _colliding_pairs(postings: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows within whole, sorted tiles that reach the match threshold."""
-    column = {name: postings[name].to_numpy() for name in (*TILE, "side", "component", "n_shingles")}
-    tiles = np.append(np.cumsum(starts_run(*(column[name] for name in TILE))), 0)
-    one_block = column["block"] == column["other_block"]
-    side, component, size = column["side"], column["component"], column["n_shingles"]
+    lists, block, other_block, side, component, size = (
+        postings[name].to_numpy() for name in (*TILE, "side", "component", "n_shingles")
+    )
+    tiles = np.append(np.cumsum(starts_run(lists, block, other_block)), 0)
+    one_block = block == other_block
     earlier = postings["earlier"].combine_chunks().flatten().to_numpy().reshape(-1, _LOOKBACK)
     signatures = _matrix(postings["short_signature"], "u1")
 

@@ -146,7 +146,9 @@ class BenchmarkIndex:
             starts = np.flatnonzero(within_reach[:-1] >= group.least_trigrams)
             starts, items = group.index.collisions(hashes, starts).T
             texts = np.searchsorted(words.offsets, starts, "right") - 1
-            for text, item, cell in set(zip(texts.tolist(), items.tolist(), (starts // reach).tolist())):
+            # Neighbouring windows collide together, and are verified together.
+            cells = starts // reach
+            for text, item, cell in set(zip(texts.tolist(), items.tolist(), cells.tolist())):
                 low, high = (cell - 1) * reach, (cell + 3) * reach
                 yield text, members[item], max(low, offsets[text]), min(high, offsets[text + 1])
 
@@ -170,10 +172,10 @@ class _LengthGroup:
 def _edited(words: np.ndarray, n_edits: int, random: np.random.Generator) -> np.ndarray:
     """A copy with ``n_edits`` words replaced, dropped or put in at random."""
     copy = words.tolist()
-    for kind, new_word in zip(random.integers(3, size=n_edits), random.integers(2**63, size=n_edits)):
+    for kind in random.integers(3, size=n_edits):
         place = random.integers(len(copy))
         n_dropped, n_added = [(1, 1), (1, 0), (0, 1)][kind]
-        copy[place : place + n_dropped] = [int(new_word)] * n_added
+        copy[place : place + n_dropped] = [int(random.integers(2**63))] * n_added
     return np.array(copy, np.uint64)
 
 

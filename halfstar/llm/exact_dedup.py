@@ -37,9 +37,9 @@ def mark_copies(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``identity``, ``keep_id``, ``group_size`` and ``kept``.
 
-    Documents share an ``identity`` exactly if their `normalized_text` is equal; null and empty texts
-    are equal. One row of each group is ``kept``, also if its smallest id is repeated or all its ids
-    are null. ``key`` is the `row_key`, and ``carry`` names further expressions to return.
+    Documents share an ``identity`` exactly if their `normalized_text` is equal; null and empty
+    texts are equal. One row of each group is ``kept``, also if its smallest id is repeated or all
+    its ids are null. ``key`` is the `row_key`, and ``carry`` names further expressions to return.
     """
     carried = [value.alias(name) for name, value in (carry or {}).items()]
     levels = _name_levels(docs.select("doc_id", "text"), block_bytes)
@@ -48,7 +48,8 @@ def mark_copies(
         for level, named in enumerate(levels)
     )
     identities = reduce(DataFrame.union, finished).distinct()
-    rows = with_row_ids(docs.select("doc_id", row_key().alias("key"), *carried).join(identities, "key"))
+    keyed = docs.select("doc_id", row_key().alias("key"), *carried)
+    rows = with_row_ids(keyed.join(identities, "key"))
     discard(*levels)
     return elect(rows, "identity")
 
@@ -96,7 +97,8 @@ def _named(parts: DataFrame, hot: DataFrame | None) -> DataFrame:
         parts = parts.withColumn("hot_name", F.lit(None).cast("bigint"))
     else:
         parts = parts.join(F.broadcast(hot), "value", "left")
-    draw = F.expr("if(hot_name IS NULL, xxhash64(value), xxhash64(key, place, spark_partition_id()))")
+    anywhere = F.xxhash64("key", "place", F.spark_partition_id())
+    draw = F.when(F.isnull("hot_name"), F.xxhash64("value")).otherwise(anywhere)
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value")).cast("bigint")
     name = F.coalesce("hot_name", rank * _BUCKETS + F.col("bucket"))
     bucketed = parts.withColumn("bucket", F.pmod(draw, _BUCKETS))
@@ -112,5 +114,5 @@ def _hot_names(sample: DataFrame) -> DataFrame | None:
     counts = sample.groupBy("value").count()
     least = F.greatest(counts.agg(F.sum("count")).scalar() / most, F.lit(_LEAST_SAMPLE_HITS))
     values = counts.where(F.col("count") >= least).sortWithinPartitions("value")
-    names = materialize(values.selectExpr("value", "-1 - monotonically_increasing_id() AS hot_name"))
+    names = materialize(values.selectExpr("value", "-1 - monotonically_increasing_id() hot_name"))
     return None if names.isEmpty() else names

@@ -70,7 +70,8 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight, whether it is toxic, and whether it is kept."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return judge_quality(docs, labels).selectExpr("doc_id", "selected AS kept", "log_weight", "toxic")
+    judged = judge_quality(docs, labels)
+    return judged.selectExpr("doc_id", "selected AS kept", "log_weight", "toxic")
 
 
 def best_fit_packing(
@@ -118,8 +119,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model of four fifths of the documents."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, of=5))
-    model = fit_language_model(docs.where("NOT held_out"))
-    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+    predicted = with_language(docs, fit_language_model(docs.where("NOT held_out")))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -2,8 +2,8 @@
 
 Each language has a codeword, so each bit splits the languages in two. A naive Bayes classifier on
 hashed character n-grams learns each split. A text gets the language whose codeword has the least
-loss against the classifiers' margins, where a bit's loss counts by how reliably the bit is predicted
-for that language (loss-weighted decoding; Escalera, Pujol and Radeva, 2010).
+loss against the classifiers' margins, where a bit's loss counts by how reliably the bit is
+predicted for that language (loss-weighted decoding; Escalera, Pujol and Radeva, 2010).
 """
 
 from __future__ import annotations
@@ -91,8 +91,8 @@ def fit_language_model(docs: DataFrame, calibration_docs: int = 2000) -> Languag
         np.add.at(counts[0], numbers, draft.margins(batch["text"]) * code[numbers] > 0)
         np.add.at(counts[1], numbers, 1)
 
-    shares = {language: min(calibration_docs / size, 1.0) for language, size in sizes.items()}
-    sample = labelled.sampleBy("lang", shares, SEED)
+    size = F.coalesce(*(F.when(F.col("lang") == name, n) for name, n in sizes.items()), F.lit(1))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), size) < calibration_docs)
     hits, tries = count_over_texts(sample, count_hits, (2, *code.shape))
     accuracy = (hits + 1) / (tries + 2)
     return replace(draft, reliability=accuracy / accuracy.sum(axis=1, keepdims=True))
@@ -101,9 +101,10 @@ def fit_language_model(docs: DataFrame, calibration_docs: int = 2000) -> Languag
 def with_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:
     """Add ``lang_pred``, its probability as ``score``, and whether it is ``ambiguous``.
 
-    Only the text decides. A language is ambiguous if its probability is less than ``min_lead`` above
-    the next one's, and ties go to the first by name. A null text, a text without a letter, and any
-    text under a model that learned nothing get `UNDETERMINED` and score 0, and are ambiguous.
+    Only the text decides. A language is ambiguous if its probability is less than ``min_lead``
+    above the next one's, and ties go to the first by name. A null text, a text without a letter,
+    and any text under a model that learned nothing get `UNDETERMINED` and score 0, and are
+    ambiguous.
     """
     names = np.array([*model.languages, UNDETERMINED])
 
@@ -131,7 +132,8 @@ def codewords(n_languages: int) -> np.ndarray:
         splits = np.arange(1, 2 ** (n_languages - 1))
         return (splits >> np.arange(n_languages)[:, None] & 1) * 2 - 1
     random = np.random.default_rng(SEED)
-    halves = np.tile(np.arange(n_languages)[:, None] % 2 * 2 - 1, math.ceil(10 * math.log2(n_languages)))
+    n_bits = math.ceil(10 * math.log2(n_languages))
+    halves = np.tile(np.arange(n_languages)[:, None] % 2 * 2 - 1, n_bits)
     codes = (random.permuted(halves, axis=0) for _ in range(100))
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
 
@@ -146,7 +148,7 @@ def _log_odds(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
 
 
 class _Grams:
-    """The character n-grams of texts: those of each distinct run of letters, with a space around it.
+    """The character n-grams of texts: those of each distinct run of letters, between spaces.
 
     A word counts once per text, so that a repeated line can't outvote the rest.
     """

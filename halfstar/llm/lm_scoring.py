@@ -18,7 +18,6 @@ history has add-one probabilities, with one more token for all unknown words.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,9 +60,10 @@ def score_texts(
     """Learn from the documents that aren't ``held_out`` (null: not), and score all of them.
 
     A text's tokens are its words with A to Z in lower case, and then an end, so a null or empty
-    text has one. Repeated rows count again. Gives ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``
-    (tokens seen in training), ``train_tokens``, and the text's log10 probability under add-one
-    unigrams, ``base_score``, and under the model, ``score``. With nothing to learn from, both are 0.
+    text has one. Repeated rows count again. Gives ``doc_id``, ``held_out``, ``n_tokens``,
+    ``n_known`` (tokens seen in training), ``train_tokens``, and the text's log10 probability under
+    add-one unigrams, ``base_score``, and under the model, ``score``. With nothing to learn from,
+    both are 0.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -135,7 +135,7 @@ class _Grams:
         ]
 
     def parts(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each of ``keys[k]``: itself without its last token, without its first, and the last."""
+        """For each of ``keys[k]``: all but its last token, all but its first, and its last."""
         ends = np.flatnonzero(self.ending_at[k] >= 0)
         at = np.empty(len(self.keys[k]), np.int64)
         at[self.ending_at[k][ends]] = ends
@@ -146,7 +146,7 @@ class _Automaton:
     """The states and arcs that some texts can reach. State 0 is the empty history."""
 
     def __init__(
-        self, grams: _Grams, counts: Sequence[np.ndarray], unigrams: np.ndarray, smoothing: Smoothing
+        self, grams: _Grams, counts: list[np.ndarray], unigrams: np.ndarray, smoothing: Smoothing
     ):
         self._history, self._end, self._n_tokens = len(counts) - 1, grams.end, len(unigrams)
         first_state = 1 + offsets_of(np.array([len(keys) for keys in grams.keys]))

@@ -34,7 +34,7 @@ class Similarity:
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100 or self.min_collisions < 1:
-            raise ValueError("need shingles of a word or more, a percentage, and enough coordinates")
+            raise ValueError("need shingles of a word or more, a percentage and enough coordinates")
 
     @property
     def min_collisions(self) -> int:

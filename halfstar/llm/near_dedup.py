@@ -69,7 +69,7 @@ def _components(
 
 
 def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to connect all similar candidates. A text travels once per tile, not per pair."""
+    """Enough links to connect all similar candidates. A text travels per tile, not per pair."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, TILE):

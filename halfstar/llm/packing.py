@@ -1,8 +1,8 @@
 """Packing tokenized documents into as few training sequences as possible.
 
-Spark counts the pieces of each length. `plan_bins` turns that histogram, which has no more rows than
-a sequence has tokens, into patterns for the whole corpus at once. The pieces are then numbered by
-length, and each number stands for one seat in one copy of a pattern.
+Spark counts the pieces of each length. `plan_bins` turns that histogram, which has no more rows
+than a sequence has tokens, into patterns for the whole corpus at once. The pieces are then numbered
+by length, and each number stands for one seat in one copy of a pattern.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     row = unused_name(pieces, "row")
     stored = with_row_ids(pieces.drop("sequence_id", "offset"), row)
     histogram = dict(stored.groupBy("length").count().collect())
-    seats = [dict(zip(_SEAT_COLUMNS, run)) for run in _seats(plan_bins(histogram, capacity), histogram)]
+    patterns = plan_bins(histogram, capacity)
+    seats = [dict(zip(_SEAT_COLUMNS, run)) for run in _seats(patterns, histogram)]
     schema = pa.schema(dict.fromkeys(_SEAT_COLUMNS, pa.int64()))
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(seats, schema))
 
@@ -51,9 +52,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
-    piece = F.struct("offset", "doc_id", "length", "ids")
-    sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.selectExpr(
         "sequence_id",
         "aggregate(pieces.ids, X'', (head, ids) -> concat(head, ids)) AS ids",

@@ -110,13 +110,12 @@ def _dominant_bin(stock: _Stock, size: int, capacity: int) -> tuple[int, ...] |
     if all(large + small <= largest for large, small in pairs):
         return size, largest
     first, partner = pairs[0]
-    if first == largest and all(small <= partner or large + small <= first for large, small in pairs):
-        return size, first, partner
-    return None
+    unrivalled = all(small <= partner or large + small <= first for large, small in pairs)
+    return (size, first, partner) if first == largest and unrivalled else None
 
 
 def _fullest_pairs(items: list[int], room: int) -> Iterator[tuple[int, int]]:
-    """Each of the ascending items, from the last, with the largest earlier one that fits beside it."""
+    """Each of the ascending items, from the last, with the largest earlier one that also fits."""
     for place in range(len(items) - 1, 0, -1):
         if n_fitting := bisect_right(items, room - items[place], hi=place):
             yield items[place], items[n_fitting - 1]

@@ -1,9 +1,9 @@
 """Selecting documents by importance resampling (Xie and others, 2023).
 
-The target text and the raw corpus each get a generative model: a bag of hashed unigrams and bigrams.
-A document's importance weight is its probability under the first over that under the second. Adding
-Gumbel noise to the log weights and taking the top k then samples k documents without replacement,
-in proportion to their weights.
+The target text and the raw corpus each get a generative model: a bag of hashed unigrams and
+bigrams. A document's importance weight is its probability under the first over that under the
+second. Adding Gumbel noise to the log weights and taking the top k then samples k documents without
+replacement, in proportion to their weights.
 
 The target is the documents labelled as good. Those labelled as toxic are a second target, to stay
 away from: a document that resembles them takes no part in the sampling.
@@ -53,9 +53,9 @@ def judge_quality(
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0, 1 or null for unknown; of
     contradicting labels the worse holds. The targets are fitted on at most ``max_labels`` labelled
-    ids, and the raw model on all documents. By default ``k`` is the number of documents whose weight
-    is above the cut that best separates the labelled good from the labelled bad, so without bad
-    examples nothing is rejected.
+    ids, and the raw model on all documents. By default ``k`` is the number of documents whose
+    weight is above the cut that best separates the labelled good from the labelled bad, so without
+    bad examples nothing is rejected.
 
     A text without words has log weight 0, as have all if there are no labels. Rows equal in id and
     text draw the same noise and are selected together, even beyond ``k``. ``key`` is the `row_key`.
@@ -79,7 +79,8 @@ def judge_quality(
     judged = weighed.withColumns({"toxic": is_toxic, "priority": weight + _gumbel_noise(seed)})
     eligible = judged.where("NOT toxic")
     if k is None:
-        k = eligible.where(-weight <= _rejection_cut(weighed, -weight, bad=~F.col("is_good"))).count()
+        least_weight = -_rejection_cut(weighed, -weight, bad=~F.col("is_good"))
+        k = eligible.where(weight >= least_weight).count()
     selected = ~F.col("toxic") & (F.col("priority") >= _kth_priority(eligible, k))
     return judged.select("doc_id", "key", "log_weight", "toxic", selected.alias("selected"))
 
@@ -93,7 +94,7 @@ def _label_sample(labels: DataFrame, size: int, seed: int) -> DataFrame:
     """``is_good`` and ``is_toxic`` for at most ``size`` ids, chosen by their hash."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(labels.count(), 1)))
     drawn = labels.where(F.col("doc_id").isNotNull() & (draw < size)).groupBy("doc_id")
-    verdicts = drawn.agg(F.expr("min(quality) = 1 AS is_good"), F.expr("max(toxic) = 1 AS is_toxic"))
+    verdicts = drawn.agg(*map(F.expr, ["min(quality) = 1 is_good", "max(toxic) = 1 is_toxic"]))
     return materialize(verdicts.orderBy(draw, "doc_id").limit(size))
 
 

@@ -37,7 +37,7 @@ def elect(rows: DataFrame, group: str) -> DataFrame:
     """
     rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "key", "row")
     groups = rows.groupBy(group).agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
-    chosen = groups.selectExpr(group, "first.doc_id AS keep_id", "group_size", "first.row AS winner")
+    chosen = groups.selectExpr(group, "first.doc_id keep_id", "group_size", "first.row winner")
     elected = lookup(rows, materialize(chosen), group)
     return elected.withColumn("kept", F.expr("row = winner")).drop("row", "winner")
 

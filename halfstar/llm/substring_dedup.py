@@ -140,7 +140,7 @@ class _Search:
         return pa.table({"bundle": packets["bundle"], "spans": answers})
 
     def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each window's place in the bundle and in its text, the distinct keys, and which it has."""
+        """Each window's place in the bundle and its text, the distinct keys, and which it has."""
         counts = np.where(words.lengths >= self.min_words, words.lengths - self.block + 1, 0)
         places = ranges(words.offsets[:-1], counts)
         keys = span_hashes(words.hashes(), places, places + self.block)
@@ -196,14 +196,16 @@ def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
     words = Words.of(docs["text"])
     n_words = len(words.ids)
     ends = np.concatenate([np.zeros(0, np.uint64), *map(unpack, repeats["spans"].to_pylist())])
-    opened, closed = (np.bincount(ends[i::2].astype(np.int64), minlength=n_words + 1) for i in (0, 1))
+    starts_and_stops = ends.astype(np.int64).reshape(-1, 2).T
+    opened, closed = (np.bincount(places, minlength=n_words + 1) for places in starts_and_stops)
     removed = np.cumsum(opened - closed)[:-1] > 0
     kept_offsets = offsets_of(~removed)[words.offsets]
 
     # A span goes on from one word to the next if both are removed and in the same text.
     goes_on = np.append(removed, False) & np.insert(removed, 0, False)
     goes_on[words.offsets] = False
-    starts, stops = np.flatnonzero(removed & ~goes_on[:-1]), np.flatnonzero(removed & ~goes_on[1:]) + 1
+    starts = np.flatnonzero(removed & ~goes_on[:-1])
+    stops = np.flatnonzero(removed & ~goes_on[1:]) + 1
     span_offsets = np.searchsorted(starts, words.offsets)
     origins = np.repeat(words.offsets[:-1], np.diff(span_offsets))
     spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])

@@ -26,7 +26,7 @@ _TRIAL_TEXT = " It's  MIXED Case,\twith stops.\n\nAnd 12.5 more... naïve zyxwvu
 def tokenize_into_pieces(
     docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int = 0
 ) -> DataFrame:
-    """Each text's ids and then ``end_id``, cut into pieces of ``max_tokens`` and a last, shorter one.
+    """Each text's ids and then ``end_id``, cut into pieces of ``max_tokens`` and a remainder.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian 32-bit integers). A null or empty text is one piece of the end id alone.
@@ -67,7 +67,8 @@ class Encoder:
         return self._by_word(texts) if self.works_by_word else self._by_text(texts)
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _flattened(pa.array([self._ids(text or "") for text in texts.to_pylist()], _IDS_TYPE))
+        ids = [self._ids(text or "") for text in texts.to_pylist()]
+        return _flattened(pa.array(ids, _IDS_TYPE))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts.cast(pa.string()))
@@ -116,7 +117,8 @@ def _flattened(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, size: int) -> pa.RecordBatch:
     counts = (lengths + size - 1) // size
-    owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    numbers = ranges(np.zeros_like(counts), counts)
     sizes = np.minimum(lengths[owners] - numbers * size, size)
     parts = np.split(ids.astype("<u4"), np.cumsum(sizes)[:-1])
     return pa.record_batch(

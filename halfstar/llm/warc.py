@@ -99,8 +99,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per response or revisit record in the folder's archives.
 
     Gives the ``archive`` and the record's ``offset`` in it, ``record_type``, ``page_id``, ``url``,
-    the page that a revisit ``refers_to``, the declared ``payload_bytes`` and ``payload_digest``, and
-    the ``payload``, which is null for a revisit. A damaged archive fails the job.
+    the page that a revisit ``refers_to``, the declared ``payload_bytes`` and ``payload_digest``,
+    and the ``payload``, which is null for a revisit. A damaged archive fails the job.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
     return files.select("path", "content").mapInArrow(_read, from_arrow_schema(_RECORD_SCHEMA))
@@ -108,8 +108,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _originals(hashed: DataFrame) -> DataFrame:
     """The id and the url of the page that stands for each payload that occurs more than once."""
-    last = F.max(F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url")))
-    groups = hashed.groupBy("sha256").agg(last.alias("last"), F.count("*").alias("n"))
+    last = F.expr("max(struct(page_id AS original_id, url AS original_url)) AS last")
+    groups = hashed.groupBy("sha256").agg(last, F.count("*").alias("n"))
     return groups.where("n > 1").select("sha256", "last.*")
 
 

@@ -20,7 +20,7 @@ _READ_BYTES = 8 << 10
 
 
 def message(first_line: str, fields: Mapping[str, object], body: bytes) -> bytes:
-    """A header in the form that WARC and HTTP share, without the fields that are None, and a body."""
+    """A header in the form that WARC and HTTP share, and a body. Fields of None are left out."""
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE + body
 
