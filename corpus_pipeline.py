@@ -7,6 +7,8 @@ columns. `halfstar.llm` says what becomes of nulls, empty texts and repeated row
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from halfstar.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from halfstar.llm.quality import keep_quality
 from halfstar.llm.tokens import tokenize_into_pieces
 from halfstar.scratch import discard, materialize
+from halfstar.session import build_session
+from halfstar.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         discard(previous)
     return docs
+
+
+def run_stored(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's table in a store. A rerun skips the finished stages."""
+    store, docs = Store(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    version = store.latest() or store.publish(notes={"input": sf_dir})
+    if version.notes["input"] != sf_dir:
+        raise ValueError(f"{output_dir} holds the stages of {version.notes['input']}")
+    for name, stage in STAGES:
+        if name not in version.tables:
+            version = store.publish({name: stage(spark, docs, sf_dir)})
+        docs = version.read(name)
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("input", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder that gets a table for each stage")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    given = parser.parse_args()
+    run_stored(build_session(given.master), given.input, given.output)
+
+
+if __name__ == "__main__":
+    main()
