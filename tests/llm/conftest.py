@@ -11,6 +11,7 @@ def documents(table):
 
     def build(rows):
         extras = ", ".join(f"{name} string" for name in CLASHING_COLUMNS)
-        return table([(*row, *CLASHING_COLUMNS) for row in rows], f"doc_id bigint, text string, {extras}")
+        schema = f"doc_id bigint, text string, {extras}"
+        return table([(*row, *CLASHING_COLUMNS) for row in rows], schema)
 
     return build

@@ -40,7 +40,7 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, words):
     assert best_match(pattern, words) == plain_best_match(pattern, words)
 
 
-@pytest.mark.parametrize("edit_percent, least_recall", [(0, 1.0), (10, 0.995), (20, 0.98), (45, 0.0)])
+@pytest.mark.parametrize("edit_percent, least_recall", [(0, 1), (10, 0.995), (20, 0.98), (45, 0)])
 def test_recall_and_precision_against_brute_force(edit_percent, least_recall):
     planted = [ITEMS[seed % len(ITEMS)] for seed in range(600)]
     texts, expected = [], []

@@ -28,7 +28,8 @@ def test_unseen_texts_get_their_language(table, documents, n_languages):
     examples = [(speech(name, seed), name) for name, n in sizes.items() for seed in range(n)]
     model = fit_language_model(table(examples, LABELLED))
     truth = dict(enumerate([*sizes] * 10))
-    found = predictions(documents([(i, speech(name, -i - 999)) for i, name in truth.items()]), model)
+    unseen = documents([(i, speech(name, 1000 + i)) for i, name in truth.items()])
+    found = predictions(unseen, model)
     assert {i: language for i, (language, _, _) in found.items()} == truth
     assert all(0.75 < score <= 1 and not ambiguous for _, score, ambiguous in found.values())
 
@@ -42,12 +43,12 @@ def test_mixed_texts_are_ambiguous_and_letterless_ones_undetermined(table, docum
     rows = [(1, f"{speech('a', 77)} {speech('b', 78)}"), (2, "12 + ½ = ́ 😀"), *ODD_DOCUMENTS]
     found = predictions(documents(rows).withColumn("score", F.lit("replaced")), model)
     assert found[1][0] in "ab" and found[1][2]
-    assert {i for i, result in found.items() if result == ("und", 0.0, True)} - {None} == {2, -5, -4, -3}
+    assert all(found[i] == ("und", 0.0, True) for i in (2, -5, -4, -3))
     assert all(found[i][0] in "abcd" for i in (-2, -1, 2**41, 2**42))
 
 
 @pytest.mark.parametrize(
-    "examples, expected", [([], ("und", 0.0, True)), ([("some words", "only")], ("only", 1.0, False))]
+    "examples, expected", [([], ("und", 0.0, True)), ([("words", "only")], ("only", 1.0, False))]
 )
 def test_fewer_than_two_languages(table, documents, examples, expected):
     model = fit_language_model(table(examples, LABELLED))

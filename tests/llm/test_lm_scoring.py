@@ -47,7 +47,7 @@ class PlainModel:
 def assert_equals_plain_model(docs, rows, order, **options):
     held_out = [doc_id is not None and doc_id % 4 == 0 for doc_id, _ in rows]
     model = PlainModel([text for (_, text), held in zip(rows, held_out) if not held], order)
-    expected = [(doc_id, held, *model.figures(text)) for (doc_id, text), held in zip(rows, held_out)]
+    expected = [(i, held, *model.figures(text)) for (i, text), held in zip(rows, held_out)]
     assert_same_rows(score_texts(docs, F.expr("doc_id % 4 = 0"), order, **options), expected)
 
 

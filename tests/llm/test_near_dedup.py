@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import near_dedup, rows as row_helpers
+from halfstar.llm import near_dedup
 from halfstar.llm.components import label_components
 from halfstar.llm.minhash import Similarity
 from halfstar.llm.near_dedup import drop_near_copies, mark_near_copies
@@ -21,9 +21,12 @@ def groups_of(nodes, links):
     return set(groups.values())
 
 
+def shingles(words, width):
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+
+
 def brute_force(rows, width):
-    texts = [lower_words_of(text) for _, text in rows]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, bool(w)))} for w in texts]
+    sets = [shingles(lower_words_of(text), width) for _, text in rows]
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -38,7 +41,7 @@ def brute_force(rows, width):
 
 def marked(docs, width, **options):
     result = mark_near_copies(docs, Similarity(shingle_words=width), **options)
-    return Counter(map(tuple, result.select("doc_id", "n_shingles", "keep_id", "group_size").collect()))
+    return Counter(map(tuple, result.drop("key", "kept").collect()))
 
 
 def test_pairs_at_the_limit_chains_and_odd_rows(documents):
@@ -54,7 +57,7 @@ def test_pairs_at_the_limit_chains_and_odd_rows(documents):
 
 @pytest.mark.parametrize("width", [2, 5])
 def test_crowded_lists_lose_no_link(documents, nothing_is_small, monkeypatch, width):
-    monkeypatch.setattr(row_helpers, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("halfstar.llm.rows.MAX_BROADCAST_KEYS", 0)
     bases = [prose(1, 120), edited(prose(1, 120), 14, seed=0), prose(2, 120)]
     rows = [(seed, edited(bases[seed % 3], seed % 11, seed)) for seed in range(1, 330)]
     expected = brute_force(rows, width)

@@ -75,7 +75,7 @@ def encoders(name):
     return Encoder(definition), Tokenizer.from_str(definition)
 
 
-FRAGMENTS = [*"aJ.,!' \n\x0b1éßİΣ̌ \x1c文", "'ll", "'S", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aJ.,!' \n\x0b1éàÉǅßİΣ̌ \x1c文", "'ll", "'S", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -93,9 +93,9 @@ def test_sequences_hold_every_token_once(documents, either_size):
     rows = [*ODD_DOCUMENTS, *((seed, prose(seed, seed % 40)) for seed in range(300))]
     packed = pack_pieces(tokenize_into_pieces(documents(rows), default_tokenizer_file(), 64), 64)
 
-    expected = Counter()
+    expected, (_, tokenizer) = Counter(), encoders("word_bpe_49k.json")
     for doc_id, text in rows:
-        ids = [*encoders("word_bpe_49k.json")[1].encode(text or "", add_special_tokens=False).ids, 0]
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, start in enumerate(range(0, len(ids), 64)):
             part = np.array(ids[start : start + 64], "<u4")
             expected[doc_id, piece, start, len(part), part.tobytes()] += 1
@@ -118,4 +118,4 @@ def test_other_columns_are_carried_and_old_places_replaced(table):
 
 
 def test_empty_table(documents):
-    assert pack_pieces(tokenize_into_pieces(documents([]), default_tokenizer_file(), 64)).count() == 0
+    assert pack_pieces(tokenize_into_pieces(documents([]), default_tokenizer_file(), 64)).isEmpty()

@@ -3,6 +3,8 @@ import pytest
 import corpus_pipeline
 from halfstar.llm.corpus import read_corpus_table
 from halfstar.scratch import materialize
+from tests.compare import assert_same_rows
+from tests.faults import stopped_at_commit
 from tests.llm.texts import ODD_DOCUMENTS, edited, prose
 
 
@@ -31,12 +33,19 @@ def test_each_stage_removes_its_own_kind_of_document(spark, larger_dir, document
     assert pack(spark, docs, larger_dir).where("piece = 0").count() == docs.count()
 
 
-def test_run_packs_most_of_the_sample(spark, sample_dir):
+def test_a_stopped_and_resumed_run_equals_a_plain_one(spark, sample_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, sample_dir).collect()
     n_docs = read_corpus_table(spark, sample_dir, "documents").count()
     assert 0.6 * n_docs < len({row.doc_id for row in pieces}) < n_docs
     assert all(len(row.ids) == 4 * row.length <= 4 * (2048 - row.offset) for row in pieces)
 
+    with stopped_at_commit(5):
+        corpus_pipeline.run_stored(spark, sample_dir, tmp_path)
+    assert_same_rows(corpus_pipeline.run_stored(spark, sample_dir, tmp_path), pieces)
+    assert len(list((tmp_path / "near_dedup").iterdir())) == 1
+    with pytest.raises(ValueError, match="holds the stages"):
+        corpus_pipeline.run_stored(spark, f"{sample_dir}/.", tmp_path)
+
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, sample_dir, documents, name, stage):

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from halfstar.llm.sharding import Shard, assign_shards, even_layout, number_slots, write_shards
-from tests.compare import executed_plan
+from tests.compare import assert_same_rows, executed_plan
 from tests.llm.texts import ODD_DOCUMENTS
 
 N_ROWS = 40_000
@@ -60,7 +60,7 @@ def test_empty_table(documents):
 def test_written_shards_hold_their_rows(spark, tmp_path):
     placed = assign_shards(spark.range(200).toDF("doc_id"), even_layout(6))
     write_shards(placed, str(tmp_path / "shards"))
-    assert sorted(spark.read.parquet(str(tmp_path / "shards")).collect()) == sorted(placed.collect())
+    assert_same_rows(spark.read.parquet(str(tmp_path / "shards")), placed)
     assert "Exchange" not in executed_plan(placed) and "Python" not in executed_plan(placed)
 
 

@@ -10,7 +10,7 @@ from tests.llm.texts import ODD_DOCUMENTS, prose, words_of
 
 def brute_force(rows, size):
     texts = [words_of(text) for _, text in rows]
-    windows = [[tuple(words[i : i + size]) for i in range(len(words) - size + 1)] for words in texts]
+    windows = [list(zip(*(words[i:] for i in range(size)))) for words in texts]
     counts = Counter(window for found in windows for window in found)
     for (doc_id, _), words, found in zip(rows, texts, windows):
         gone = {i + j for i, window in enumerate(found) if counts[window] > 1 for j in range(size)}

@@ -25,7 +25,8 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     """The text with some words replaced, dropped or put in."""
     draw, words = random.Random(seed), words_of(text)
     for edit in range(n_edits):
-        place, (n_dropped, n_added) = draw.randrange(len(words)), draw.choice([(1, 1), (1, 0), (0, 1)])
+        place = draw.randrange(len(words))
+        n_dropped, n_added = draw.choice([(1, 1), (1, 0), (0, 1)])
         words[place : place + n_dropped] = [f"new{seed}x{edit}"] * n_added
     return " ".join(words)
 
