@@ -28,10 +28,10 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from ``text`` by a function from a chunk of texts to one value for each."""
 
-    def apply(texts):
+    def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunks(texts)])
 
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR)("text")
+    return F.arrow_udf(apply, result_type)("text")
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

@@ -38,6 +38,8 @@ _DITTO = "〃"
 _LEAST_ERRORS, _LEAST_FACTOR, _LEAST_PROBABILITY = 4.0, 3.0, 1e-5
 # One document adds at most this to a bucket, so that a few very long ones can't sway a model.
 _SATURATION = 64
+# A text is taken to have this many more harmless n-grams, so that one can't condemn a short text.
+_NEUTRAL_GRAMS = 200
 # Rejecting a clean document is as bad as keeping this many others.
 _FALSE_ALARM_COST = 3
 
@@ -63,18 +65,25 @@ def judge_quality(
     sample = F.broadcast(_label_sample(labels, max_labels, seed))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left")
     raw, good, toxic, squares = count_over_texts(labelled, _count_grams, (4, _N_BUCKETS))
-    ratios = [_log_ratios(good, raw, squares), _log_ratios(toxic, raw, squares, excess_only=True)]
+    good_ratios = _log_ratios(good, raw, squares)
+    toxic_ratios = _log_ratios(toxic, raw, squares, excess_only=True)
+    toxic_excess = toxic_ratios - toxic_ratios.min()
 
     def weigh(texts: pa.Array) -> pa.Array:
+        """Each text's log weight, and by how much its average n-gram points to the toxic target."""
         owners, buckets = _features(texts)
-        sums = [np.bincount(owners, ratio[buckets], len(texts)).astype(float) for ratio in ratios]
-        return pa.StructArray.from_arrays(sums, ["log_weight", "toxic_log_weight"])
-
-    weights = per_text(weigh, "log_weight double, toxic_log_weight double").alias("weights")
+        log_weights, excess, n_grams = (
+            np.bincount(owners, values, len(texts)).astype(float)
+            for values in (good_ratios[buckets], toxic_excess[buckets], None)
+        )
+        toxicity = excess / (n_grams + _NEUTRAL_GRAMS)
+        return pa.StructArray.from_arrays([log_weights, toxicity], ["log_weight", "toxicity"])
+
+    weights = per_text(weigh, "log_weight double, toxicity double").alias("weights")
     weighed = labelled.select("doc_id", row_key().alias("key"), "is_good", "is_toxic", weights)
     weighed = materialize(weighed.select("*", "weights.*").drop("weights"))
 
-    toxicity, weight = F.col("toxic_log_weight"), F.col("log_weight")
+    toxicity, weight = F.col("toxicity"), F.col("log_weight")
     is_toxic = toxicity > _rejection_cut(weighed, toxicity, bad=F.col("is_toxic"))
     judged = weighed.withColumns({"toxic": is_toxic, "priority": weight + _gumbel_noise(seed)})
     eligible = judged.where("NOT toxic")
@@ -94,8 +103,8 @@ def _label_sample(labels: DataFrame, size: int, seed: int) -> DataFrame:
     """``is_good`` and ``is_toxic`` for at most ``size`` ids, chosen by their hash."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(labels.count(), 1)))
     drawn = labels.where(F.col("doc_id").isNotNull() & (draw < size)).groupBy("doc_id")
-    verdicts = drawn.agg(*map(F.expr, ["min(quality) = 1 is_good", "max(toxic) = 1 is_toxic"]))
-    return materialize(verdicts.orderBy(draw, "doc_id").limit(size))
+    classes = drawn.agg(*map(F.expr, ["min(quality) = 1 is_good", "max(toxic) = 1 is_toxic"]))
+    return materialize(classes.orderBy(draw, "doc_id").limit(size))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
