@@ -50,18 +50,23 @@ class InvertedLists:
             f"rank >= size(prefix) - {_SCOUTED_LISTS} AS scouted",
         )
         self._postings = materialize(postings)
-        loads = self._postings.groupBy("list").agg(self._blocks(f"sum({_LOAD})").alias("n_blocks"))
+        loads = self._postings.groupBy("list").agg(
+            self._blocks(f"sum({_LOAD})").alias("n_blocks"), F.expr("max_by(node, company) AS hub")
+        )
         self._crowded = materialize(loads.where("n_blocks > 1"))
         self.any_crowded = not self._crowded.isEmpty()
 
     def some_candidates(self) -> DataFrame:
         """Candidates within random blocks of a few crowded lists of each node, in linear work.
 
-        They are enough to connect nearly all of a large group of near copies.
+        Every block also gets its list's hub: the most typical node, which the others are likely to
+        be edits of. That is enough to connect nearly all of a large group of near copies.
         """
-        scouts = lookup(self._postings.where("scouted"), self._crowded, "list", "inner")
-        block = _random_block("n_blocks")
-        tiles = {"block": block, "other_block": block, "side": F.lit(0), "component": F.col("node")}
+        crowded, is_hub = lookup(self._postings, self._crowded, "list", "inner"), "node = hub"
+        own = F.array(_random_block("n_blocks"))
+        blocks = F.when(F.expr(is_hub), F.expr("sequence(0, n_blocks - 1)")).otherwise(own)
+        scouts = crowded.where(f"scouted OR {is_hub}").withColumn("block", F.explode(blocks))
+        tiles = {"other_block": F.col("block"), "side": F.lit(0), "component": F.col("node")}
         return self._merge(scouts.withColumns({**tiles, "earlier": F.expr(_NO_EARLIER_LISTS)}))
 
     def all_candidates(self, components: DataFrame | None) -> DataFrame:
@@ -136,6 +141,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's ``prefix``, shortest list first, without the lists on which it is alone.
 
     ``short_signature`` has a byte of each value. Bytes that agree by chance only add candidates.
+    ``company`` is the higher, the longer the node's shortest lists are.
     """
     length = similarity.coordinates - similarity.min_collisions + 1
     kept = ["node", "key", "n_shingles"]
@@ -152,17 +158,20 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         sizes = read_totals(answers, 0, keys)[places.reshape(lists.shape)]
         # Ties go to the lower coordinate, so all nodes put the lists in the same order.
         shortest = np.argsort(sizes, axis=1, kind="stable")[:, :length]
-        shared = np.take_along_axis(sizes, shortest, axis=1) > 1
+        sizes = np.take_along_axis(sizes, shortest, axis=1)
+        shared = sizes > 1
         posted = np.take_along_axis(lists, shortest, axis=1)[shared]
         return (
             bundle.select(kept)
             .append_column("short_signature", [list(map(bytes, (lists >> 24).astype(np.uint8)))])
+            .append_column("company", [np.log(sizes).sum(axis=1)])
             .append_column("prefix", list_array(offsets_of(shared.sum(axis=1)), posted))
             .filter(shared.any(axis=1))
         )
 
     bundles = Bundles(nodes.select(*kept, "signature"), "signature")
-    schema = f"{nodes.select(kept).schema.toDDL()}, short_signature binary, prefix array<bigint>"
+    added = "short_signature binary, company double, prefix array<bigint>"
+    schema = f"{nodes.select(kept).schema.toDDL()}, {added}"
     return bundles.revisit(Totals(bundles, tally, key_bits=[32]).answers(), choose, schema)
 
 

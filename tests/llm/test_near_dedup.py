@@ -65,7 +65,8 @@ def test_crowded_lists_lose_no_link(documents, nothing_is_small, monkeypatch, wi
     assert marked(documents(rows), width, block_nodes=8) == expected
 
 
-def test_a_large_group_costs_work_in_proportion_to_its_size(documents, monkeypatch):
+@pytest.mark.parametrize("n_edits", [2, 7], ids=["like each other", "only like the original"])
+def test_a_large_group_costs_work_in_proportion_to_its_size(documents, monkeypatch, n_edits):
     n_pairs, confirm = [], near_dedup._confirmed_links
 
     def counting(docs, candidates, similarity):
@@ -73,7 +74,7 @@ def test_a_large_group_costs_work_in_proportion_to_its_size(documents, monkeypat
         return confirm(docs, candidates, similarity)
 
     monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
-    rows = [(seed, edited(prose(1, 150), 2, seed)) for seed in range(2000)]
+    rows = [(seed, edited(prose(1, 150), n_edits * (seed != 777), seed)) for seed in range(2000)]
     assert {row[2:] for row in marked(documents(rows), 2, block_nodes=16)} == {(0, 2000)}
     assert sum(n_pairs) < 50 * len(rows)
 
