@@ -58,7 +58,9 @@ def error_curves(
     """
     points = [(terms, float(penalty)) for terms, grid in grids.items() for penalty in grid]
     recipes = [Recipe.of(*point) for point in points]
-    errors = Sweep(train, recipes, movies).errors(holdout)
+    sweep = Sweep(train, recipes, movies)
+    errors = materialize(sweep.errors(holdout))
+    sweep.discard()
     penalty = pick((penalty for _, penalty in points), "recipe").alias("penalty")
     return errors.select(recipe_names(recipes).alias("model"), penalty, "rmse", "n")
 
@@ -92,7 +94,7 @@ def leaderboard(curves: DataFrame, target: float = TARGET_RMSE) -> DataFrame:
 
 def study_tables(train: DataFrame, holdout: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The five models' ``leaderboard``, and ``curve_<model>`` for the four that have a penalty."""
-    curves = materialize(error_curves(train, holdout, STUDY_GRIDS, movies))
+    curves = error_curves(train, holdout, STUDY_GRIDS, movies)
     tuned = [model_name(terms) for terms in STUDY_GRIDS if terms]
     tables = {f"curve_{name}": curves.where(F.col("model") == name) for name in tuned}
     return {**tables, "leaderboard": leaderboard(curves)}

@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Which of the busiest users rated a movie is kept in the bits of ``busy_raters``. Of the other
 # users, ``divided_raters`` counts those with several baskets.
 BUSY_USERS = 8
-BASKET_FIELDS = ("movie_id", "x", "of_busy_user", "raters", "busy_raters", "divided_raters")
+BASKET_FIELDS = ("movie_id", "x", "of_busy_user", "popularity", "busy_raters", "divided_raters")
 
 # An estimate shrinks by the first factor for each shared rater that the pair still lacks, and by
 # the second if users with several baskets can't make up for them.
@@ -25,10 +25,10 @@ _PER_MISSING_RATER, _OUT_OF_REACH = 0.4, 1e-6
 
 def likely_partners(baskets: pa.Table, length: int, min_common: int) -> pa.Table:
     """For each movie of the block, the ``length`` partners with the highest ``estimate``."""
-    entry = {name: pc.list_flatten(baskets[name]).to_numpy() for name in ("blocks", *BASKET_FIELDS)}
-    sizes = pc.list_value_length(baskets["blocks"]).to_numpy()
+    entry = {name: pc.list_flatten(baskets[name]).to_numpy() for name in ("own", *BASKET_FIELDS)}
+    sizes = pc.list_value_length(baskets["own"]).to_numpy()
     basket_of, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
-    own = np.flatnonzero(entry["blocks"] == baskets["block"][0].as_py())
+    own = np.flatnonzero(entry["own"])
 
     found = []
     for places in pd.Series(own).groupby(entry["movie_id"][own]).indices.values():
@@ -50,7 +50,7 @@ def likely_partners(baskets: pa.Table, length: int, min_common: int) -> pa.Table
         found.append((np.full(len(best), movie), partners[best], estimates[best]))
 
     movies, partners, estimates = map(np.concatenate, zip(*found))
-    ids, lead = entry["movie_id"], entry["raters"][movies] - entry["raters"][partners]
+    ids, lead = entry["movie_id"], entry["popularity"][movies] - entry["popularity"][partners]
     shortlists = {
         "movie_id": ids[movies],
         "partner_id": ids[partners],
