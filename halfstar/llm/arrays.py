@@ -9,6 +9,7 @@ import zstandard
 # The constants of the SplitMix64 generator.
 _GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_WORTH_COMPRESSING = 512
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,17 +63,24 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers by byte position, so that small ones cost little."""
-    planes = values.astype("<u8").reshape(-1, 1).view(np.uint8).T
+    """Store non-negative integers by byte position, so that small ones cost little."""
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = values.astype("<u8").reshape(-1, 1).view(np.uint8).T[:width]
+    if values.size < _WORTH_COMPRESSING:
+        return bytes([width, False]) + planes.tobytes()
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     blocks = [
         stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         for plane in planes
     ]
-    return b"".join(blocks) + stream.flush()
+    return b"".join([bytes([width, True]), *blocks, stream.flush()])
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The integers that `pack` was given, as ``uint64``."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<u8").ravel()
+    width, compressed = data[:2]
+    planes = np.frombuffer(zstandard.decompress(data[2:]) if compressed else data[2:], np.uint8)
+    values = np.zeros((len(planes) // width, 8), np.uint8)
+    for place, plane in enumerate(planes.reshape(width, -1)):
+        values[:, place] = plane
+    return values.view("<u8").ravel()

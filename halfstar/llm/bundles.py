@@ -5,8 +5,9 @@ times the corpus. So the rows are dealt once into bundles of bounded size. A bun
 keys and sends one packet of them to each shard of the key space. A shard adds up its packets and
 answers each with the totals of its keys. Then every bundle is visited again, with its answers.
 
-A key is sent once per bundle however frequent it is. Packets get thinner as the number of bundles
-grows, so give larger corpora larger bundles: about 16 times the square root of their size in bytes.
+A key is sent once per bundle however frequent it is. There is a packet for every bundle and shard,
+so bundles grow with the root of the corpus to keep packets from getting thin: from 4 MB of text up
+to 128 MB, which is reached at 30 TB. A task needs about 40 times a bundle's size in memory.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import offsets_of, pack, starts_run, unpack
 
-BUNDLE_BYTES = 4 << 20
+_BUNDLE_BYTES_RANGE = (4 << 20, 128 << 20)
+_BYTES_PER_PACKET = 1800
 _ROW_OVERHEAD_BYTES = 16
 # A small input is still cut up for parallelism, down to bundles of this size.
 _LEAST_BUNDLE_BYTES = 256 << 10
@@ -37,10 +39,13 @@ Tally = tuple[np.ndarray, np.ndarray]
 class Bundles:
     """Rows dealt evenly into ``count`` bundles. All visits within one query share one shuffle."""
 
-    def __init__(self, rows: DataFrame, payload: str, bundle_bytes: int = BUNDLE_BYTES):
+    def __init__(self, rows: DataFrame, payload: str, bundle_bytes: int | None = None):
         """``payload`` names the string or binary column that makes up a row's size."""
         row_bytes = F.zeroifnull(F.octet_length(payload)) + _ROW_OVERHEAD_BYTES
         size = rows.agg(F.sum(row_bytes)).first()[0] or 1
+        if bundle_bytes is None:
+            balanced = math.sqrt(size * _BYTES_PER_PACKET / _BUNDLES_PER_SHARD)
+            bundle_bytes = np.clip(balanced, *_BUNDLE_BYTES_RANGE)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         least = min(partitions, size // _LEAST_BUNDLE_BYTES)
         self.count = max(math.ceil(size / bundle_bytes), least)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import mix, offsets_of, ranges, span_hashes
-from halfstar.llm.bundles import BUNDLE_BYTES, Bundles, Tally, Totals, read_totals
+from halfstar.llm.bundles import Bundles, Tally, Totals, read_totals
 from halfstar.llm.words import Words
 
 # Words are told apart by their whole hash. A longer n-gram is mistaken for another one in about one
@@ -55,7 +55,7 @@ def score_texts(
     held_out: Column,
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
-    bundle_bytes: int = BUNDLE_BYTES,
+    bundle_bytes: int | None = None,
 ) -> DataFrame:
     """Learn from the documents that aren't ``held_out`` (null: not), and score all of them.
 

@@ -12,9 +12,9 @@ quickly = settings(deadline=None, database=None)
 
 
 @quickly
-@given(st.lists(st.integers(0, 2**64 - 1)))
-def test_packed_integers_come_back(values):
-    assert unpack(pack(np.array(values, np.uint64))).tolist() == values
+@given(st.lists(st.integers(0, 2**64 - 1)), st.sampled_from([1, 600]))
+def test_packed_integers_come_back(values, copies):
+    assert unpack(pack(np.array(values * copies, np.uint64))).tolist() == values * copies
 
 
 @quickly
