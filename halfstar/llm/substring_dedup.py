@@ -9,7 +9,9 @@ document's non-overlapping blocks. So only those are indexed:
    another one agrees. Words are compared, so a false hit of the hashed probe has no effect.
 3. Extended hits that overlap are joined into maximal passages, which are cut out.
 
-A hit is extended by less than a block, because the next anchor takes over from there.
+A hit is extended by less than a block, because the next anchor takes over from there. The hits of a
+very frequent anchor would overload the task in which they meet. They are first extended to a
+repeat's full length in every possible way, and meet by those longer keys.
 """
 
 from __future__ import annotations
@@ -26,42 +28,38 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import list_array, offsets_of, pack, ranges, span_hashes, unpack
-from halfstar.llm.bundles import (
-    BUNDLE_BYTES,
-    Bundles,
-    Tally,
-    Totals,
-    addressed,
-    read_totals,
-    shard_slices,
-)
+from halfstar.llm.bundles import Bundles, Tally, Totals, addressed, read_totals, shard_slices
 from halfstar.llm.words import Words
 
 # A key's weight counts its probes, and above this bit how often it is indexed.
-_INDEXED = 1 << 32
+_INDEXED = 1 << 36
+MAX_ANCHOR_HITS = 1000
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 35, bundle_bytes: int = BUNDLE_BYTES
+    docs: DataFrame,
+    min_words: int = 35,
+    bundle_bytes: int | None = None,
+    max_anchor_hits: int = MAX_ANCHOR_HITS,
 ) -> DataFrame:
     """Cut out every run of ``min_words`` words that also starts elsewhere, in any document.
 
     Gives one row per document: ``doc_id``, ``n_words``, ``n_removed``, the ``kept_text`` (words
     joined by one space) and the removed ``spans`` (``start`` and exclusive ``stop``, in words).
     All occurrences go, the first too, so repeated rows lose all their words. Shorter texts are
-    kept whole, and a null text gives an empty one.
+    kept whole, and a null text gives an empty one. The other parameters only affect the cost.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
+    if min(min_words, max_anchor_hits) < 1:
+        raise ValueError("min_words and max_anchor_hits must be positive")
     bundles = Bundles(docs.select("doc_id", "text"), "text", bundle_bytes)
-    search = _Search(min_words, bundles.count)
+    search = _Search(min_words, max_anchor_hits, bundles.count)
     anchors = Totals(bundles, search.probe, key_bits=[32]).answers()
     hits = bundles.revisit(
         anchors,
         lambda bundle, answers: search.send_hits(bundle, answers),
         "bundle int, shard int, places binary, before binary, contexts binary, known binary",
     )
-    repeats = hits.groupBy("shard").applyInArrow(
+    repeats = bundles.group(hits, "shard").applyInArrow(
         lambda packets: search.extend(packets), "bundle int, spans binary"
     )
     return bundles.revisit(
@@ -77,6 +75,7 @@ class _Search:
     """The steps that tasks run. A place is the number of a word within its bundle."""
 
     min_words: int
+    max_hits: int
     n_shards: int
 
     @property
@@ -90,35 +89,33 @@ class _Search:
 
     def probe(self, docs: pa.Table) -> list[Tally]:
         """The bundle's windows, and which of them are its blocks."""
-        _, in_text, keys, key_of = self._windows(Words.of(docs["text"]))
-        weights = np.minimum(np.bincount(key_of, minlength=len(keys)), 2)
+        words = Words.of(docs["text"])
+        _, in_text, keys, key_of = self._windows(words, words.hashes())
+        weights = np.minimum(np.bincount(key_of, minlength=len(keys)), self.max_hits + 1)
         weights[key_of[in_text % self.block == 0]] += _INDEXED
         return [(keys, weights)]
 
     def send_hits(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
-        """Send each distinct hit with its flanks to the shard of its anchor.
-
-        Hits with the same flanks repeat each other. They are ``known`` spans and sent only once,
-        so a passage that is everywhere costs one hit per bundle.
-        """
+        """Send hits to the shard of their anchor, and those of hot anchors to further shards."""
         words = Words.of(docs["text"])
-        places, in_text, keys, key_of = self._windows(words)
+        hashes = words.hashes()
+        places, _, keys, key_of = self._windows(words, hashes)
         n_indexed, n_probes = np.divmod(read_totals(anchors, 0, keys), _INDEXED)
-        hits = np.flatnonzero(((n_indexed > 0) & (n_probes > 1))[key_of])
-        hits = hits[np.argsort(key_of[hits])]
-        places, before = places[hits], np.minimum(in_text[hits], self.reach)
-        text_ends = words.offsets[np.searchsorted(words.offsets, places, "right")]
-        spans = np.stack([places - before, np.minimum(places + self.min_words, text_ends)], axis=1)
-        contexts = _passages(words, spans)
-        alike = pd.Index(_split(before, pd.factorize(contexts)[0]))
-        is_first, has_twin = ~alike.duplicated(), alike.duplicated(keep=False)
-
-        packets = []
-        for shard, part in shard_slices(keys[key_of[hits]], self.n_shards):
-            sent = part.start + np.flatnonzero(is_first[part])
-            lines = zstandard.compress(b"\n".join(contexts[sent]))
-            known = pack(spans[part][has_twin[part]])
-            packets.append((shard, pack(places[sent]), pack(before[sent]), lines, known))
+        n_hits = np.where(n_indexed != 0, n_probes, 0)[key_of]
+        usual, hot = (n_hits > 1) & (n_hits <= self.max_hits), n_hits > self.max_hits
+
+        around_hot = self._flanked(words, places[hot]) - [0, self.min_words - 1]
+        starts = np.flatnonzero(_covered(around_hot, len(hashes)))
+        grown = np.stack([starts, starts + self.min_words], axis=1)
+        kinds = [
+            (keys[key_of[usual]], places[usual], self._flanked(words, places[usual])),
+            (span_hashes(hashes, *grown.T), starts, grown),
+        ]
+        packets = [
+            (kind * self.n_shards + shard, *content)
+            for kind, hits in enumerate(kinds)
+            for shard, *content in self._packets(words, *hits)
+        ]
         columns = dict.fromkeys(["places", "before", "contexts", "known"], bytes)
         return addressed(docs, packets, shard=int, **columns)
 
@@ -139,13 +136,40 @@ class _Search:
         ]
         return pa.table({"bundle": packets["bundle"], "spans": answers})
 
-    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def _windows(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each window's place in the bundle and its text, the distinct keys, and which it has."""
         counts = np.where(words.lengths >= self.min_words, words.lengths - self.block + 1, 0)
         places = ranges(words.offsets[:-1], counts)
-        keys = span_hashes(words.hashes(), places, places + self.block)
+        keys = span_hashes(hashes, places, places + self.block)
         return places, ranges(np.zeros_like(counts), counts), *np.unique(keys, return_inverse=True)
 
+    def _flanked(self, words: Words, places: np.ndarray) -> np.ndarray:
+        """The span of the block at each place with its flanks, as far as its text goes."""
+        next_text = np.searchsorted(words.offsets, places, "right")
+        starts = np.maximum(places - self.reach, words.offsets[next_text - 1])
+        stops = np.minimum(places + self.min_words, words.offsets[next_text])
+        return np.stack([starts, stops], axis=1)
+
+    def _packets(
+        self, words: Words, keys: np.ndarray, places: np.ndarray, spans: np.ndarray
+    ) -> Iterator[tuple]:
+        """A packet for each shard of the keys, with the words of the hits' spans.
+
+        Hits with the same words repeat each other. They are ``known`` spans, and sent only once.
+        """
+        if not len(keys):
+            return
+        order = np.argsort(keys)
+        places, spans = places[order], spans[order]
+        before, contexts = places - spans[:, 0], _passages(words, spans)
+        alike = pd.Index(_split(before, pd.factorize(contexts)[0]))
+        is_first, has_twin = ~alike.duplicated(), alike.duplicated(keep=False)
+        for shard, part in shard_slices(keys[order], self.n_shards):
+            sent = part.start + np.flatnonzero(is_first[part])
+            lines = zstandard.compress(b"\n".join(contexts[sent]))
+            known = pack(spans[part][has_twin[part]])
+            yield shard, pack(places[sent]), pack(before[sent]), lines, known
+
     def _extents(self, contexts: Words, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How far to the left and right of its block each hit is in a repeat; -1 if it is in none.
 
@@ -192,13 +216,16 @@ def _passages(words: Words, spans: np.ndarray) -> np.ndarray:
     return np.array([whole[start : stop - 1] for start, stop in at[spans].tolist()], object)
 
 
+def _covered(spans: np.ndarray, n_places: int) -> np.ndarray:
+    """Whether each place is in any of the spans."""
+    opened, closed = (np.bincount(ends, minlength=n_places + 1) for ends in spans.T)
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
 def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
     words = Words.of(docs["text"])
-    n_words = len(words.ids)
     ends = np.concatenate([np.zeros(0, np.uint64), *map(unpack, repeats["spans"].to_pylist())])
-    starts_and_stops = ends.astype(np.int64).reshape(-1, 2).T
-    opened, closed = (np.bincount(places, minlength=n_words + 1) for places in starts_and_stops)
-    removed = np.cumsum(opened - closed)[:-1] > 0
+    removed = _covered(ends.astype(np.int64).reshape(-1, 2), len(words.ids))
     kept_offsets = offsets_of(~removed)[words.offsets]
 
     # A span goes on from one word to the next if both are removed and in the same text.

@@ -1,8 +1,11 @@
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
+from halfstar.llm import substring_dedup
+from halfstar.llm.arrays import pack, unpack
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from tests.compare import executed_plan
 from tests.llm.texts import ODD_DOCUMENTS, prose, words_of
@@ -36,11 +39,22 @@ def test_a_passage_goes_at_every_alignment_and_one_word_less_stays(documents):
     assert Counter(row[2] for row in result) == {0: 38, 35: 38}
 
 
-@pytest.mark.parametrize("size", [1, 2, 9, 12])
-def test_texts_of_few_different_words_equal_brute_force(documents, size):
+@pytest.mark.parametrize("size, max_hits", [(1, 1000), (2, 20), (9, 1000), (12, 15), (12, 1)])
+def test_texts_of_few_different_words_equal_brute_force(documents, size, max_hits):
     vocabulary = {1: 3000, 2: 60}.get(size, 2)
     rows = [(seed, prose(seed, seed, vocabulary)) for seed in range(50)]
-    assert cut(documents(rows), size, bundle_bytes=700) == Counter(brute_force(rows, size))
+    result = cut(documents(rows), size, bundle_bytes=700, max_anchor_hits=max_hits)
+    assert result == Counter(brute_force(rows, size))
+
+
+def test_the_hits_of_a_hot_anchor_are_spread_over_the_shards():
+    texts = [f"{prose(2 * i + 1, 18)} {prose(0, 18)} {prose(2 * i + 2, 18)}" for i in range(300)]
+    bundle = pa.table({"text": texts, "bundle": [0] * len(texts)})
+    search = substring_dedup._Search(min_words=35, max_hits=100, n_shards=10)
+    ((_, weights),) = search.probe(bundle)
+    anchors = pa.table({"channel": [0], "shard": [0], "totals": [pack(weights)]})
+    loads = [len(unpack(sent.as_py())) for sent in search.send_hits(bundle, anchors)["places"]]
+    assert sum(loads) >= 18 * len(texts) and max(loads) < sum(loads) / 5
 
 
 def test_odd_rows_periodic_texts_and_a_hot_passage(documents):
@@ -52,7 +66,8 @@ def test_odd_rows_periodic_texts_and_a_hot_passage(documents):
         (2, "do " * 36),
         (3, f"{prose(2, 20)} " * 3),
     ]
-    assert cut(documents(rows), 35, bundle_bytes=40_000) == Counter(brute_force(rows, 35))
+    result = cut(documents(rows), 35, bundle_bytes=40_000, max_anchor_hits=100)
+    assert result == Counter(brute_force(rows, 35))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
