@@ -5,6 +5,8 @@ its shortest item. The number of walks is doubled until the index finds enough t
 carry as many edits as are allowed. The windows of a document are embedded in the same way, and each
 collision is verified by the exact edit distance between the whole item and the text around it.
 
+An item of over a hundred words is filed in parts, one of which has at most its share of any edits.
+
 An edit spoils at most three of an item's trigrams. Windows with too few trigrams of the benchmark
 therefore can't begin a match, and aren't embedded. The documents are never shuffled.
 """
@@ -37,6 +39,7 @@ _MATCH_FIELDS = ("item_id", "distance", "start", "stop")
 _MATCHES_TYPE = f"array<struct<{', '.join(f'{name}: bigint' for name in _MATCH_FIELDS)}>>"
 # The items of a group differ in length by less than this factor.
 _LENGTH_FACTOR = 1.25
+_LONGEST_WINDOW = 100
 _TRIAL_COPIES = 400
 _GRAM = 3
 # Scripts that are written without spaces, in which each character counts as a word.
@@ -112,12 +115,15 @@ class BenchmarkIndex:
         starts = words.window_starts(_GRAM)
         self._trigrams = HashFilter(span_hashes(hashes, starts, starts + _GRAM))
 
-        by_length = defaultdict(list)
+        self._longest_match = words.lengths + tolerance.edits(words.lengths)
+        by_length = defaultdict(dict)
         for item in np.flatnonzero(words.lengths):
-            by_length[int(math.log(len(self._items[item]), _LENGTH_FACTOR))].append(item)
+            n_parts = math.ceil(words.lengths[item] / _LONGEST_WINDOW)
+            for part in np.array_split(self._items[item], n_parts):
+                by_length[int(math.log(len(part), _LENGTH_FACTOR))][item, part.tobytes()] = part
         self._groups = [
-            (members, _LengthGroup([self._items[item] for item in members], tolerance))
-            for members in by_length.values()
+            (np.array([item for item, _ in parts]), _LengthGroup(list(parts.values()), tolerance))
+            for parts in by_length.values()
         ]
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -139,18 +145,19 @@ class BenchmarkIndex:
         """A text, an item, and a range of words that holds any match around a colliding window."""
         starts, familiar = words.window_starts(_GRAM), np.zeros(len(hashes), bool)
         familiar[starts] = self._trigrams.may_contain(span_hashes(hashes, starts, starts + _GRAM))
-        familiar_before, offsets = offsets_of(familiar), words.offsets.tolist()
+        familiar_before, found = offsets_of(familiar), set()
         for members, group in self._groups:
             reach = group.reach
             within_reach = np.pad(familiar_before, (0, reach), "edge")[reach:] - familiar_before
             starts = np.flatnonzero(within_reach[:-1] >= group.least_trigrams)
-            starts, items = group.index.collisions(hashes, starts).T
-            texts = np.searchsorted(words.offsets, starts, "right") - 1
+            starts, filed = group.index.collisions(hashes, starts).T
+            texts, items = np.searchsorted(words.offsets, starts, "right") - 1, members[filed]
             # Neighbouring windows collide together, and are verified together.
-            cells = starts // reach
-            for text, item, cell in set(zip(texts.tolist(), items.tolist(), cells.tolist())):
-                low, high = (cell - 1) * reach, (cell + 3) * reach
-                yield text, members[item], max(low, offsets[text]), min(high, offsets[text + 1])
+            cells = starts // self._longest_match[items]
+            found.update(zip(texts.tolist(), items.tolist(), cells.tolist()))
+        for text, item, cell in found:
+            size, (first, end) = int(self._longest_match[item]), words.offsets[text : text + 2]
+            yield text, item, int(max((cell - 1) * size, first)), int(min((cell + 3) * size, end))
 
 
 class _LengthGroup:

@@ -213,7 +213,8 @@ def _passages(words: Words, spans: np.ndarray) -> np.ndarray:
     """The bytes of each span of places, with one space between words."""
     whole = _joined(words, words.ids, np.array([0, len(words.ids)])).cast(pa.binary())[0].as_py()
     at = offsets_of(pc.binary_length(words.vocabulary).to_numpy()[words.ids] + 1)
-    return np.array([whole[start : stop - 1] for start, stop in at[spans].tolist()], object)
+    starts, stops = at[spans].T.tolist()
+    return np.array([whole[start : stop - 1] for start, stop in zip(starts, stops)], object)
 
 
 def _covered(spans: np.ndarray, n_places: int) -> np.ndarray:

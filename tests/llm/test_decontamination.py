@@ -62,6 +62,15 @@ def test_case_and_punctuation_are_ignored_and_the_passage_is_located():
     assert search(items, texts) == [[(1, 0, 3, 9)], [(2, 1, 2, 13)], [(3, 0, 1, 2)], []]
 
 
+def test_very_long_items_are_verified_whole():
+    long, monotonous = prose(50, 5000), "la " * 5000
+    copy = edited(long, 900, seed=1)
+    texts = [f"{prose(51, 300)} {copy}", long[: len(long) * 3 // 4], f"do {monotonous}"]
+    found = search([(1, long), (2, monotonous)], texts)
+    assert [[match[0] for match in matches] for matches in found] == [[1], [], [2]]
+    assert 700 < found[0][0][1] <= 900 and found[2] == [(2, 0, 1, 5001)]
+
+
 def test_a_passage_split_between_two_documents_is_in_neither():
     words = words_of(ITEMS[20][1])
     assert search(ITEMS[20:21], [" ".join(words[:24]), " ".join(words[24:])]) == [[], []]
