@@ -14,7 +14,7 @@ from halfstar.defaults import HOLDOUT_SHARE, SEED
 from halfstar.operators.grouping import count_copies
 from halfstar.operators.lookup import Lookup, lookup_all
 from halfstar.operators.ranking import order_statistics
-from halfstar.parallel import map_concurrently
+from halfstar.parallel import map_concurrently, run_concurrently
 from halfstar.scratch import materialize, measured
 
 # A model can score a row only if it has seen the row's value of each of these keys.
@@ -48,11 +48,14 @@ def split_counted(
     share = Fraction(str(share))
     if not 0 < share < 1:
         raise ValueError(f"share must lie between 0 and 1, not {share}")
-    columns, rows_up_to = distinct.drop("_copies").columns, _strata(distinct, by)
+    columns = distinct.drop("_copies").columns
+    rows_up_to, copies = run_concurrently(
+        distinct.sparkSession, lambda: _strata(distinct, by), lambda: _number_copies(distinct)
+    )
     stratum = sum(((F.col(by) > limit).cast("int") for limit in rows_up_to), F.lit(0))
     bounds = enumerate(pairwise([0, *rows_up_to.values()]))
     sizes = {number: end - start for number, (start, end) in bounds if end > start}
-    numbered = _number_copies(distinct).withColumn("stratum", stratum)
+    numbered = copies.withColumn("stratum", stratum)
 
     for attempt in range(_MAX_DRAWS):
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(attempt), *columns, "_copy"), 1)
