@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import offsets_of, pack, starts_run, unpack
@@ -16,6 +16,17 @@ from halfstar.llm.arrays import offsets_of, pack, starts_run, unpack
 # Working on a chunk takes some tens of times its size in memory.
 CHUNK_BYTES = 2 << 20
 _SLICES = 64
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a few chunks at a time, unless the session sets a limit.
+
+    The default of 64 MB is held several times over, outside the heap. This setting, which affects
+    no result, is the only one that the library changes.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(4 * CHUNK_BYTES))
 
 
 def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
@@ -31,6 +42,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunks(texts)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)("text")
 
 
@@ -74,6 +86,7 @@ def count_over_texts(
                 sums[number] = sums.get(number, 0) + unpack(counts)
         yield from packed(sums.items())
 
+    limit_batches(rows.sparkSession)
     schema = "slice bigint, counts binary"
     summed = rows.mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema)
     total = np.zeros(shape, np.int64)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from halfstar.llm.arrays import ranges
-from halfstar.llm.batches import chunks
+from halfstar.llm.batches import chunks, limit_batches
 from halfstar.llm.words import Words
 
 # About 20 MB in a task.
@@ -43,6 +43,7 @@ def tokenize_into_pieces(
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][chunk], ended, np.diff(offsets) + 1, max_tokens)
 
+    limit_batches(docs.sparkSession)
     rows = docs.select("doc_id", "text")
     schema = f"doc_id {rows.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
     return rows.mapInArrow(cut, schema)

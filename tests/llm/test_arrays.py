@@ -45,3 +45,12 @@ def test_no_group_is_split_between_batches():
     parts = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2, 2], [2, 3], [4])]
     regrouped = [rows["key"].to_pylist() for rows in batches.whole_groups(parts, ["key"])]
     assert regrouped == [[1, 1], [2, 2, 2, 2], [3], [4]]
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    batches.limit_batches(spark)
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat(string(id), 2500) AS text")
+    sizes = texts.mapInArrow(
+        lambda parts: (pa.record_batch({"size": [part.nbytes]}) for part in parts), "size bigint"
+    )
+    assert max(row.size for row in sizes.collect()) < 5 * batches.CHUNK_BYTES
