@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the jobs. The library itself changes no setting."""
+"""A Spark session with the settings that suit the jobs. They also run without them."""
 
 from __future__ import annotations
 
