@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import ranges
+from halfstar.llm.arrays import list_array, ranges
 from halfstar.llm.batches import chunks, limit_batches
 from halfstar.llm.words import Words
 
@@ -75,27 +75,37 @@ class Encoder:
         words = Words.of(texts.cast(pa.string()))
         apart = pc.replace_substring_regex(words.vocabulary, r"([a-zA-Z])([!#$%&*,.:;?])", r"\1 \2")
         words = words.respelled(apart)
-        places = pc.index_in(words.vocabulary, self._known_words).fill_null(-1).to_numpy().copy()
+        spellings = words.vocabulary
+        folded = pc.if_else(pc.ascii_is_alpha(spellings), pc.ascii_lower(spellings), spellings)
+        coded = folded.dictionary_encode()
+        return words.expand(*_flattened(self._recalled_ids(coded.dictionary).take(coded.indices)))
+
+    def _recalled_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Only those that aren't remembered are encoded."""
+        # The hash table is built anew for each chunk, so it is built on the shorter side.
+        met = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
         is_new = places < 0
-        new_words = words.vocabulary.filter(is_new)
+        new_words = words.filter(is_new)
         places[is_new] = len(self._known_words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self._known_ids, self._word_ids(new_words)])
         # The words that were met first are the frequent ones.
         self._known_words = pa.concat_arrays([self._known_words, new_words])[:_MAX_REMEMBERED_WORDS]
         self._known_ids = ids[:_MAX_REMEMBERED_WORDS]
-        return words.expand(*_flattened(ids.take(places)))
+        return ids.take(places)
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """A word of plain letters goes straight to the tokenizer's model."""
         is_plain, merge = frozenset(self._letters).issuperset, self._tokenizer.model.tokenize
-        prepared = str.maketrans(self._letters)
-        ids = [
-            [token.id for token in merge(word.translate(prepared))]
-            if is_plain(word)
-            else self._ids(word)
-            for word in words.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(ids, _IDS_TYPE)
+        prepared, ids, offsets = str.maketrans(self._letters), [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            if is_plain(word):
+                ids += [token.id for token in merge(word.translate(prepared))]
+            else:
+                ids += self._ids(word)
+            offsets.append(len(ids))
+        return list_array(np.array(offsets), np.array(ids, np.uint32))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
