@@ -37,7 +37,10 @@ Tally = tuple[np.ndarray, np.ndarray]
 
 
 class Bundles:
-    """Rows dealt evenly into ``count`` bundles. All visits within one query share one shuffle."""
+    """Rows dealt evenly into ``count`` bundles. All visits within one query share one shuffle.
+
+    A bundle has the same rows at every visit, but in the order in which executors deliver them.
+    """
 
     def __init__(self, rows: DataFrame, payload: str, bundle_bytes: int | None = None):
         """``payload`` names the string or binary column that makes up a row's size."""

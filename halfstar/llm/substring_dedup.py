@@ -72,7 +72,7 @@ def remove_repeated_passages(
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that tasks run. A place is the number of a word within its bundle."""
+    """The steps that tasks run. A place is the number of a word within its bundle, `_in_order`."""
 
     min_words: int
     max_hits: int
@@ -97,7 +97,7 @@ class _Search:
 
     def send_hits(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
         """Send hits to the shard of their anchor, and those of hot anchors to further shards."""
-        words = Words.of(docs["text"])
+        words = Words.of(_in_order(docs)["text"])
         hashes = words.hashes()
         places, _, keys, key_of = self._windows(words, hashes)
         n_indexed, n_probes = np.divmod(read_totals(anchors, 0, keys), _INDEXED)
@@ -192,6 +192,11 @@ class _Search:
         return left, right
 
 
+def _in_order(docs: pa.Table) -> pa.Table:
+    """A bundle's rows in an order that is the same at every visit, so that places stay valid."""
+    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def _split(classes: np.ndarray, by: np.ndarray) -> np.ndarray:
     return pd.factorize(classes << 32 | by)[0]
 
@@ -224,6 +229,7 @@ def _covered(spans: np.ndarray, n_places: int) -> np.ndarray:
 
 
 def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
+    docs = _in_order(docs)
     words = Words.of(docs["text"])
     ends = np.concatenate([np.zeros(0, np.uint64), *map(unpack, repeats["spans"].to_pylist())])
     removed = _covered(ends.astype(np.int64).reshape(-1, 2), len(words.ids))
