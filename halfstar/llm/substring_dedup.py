@@ -193,8 +193,8 @@ class _Search:
 
 
 def _in_order(docs: pa.Table) -> pa.Table:
-    """A bundle's rows in an order that is the same at every visit, so that places stay valid."""
-    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    """A bundle with its texts in the same order at every visit, so that places stay valid."""
+    return docs.sort_by("text")
 
 
 def _split(classes: np.ndarray, by: np.ndarray) -> np.ndarray:
