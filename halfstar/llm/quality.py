@@ -7,6 +7,9 @@ replacement, in proportion to their weights.
 
 The target is the documents labelled as good. Those labelled as toxic are a second target, to stay
 away from: a document that resembles them takes no part in the sampling.
+
+Each model is kept under two independent hashes. An n-gram is only as toxic as the milder of its two
+buckets, so a harmless word isn't blamed for sharing one bucket with an insult.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ MAX_LABELS = 200_000
 # Unigrams fill the first half of the buckets, and bigrams the second.
 _BUCKET_BITS = 20
 _N_BUCKETS = 1 << _BUCKET_BITS
+_N_HASHES = 2
 # Stands for a word that repeats the one before it, which no bag of plain n-grams would notice.
 _DITTO = "〃"
 # A target departs from the raw model only in buckets that differ by this many standard errors, by
@@ -64,22 +68,8 @@ def judge_quality(
     """
     sample = F.broadcast(_label_sample(labels, max_labels, seed))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    raw, good, toxic, squares = count_over_texts(labelled, _count_grams, (4, _N_BUCKETS))
-    good_ratios = _log_ratios(good, raw, squares)
-    toxic_ratios = _log_ratios(toxic, raw, squares, excess_only=True)
-    toxic_excess = toxic_ratios - toxic_ratios.min()
-
-    def weigh(texts: pa.Array) -> pa.Array:
-        """Each text's log weight, and by how much its average n-gram points to the toxic target."""
-        owners, buckets = _features(texts)
-        log_weights, excess, n_grams = (
-            np.bincount(owners, values, len(texts)).astype(float)
-            for values in (good_ratios[buckets], toxic_excess[buckets], None)
-        )
-        toxicity = excess / (n_grams + _NEUTRAL_GRAMS)
-        return pa.StructArray.from_arrays([log_weights, toxicity], ["log_weight", "toxicity"])
-
-    weights = per_text(weigh, "log_weight double, toxicity double").alias("weights")
+    ratios = _Ratios(count_over_texts(labelled, _count_grams, (_N_HASHES, 4, _N_BUCKETS)))
+    weights = per_text(ratios.weigh, "log_weight double, toxicity double").alias("weights")
     weighed = labelled.select("doc_id", row_key().alias("key"), "is_good", "is_toxic", weights)
     weighed = materialize(weighed.select("*", "weights.*").drop("weights"))
 
@@ -99,6 +89,28 @@ def keep_quality(docs: DataFrame, labels: DataFrame, k: int | None = None) -> Da
     return filter_by_keys(docs, judge_quality(docs, labels, k).where("NOT selected"), "left_anti")
 
 
+class _Ratios:
+    """Both targets against the raw model, from `_count_grams`, with a row for each hash."""
+
+    def __init__(self, counts: np.ndarray):
+        self._good, self._toxic = np.zeros((2, _N_HASHES, _N_BUCKETS), np.float32)
+        for row, (raw, good, toxic, squares) in enumerate(counts):
+            self._good[row] = _log_ratios(good, raw, squares)
+            self._toxic[row] = _log_ratios(toxic, raw, squares, excess_only=True)
+        self._toxic -= self._toxic.min(axis=1, keepdims=True)
+
+    def weigh(self, texts: pa.Array) -> pa.Array:
+        """Each text's log weight, and by how much its average n-gram points to the toxic target."""
+        owners, buckets = _features(texts)
+        good = np.take_along_axis(self._good, buckets, axis=1).mean(axis=0)
+        toxic = np.take_along_axis(self._toxic, buckets, axis=1).min(axis=0)
+        log_weights, excess, n_grams = (
+            np.bincount(owners, values, len(texts)).astype(float) for values in (good, toxic, None)
+        )
+        toxicity = excess / (n_grams + _NEUTRAL_GRAMS)
+        return pa.StructArray.from_arrays([log_weights, toxicity], ["log_weight", "toxicity"])
+
+
 def _label_sample(labels: DataFrame, size: int, seed: int) -> DataFrame:
     """``is_good`` and ``is_toxic`` for at most ``size`` ids, chosen by their hash."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(labels.count(), 1)))
@@ -108,7 +120,7 @@ def _label_sample(labels: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every n-gram of lower-case words and runs of punctuation."""
+    """The text and a column of buckets for each n-gram of lower-case words and of punctuation."""
     words = Words.of(texts)
     spellings = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), PUNCTUATION, r" \0 ")
     spellings = pa.concat_arrays([spellings, pa.array([_DITTO], spellings.type)])
@@ -116,20 +128,22 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     tokens = Words(spellings, ids, words.offsets).respelled(spellings)
 
     hashes, owners, pairs = tokens.hashes(), tokens.owners(), tokens.window_starts(2)
-    buckets = np.append(hashes, span_hashes(hashes, pairs, pairs + 2)) >> (65 - _BUCKET_BITS)
-    buckets[len(hashes) :] += _N_BUCKETS // 2
-    return np.append(owners, owners[pairs]), buckets.astype(np.int64)
+    grams, bits = np.append(hashes, span_hashes(hashes, pairs, pairs + 2)), _BUCKET_BITS - 1
+    buckets = np.stack([(grams << row * bits) >> (64 - bits) for row in range(_N_HASHES)])
+    buckets[:, len(hashes) :] += _N_BUCKETS // 2
+    return np.append(owners, owners[pairs]), buckets.view(np.int64)
 
 
 def _count_grams(counts: np.ndarray, docs: pa.RecordBatch) -> None:
     """Add each bucket's count in all, the good and the toxic documents, and its squared count."""
-    owners, buckets = _features(docs["text"])
-    filled, uses = np.unique(buckets << 32 | owners, return_counts=True)
-    owners, buckets, uses = filled & 0xFFFFFFFF, filled >> 32, np.minimum(uses, _SATURATION)
-    flags = (docs[name].fill_null(False).to_numpy(False) for name in ("is_good", "is_toxic"))
-    for row, members in zip(counts, [np.ones(len(docs), bool), *flags]):
-        np.add.at(row, buckets, uses * members[owners])
-    np.add.at(counts[-1], buckets, uses**2)
+    gram_owners, hashings = _features(docs["text"])
+    flags = [docs[name].fill_null(False).to_numpy(False) for name in ("is_good", "is_toxic")]
+    for table, hashing in zip(counts, hashings):
+        filled, uses = np.unique(hashing << 32 | gram_owners, return_counts=True)
+        owners, buckets, uses = filled & 0xFFFFFFFF, filled >> 32, np.minimum(uses, _SATURATION)
+        for row, members in zip(table, [np.ones(len(docs), bool), *flags]):
+            np.add.at(row, buckets, uses * members[owners])
+        np.add.at(table[-1], buckets, uses**2)
 
 
 def _log_ratios(
