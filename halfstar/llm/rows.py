@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import lookup
 from halfstar.scratch import materialize
 
 # About 50 MB as a hash table.
 MAX_BROADCAST_KEYS = 500_000
+_LARGE_GROUPS_PER_PARTITION = 4
 
 
 def row_key() -> Column:
@@ -33,13 +33,21 @@ def with_row_ids(rows: DataFrame, name: str = "row") -> DataFrame:
 def elect(rows: DataFrame, group: str) -> DataFrame:
     """Add each group's smallest id as ``keep_id``, its ``group_size``, and ``kept`` for one row.
 
-    ``rows`` has ``doc_id``, its `row_key` as ``key``, and ``row`` from `with_row_ids`.
+    ``rows`` has ``doc_id``, its `row_key` as ``key``, and ``row`` from `with_row_ids`. Groups that
+    would fill a quarter of a shuffle partition are broadcast, and there are at most four for each.
     """
     rank = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "key", "row")
     groups = rows.groupBy(group).agg(F.min(rank).alias("first"), F.count("*").alias("group_size"))
-    chosen = groups.selectExpr(group, "first.doc_id keep_id", "group_size", "first.row winner")
-    elected = lookup(rows, materialize(chosen), group)
-    return elected.withColumn("kept", F.expr("row = winner")).drop("row", "winner")
+    chosen = materialize(
+        groups.selectExpr(group, "first.doc_id AS keep_id", "group_size", "first.row AS winner")
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_large = F.col("group_size") > rows.count() / (partitions * _LARGE_GROUPS_PER_PARTITION)
+    large = F.broadcast(chosen.where(is_large))
+    in_small_groups = rows.join(large, group, "left_anti").join(chosen, group)
+    elected = rows.join(large, group).union(in_small_groups)
+    kept = F.expr("row = winner AS kept")
+    return elected.select(*rows.columns, "keep_id", "group_size", kept).drop("row")
 
 
 def filter_by_keys(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
