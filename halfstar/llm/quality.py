@@ -6,7 +6,10 @@ second. Adding Gumbel noise to the log weights and taking the top k then samples
 replacement, in proportion to their weights.
 
 The target is the documents labelled as good. Those labelled as toxic are a second target, to stay
-away from: a document that resembles them takes no part in the sampling.
+away from: a document that resembles them takes no part in the sampling. They are compared with the
+texts labelled as harmless, because any share of the raw corpus may be toxic itself. A text counts
+once in every model, however many copies it has. Copies that are labelled as toxic still speak
+against each other: a text is suspect, too, if most of its bigrams are typical of toxic documents.
 
 Each model is kept under two independent hashes. An n-gram is only as toxic as the milder of its two
 buckets, so a harmless word isn't blamed for sharing one bucket with an insult.
@@ -15,8 +18,10 @@ buckets, so a harmless word isn't blamed for sharing one bucket with an insult.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from halfstar.defaults import SEED
 from halfstar.llm.arrays import span_hashes, starts_run
 from halfstar.llm.batches import count_over_texts, per_text
-from halfstar.llm.rows import filter_by_keys, row_key
+from halfstar.llm.rows import MAX_BROADCAST_KEYS, filter_by_keys, row_key
 from halfstar.llm.words import PUNCTUATION, Words
 from halfstar.operators.ranking import order_statistics
 from halfstar.scratch import materialize
@@ -42,6 +47,8 @@ _DITTO = "〃"
 _LEAST_ERRORS, _LEAST_FACTOR, _LEAST_PROBABILITY = 4.0, 3.0, 1e-5
 # One document adds at most this to a bucket, so that a few very long ones can't sway a model.
 _SATURATION = 64
+# Near copies each count for a part of a text, in units of which a whole text has this many.
+_WHOLE_TEXT = 1 << 20
 # A text is taken to have this many more harmless n-grams, so that one can't condemn a short text.
 _NEUTRAL_GRAMS = 200
 # Rejecting a clean document is as bad as keeping this many others.
@@ -59,7 +66,7 @@ def judge_quality(
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0, 1 or null for unknown; of
     contradicting labels the worse holds. The targets are fitted on at most ``max_labels`` labelled
-    ids, and the raw model on all documents. By default ``k`` is the number of documents whose
+    ids, and the raw model on all distinct texts. By default ``k`` is the number of documents whose
     weight is above the cut that best separates the labelled good from the labelled bad, so without
     bad examples nothing is rejected.
 
@@ -68,7 +75,7 @@ def judge_quality(
     """
     sample = F.broadcast(_label_sample(labels, max_labels, seed))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    ratios = _Ratios(count_over_texts(labelled, _count_grams, (_N_HASHES, 4, _N_BUCKETS)))
+    ratios = _Ratios(_distinct_texts(labelled))
     weights = per_text(ratios.weigh, "log_weight double, toxicity double").alias("weights")
     weighed = labelled.select("doc_id", row_key().alias("key"), "is_good", "is_toxic", weights)
     weighed = materialize(weighed.select("*", "weights.*").drop("weights"))
@@ -90,24 +97,34 @@ def keep_quality(docs: DataFrame, labels: DataFrame, k: int | None = None) -> Da
 
 
 class _Ratios:
-    """Both targets against the raw model, from `_count_grams`, with a row for each hash."""
-
-    def __init__(self, counts: np.ndarray):
-        self._good, self._toxic = np.zeros((2, _N_HASHES, _N_BUCKETS), np.float32)
-        for row, (raw, good, toxic, squares) in enumerate(counts):
-            self._good[row] = _log_ratios(good, raw, squares)
-            self._toxic[row] = _log_ratios(toxic, raw, squares, excess_only=True)
-        self._toxic -= self._toxic.min(axis=1, keepdims=True)
+    """Both targets' log ratios, fitted on `_distinct_texts`, with a row for each hash."""
+
+    def __init__(self, texts: DataFrame):
+        counts = count_over_texts(texts, _count_grams, (_N_HASHES, 6, _N_BUCKETS))
+        raw, good, toxic, squares, toxic_texts, harmless_texts = counts.swapaxes(0, 1)
+        self._good = np.stack(list(map(_log_ratios, good, raw, squares)))
+        self._votes = np.zeros((_N_HASHES, _N_BUCKETS), np.float32)
+        if toxic_texts.any() and harmless_texts.any():
+            families = _count_families(texts.where("is_toxic"), toxic_texts, harmless_texts)
+            self._toxic = _toxic_ratios(families, harmless_texts)
+            votes = 2 * np.tanh(_toxic_ratios(toxic_texts, harmless_texts)) - 1
+            self._votes[:, _N_BUCKETS // 2 :] = votes[:, _N_BUCKETS // 2 :]
+        else:
+            tables = zip(toxic, raw, squares)
+            self._toxic = np.stack([_log_ratios(*table, excess_only=True) for table in tables])
+            self._toxic -= self._toxic.min(axis=1, keepdims=True)
 
     def weigh(self, texts: pa.Array) -> pa.Array:
         """Each text's log weight, and by how much its average n-gram points to the toxic target."""
         owners, buckets = _features(texts)
-        good = np.take_along_axis(self._good, buckets, axis=1).mean(axis=0)
-        toxic = np.take_along_axis(self._toxic, buckets, axis=1).min(axis=0)
-        log_weights, excess, n_grams = (
-            np.bincount(owners, values, len(texts)).astype(float) for values in (good, toxic, None)
-        )
-        toxicity = excess / (n_grams + _NEUTRAL_GRAMS)
+
+        def total(table: np.ndarray, combine: Callable = np.min) -> np.ndarray:
+            values = combine(np.take_along_axis(table, buckets, axis=1), axis=0)
+            return np.bincount(owners, values, len(texts)).astype(float)
+
+        log_weights, majority = total(self._good, np.mean), np.maximum(total(self._votes), 0)
+        n_grams = np.bincount(owners, minlength=len(texts)) + _NEUTRAL_GRAMS
+        toxicity = (total(self._toxic) + majority) / n_grams
         return pa.StructArray.from_arrays([log_weights, toxicity], ["log_weight", "toxicity"])
 
 
@@ -119,6 +136,22 @@ def _label_sample(labels: DataFrame, size: int, seed: int) -> DataFrame:
     return materialize(classes.orderBy(draw, "doc_id").limit(size))
 
 
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Each text once, with the worst labels of its copies, of which ``n_toxic`` are toxic.
+
+    If the repeated texts are few enough to broadcast their hashes, the others aren't shuffled.
+    """
+    labelled = labelled.withColumn("n_toxic", F.expr("if(is_toxic, 1L, 0L)")).drop("doc_id")
+    merges = {"is_good": F.min, "is_toxic": F.max, "n_toxic": F.sum}
+    worst = [merge(name).alias(name) for name, merge in merges.items()]
+    tagged = labelled.withColumn("tag", F.xxhash64("text"))
+    repeated = materialize(tagged.groupBy("tag").count().where("count > 1").select("tag"))
+    if repeated.count() > MAX_BROADCAST_KEYS:
+        return labelled.groupBy("text").agg(*worst)
+    copies, single = (tagged.join(F.broadcast(repeated), "tag", how) for how in ("semi", "anti"))
+    return copies.groupBy("text").agg(*worst).unionByName(single.drop("tag"))
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and a column of buckets for each n-gram of lower-case words and of punctuation."""
     words = Words.of(texts)
@@ -134,16 +167,55 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.append(owners, owners[pairs]), buckets.view(np.int64)
 
 
+def _uses(gram_owners: np.ndarray, hashing: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair of a text and a bucket that it fills, and how much it adds there."""
+    filled, uses = np.unique(hashing << 32 | gram_owners, return_counts=True)
+    return filled & 0xFFFFFFFF, filled >> 32, np.minimum(uses, _SATURATION)
+
+
 def _count_grams(counts: np.ndarray, docs: pa.RecordBatch) -> None:
-    """Add each bucket's count in all, the good and the toxic documents, and its squared count."""
+    """Add each bucket's count in all, the good and the toxic documents, and its squared count.
+
+    The last two rows say in how many toxic documents, copies too, and harmless texts it occurs.
+    """
     gram_owners, hashings = _features(docs["text"])
-    flags = [docs[name].fill_null(False).to_numpy(False) for name in ("is_good", "is_toxic")]
+    flags = (docs["is_good"], docs["is_toxic"], pc.invert(docs["is_toxic"]))
+    good, toxic, harmless = (flag.fill_null(False).to_numpy(False) for flag in flags)
     for table, hashing in zip(counts, hashings):
-        filled, uses = np.unique(hashing << 32 | gram_owners, return_counts=True)
-        owners, buckets, uses = filled & 0xFFFFFFFF, filled >> 32, np.minimum(uses, _SATURATION)
-        for row, members in zip(table, [np.ones(len(docs), bool), *flags]):
-            np.add.at(row, buckets, uses * members[owners])
-        np.add.at(table[-1], buckets, uses**2)
+        owners, buckets, uses = _uses(gram_owners, hashing)
+        by_use = [uses, uses * good[owners], uses * toxic[owners], uses**2]
+        by_document = [docs["n_toxic"].to_numpy()[owners], harmless.astype(np.int64)[owners]]
+        for row, added in zip(table, by_use + by_document):
+            np.add.at(row, buckets, added)
+
+
+def _count_families(texts: DataFrame, toxic: np.ndarray, harmless: np.ndarray) -> np.ndarray:
+    """In how many of the toxic ``texts`` each bucket occurs, if near copies count as one.
+
+    Otherwise all words of a large family would pass for insults. A text's family is as large as the
+    number of toxic texts that have its median bigram, beyond what the harmless ones suggest.
+    """
+    surpluses = (toxic - harmless * (toxic.sum() / harmless.sum())).astype(np.float32)
+
+    def add(counts: np.ndarray, docs: pa.RecordBatch) -> None:
+        gram_owners, hashings = _features(docs["text"])
+        copies = docs["n_toxic"].to_numpy()
+        for row, hashing, surplus in zip(counts, hashings, surpluses):
+            owners, buckets, _ = _uses(gram_owners, hashing)
+            pairs = buckets >= _N_BUCKETS // 2
+            medians = pd.Series(surplus[buckets[pairs]]).groupby(owners[pairs]).median()
+            sizes = np.maximum(medians.reindex(range(len(docs)), fill_value=0).to_numpy(), copies)
+            np.add.at(row, buckets, np.ceil(_WHOLE_TEXT * copies / sizes).astype(np.int64)[owners])
+
+    return count_over_texts(texts, add, (_N_HASHES, _N_BUCKETS)) / _WHOLE_TEXT
+
+
+def _toxic_ratios(toxic: np.ndarray, harmless: np.ndarray) -> np.ndarray:
+    """For each bucket, the log of how much more often toxic texts have it than harmless ones."""
+    expected = harmless * (toxic.sum() / harmless.sum())
+    ratios = np.log((toxic + 0.5) / (expected + 0.5))
+    differs = 2 * (np.sqrt(toxic) - np.sqrt(expected)) >= _LEAST_ERRORS
+    return np.where(differs & (ratios >= math.log(_LEAST_FACTOR)), ratios, 0).astype(np.float32)
 
 
 def _log_ratios(
@@ -156,21 +228,28 @@ def _log_ratios(
     """
     if not target.any():
         return np.zeros(_N_BUCKETS, np.float32)
-    expected = raw * (target.sum() / raw.sum())
+    share = target.sum() / raw.sum()
+    expected = raw * share
     ratios = np.log((target + 0.5) / (expected + 0.5))
     # N-grams come in clumps. The root of the number of clumps has a standard error of one half.
     clump = np.maximum(squares, 1) / np.maximum(raw, 1)
     differs = 2 * np.abs(np.sqrt(target / clump) - np.sqrt(expected / clump)) >= _LEAST_ERRORS
-    differs &= (ratios if excess_only else np.abs(ratios)) >= math.log(_LEAST_FACTOR)
+    if excess_only:
+        # The factor holds against the rest of the raw text, of which the target is a part.
+        differs &= ratios >= math.log(_LEAST_FACTOR / (1 + (_LEAST_FACTOR - 1) * share))
+    else:
+        differs &= np.abs(ratios) >= math.log(_LEAST_FACTOR)
     differs &= np.abs(target - expected) >= _LEAST_PROBABILITY * target.sum()
     left_over = [counts[~differs].sum() + 0.5 for counts in (target, expected)]
     return np.where(differs, ratios, math.log(left_over[0] / left_over[1])).astype(np.float32)
 
 
 def _rejection_cut(weighed: DataFrame, evidence: Column, bad: Column) -> float:
-    """The positive ``evidence`` above which rejecting does the labelled documents the most good."""
+    """The positive ``evidence`` above which rejecting does the labelled texts the most good."""
     suspects = weighed.where(bad.isNotNull() & (evidence > 0)).groupBy("doc_id", bad.alias("bad"))
-    sample = suspects.agg(F.max(evidence).alias("evidence")).toArrow()
+    worst = suspects.agg(F.max(F.struct(evidence.alias("evidence"), "key.tag")).alias("text"))
+    texts = worst.groupBy("text").agg(F.max("bad").alias("bad"))
+    sample = texts.select("text.evidence", "bad").toArrow()
     values, places = np.unique(sample["evidence"].to_numpy(), return_inverse=True)
     gains = np.bincount(places, np.where(sample["bad"].to_numpy(), 1, -_FALSE_ALARM_COST))
     gains_from = np.cumsum(gains[::-1])[::-1]
