@@ -45,6 +45,8 @@ _DITTO = "〃"
 # A target departs from the raw model only in buckets that differ by this many standard errors, by
 # this factor, and by this much probability. Elsewhere the ratio would be sampling noise.
 _LEAST_ERRORS, _LEAST_FACTOR, _LEAST_PROBABILITY = 4.0, 3.0, 1e-5
+# About this share of n-grams are insults, which toxic texts use this many times as often as others.
+_INSULT_SHARE, _INSULT_FACTOR = 1e-3, 100
 # One document adds at most this to a bucket, so that a few very long ones can't sway a model.
 _SATURATION = 64
 # Near copies each count for a part of a text, in units of which a whole text has this many.
@@ -53,6 +55,7 @@ _WHOLE_TEXT = 1 << 20
 _NEUTRAL_GRAMS = 200
 # Rejecting a clean document is as bad as keeping this many others.
 _FALSE_ALARM_COST = 3
+_MEASURES = ["log_weight", "toxicity", "toxicity_if_unseen"]
 
 
 def judge_quality(
@@ -76,12 +79,15 @@ def judge_quality(
     sample = F.broadcast(_label_sample(labels, max_labels, seed))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left")
     ratios = _Ratios(_distinct_texts(labelled))
-    weights = per_text(ratios.weigh, "log_weight double, toxicity double").alias("weights")
+    measures = ", ".join(f"{name} double" for name in _MEASURES)
+    weights = per_text(ratios.weigh, measures).alias("weights")
     weighed = labelled.select("doc_id", row_key().alias("key"), "is_good", "is_toxic", weights)
     weighed = materialize(weighed.select("*", "weights.*").drop("weights"))
 
     toxicity, weight = F.col("toxicity"), F.col("log_weight")
-    is_toxic = toxicity > _rejection_cut(weighed, toxicity, bad=F.col("is_toxic"))
+    # A harmless text's label has cleared its own n-grams, which would hide false alarms.
+    evidence = F.when(F.col("is_toxic"), toxicity).otherwise(F.col("toxicity_if_unseen"))
+    is_toxic = toxicity > _rejection_cut(weighed, evidence, bad=F.col("is_toxic"))
     judged = weighed.withColumns({"toxic": is_toxic, "priority": weight + _gumbel_noise(seed)})
     eligible = judged.where("NOT toxic")
     if k is None:
@@ -107,15 +113,20 @@ class _Ratios:
         if toxic_texts.any() and harmless_texts.any():
             families = _count_families(texts.where("is_toxic"), toxic_texts, harmless_texts)
             self._toxic = _toxic_ratios(families, harmless_texts)
+            self._if_unseen = _toxic_ratios(families, harmless_texts, left_out=1)
             votes = 2 * np.tanh(_toxic_ratios(toxic_texts, harmless_texts)) - 1
             self._votes[:, _N_BUCKETS // 2 :] = votes[:, _N_BUCKETS // 2 :]
         else:
             tables = zip(toxic, raw, squares)
             self._toxic = np.stack([_log_ratios(*table, excess_only=True) for table in tables])
             self._toxic -= self._toxic.min(axis=1, keepdims=True)
+            self._if_unseen = self._toxic
 
     def weigh(self, texts: pa.Array) -> pa.Array:
-        """Each text's log weight, and by how much its average n-gram points to the toxic target."""
+        """Each text's log weight, and by how much its average n-gram points to the toxic target.
+
+        The last of the `_MEASURES` is what a harmless text's toxicity would be without its label.
+        """
         owners, buckets = _features(texts)
 
         def total(table: np.ndarray, combine: Callable = np.min) -> np.ndarray:
@@ -124,8 +135,9 @@ class _Ratios:
 
         log_weights, majority = total(self._good, np.mean), np.maximum(total(self._votes), 0)
         n_grams = np.bincount(owners, minlength=len(texts)) + _NEUTRAL_GRAMS
-        toxicity = (total(self._toxic) + majority) / n_grams
-        return pa.StructArray.from_arrays([log_weights, toxicity], ["log_weight", "toxicity"])
+        excesses = (total(table) + majority for table in (self._toxic, self._if_unseen))
+        toxicities = [excess / n_grams for excess in excesses]
+        return pa.StructArray.from_arrays([log_weights, *toxicities], _MEASURES)
 
 
 def _label_sample(labels: DataFrame, size: int, seed: int) -> DataFrame:
@@ -210,12 +222,19 @@ def _count_families(texts: DataFrame, toxic: np.ndarray, harmless: np.ndarray) -
     return count_over_texts(texts, add, (_N_HASHES, _N_BUCKETS)) / _WHOLE_TEXT
 
 
-def _toxic_ratios(toxic: np.ndarray, harmless: np.ndarray) -> np.ndarray:
-    """For each bucket, the log of how much more often toxic texts have it than harmless ones."""
-    expected = harmless * (toxic.sum() / harmless.sum())
-    ratios = np.log((toxic + 0.5) / (expected + 0.5))
-    differs = 2 * (np.sqrt(toxic) - np.sqrt(expected)) >= _LEAST_ERRORS
-    return np.where(differs & (ratios >= math.log(_LEAST_FACTOR)), ratios, 0).astype(np.float32)
+def _toxic_ratios(toxic: np.ndarray, harmless: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """For each bucket, the log of how much more often toxic texts have it than harmless ones.
+
+    It is multiplied by the chance that the bucket holds an insult, given its counts. So an insult
+    of a small language has some weight from its first use on, and more with each further one.
+    """
+    odds = toxic.sum() / harmless.sum()
+    harmless = np.maximum(harmless - left_out, 0)
+    ratios = np.maximum(np.log((toxic + 0.5) / (harmless * odds + 0.5)), 0)
+    per_use = math.log((1 + _INSULT_FACTOR * odds) / (1 + odds))
+    support = toxic * math.log(_INSULT_FACTOR) - (toxic + harmless) * per_use
+    chance = np.exp(-np.logaddexp(0, -support - math.log(_INSULT_SHARE)))
+    return (chance * ratios).astype(np.float32)
 
 
 def _log_ratios(
