@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.operators.graph import contract, first_neighbours
 from halfstar.operators.lookup import lookup
 from halfstar.scratch import discard, materialize
 
-# About 100 MB in a task.
-MAX_TASK_LINKS = 500_000
-
 
 class DisjointSets:
     """Union-find over integers. A set is named by its smallest member."""
@@ -33,32 +27,26 @@ class DisjointSets:
         self.parents[high] = low
 
 
-def label_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+def label_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links from ``low`` to ``high``, with one node of its ``component``.
 
     Nodes merge into a random neighbour, which shrinks the graph by a constant factor each time,
-    until it has at most ``max_task_links`` links. One task joins those.
+    until no link is left. The last names are then handed back through the merges.
     """
     renamings = []
-    while links.count() > max_task_links:
+    while not links.isEmpty():
         renamings.append(materialize(first_neighbours(links, len(renamings))))
         previous, links = links, materialize(contract(links, renamings[-1]))
         if len(renamings) > 1:
             discard(previous)
+    if not renamings:
+        return links.selectExpr("low AS node", "high AS component").limit(0)
+    discard(links)
 
-    labels = materialize(links.coalesce(1).mapInArrow(_label, "node bigint, component bigint"))
+    labels = renamings.pop()
     for names in reversed(renamings):
         merged = lookup(names, labels.toDF("name", "component"), "name")
         previous = labels
         labels = materialize(merged.selectExpr("node", "coalesce(component, name) AS component"))
         discard(previous, names)
-    return labels
-
-
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sets = DisjointSets()
-    for batch in batches:
-        for low, high in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
-            sets.join(low, high)
-    if nodes := list(sets.parents):
-        yield pa.record_batch({"node": nodes, "component": [sets.find(node) for node in nodes]})
+    return labels if renamings else labels.toDF("node", "component")

@@ -102,10 +102,20 @@ def test_collisions_are_binomial_as_the_match_threshold_assumes():
     assert collisions.min() >= Similarity().min_collisions
 
 
+@pytest.mark.parametrize("links", [[], [(1, 2)], [(1, 2), (3, 2), (3, 4), (7, 8), (9, 9)]])
+def test_small_graphs_are_not_gathered_in_one_task(table, monkeypatch, links):
+    graph = table(links, "low bigint, high bigint")
+    for gathering in ("coalesce", "mapInArrow"):
+        monkeypatch.setattr(type(graph), gathering, lambda *_: pytest.fail("links were gathered"))
+    labels = label_components(graph).select("node", "component").collect()
+    found = {frozenset(n for n, other in labels if other == label) for _, label in labels}
+    assert found == groups_of({node for link in links for node in link}, links)
+
+
 def test_components_of_a_graph_too_large_for_one_task(table):
     draw = random.Random(1)
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)]
     links += [tuple(draw.sample(range(200, 300), 2)) for _ in range(50)]
-    labels = label_components(table(links, "low bigint, high bigint"), max_task_links=15).collect()
+    labels = label_components(table(links, "low bigint, high bigint")).collect()
     found = {frozenset(n for n, other in labels if other == label) for _, label in labels}
     assert found == groups_of({node for link in links for node in link}, links)
