@@ -44,6 +44,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, n_places: int) -> np.ndarray:
+    """Whether each place is in any of the ranges from a start to its exclusive stop."""
+    opened, closed = (np.bincount(ends, minlength=n_places + 1) for ends in (starts, stops))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
 def starts_run(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any of the columns."""
     differs = np.ones(len(columns[0]), bool)

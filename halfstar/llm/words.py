@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from halfstar.llm.arrays import offsets_of, ranges
+from halfstar.llm.arrays import list_array, offsets_of, ranges
 
 # A run of anything but letters, their accents, and digits.
 PUNCTUATION = r"[^\pL\pM\pN]+"
+_PASSAGES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -74,3 +76,22 @@ class Words:
         """The same texts with each vocabulary entry replaced by the words of its new spelling."""
         parts = Words.of(spellings)
         return Words(parts.vocabulary, *self.expand(parts.ids, parts.offsets))
+
+    def only(self, kept: np.ndarray) -> Words:
+        """The same texts without the words for which ``kept`` is false."""
+        return Words(self.vocabulary, self.ids[kept], offsets_of(kept)[self.offsets])
+
+    def joined(self) -> pa.StringArray:
+        """Each text's words with one space between them."""
+        spellings = self.vocabulary.cast(pa.string()).take(self.ids)
+        return pc.binary_join(list_array(self.offsets, spellings), " ")
+
+    def passages(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[list[bytes]]:
+        """The words of each range, joined by one space and in UTF-8, some thousands at a time."""
+        whole = Words(self.vocabulary, self.ids, self.offsets[[0, -1]]).joined()
+        data = whole.cast(pa.binary())[0].as_py()
+        at = offsets_of(pc.binary_length(self.vocabulary).to_numpy()[self.ids] + 1)
+        for low in range(0, len(starts), _PASSAGES_AT_ONCE):
+            part = slice(low, low + _PASSAGES_AT_ONCE)
+            ends = zip(at[starts[part]].tolist(), (at[stops[part]] - 1).tolist())
+            yield [data[start:stop] for start, stop in ends]
