@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from halfstar.operators.graph import contract, first_neighbours
@@ -27,6 +28,19 @@ class DisjointSets:
         self.parents[high] = low
 
 
+def as_stars(links: np.ndarray) -> np.ndarray:
+    """Two rows of link ends, reduced to one link from each node to the smallest that it reaches."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, labels = ends.reshape(links.shape), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(labels, ends.max(axis=0), ends.min(axis=0))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+        ends = labels[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes[labels], nodes])[:, nodes[labels] != nodes]
+
+
 def label_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links from ``low`` to ``high``, with one node of its ``component``.
 
