@@ -15,15 +15,19 @@ from halfstar.llm.decontamination import with_benchmark_matches
 from halfstar.llm.exact_dedup import mark_copies, normalized_text
 from halfstar.llm.language_id import fit_language_model, with_language
 from halfstar.llm.lm_scoring import score_texts
+from halfstar.llm.manifest import Manifest, build_manifest
 from halfstar.llm.minhash import Similarity
 from halfstar.llm.near_dedup import mark_near_copies
 from halfstar.llm.packing import SEQUENCE_TOKENS, pack_pieces
+from halfstar.llm.periodic_runs import with_periodic_runs
 from halfstar.llm.quality import judge_quality
 from halfstar.llm.sharding import assign_shards, even_layout, number_slots
+from halfstar.llm.simhash import Closeness, mark_close_copies
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from halfstar.llm.tokens import tokenize_into_pieces
 from halfstar.llm.warc import read_archives, write_archives
 from halfstar.scratch import new_folder
+from halfstar.sources.store import Store
 
 # What a stored row takes besides its text.
 _ROW_BYTES = 16
@@ -123,6 +127,48 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check the documents against their Merkle manifest, which the first run stores."""
+    docs, store = read_corpus_table(spark, data_dir, "documents"), Store(spark, output_dir)
+    return audit_report(Manifest.load(store.latest() or build_manifest(docs).save(store)), docs)
+
+
+def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """For each row of a manifest, whether its counterpart in ``docs`` folds to the root."""
+    proof = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
+    audited = manifest.audit(docs)
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group of those within four bits."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mark_close_copies(docs, Closeness(shingle_words=4, max_distance=4)).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "keep_id AS component_id"
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stretches of words that repeat four times or more, and the longest of them."""
+    return run_report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest (the first of equals), and what is left of it."""
+    longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return with_periodic_runs(docs.select("doc_id", "text")).withColumn("run", longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "run.*",
+        "1000 * run.length div run.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id, written as text, has this remainder. A null id has none."""
     return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")
