@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.files import SharedPath
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folders that `materialize` made in this run. Nothing else is ever removed.
 _own_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
@@ -59,6 +63,17 @@ def discard(*tables: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go when it ends, not at some garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
