@@ -9,6 +9,8 @@ from halfstar.operators.graph import contract, first_neighbours
 from halfstar.operators.lookup import lookup
 from halfstar.scratch import discard, materialize
 
+_STEPS_IN_FIRST_ORDER = 6
+
 
 class DisjointSets:
     """Union-find over integers. A set is named by its smallest member."""
@@ -46,10 +48,14 @@ def label_components(links: DataFrame) -> DataFrame:
 
     Nodes merge into a random neighbour, which shrinks the graph by a constant factor each time,
     until no link is left. The last names are then handed back through the merges.
+
+    Groups of copies are mostly stars. A fresh random order only halves a star, while keeping the
+    order collapses it in two steps. So the order changes only once the graph has proved to be deep.
     """
     renamings = []
     while not links.isEmpty():
-        renamings.append(materialize(first_neighbours(links, len(renamings))))
+        order = max(len(renamings) - _STEPS_IN_FIRST_ORDER + 2, 0) // 2
+        renamings.append(materialize(first_neighbours(links, order)))
         previous, links = links, materialize(contract(links, renamings[-1]))
         if len(renamings) > 1:
             discard(previous)
