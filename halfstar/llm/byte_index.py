@@ -152,11 +152,10 @@ class ByteIndex:
 
 def _posted_again(postings: DataFrame, paths: list[str], index: ByteIndex) -> DataFrame:
     """Each posting on its list of every branch of its path."""
-    steps = [
-        {"path": path, "branch": branch, "mask": index.mask(branch)}
-        for path in paths
-        for branch in index.branches(path)
-    ]
-    branches = postings.sparkSession.createDataFrame(pa.Table.from_pylist(steps))
-    posted = postings.join(F.broadcast(branches), "path")
-    return posted.selectExpr("branch AS path", "fingerprint & mask AS value", "fingerprint")
+
+    def branches(path: str) -> str:
+        steps = (f"('{step}' AS step, {index.mask(step)}L AS mask)" for step in index.branches(path))
+        return f"'{path}', array({', '.join(steps)})"
+
+    posted = postings.selectExpr("fingerprint", f"inline(map({', '.join(map(branches, paths))})[path])")
+    return posted.selectExpr("step AS path", "fingerprint & mask AS value", "fingerprint")
