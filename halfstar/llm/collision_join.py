@@ -7,7 +7,12 @@ up in a copy of the signatures, until too few coordinates remain to reach T (Div
 Lu, 2008).
 
 Lists are merged in tiles of bounded size. A short list is one tile, and a crowded one is cut into
-blocks that meet two at a time.
+blocks that meet two at a time. Two kinds of node fill blocks that needn't meet their own kind:
+
+- The *core* of a list is its largest group of nodes that are already known to be connected.
+- An *aloof* node has so many shingles of its own that only a smaller set can be similar to it. Of
+  two such nodes, each would have to be the smaller. That is the case for texts that fill a common
+  template with different words, whose signatures collide often although no two are similar.
 """
 
 from __future__ import annotations
@@ -20,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import distinct, list_array, mix, offsets_of, starts_run
+from halfstar.llm.arrays import distinct, list_array, offsets_of, starts_run
 from halfstar.llm.batches import whole_groups
-from halfstar.llm.bundles import Bundles, Tally, Totals, read_totals
 from halfstar.llm.minhash import Similarity
 from halfstar.operators.lookup import lookup
 from halfstar.scratch import discard, materialize
@@ -35,7 +39,9 @@ _LOAD = "1 + n_shingles / 4096"
 # left to that list, so it is counted about once and not on every list that it shares.
 _LOOKBACK = 4
 _NO_EARLIER_LISTS = f"array_repeat(-1 - node, {_LOOKBACK})"
-_SCOUTED_LISTS = 3
+_SCOUTED_LISTS, _SCOUT_NODES = 3, 32
+# A block's kind has a bit for each reason not to meet. Blocks meet if they have no bit in common.
+_CORE, _ALOOF, _KINDS = 1, 2, 4
 
 
 class InvertedLists:
@@ -51,63 +57,75 @@ class InvertedLists:
         )
         self._postings = materialize(postings)
         loads = self._postings.groupBy("list").agg(
-            self._blocks(f"sum({_LOAD})").alias("n_blocks"), F.expr("max_by(node, company) AS hub")
+            F.expr(f"sum({_LOAD}) AS load"), F.expr("max_by(node, company) AS hub")
         )
-        self._crowded = materialize(loads.where("n_blocks > 1"))
+        self._crowded = materialize(loads.where(F.col("load") > block_nodes))
         self.any_crowded = not self._crowded.isEmpty()
 
-    def some_candidates(self) -> DataFrame:
-        """Candidates within random blocks of a few crowded lists of each node, in linear work.
+    def first_candidates(self) -> DataFrame:
+        """The pairs above the match threshold on all short lists, and some on the crowded ones.
+
+        A row is a ``node`` in a `TILE`, with its ``key``, ``component`` and ``partners`` there.
 
+        A few crowded lists of each node are scouted in small random blocks, which is linear work.
         Every block also gets its list's hub: the most typical node, which the others are likely to
         be edits of. That is enough to connect nearly all of a large group of near copies.
         """
-        crowded, is_hub = lookup(self._postings, self._crowded, "list", "inner"), "node = hub"
-        own = F.array(_random_block("n_blocks"))
-        blocks = F.when(F.expr(is_hub), F.expr("sequence(0, n_blocks - 1)")).otherwise(own)
-        scouts = crowded.where(f"scouted OR {is_hub}").withColumn("block", F.explode(blocks))
-        tiles = {"other_block": F.col("block"), "side": F.lit(0), "component": F.col("node")}
-        return self._merge(scouts.withColumns({**tiles, "earlier": F.expr(_NO_EARLIER_LISTS)}))
-
-    def all_candidates(self, components: DataFrame | None) -> DataFrame:
-        """Every pair above the match threshold, except some within the known ``components``.
-
-        A row is a ``node`` in a `TILE`, with its ``key``, ``component`` and ``partners`` there.
-        ``components`` is needed if `any_crowded`.
+        n_blocks = f"int(coalesce(ceil(load / {min(self._block_nodes, _SCOUT_NODES)}), 1))"
+        every_block, own = F.expr(f"sequence(0, {n_blocks} - 1)"), F.array(_random_block(n_blocks))
+        block = F.explode(F.when(F.expr("node = hub"), every_block).otherwise(own))
+        postings = lookup(self._postings, self._crowded, "list")
+        tiled = postings.where("hub IS NULL OR scouted OR node = hub").withColumn("block", block)
+        tiles = {
+            "other_block": F.col("block"),
+            "side": F.lit(0),
+            "component": F.col("node"),
+            "earlier": F.expr(f"if(hub IS NULL, earlier, {_NO_EARLIER_LISTS})"),
+        }
+        return self._merge(tiled.withColumns(tiles))
+
+    def crowd(self) -> DataFrame:
+        """The ``node`` and ``key`` of everything on a crowded list."""
+        return self._crowded_postings().select("node", "key").distinct()
+
+    def other_candidates(self, standings: DataFrame) -> DataFrame:
+        """Like `first_candidates`, the pairs on crowded lists that could still add a connection.
+
+        ``standings`` has each ``node`` of the `crowd` with its ``component`` so far, and the size of
+        the ``largest_partner`` that it can have in another component.
         """
-        whole = dict.fromkeys(["block", "other_block", "side"], F.lit(0))
-        short = lookup(self._postings, self._crowded, "list", "left_anti")
-        tiles = short.withColumns({**whole, "component": F.col("node")})
-        if self.any_crowded:
-            tiles = tiles.unionByName(self._crowded_tiles(components).select(tiles.columns))
-        return self._merge(tiles)
+        return self._merge(self._crowded_tiles(standings))
 
     def release(self) -> None:
         """Free the stored lists."""
         discard(self._postings, self._crowded)
 
-    def _blocks(self, load: str) -> Column:
-        return F.expr(f"int(ceil(({load}) / {self._block_nodes}))")
-
-    def _crowded_tiles(self, components: DataFrame) -> DataFrame:
-        """A list's largest component is its core, the rest its fringe. Core blocks needn't meet."""
-        postings = lookup(self._postings, self._crowded, "list", "left_semi")
-        postings = postings.join(components, "node", "left")
-        postings = postings.withColumn("component", F.coalesce("component", "node"))
-        shares = postings.groupBy("list", "component").agg(F.expr(f"sum({_LOAD}) AS load"))
-        cuts = shares.groupBy("list").agg(
-            F.expr("max(struct(load, component)).component AS core"),
-            self._blocks("max(load)").alias("n_core"),
-            self._blocks("sum(load) - max(load)").alias("n_fringe"),
+    def _crowded_postings(self) -> DataFrame:
+        return lookup(self._postings, self._crowded, "list", "left_semi")
+
+    def _crowded_tiles(self, standings: DataFrame) -> DataFrame:
+        aloof = "largest_partner < n_shingles"
+        postings = self._crowded_postings().join(standings, "node")
+        shares = postings.groupBy("list", "component").agg(
+            F.expr(f"sum({_LOAD}) AS load"), F.expr(f"min(if({aloof}, NULL, n_shingles)) AS least")
+        )
+        lists = shares.groupBy("list").agg(
+            F.expr("max(struct(load, component)).component AS core"), F.min("least").alias("least")
+        )
+        # An aloof node needs a small enough partner that isn't aloof.
+        hopeful = lookup(postings, materialize(lists), "list").where("largest_partner >= least")
+        kind = F.expr(f"if(component = core, {_CORE}, 0) + if({aloof}, {_ALOOF}, 0)")
+        hopeful = materialize(hopeful.withColumn("kind", kind))
+
+        loads = (f"sum(if(kind = {kind}, {_LOAD}, 0))" for kind in range(_KINDS))
+        n_blocks = F.array(*(F.expr(f"int(ceil({load} / {self._block_nodes}))") for load in loads))
+        cuts = materialize(hopeful.groupBy("list").agg(n_blocks.alias("n_blocks")))
+        facing = lookup(hopeful, cuts, "list").selectExpr("*", "posexplode(n_blocks) AS (faced, n)")
+        tiles = facing.where("n > 0 AND kind & faced = 0").select(
+            "*",
+            (_random_block("n_blocks[kind]") * _KINDS + F.col("kind")).alias("side"),
+            F.expr(f"explode(sequence(faced, {_KINDS} * n - 1, {_KINDS})) AS met"),
         )
-        postings = lookup(postings, materialize(cuts.where("n_fringe > 0")), "list", "inner")
-
-        in_core, n_fringe = F.expr("component = core"), F.col("n_fringe")
-        core_block = n_fringe + _random_block("n_core")
-        own = F.when(in_core, core_block).otherwise(_random_block("n_fringe"))
-        n_met = F.when(in_core, n_fringe).otherwise(n_fringe + F.col("n_core"))
-        met = F.explode(F.sequence(F.lit(0), n_met - 1))
-        tiles = postings.select("*", own.alias("side"), met.alias("met"))
         ends = {"block": F.least("side", "met"), "other_block": F.greatest("side", "met")}
         return tiles.withColumns(ends)
 
@@ -133,46 +151,25 @@ def _random_block(n_blocks: str) -> Column:
     return F.expr(f"int(pmod(xxhash64(list, node), {n_blocks}))")
 
 
-def _matrix(values: pa.ChunkedArray, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_numpy()), dtype).reshape(len(values), -1)
-
-
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's ``prefix``, shortest list first, without the lists on which it is alone.
 
-    ``short_signature`` has a byte of each value. Bytes that agree by chance only add candidates.
-    ``company`` is the higher, the longer the node's shortest lists are.
+    A node that shares too few lists to reach the threshold has none. ``company`` is the higher, the
+    longer the node's shortest lists are.
     """
-    length = similarity.coordinates - similarity.min_collisions + 1
-    kept = ["node", "key", "n_shingles"]
-
-    def lists_of(signatures: np.ndarray) -> np.ndarray:
-        return np.arange(similarity.coordinates) << 32 | signatures
-
-    def tally(bundle: pa.Table) -> list[Tally]:
-        return [np.unique(mix(lists_of(_matrix(bundle["signature"], "<u4"))), return_counts=True)]
-
-    def choose(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        lists = lists_of(_matrix(bundle["signature"], "<u4"))
-        keys, places = np.unique(mix(lists), return_inverse=True)
-        sizes = read_totals(answers, 0, keys)[places.reshape(lists.shape)]
-        # Ties go to the lower coordinate, so all nodes put the lists in the same order.
-        shortest = np.argsort(sizes, axis=1, kind="stable")[:, :length]
-        sizes = np.take_along_axis(sizes, shortest, axis=1)
-        shared = sizes > 1
-        posted = np.take_along_axis(lists, shortest, axis=1)[shared]
-        return (
-            bundle.select(kept)
-            .append_column("short_signature", [list(map(bytes, (lists >> 24).astype(np.uint8)))])
-            .append_column("company", [np.log(sizes).sum(axis=1)])
-            .append_column("prefix", list_array(offsets_of(shared.sum(axis=1)), posted))
-            .filter(shared.any(axis=1))
-        )
-
-    bundles = Bundles(nodes.select(*kept, "signature"), "signature")
-    added = "short_signature binary, company double, prefix array<bigint>"
-    schema = f"{nodes.select(kept).schema.toDDL()}, {added}"
-    return bundles.revisit(Totals(bundles, tally, key_bits=[32]).answers(), choose, schema)
+    posted = nodes.selectExpr("node", "posexplode(signature) AS (coordinate, value)")
+    postings = posted.selectExpr("node", "shiftleft(bigint(coordinate), 32) + value AS list")
+    shared = materialize(postings.groupBy("list").count().where("count > 1"))
+    # Ties go to the lower coordinate, so all nodes put the lists in the same order.
+    by_length = F.expr("sort_array(collect_list(struct(count, list))) AS lists")
+    ordered = lookup(postings, shared, "list", "inner").groupBy("node").agg(by_length)
+    n_skipped = similarity.min_collisions - 1
+    shortest = ordered.where(f"size(lists) > {n_skipped}").selectExpr(
+        "node", f"slice(lists, 1, size(lists) - {n_skipped}) AS lists"
+    )
+    company = "aggregate(lists.count, 0D, (total, count) -> total + ln(count)) AS company"
+    prefixes = shortest.selectExpr("node", "lists.list AS prefix", company)
+    return nodes.select("node", "key", "n_shingles", "short_signature").join(prefixes, "node")
 
 
 def _colliding_pairs(postings: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +180,8 @@ def _colliding_pairs(postings: pa.Table, similarity: Similarity) -> tuple[np.nda
     tiles = np.append(np.cumsum(starts_run(lists, block, other_block)), 0)
     one_block = block == other_block
     earlier = postings["earlier"].combine_chunks().flatten().to_numpy().reshape(-1, _LOOKBACK)
-    signatures = _matrix(postings["short_signature"], "u1")
+    signatures = np.frombuffer(b"".join(postings["short_signature"].to_numpy()), np.uint8)
+    signatures = signatures.reshape(len(postings), similarity.coordinates)
 
     def worth_counting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         smaller, larger = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])

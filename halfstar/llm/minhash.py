@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import distinct, mix, offsets_of, ranges, span_hashes, starts_run
 from halfstar.llm.words import Words
 
-SKETCH_TYPE = "n_shingles bigint, digest binary, signature binary"
+SKETCH_TYPE = "n_shingles bigint, digest binary, signature array<int>, short_signature binary"
 # So many shingles are permuted at a time, which keeps them in the processor's cache.
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -56,17 +58,26 @@ class Similarity:
         return [distinct(shingles[low:high]) for low, high in pairwise(offsets_of(counts))]
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's `SKETCH_TYPE`. Equal sets have equal digests, and the empty set has none."""
+        """Each text's `SKETCH_TYPE`. Equal sets have equal digests, and the empty set has none.
+
+        The short signature has a byte of each value. Bytes that agree by chance only add candidates.
+        """
         sets = self.shingle_sets(texts)
-        signatures = iter(self._signatures([shingles for shingles in sets if len(shingles)]))
-        sketches = [
-            (len(shingles), xxhash.xxh3_128_digest(shingles), next(signatures).tobytes())
-            if len(shingles)
-            else (0, None, None)
-            for shingles in sets
-        ]
-        fields = {"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()}
-        return pa.array(sketches, pa.struct(fields))
+        sizes = np.array([len(shingles) for shingles in sets], np.int64)
+        signatures = np.zeros((len(sets), self.coordinates), np.int32)
+        signatures[sizes > 0] = self._signatures([shingles for shingles in sets if len(shingles)])
+        digests = pa.array(list(map(xxhash.xxh3_128_digest, sets)), pa.binary(), mask=sizes == 0)
+        fields = {
+            "n_shingles": sizes,
+            "digest": digests,
+            "signature": list_array(np.arange(len(sets) + 1) * self.coordinates, signatures.ravel()),
+            "short_signature": list(map(bytes, (signatures >> 24).astype(np.uint8))),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    def largest_partner(self, n_shingles: Column, n_shared: Column) -> Column:
+        """The size of the largest set that is similar to one with which it shares so many."""
+        return F.floor(n_shared * (100 + self.min_percent) / self.min_percent) - n_shingles
 
     def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether two non-empty sets from `shingle_sets` are similar."""
@@ -83,4 +94,4 @@ class Similarity:
             shingles, starts = np.concatenate(sets[low:high]), offsets[low:high] - offsets[low]
             for multiplier, row in zip(multipliers, minima):
                 np.minimum.reduceat(shingles * multiplier, starts, out=row[low:high])
-        return minima.T.astype("<u4")
+        return minima.T.astype(np.int32)

@@ -3,6 +3,7 @@
 Documents with equal shingle sets are one node. `InvertedLists` finds the pairs of nodes whose
 signatures collide often enough, and a pair is linked if its full sets are similar. A pair that is
 already connected isn't compared, so a group of n near copies costs about n comparisons and links.
+Neither is a pair that has too few shingles to share, so n texts of one template cost no more.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from halfstar.llm.components import DisjointSets, label_components
 from halfstar.llm.minhash import SKETCH_TYPE, Similarity
 from halfstar.llm.rows import elect, elected_documents, filter_by_keys, row_key, with_row_ids
 from halfstar.operators.lookup import lookup
-from halfstar.scratch import discard, materialize
+from halfstar.scratch import discard, freeing_shuffles, materialize
 
 
 def mark_near_copies(
@@ -39,7 +40,8 @@ def mark_near_copies(
     sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first.alias("first"))
     nodes = materialize(sets.select("digest", "first.*"))
 
-    components = _components(docs, nodes, similarity, block_nodes)
+    with freeing_shuffles(docs.sparkSession):
+        components = _components(docs, nodes, similarity, block_nodes)
     labelled = nodes.select("digest", "node").join(components, "node", "left")
     rows = lookup(sketches.drop("signature"), labelled, "digest")
     group = F.coalesce("component", "node", "row").alias("group")
@@ -58,14 +60,44 @@ def _components(
 ) -> DataFrame:
     """Connect large groups cheaply first, so that the complete search can pass over their pairs."""
     lists = InvertedLists(nodes, similarity, block_nodes)
+    components = label_components(_confirmed_links(docs, lists.first_candidates(), similarity))
     if lists.any_crowded:
-        early = _confirmed_links(docs, lists.some_candidates(), similarity)
-        rest = _confirmed_links(docs, lists.all_candidates(label_components(early)), similarity)
-        links = early.union(rest)
-    else:
-        links = _confirmed_links(docs, lists.all_candidates(None), similarity)
+        standings = _standings(docs, lists.crowd().join(components, "node", "left"), similarity)
+        links = _confirmed_links(docs, lists.other_candidates(standings), similarity)
+        discard(standings)
+        if not links.isEmpty():
+            components = label_components(links.union(components.select("node", "component")))
     lists.release()
-    return label_components(links)
+    return components
+
+
+def _standings(docs: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` of the crowd, its ``component``, and its ``largest_partner`` in another one.
+
+    A node can't share more with a partner than its shingles that other components have at all.
+    """
+
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        sets = [shingles.view("i8") for shingles in similarity.shingle_sets(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    crowd = materialize(crowd.withColumn("component", F.coalesce("component", "node")))
+    sets = _texts(docs, crowd).select("key", per_text(shingles_of, "array<bigint>").alias("set"))
+    sets = materialize(crowd.join(sets, "key").drop("key"))
+    uses = sets.selectExpr("node", "component", "size(set) AS size", "explode(set) AS shingle")
+    spread = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
+    shared = materialize(spread.where("shared"))
+    by_node = lookup(uses, shared, "shingle").groupBy("node", "component")
+    largest = similarity.largest_partner(F.max("size"), F.count("shared"))
+    standings = materialize(by_node.agg(largest.alias("largest_partner")))
+    discard(crowd, sets, shared)
+    return standings
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``text`` of each ``key`` that is wanted."""
+    texts = filter_by_keys(docs, wanted, "left_semi").select(row_key().alias("key"), "text")
+    return texts.dropDuplicates(["key"])
 
 
 def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -77,8 +109,7 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, similarity: Similar
                 yield pa.RecordBatch.from_pylist(links)
 
     candidates = materialize(candidates)
-    wanted = filter_by_keys(docs, candidates, "left_semi")
-    texts = wanted.select(row_key().alias("key"), "text").dropDuplicates(["key"])
+    texts = _texts(docs, candidates)
     tiles = candidates.join(texts, "key").drop("key").repartition(*TILE).sortWithinPartitions(*TILE)
     links = materialize(tiles.mapInArrow(confirm, "low bigint, high bigint"))
     discard(candidates)

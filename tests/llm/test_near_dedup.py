@@ -2,11 +2,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from halfstar.llm import near_dedup
+from halfstar.llm.collision_join import InvertedLists
 from halfstar.llm.components import label_components
 from halfstar.llm.minhash import Similarity
 from halfstar.llm.near_dedup import drop_near_copies, mark_near_copies
@@ -79,6 +79,36 @@ def test_a_large_group_costs_work_in_proportion_to_its_size(documents, monkeypat
     assert sum(n_pairs) < 50 * len(rows)
 
 
+def templated(seeds, n_own=30):
+    """Texts that fill one template with their own words, 73% alike at the default."""
+    return [(seed, f"{prose(0, 160)} {prose(seed, n_own)}") for seed in seeds]
+
+
+def test_a_family_below_the_limit_costs_work_in_proportion_to_its_size(documents, monkeypatch):
+    merge, work = InvertedLists._merge, Counter()
+
+    def counting(lists, tiles):
+        candidates = merge(lists, tiles)
+        work["rows", size] += tiles.count()
+        work["pairs", size] += candidates.selectExpr("zeroifnull(sum(size(partners)))").first()[0]
+        return candidates
+
+    monkeypatch.setattr(InvertedLists, "_merge", counting)
+    for size in (1000, 2000):
+        found = marked(documents(templated(range(1, size + 1))), 2)
+        assert {row[3] for row in found} == {1}
+    assert all(work[kind, 2000] < 2.2 * work[kind, 1000] for kind in ("rows", "pairs"))
+    assert work["pairs", 2000] < 100 * 2000
+
+
+def test_members_of_a_family_that_are_similar_are_still_linked(documents):
+    rows = [row for n_own in range(15, 40) for row in templated([n_own, 100 + n_own], n_own)]
+    rows += [(1000 + seed, edited(text, 9, seed)) for seed, text in rows[-16:]]
+    expected = brute_force(rows, 2)
+    assert len({row[3] for row in expected}) > 2
+    assert marked(documents(rows), 2, block_nodes=2) == expected
+
+
 def test_dropping_keeps_one_row_with_all_its_columns(documents):
     text = prose(1, 200)
     docs = documents([(3, edited(text, 1, seed=1)), (2, text), (2, text), (4, None), (5, None)])
@@ -94,8 +124,8 @@ def test_empty_table(documents):
 def test_collisions_are_binomial_as_the_match_threshold_assumes():
     words = [[f"s{seed}w{i}" for i in range(50)] for seed in range(3000)]
     texts = pa.array(" ".join(text[:length]) for text in words for length in (50, 40))
-    signatures = Similarity(shingle_words=1).sketch(texts).field("signature").to_pylist()
-    pairs = np.frombuffer(b"".join(signatures), "<u4").reshape(-1, 2, 128)
+    signatures = Similarity(shingle_words=1).sketch(texts).field("signature")
+    pairs = signatures.flatten().to_numpy().reshape(-1, 2, 128)
     collisions = (pairs[:, 0] == pairs[:, 1]).sum(axis=1)
     assert collisions.mean() == pytest.approx(128 * 0.8, rel=0.01)
     assert collisions.var() == pytest.approx(128 * 0.8 * 0.2, rel=0.1)
