@@ -63,6 +63,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[starts_run(ordered)]
 
 
+def first_places(numbers: np.ndarray) -> np.ndarray:
+    """Where each number first occurs, for numbers that were given out in order of appearance."""
+    return np.flatnonzero(starts_run(np.maximum.accumulate(numbers)))
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow array whose i-th list is ``values[offsets[i]:offsets[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -23,16 +23,16 @@ def limit_batches(spark: SparkSession) -> None:
     """Have Spark send rows to Python a few chunks at a time, unless the session sets a limit.
 
     The default of 64 MB is held several times over, outside the heap. This setting, which affects
-    no result, is the only one that the library changes.
+    no result, is the only one that the library leaves changed.
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, str(4 * CHUNK_BYTES))
 
 
-def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Cut texts into slices of `CHUNK_BYTES`, plus the rest of the text that crosses the limit."""
+def chunks(texts: pa.Array | pa.ChunkedArray, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut texts into slices of ``n_bytes``, plus the rest of the text that crosses the limit."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(starts_run(starts // CHUNK_BYTES)).tolist()
+    cuts = np.flatnonzero(starts_run(starts // n_bytes)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
 
 

@@ -1,160 +1,166 @@
 """Counting keys over a whole corpus when there is about one key for every word in it.
 
-Such a table of counts can't be broadcast, and joining it to one row per word would shuffle many
-times the corpus. So the rows are dealt once into bundles of bounded size. A bundle sums its own
-keys and sends one packet of them to each shard of the key space. A shard adds up its packets and
-answers each with the totals of its keys. Then every bundle is visited again, with its answers.
-
-A key is sent once per bundle however frequent it is. There is a packet for every bundle and shard,
-so bundles grow with the root of the corpus to keep packets from getting thin: from 4 MB of text up
-to 128 MB, which is reached at 30 TB. A task needs about 40 times a bundle's size in memory.
+Texts are split into words once and stored in bundles of a fixed size. A bundle sums its own keys
+into ordinary rows, so even the most frequent key has only one row per bundle. Spark totals the rows
+by key, and each bundle learns how often its keys occur elsewhere.
+
+Those rows are several times the size of the texts. The keys are therefore counted in a few waves,
+and the shuffle files of one wave are freed before the next.
+
+A task needs about 40 times a bundle's size in memory, however large the corpus is. A text that is
+longer than a bundle is not split, and needs that multiple of its own size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of, pack, starts_run, unpack
+from halfstar.llm.arrays import list_array, offsets_of, pack, unpack
+from halfstar.llm.batches import chunks, limit_batches
+from halfstar.llm.rows import with_row_ids
+from halfstar.llm.words import Words
+from halfstar.scratch import discard, freeing_shuffles, materialize
+
+BUNDLE_BYTES = 4 << 20
+# A small corpus isn't worth several waves.
+_BUNDLES_PER_WAVE = 20
+
+
+@dataclass(frozen=True)
+class Wave:
+    """One of ``n_waves`` equal shares of all hashes. The default is all of them."""
+
+    number: int = 0
+    n_waves: int = 1
+
+    def select(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the hashes that belong to this wave."""
+        return np.flatnonzero((hashes >> 32) * self.n_waves >> 32 == self.number)
+
 
-_BUNDLE_BYTES_RANGE = (4 << 20, 128 << 20)
-_BYTES_PER_PACKET = 1800
-_ROW_OVERHEAD_BYTES = 16
-# A small input is still cut up for parallelism, down to bundles of this size.
-_LEAST_BUNDLE_BYTES = 256 << 10
-_TASK_BYTES = 512 << 20
-_BUNDLES_PER_SHARD = 3
+@dataclass(frozen=True)
+class Bundle:
+    """The ``words`` of some texts, the other columns of their ``docs``, and the ``answers`` so far."""
 
-# Ascending, uniformly spread 64-bit keys, and a non-negative weight for each.
-Tally = tuple[np.ndarray, np.ndarray]
+    number: int
+    docs: pa.RecordBatch
+    words: Words
+    answers: pa.RecordBatch
+
+    def shared(self, name: str, n_slots: int) -> np.ndarray:
+        """For each slot of the tally of that name, whether another bundle has tallied its key."""
+        found = np.zeros(n_slots, bool)
+        for answer in self.answers[name].flatten().to_pylist():
+            found[unpack(answer["gaps"]).cumsum()] = True
+        return found
+
+    def elsewhere(self, name: str, n_slots: int) -> np.ndarray:
+        """For each slot of the tally of that name, the count of its key in all other bundles."""
+        counts = np.zeros(n_slots, np.int64)
+        for answer in self.answers[name].flatten().to_pylist():
+            counts[unpack(answer["gaps"]).cumsum()] = unpack(answer["counts"])
+        return counts
 
 
 class Bundles:
-    """Rows dealt evenly into ``count`` bundles. All visits within one query share one shuffle.
-
-    A bundle has the same rows at every visit, but in the order in which executors deliver them.
-    """
-
-    def __init__(self, rows: DataFrame, payload: str, bundle_bytes: int | None = None):
-        """``payload`` names the string or binary column that makes up a row's size."""
-        row_bytes = F.zeroifnull(F.octet_length(payload)) + _ROW_OVERHEAD_BYTES
-        size = rows.agg(F.sum(row_bytes)).first()[0] or 1
-        if bundle_bytes is None:
-            balanced = math.sqrt(size * _BYTES_PER_PACKET / _BUNDLES_PER_SHARD)
-            bundle_bytes = np.clip(balanced, *_BUNDLE_BYTES_RANGE)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        least = min(partitions, size // _LEAST_BUNDLE_BYTES)
-        self.count = max(math.ceil(size / bundle_bytes), least)
-        self._n_tasks = max(min(self.count, partitions), size // _TASK_BYTES)
-        # The input partition is a salt that separates identical rows and is the same on a retry.
-        draw = F.xxhash64(*rows.columns, F.spark_partition_id())
-        self._rows = rows.withColumn("bundle", F.pmod(draw, self.count).cast("int"))
-
-    def visit(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Apply a function to each bundle's rows, which hold its number in ``bundle``."""
-        return self.group(self._rows, "bundle").applyInArrow(function, schema)
-
-    def revisit(
-        self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Apply a function to each bundle's rows and the ``answers`` with its ``bundle`` number."""
-        both = self.group(self._rows, "bundle").cogroup(self.group(answers, "bundle"))
-        return both.applyInArrow(function, schema)
-
-    def group(self, rows: DataFrame, number: str) -> GroupedData:
-        """Group by a bundle or shard number. Hashing so few groups would load tasks unevenly."""
-        return rows.toDF(*rows.columns).repartitionById(self._n_tasks, number).groupBy(number)
-
-
-class Totals:
-    """The sums over all bundles of the weights that ``tally`` gives to keys.
-
-    ``tally`` returns a `Tally` for each of several independent channels. Within a shard, the keys
-    of a channel are told apart by its number of ``key_bits``; keys that agree in them are summed.
-    """
-
-    def __init__(
+    """The rows of a table with a ``text``, stored as bundles. Their numbers survive any retry."""
+
+    def __init__(self, rows: DataFrame, bundle_bytes: int, max_waves: int):
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (_stored(batch[part]) for part in chunks(batch["text"], bundle_bytes))
+
+        limit_batches(rows.sparkSession)
+        docs = rows.drop("text").schema.simpleString()
+        schema = f"docs array<{docs}>, vocabulary string, ids binary, lengths binary"
+        self._table = with_row_ids(rows.mapInArrow(store, schema), "bundle")
+        self._n_waves = min(1 + self._table.count() // _BUNDLES_PER_WAVE, max_waves)
+
+    def visit(self, function: Callable[[Bundle], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that a function makes of each bundle."""
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (function(_loaded(batch.slice(row, 1))) for row in range(len(batch)))
+
+        return self._table.mapInArrow(apply, schema)
+
+    def count_elsewhere(
         self,
-        bundles: Bundles,
-        tally: Callable[[pa.Table], Sequence[Tally]],
-        key_bits: Sequence[int],
-    ):
-        n_shards = math.ceil(bundles.count / _BUNDLES_PER_SHARD)
-        shifts = [max(64 - bits - (n_shards - 1).bit_length(), 0) for bits in key_bits]
-
-        def send(rows: pa.Table) -> pa.Table:
-            packets = []
-            for channel, (keys, weights) in enumerate(tally(rows)):
-                for shard, part in shard_slices(keys, n_shards):
-                    gaps = np.diff(keys[part] >> shifts[channel], prepend=np.uint64(0))
-                    address = (channel, channel * n_shards + shard)
-                    packets.append((*address, pack(gaps), pack(weights[part])))
-            return addressed(rows, packets, channel=int, shard=int, keys=bytes, weights=bytes)
-
-        schema = "bundle int, channel int, shard int, keys binary, weights binary"
-        self._shards = bundles.group(bundles.visit(send, schema), "shard")
-
-    def answers(self) -> DataFrame:
-        """What `Bundles.revisit` delivers and `read_totals` reads."""
-        schema = "bundle int, channel int, shard int, totals binary"
-        return self._shards.applyInArrow(_answer, schema)
-
-    def census(self, channel: int) -> Column:
-        """A struct of the channel's whole ``weight`` and the ``n_keys`` that have any."""
-
-        def count(packets: pa.Table) -> pa.Table:
-            if packets["channel"][0].as_py() != channel:
-                return pa.table({"weight": [0], "n_keys": [0]})
-            sums, _, _ = _sum_by_key(packets)
-            return pa.table({"weight": [int(sums.sum())], "n_keys": [np.count_nonzero(sums)]})
-
-        shards = self._shards.applyInArrow(count, "weight bigint, n_keys bigint")
-        return shards.agg(F.struct(*(F.sum(name).alias(name) for name in shards.columns))).scalar()
-
-
-def read_totals(answers: pa.Table, channel: int, keys: np.ndarray) -> np.ndarray:
-    """The total of each of the ``keys`` that the bundle tallied on a channel."""
-    packets = answers.filter(pc.field("channel") == channel).sort_by("shard")["totals"]
-    totals = np.concatenate([np.zeros(0, np.uint64), *map(unpack, packets.to_pylist())])
-    if len(totals) != len(keys):
-        raise RuntimeError("the input changed between two reads; write it to a table first")
-    return totals.astype(np.int64)
-
-
-def shard_slices(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """Cut ascending 64-bit keys by equal ranges of their values, leaving out the empty ranges."""
-    shards = (keys >> 32) * n_shards >> 32
-    cuts = np.flatnonzero(starts_run(shards)).tolist()
-    return ((int(shards[low]), slice(low, high)) for low, high in pairwise([*cuts, len(keys)]))
-
-
-def addressed(rows: pa.Table, packets: Sequence[tuple], **columns: type) -> pa.Table:
-    """Packets as a table whose first column, ``bundle``, says that they come from ``rows``."""
-    types = {int: pa.int32(), bytes: pa.binary()}
-    table = {"bundle": pa.repeat(rows["bundle"][0], len(packets))}
-    for place, (name, kind) in enumerate(columns.items()):
-        table[name] = pa.array([packet[place] for packet in packets], types[kind])
-    return pa.table(table)
-
-
-def _sum_by_key(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sum for each distinct key, each entry's place among them, and the packets' offsets."""
-    keys = [unpack(gaps).cumsum() for gaps in packets["keys"].to_pylist()]
-    weights = np.concatenate([unpack(data) for data in packets["weights"].to_pylist()])
-    found, places = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.zeros(len(found), np.uint64)
-    np.add.at(sums, places, weights)
-    return sums, places, offsets_of(np.array([len(part) for part in keys]))
-
-
-def _answer(packets: pa.Table) -> pa.Table:
-    sums, places, offsets = _sum_by_key(packets)
-    totals = [pack(sums[places[low:high]]) for low, high in pairwise(offsets)]
-    return packets.select(["bundle", "channel", "shard"]).append_column("totals", [totals])
+        name: str,
+        tally: Callable[[Bundle, Wave], dict[str, np.ndarray]],
+        keys: Sequence[str] = ("key",),
+        among: DataFrame | None = None,
+    ) -> None:
+        """Find what `Bundle.elsewhere` gives under a ``name`` at the visits that follow.
+
+        ``tally`` gives a bundle's distinct 64-bit ``keys`` within a wave, each with its ``count``
+        and a ``slot`` of the bundle's choice. With ``among``, only the keys listed there are counted.
+        """
+        columns = dict.fromkeys(keys, np.int64) | {"slot": np.int32, "count": np.int32}
+        schema = ", ".join(f"{name} bigint" for name in ("bundle", *keys)) + ", slot int, count int"
+
+        def rows_of(wave: Wave, bundle: Bundle) -> pa.RecordBatch:
+            found = tally(bundle, wave)
+            typed = {name: found[name].astype(dtype) for name, dtype in columns.items()}
+            return pa.record_batch({"bundle": np.full(len(found["slot"]), bundle.number), **typed})
+
+        answered = []
+        with freeing_shuffles(self._table.sparkSession):
+            for number in range(self._n_waves):
+                rows = self.visit(partial(rows_of, Wave(number, self._n_waves)), schema)
+                if among is not None:
+                    rows = rows.join(among, list(keys), "left_semi")
+                shared = _with_count_elsewhere(rows, list(keys)).groupBy("bundle")
+                answers = shared.applyInArrow(_answer, "bundle bigint, gaps binary, counts binary")
+                answered.append(materialize(answers))
+
+            by_bundle = reduce(DataFrame.union, answered).groupBy("bundle")
+            answers = by_bundle.agg(F.collect_list(F.struct("gaps", "counts")).alias(name))
+            before = self._table
+            self._table = materialize(before.join(answers, "bundle", "left"))
+        discard(before, *answered)
+
+
+def _with_count_elsewhere(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``bundle``, ``slot`` and count ``elsewhere`` of the rows that share their key."""
+    same_key = Window.partitionBy(keys)
+    elsewhere = F.sum("count").over(same_key) - F.col("count")
+    totalled = rows.withColumns({"elsewhere": elsewhere, "n_rows": F.count("*").over(same_key)})
+    return totalled.where("n_rows > 1").select("bundle", "slot", "elsewhere")
+
+
+def _answer(rows: pa.Table) -> pa.Table:
+    slots = rows["slot"].to_numpy()
+    order = np.argsort(slots)
+    gaps, counts = np.diff(slots[order], prepend=0), rows["elsewhere"].to_numpy()[order]
+    return pa.table({"bundle": rows["bundle"][:1], "gaps": [pack(gaps)], "counts": [pack(counts)]})
+
+
+def _stored(rows: pa.RecordBatch) -> pa.RecordBatch:
+    words, others = Words.of(rows["text"]), rows.drop_columns("text")
+    docs = pa.StructArray.from_arrays(others.columns, others.column_names)
+    spellings = list_array([0, len(words.vocabulary)], words.vocabulary.cast(pa.string()))
+    return pa.record_batch(
+        {
+            "docs": list_array([0, len(docs)], docs),
+            "vocabulary": pc.binary_join(spellings, " "),
+            "ids": [pack(words.ids)],
+            "lengths": [pack(words.lengths)],
+        }
+    )
+
+
+def _loaded(row: pa.RecordBatch) -> Bundle:
+    ids, lengths = (unpack(row[name][0].as_py()).view(np.int64) for name in ("ids", "lengths"))
+    words = Words(pc.split_pattern(row["vocabulary"], " ").flatten(), ids, offsets_of(lengths))
+    docs = pa.RecordBatch.from_struct_array(row["docs"].flatten())
+    return Bundle(row["bundle"][0].as_py(), docs, words, answers=row)

@@ -4,8 +4,9 @@ A state is a history of tokens. An n-gram that occurs in training is an arc, wei
 smoothed log probability, and a failure arc leads from each state to its history without the oldest
 token. A text is read once from left to right, and its score is the weight of its path.
 
-The model keeps every n-gram of the corpus and so fits in no task. Each bundle of documents fetches
-the counts of its own n-grams and builds the part of the automaton that its texts can reach.
+The model keeps every n-gram of the corpus and so fits in no task. Spark counts the n-grams by their
+64-bit hashes, one length after the other. Each bundle of documents is joined to the counts of its
+own, and builds the part of the automaton that its texts can reach.
 
 Smoothing interpolates with the shorter history h', as Witten and Bell's does:
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,13 +30,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import mix, offsets_of, ranges, span_hashes
-from halfstar.llm.bundles import Bundles, Tally, Totals, read_totals
+from halfstar.llm.arrays import first_places, mix, offsets_of, ranges
+from halfstar.llm.bundles import BUNDLE_BYTES, Bundle, Bundles, Wave
 from halfstar.llm.words import Words
 
-# Words are told apart by their whole hash. A longer n-gram is mistaken for another one in about one
-# case in a million, whatever the size of the corpus.
-_WORD_BITS, _GRAM_BITS = 64, 40
 # Stretches of this many tokens are traversed side by side, one array operation per step.
 _STRETCH = 64
 
@@ -55,7 +54,7 @@ def score_texts(
     held_out: Column,
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
-    bundle_bytes: int | None = None,
+    bundle_bytes: int = BUNDLE_BYTES,
 ) -> DataFrame:
     """Learn from the documents that aren't ``held_out`` (null: not), and score all of them.
 
@@ -63,83 +62,100 @@ def score_texts(
     text has one. Repeated rows count again. Gives ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, and the text's log10 probability under
     add-one unigrams, ``base_score``, and under the model, ``score``. With nothing to learn from,
-    both are 0.
+    both are 0. Neither ``bundle_bytes`` nor the partitioning affects a score.
     """
     if order < 1:
         raise ValueError("order must be positive")
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    bundles = Bundles(rows, "text", bundle_bytes)
-
-    def tally(bundle: pa.Table) -> list[Tally]:
-        return _Grams(bundle["text"], order).tally(~bundle["held_out"].to_numpy())
-
-    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = _Grams(bundle["text"], order)
-        counts = [read_totals(answers, k, keys) for k, keys in enumerate(grams.keys)]
-        n_tokens, n_distinct = answers["census"][0].as_py().values()
+    bundles = Bundles(rows, bundle_bytes, max_waves=2)
+    for k in range(order):
+        bundles.count_elsewhere(f"grams_{k}", partial(_tally, k))
+    n_tokens, n_distinct = _census(bundles)
+
+    def score(bundle: Bundle) -> pa.RecordBatch:
+        grams = _Grams(bundle, order)
+        counts = [own + grams.elsewhere(k) for k, own in enumerate(grams.counts)]
         unigrams = (counts[0] + 1) / (n_tokens + n_distinct + 1)
-        tokens = grams.ending_at[0][1:]
-        path = _Automaton(grams, counts, unigrams, smoothing).traverse(tokens)
+        path = _Automaton(grams, counts, unigrams, smoothing).traverse(grams.tokens)
         starts = grams.offsets[:-1]
-        return pa.table(
+        return pa.record_batch(
             {
-                "doc_id": bundle["doc_id"],
-                "held_out": bundle["held_out"],
+                "doc_id": bundle.docs["doc_id"],
+                "held_out": bundle.docs["held_out"],
                 "n_tokens": np.diff(grams.offsets),
-                "n_known": np.add.reduceat(counts[0][tokens] > 0, starts, dtype=np.int64),
-                "train_tokens": np.full(len(bundle), n_tokens),
-                "base_score": np.add.reduceat(np.log10(unigrams)[tokens], starts),
+                "n_known": np.add.reduceat(counts[0][grams.tokens] > 0, starts, dtype=np.int64),
+                "train_tokens": np.full(len(starts), n_tokens),
+                "base_score": np.add.reduceat(np.log10(unigrams)[grams.tokens], starts),
                 "score": np.add.reduceat(path, starts),
             }
         )
 
-    totals = Totals(bundles, tally, [_WORD_BITS] + [_GRAM_BITS] * (order - 1))
-    return bundles.revisit(
-        totals.answers().withColumn("census", totals.census(channel=0)),
+    return bundles.visit(
         score,
         f"doc_id {rows.dtypes[0][1]}, held_out boolean, n_tokens bigint, n_known bigint,"
         " train_tokens bigint, base_score double, score double",
     )
 
 
+def _tally(k: int, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
+    """The n-grams of k + 1 tokens that another bundle may have, since it has both their halves."""
+    grams = _Grams(bundle, order=k + 1)
+    slots = wave.select(grams.keys[k])
+    if k:
+        shared, (history, suffix, _) = grams.shared(k - 1), grams.parts[k]
+        slots = slots[shared[history[slots]] & shared[suffix[slots]]]
+    return {"key": grams.keys[k][slots], "slot": slots, "count": grams.counts[k][slots]}
+
+
+def _census(bundles: Bundles) -> tuple[int, int]:
+    """The number of training tokens, and of distinct ones: a token's shares add up to one."""
+
+    def shares(bundle: Bundle) -> pa.RecordBatch:
+        grams = _Grams(bundle, order=1)
+        (own,) = grams.counts
+        share = own / np.maximum(own + grams.elsewhere(0), 1)
+        return pa.record_batch({"n": [own.sum()], "share": [share.sum()]})
+
+    sums = bundles.visit(shares, "n bigint, share double").groupBy().sum().first()
+    return tuple(round(value or 0) for value in sums)
+
+
 class _Grams:
-    """The n-grams of some texts, which are laid end to end behind one more end token.
+    """The distinct n-grams of a bundle, whose ``tokens`` are its texts' words and ends.
 
-    The end of a text thus serves as the start of the next. For the n-grams of k + 1 tokens,
-    ``keys[k]`` has the distinct hashes, and ``ending_at[k]`` says which of them ends at each token,
-    or -1 where it would reach back beyond a start.
+    The end of a text also serves as the start of the next. For the n-grams of k + 1 tokens,
+    ``keys[k]`` has their hashes and ``counts[k]`` their occurrences in the texts learned from.
+    ``parts[k]`` has the numbers of all but their last token, all but their first, and their last.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, order: int):
-        words = Words.of(pc.ascii_lower(texts))
-        spellings = np.append(words.vocabulary_hashes(), mix(np.zeros(1, np.uint64)))
-        keys, ranks = np.unique(spellings, return_inverse=True)
-        tokens = ranks.astype(np.int32)[np.insert(words.ids, words.offsets, len(spellings) - 1)]
-        self.end = int(tokens[0])
-        self.offsets = offsets_of(words.lengths + 1)
-        self.keys, self.ending_at = [keys], [tokens]
-        for size in range(2, order + 1):
-            starts = ranges(self.offsets[:-1], np.maximum(words.lengths + 3 - size, 0))
-            hashes = span_hashes(self.keys[0][tokens], starts, starts + size)
-            keys, found = np.unique(hashes, return_inverse=True)
-            self.keys.append(keys)
-            self.ending_at.append(np.full(len(tokens), -1, np.int32))
-            self.ending_at[-1][starts + size - 1] = found
-
-    def tally(self, learned: np.ndarray) -> list[Tally]:
-        """How often each n-gram occurs in the texts that are ``learned`` from."""
-        counted = np.repeat(learned, np.diff(self.offsets))
-        return [
-            (keys, np.bincount(grams[1:][counted] + 1, minlength=len(keys) + 1)[1:])
-            for keys, grams in zip(self.keys, self.ending_at)
-        ]
-
-    def parts(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each of ``keys[k]``: all but its last token, all but its first, and its last."""
-        ends = np.flatnonzero(self.ending_at[k] >= 0)
-        at = np.empty(len(self.keys[k]), np.int64)
-        at[self.ending_at[k][ends]] = ends
-        return self.ending_at[k - 1][at - 1], self.ending_at[k - 1][at], self.ending_at[0][at]
+    def __init__(self, bundle: Bundle, order: int):
+        folded = pc.ascii_lower(bundle.words.vocabulary).dictionary_encode()
+        ids = folded.indices.to_numpy().astype(np.int64)[bundle.words.ids]
+        words = Words(folded.dictionary, ids, bundle.words.offsets)
+        self.end, self.offsets = len(words.vocabulary), offsets_of(words.lengths + 1)
+        tokens = np.insert(words.ids, words.offsets, self.end)
+        learned = np.append(False, np.repeat(~bundle.docs["held_out"].to_numpy(False), words.lengths + 1))
+
+        self._bundle, self.tokens, self.parts = bundle, tokens[1:], {}
+        self.keys = [np.append(words.vocabulary_hashes(), mix(np.zeros(1, np.uint64)))]
+        self.counts = [np.bincount(tokens[learned], minlength=self.end + 1)]
+        ending_at = tokens.copy()
+        for k in range(1, order):
+            ends = ranges(self.offsets[:-1] + k, np.maximum(words.lengths + 2 - k, 0))
+            numbers = pd.factorize(ending_at[ends - 1] * (self.end + 1) + tokens[ends])[0]
+            at = ends[first_places(numbers)]
+            history, _, last = self.parts[k] = ending_at[at - 1], ending_at[at], tokens[at]
+            self.keys.append(mix(self.keys[-1])[history] + self.keys[0][last])
+            self.counts.append(np.bincount(numbers[learned[ends]], minlength=len(at)))
+            ending_at[ends] = numbers
+
+    def shared(self, k: int) -> np.ndarray:
+        """Which of ``keys[k]`` another bundle has, be it only in texts that are held out."""
+        return self._bundle.shared(f"grams_{k}", len(self.keys[k]))
+
+    def elsewhere(self, k: int) -> np.ndarray:
+        """How often each of ``keys[k]`` occurs in the other bundles' texts that are learned from."""
+        return self._bundle.elsewhere(f"grams_{k}", len(self.keys[k]))
 
 
 class _Automaton:
@@ -159,7 +175,7 @@ class _Automaton:
             mass = smoothing.mass(counts[k - 1])
             whole = counts[k - 1] + mass
             failures.append((shorter_states, np.log10(mass / whole)))
-            history, suffix, token = grams.parts(k)
+            history, suffix, token = grams.parts[k]
             chances = (counts[k] + mass[history] * chances[suffix]) / whole[history]
             shorter_states = first_state[k - 1] + suffix
 

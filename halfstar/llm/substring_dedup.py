@@ -3,252 +3,153 @@
 With blocks half as long as the shortest repeat, every occurrence of a repeat contains one of its
 document's non-overlapping blocks. So only those are indexed:
 
-1. Every rolling window of a block's length probes the index. A block that is found anywhere but in
-   its own place is an anchor, and each of its occurrences is a hit.
-2. The hits of an anchor meet, with the words on either side of them, and each is extended as far as
-   another one agrees. Words are compared, so a false hit of the hashed probe has no effect.
-3. Extended hits that overlap are joined into maximal passages, which are cut out.
-
-A hit is extended by less than a block, because the next anchor takes over from there. The hits of a
-very frequent anchor would overload the task in which they meet. They are first extended to a
-repeat's full length in every possible way, and meet by those longer keys.
+1. Every rolling window of a block's length probes the index, in a join on their hashes. A block
+   that is found anywhere but in its own place is an anchor, and each of its occurrences is a hit.
+2. A hit is extended to the length of a repeat in every possible way. An extension is confirmed if
+   another has the same 128-bit digest of its words, so a false hit of the probe has no effect.
+3. Confirmed extensions that overlap are joined into maximal passages, which are cut out.
+
+Hits and extensions are counted and never paired, so a passage that a third of the corpus shares
+costs no more per occurrence than one that occurs twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
+import xxhash
 from pyspark.sql import DataFrame
 
-from halfstar.llm.arrays import list_array, offsets_of, pack, ranges, span_hashes, unpack
-from halfstar.llm.bundles import Bundles, Tally, Totals, addressed, read_totals, shard_slices
+from halfstar.llm.arrays import covered, first_places, list_array, ranges, span_hashes
+from halfstar.llm.bundles import BUNDLE_BYTES, Bundle, Bundles, Wave
 from halfstar.llm.words import Words
-
-# A key's weight counts its probes, and above this bit how often it is indexed.
-_INDEXED = 1 << 36
-MAX_ANCHOR_HITS = 1000
+from halfstar.scratch import discard, materialize
 
 
 def remove_repeated_passages(
-    docs: DataFrame,
-    min_words: int = 35,
-    bundle_bytes: int | None = None,
-    max_anchor_hits: int = MAX_ANCHOR_HITS,
+    docs: DataFrame, min_words: int = 35, bundle_bytes: int = BUNDLE_BYTES
 ) -> DataFrame:
     """Cut out every run of ``min_words`` words that also starts elsewhere, in any document.
 
     Gives one row per document: ``doc_id``, ``n_words``, ``n_removed``, the ``kept_text`` (words
     joined by one space) and the removed ``spans`` (``start`` and exclusive ``stop``, in words).
     All occurrences go, the first too, so repeated rows lose all their words. Shorter texts are
-    kept whole, and a null text gives an empty one. The other parameters only affect the cost.
+    kept whole, and a null text gives an empty one. ``bundle_bytes`` affects only the cost.
     """
-    if min(min_words, max_anchor_hits) < 1:
-        raise ValueError("min_words and max_anchor_hits must be positive")
-    bundles = Bundles(docs.select("doc_id", "text"), "text", bundle_bytes)
-    search = _Search(min_words, max_anchor_hits, bundles.count)
-    anchors = Totals(bundles, search.probe, key_bits=[32]).answers()
-    hits = bundles.revisit(
-        anchors,
-        lambda bundle, answers: search.send_hits(bundle, answers),
-        "bundle int, shard int, places binary, before binary, contexts binary, known binary",
-    )
-    repeats = bundles.group(hits, "shard").applyInArrow(
-        lambda packets: search.extend(packets), "bundle int, spans binary"
-    )
-    return bundles.revisit(
-        repeats,
-        _cut,
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    bundles = Bundles(docs.select("doc_id", "text"), bundle_bytes, max_waves=3)
+    search = _Search(min_words)
+    index = materialize(bundles.visit(search.index, "key bigint"))
+    bundles.count_elsewhere("probes", search.probes, among=index)
+    discard(index)
+    bundles.count_elsewhere("extensions", search.extensions, keys=["high", "low"])
+    return bundles.visit(
+        search.cut,
         f"doc_id {docs.select('doc_id').dtypes[0][1]}, n_words bigint, n_removed bigint,"
         " kept_text string, spans array<struct<start: bigint, stop: bigint>>",
     )
 
 
+class _Occurrences:
+    """Places in a bundle, and the ``numbers`` that those with equal words share.
+
+    The first place that has a number is its slot in the tally.
+    """
+
+    def __init__(self, places: np.ndarray, numbers: np.ndarray, **keys: np.ndarray):
+        self.places, self.numbers = places, numbers
+        self.tally = {**keys, "slot": places[first_places(numbers)], "count": np.bincount(numbers)}
+
+    def repeated(self, bundle: Bundle, name: str, eligible: np.ndarray | bool = True) -> np.ndarray:
+        """The places whose words another bundle has, or, if ``eligible``, this one has twice."""
+        shared = bundle.shared(name, len(bundle.words.ids))[self.tally["slot"]]
+        return self.places[(shared | eligible & (self.tally["count"] > 1))[self.numbers]]
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The steps that tasks run. A place is the number of a word within its bundle, `_in_order`."""
+    """The steps that tasks run. A place is the number of a word within its bundle."""
 
     min_words: int
-    max_hits: int
-    n_shards: int
 
     @property
     def block(self) -> int:
         return (self.min_words + 1) // 2
 
-    @property
-    def reach(self) -> int:
-        """The words that a block lacks of a repeat, and so the length of a hit's flanks."""
-        return self.min_words - self.block
-
-    def probe(self, docs: pa.Table) -> list[Tally]:
-        """The bundle's windows, and which of them are its blocks."""
-        words = Words.of(docs["text"])
-        _, in_text, keys, key_of = self._windows(words, words.hashes())
-        weights = np.minimum(np.bincount(key_of, minlength=len(keys)), self.max_hits + 1)
-        weights[key_of[in_text % self.block == 0]] += _INDEXED
-        return [(keys, weights)]
-
-    def send_hits(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
-        """Send hits to the shard of their anchor, and those of hot anchors to further shards."""
-        words = Words.of(_in_order(docs)["text"])
-        hashes = words.hashes()
-        places, _, keys, key_of = self._windows(words, hashes)
-        n_indexed, n_probes = np.divmod(read_totals(anchors, 0, keys), _INDEXED)
-        n_hits = np.where(n_indexed != 0, n_probes, 0)[key_of]
-        usual, hot = (n_hits > 1) & (n_hits <= self.max_hits), n_hits > self.max_hits
-
-        around_hot = self._flanked(words, places[hot]) - [0, self.min_words - 1]
-        starts = np.flatnonzero(_covered(around_hot, len(hashes)))
-        grown = np.stack([starts, starts + self.min_words], axis=1)
-        kinds = [
-            (keys[key_of[usual]], places[usual], self._flanked(words, places[usual])),
-            (span_hashes(hashes, *grown.T), starts, grown),
-        ]
-        packets = [
-            (kind * self.n_shards + shard, *content)
-            for kind, hits in enumerate(kinds)
-            for shard, *content in self._packets(words, *hits)
-        ]
-        columns = dict.fromkeys(["places", "before", "contexts", "known"], bytes)
-        return addressed(docs, packets, shard=int, **columns)
-
-    def extend(self, packets: pa.Table) -> pa.Table:
-        """Answer each packet with the repeated spans around its hits."""
-        sent = [unpack(data).astype(np.int64) for data in packets["places"].to_pylist()]
-        before = np.concatenate([unpack(data) for data in packets["before"].to_pylist()])
-        lines = b"\n".join(map(zstandard.decompress, packets["contexts"].to_pylist()))
-        contexts = Words.of(pa.array(lines.split(b"\n"), pa.binary()).view(pa.string()))
-        left, right = self._extents(contexts, before.astype(np.int64))
-
-        places = np.concatenate(sent)
-        spans = np.stack([places - left, places + self.block + right], axis=1)
-        parts = pairwise(offsets_of(np.array([len(part) for part in sent])))
-        answers = [
-            pack(np.append(spans[low:high][left[low:high] >= 0].astype(np.uint64), unpack(known)))
-            for (low, high), known in zip(parts, packets["known"].to_pylist())
-        ]
-        return pa.table({"bundle": packets["bundle"], "spans": answers})
-
-    def _windows(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each window's place in the bundle and its text, the distinct keys, and which it has."""
-        counts = np.where(words.lengths >= self.min_words, words.lengths - self.block + 1, 0)
-        places = ranges(words.offsets[:-1], counts)
-        keys = span_hashes(hashes, places, places + self.block)
-        return places, ranges(np.zeros_like(counts), counts), *np.unique(keys, return_inverse=True)
-
-    def _flanked(self, words: Words, places: np.ndarray) -> np.ndarray:
-        """The span of the block at each place with its flanks, as far as its text goes."""
-        next_text = np.searchsorted(words.offsets, places, "right")
-        starts = np.maximum(places - self.reach, words.offsets[next_text - 1])
-        stops = np.minimum(places + self.min_words, words.offsets[next_text])
-        return np.stack([starts, stops], axis=1)
-
-    def _packets(
-        self, words: Words, keys: np.ndarray, places: np.ndarray, spans: np.ndarray
-    ) -> Iterator[tuple]:
-        """A packet for each shard of the keys, with the words of the hits' spans.
-
-        Hits with the same words repeat each other. They are ``known`` spans, and sent only once.
-        """
-        if not len(keys):
-            return
-        order = np.argsort(keys)
-        places, spans = places[order], spans[order]
-        before, contexts = places - spans[:, 0], _passages(words, spans)
-        alike = pd.Index(_split(before, pd.factorize(contexts)[0]))
-        is_first, has_twin = ~alike.duplicated(), alike.duplicated(keep=False)
-        for shard, part in shard_slices(keys[order], self.n_shards):
-            sent = part.start + np.flatnonzero(is_first[part])
-            lines = zstandard.compress(b"\n".join(contexts[sent]))
-            known = pack(spans[part][has_twin[part]])
-            yield shard, pack(places[sent]), pack(before[sent]), lines, known
-
-    def _extents(self, contexts: Words, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How far to the left and right of its block each hit is in a repeat; -1 if it is in none.
-
-        Hits are split into classes of equal ones as they grow word by word, so none are paired.
-        """
-        n_hits, reach, width = len(before), self.reach, self.min_words + self.reach
-        # Beyond the end of its text, a hit has a word that no other has.
-        grid = np.repeat(len(contexts.vocabulary) + np.arange(n_hits, dtype=np.int32), width)
-        grid[ranges(np.arange(n_hits) * width + reach - before, contexts.lengths)] = contexts.ids
-        flank_left, block, flank_right = np.split(grid.reshape(-1, width).T, [reach, width - reach])
-
-        *_, anchors = _classes(np.zeros(n_hits, np.int64), block)
-        rightwards = list(_classes(anchors, flank_right))
-        left, right = np.full(n_hits, -1), np.full(n_hits, -1)
-        for n_left, leftwards in enumerate(_classes(anchors, flank_left[::-1])):
-            windows = _split(leftwards, rightwards[reach - n_left])
-            repeated = np.bincount(windows)[windows] > 1
-            left[repeated] = n_left
-            right[repeated & (right < 0)] = reach - n_left
-        return left, right
-
-
-def _in_order(docs: pa.Table) -> pa.Table:
-    """A bundle with its texts in the same order at every visit, so that places stay valid."""
-    return docs.sort_by("text")
-
-
-def _split(classes: np.ndarray, by: np.ndarray) -> np.ndarray:
-    return pd.factorize(classes << 32 | by)[0]
-
-
-def _classes(classes: np.ndarray, words: np.ndarray) -> Iterator[np.ndarray]:
-    """The classes of the hits after taking in none, one, two and so on of the rows of ``words``."""
-    yield classes
-    for next_words in words:
-        classes = _split(classes, next_words)
-        yield classes
-
-
-def _joined(words: Words, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    spellings = words.vocabulary.cast(pa.string()).take(ids)
-    return pc.binary_join(list_array(offsets, spellings), " ")
-
-
-def _passages(words: Words, spans: np.ndarray) -> np.ndarray:
-    """The bytes of each span of places, with one space between words."""
-    whole = _joined(words, words.ids, np.array([0, len(words.ids)])).cast(pa.binary())[0].as_py()
-    at = offsets_of(pc.binary_length(words.vocabulary).to_numpy()[words.ids] + 1)
-    starts, stops = at[spans].T.tolist()
-    return np.array([whole[start : stop - 1] for start, stop in zip(starts, stops)], object)
-
-
-def _covered(spans: np.ndarray, n_places: int) -> np.ndarray:
-    """Whether each place is in any of the spans."""
-    opened, closed = (np.bincount(ends, minlength=n_places + 1) for ends in spans.T)
-    return np.cumsum(opened - closed)[:-1] > 0
-
-
-def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
-    docs = _in_order(docs)
-    words = Words.of(docs["text"])
-    ends = np.concatenate([np.zeros(0, np.uint64), *map(unpack, repeats["spans"].to_pylist())])
-    removed = _covered(ends.astype(np.int64).reshape(-1, 2), len(words.ids))
-    kept_offsets = offsets_of(~removed)[words.offsets]
-
+    def index(self, bundle: Bundle) -> pa.RecordBatch:
+        """The hashes of the bundle's blocks."""
+        starts = self._window_starts(bundle.words, step=self.block)
+        hashes = span_hashes(bundle.words.hashes(), starts, starts + self.block)
+        return pa.record_batch({"key": pd.unique(hashes).view(np.int64)})
+
+    def probes(self, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
+        """The hashes of the bundle's rolling windows."""
+        return self._windows(bundle.words, bundle.words.hashes(), wave).tally
+
+    def extensions(self, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
+        """The digests of the bundle's extended hits."""
+        return self._extended_hits(bundle, wave).tally
+
+    def cut(self, bundle: Bundle) -> pa.RecordBatch:
+        """The bundle's documents without the confirmed extensions."""
+        starts = self._extended_hits(bundle, Wave()).repeated(bundle, "extensions")
+        removed = covered(starts, starts + self.min_words, len(bundle.words.ids))
+        kept = bundle.words.only(~removed)
+        return pa.record_batch(
+            {
+                "doc_id": bundle.docs["doc_id"],
+                "n_words": bundle.words.lengths,
+                "n_removed": bundle.words.lengths - kept.lengths,
+                "kept_text": kept.joined(),
+                "spans": _spans(removed, bundle.words.offsets),
+            }
+        )
+
+    def _window_starts(self, words: Words, step: int = 1) -> np.ndarray:
+        """Every ``step``-th place at which a block fits, in the texts that can hold a repeat."""
+        counts = ((words.lengths - self.block) // step + 1) * (words.lengths >= self.min_words)
+        return np.repeat(words.offsets[:-1], counts) + step * ranges(np.zeros_like(counts), counts)
+
+    def _windows(self, words: Words, hashes: np.ndarray, wave: Wave) -> _Occurrences:
+        starts = self._window_starts(words)
+        rolling = span_hashes(hashes, starts, starts + self.block)
+        chosen = wave.select(rolling)
+        numbers, keys = pd.factorize(rolling[chosen])
+        return _Occurrences(starts[chosen], numbers, key=keys)
+
+    def _hits(self, bundle: Bundle, hashes: np.ndarray) -> np.ndarray:
+        windows = self._windows(bundle.words, hashes, Wave())
+        blocks = np.searchsorted(windows.places, self._window_starts(bundle.words, self.block))
+        is_block = np.zeros(len(windows.tally["slot"]), bool)
+        is_block[windows.numbers[blocks]] = True
+        return windows.repeated(bundle, "probes", eligible=is_block)
+
+    def _extended_hits(self, bundle: Bundle, wave: Wave) -> _Occurrences:
+        words, hashes = bundle.words, bundle.words.hashes()
+        hits, starts = self._hits(bundle, hashes), words.window_starts(self.min_words)
+        leftmost = np.maximum(hits + self.block - self.min_words, 0)
+        starts = starts[covered(leftmost, hits + 1, len(hashes))[starts]]
+        starts = starts[wave.select(span_hashes(hashes, starts, starts + self.min_words))]
+
+        passages = chain.from_iterable(words.passages(starts, starts + self.min_words))
+        digests = pa.array(map(xxhash.xxh3_128_digest, passages), pa.binary()).dictionary_encode()
+        halves = np.frombuffer(b"".join(digests.dictionary.to_numpy(False)), "<i8")
+        return _Occurrences(starts, digests.indices.to_numpy(), high=halves[::2], low=halves[1::2])
+
+
+def _spans(removed: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each text, its maximal stretches of removed words."""
     # A span goes on from one word to the next if both are removed and in the same text.
     goes_on = np.append(removed, False) & np.insert(removed, 0, False)
-    goes_on[words.offsets] = False
+    goes_on[offsets] = False
     starts = np.flatnonzero(removed & ~goes_on[:-1])
     stops = np.flatnonzero(removed & ~goes_on[1:]) + 1
-    span_offsets = np.searchsorted(starts, words.offsets)
-    origins = np.repeat(words.offsets[:-1], np.diff(span_offsets))
+    span_offsets = np.searchsorted(starts, offsets)
+    origins = np.repeat(offsets[:-1], np.diff(span_offsets))
     spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "n_words": words.lengths,
-            "n_removed": words.lengths - np.diff(kept_offsets),
-            "kept_text": _joined(words, words.ids[~removed], kept_offsets),
-            "spans": list_array(span_offsets, spans),
-        }
-    )
+    return list_array(span_offsets, spans)

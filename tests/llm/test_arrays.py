@@ -35,10 +35,9 @@ def test_spans_have_equal_hashes_exactly_if_they_are_equal(symbols):
     assert len(set(hashes)) == len(set(contents)) == len(set(zip(hashes, contents)))
 
 
-def test_chunks_cover_all_texts_in_bounded_pieces(monkeypatch):
-    monkeypatch.setattr(batches, "CHUNK_BYTES", 10)
+def test_chunks_cover_all_texts_in_bounded_pieces():
     texts = pa.array(["123456", None, "123456", "1" * 50, "", "12"])
-    assert list(batches.chunks(texts)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+    assert list(batches.chunks(texts, 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
 
 
 def test_no_group_is_split_between_batches():

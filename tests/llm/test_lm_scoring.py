@@ -1,10 +1,15 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import lm_scoring
+from halfstar.llm.bundles import Bundle
 from halfstar.llm.lm_scoring import Smoothing, score_texts
+from halfstar.llm.words import Words
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_DOCUMENTS, lower_words_of, prose
 
@@ -63,6 +68,32 @@ def test_odd_tables(documents, rows):
     assert_equals_plain_model(documents(rows), rows, order=3, bundle_bytes=30_000)
 
 
+def test_bigrams_whose_hashes_begin_alike_keep_their_own_counts(documents):
+    text = " ".join(f"a{n % 2000} b{n // 2000}" for n in range(2_000_000))
+    words = Words.of(pa.array([text]))
+    grams = lm_scoring._Grams(Bundle(0, pa.record_batch({"held_out": [False]}), words, None), 2)
+    order = np.argsort(grams.keys[1])
+    alike = np.flatnonzero(np.diff(grams.keys[1][order] >> 24) == 0)[0]
+    firsts, _, lasts = (words.vocabulary.take(part[order[alike:][:2]]) for part in grams.parts[1])
+    frequent, rare = (f"{first} {last}" for first, last in zip(firsts, lasts))
+    rows = [(1, f"{frequent} " * 50), (2, rare), (4, rare)]
+    assert_equals_plain_model(documents(rows), rows, order=2, bundle_bytes=1)
+
+
+@pytest.mark.parametrize("n_partitions, bundle_bytes", [(1, 10**6), (13, 1)])
+def test_the_partitioning_changes_no_score(documents, configure, n_partitions, bundle_bytes):
+    configure("spark.sql.shuffle.partitions", n_partitions)
+    rows = [(seed, prose(seed, 40, vocabulary=12)) for seed in range(60)]
+    docs = documents(rows).repartition(n_partitions)
+    assert_equals_plain_model(docs, rows, order=3, bundle_bytes=bundle_bytes)
+
+
+def test_a_text_of_several_megabytes_is_scored_whole(documents):
+    long = prose(1, 200_000, vocabulary=50).replace("w", "a_rather_long_word_number_")
+    rows = [(1, long), (4, long[-500:])]
+    assert_equals_plain_model(documents(rows), rows, order=3)
+
+
 @pytest.mark.parametrize("history", [(), (START,), ("w0", "w1"), ("w1", "unknown")])
 def test_probabilities_add_up_to_one(history):
     model = PlainModel([prose(seed, 30, vocabulary=8) for seed in range(10)], order=3)

@@ -1,12 +1,16 @@
-"""Operators that visit their bundles several times, under conditions that only a cluster brings."""
+"""Operators that take several steps, under conditions that only a cluster brings."""
 
-from itertools import count
+from contextlib import nullcontext
+from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.lm_scoring import score_texts
+from halfstar.llm.manifest import Layout, build_manifest
 from halfstar.llm.near_dedup import mark_near_copies
+from halfstar.llm.simhash import mark_close_copies
 from halfstar.llm.substring_dedup import remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_DOCUMENTS, edited, prose
@@ -26,6 +30,16 @@ def grouped(docs):
     return mark_near_copies(docs).drop("key")
 
 
+def fingerprinted(docs):
+    return mark_close_copies(docs).drop("key")
+
+
+def audited(docs):
+    docs = docs.withColumn("source", F.col("doc_id") % 3)
+    manifest = build_manifest(docs, Layout(fields=("doc_id", "text"), tile_levels=2))
+    return manifest.audit(docs).drop("proof")
+
+
 @pytest.fixture(scope="module")
 def docs(documents):
     quoting = [(n, f"{prose(n, 10 + n)} {prose(1000 + n % 20, 40)}") for n in range(60)]
@@ -33,29 +47,39 @@ def docs(documents):
     return documents([*ODD_DOCUMENTS, *quoting, *near_copies])
 
 
-@pytest.mark.parametrize("operator", [cut, scored, grouped])
-def test_rows_may_come_in_another_order_at_each_read_of_a_shuffle(docs, monkeypatch, operator):
-    expected = operator(docs).collect()
-    deal, seeds = type(docs).repartitionById, count()
+@pytest.fixture(scope="module")
+def undisturbed(docs):
+    return cache(lambda operator: operator(docs).collect())
 
-    def deal_unordered(rows, n_partitions, number):
-        return deal(rows, n_partitions, number).sortWithinPartitions(number, F.rand(next(seeds)))
 
-    monkeypatch.setattr(type(docs), "repartitionById", deal_unordered)
-    assert_same_rows(operator(docs), expected)
-    assert next(seeds) > 1
+@pytest.mark.parametrize("operator", [cut, scored, grouped, fingerprinted, audited])
+def test_rows_may_come_in_another_order_at_each_read(docs, undisturbed, operator):
+    def reorder(batches):
+        return (batch.take(np.random.default_rng().permutation(len(batch))) for batch in batches)
 
+    rows = docs.select("doc_id", "text")
+    assert_same_rows(operator(rows.mapInArrow(reorder, rows.schema)), undisturbed(operator))
 
-@pytest.mark.parametrize("operator", [cut, scored])
-def test_recomputed_shuffle_files_fit_those_that_survived(spark, docs, operator):
-    result = operator(docs)
-    expected = result.collect()
 
+@pytest.mark.parametrize("operator", [cut, scored, audited])
+def test_shuffle_files_may_be_lost_while_a_step_runs(spark, docs, undisturbed, monkeypatch, operator):
+    expected, n_lost = undisturbed(operator), 0
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     outputs, holder = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-    shuffles = outputs.shuffleStatuses().valuesIterator()
-    while shuffles.hasNext():
-        shuffle = shuffles.next()
-        shuffle.removeMapOutput(0, holder)
-        assert not shuffle.findMissingPartitions().isEmpty()
-    assert_same_rows(result, expected)
+    write = type(docs).write.fget
+
+    def write_after_a_loss(rows):
+        """Compute the rows, lose a map output of each new shuffle, and store what is recomputed."""
+        nonlocal n_lost
+        first = spark._jsc.sc().newShuffleId()
+        rows.toArrow()
+        for number in range(first, spark._jsc.sc().newShuffleId()):
+            if (shuffle := outputs.shuffleStatuses().get(number)).isDefined():
+                shuffle.get().removeMapOutput(0, holder)
+                n_lost += 1
+        return write(spark.createDataFrame(rows.toArrow(), rows.schema))
+
+    monkeypatch.setattr("halfstar.llm.bundles.freeing_shuffles", nullcontext)
+    monkeypatch.setattr(type(docs), "write", property(write_after_a_loss))
+    assert_same_rows(operator(docs), expected)
+    assert n_lost

@@ -1,13 +1,14 @@
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from halfstar.llm import substring_dedup
-from halfstar.llm.arrays import pack, unpack
+from halfstar.llm.bundles import Bundle, Wave
 from halfstar.llm.substring_dedup import remove_repeated_passages
-from tests.compare import executed_plan
+from halfstar.llm.words import Words
 from tests.llm.texts import ODD_DOCUMENTS, prose, words_of
 
 
@@ -39,22 +40,29 @@ def test_a_passage_goes_at_every_alignment_and_one_word_less_stays(documents):
     assert Counter(row[2] for row in result) == {0: 38, 35: 38}
 
 
-@pytest.mark.parametrize("size, max_hits", [(1, 1000), (2, 20), (9, 1000), (12, 15), (12, 1)])
-def test_texts_of_few_different_words_equal_brute_force(documents, size, max_hits):
+@pytest.mark.parametrize("size, bundle_bytes", [(1, 700), (2, 700), (9, 700), (12, 700), (12, 1)])
+def test_texts_of_few_different_words_equal_brute_force(documents, size, bundle_bytes):
     vocabulary = {1: 3000, 2: 60}.get(size, 2)
     rows = [(seed, prose(seed, seed, vocabulary)) for seed in range(50)]
-    result = cut(documents(rows), size, bundle_bytes=700, max_anchor_hits=max_hits)
+    result = cut(documents(rows), size, bundle_bytes=bundle_bytes)
     assert result == Counter(brute_force(rows, size))
 
 
-def test_the_hits_of_a_hot_anchor_are_spread_over_the_shards():
+def test_a_hot_anchor_is_one_row_for_a_bundle():
     texts = [f"{prose(2 * i + 1, 18)} {prose(0, 18)} {prose(2 * i + 2, 18)}" for i in range(300)]
-    bundle = pa.table({"text": texts, "bundle": [0] * len(texts)})
-    search = substring_dedup._Search(min_words=35, max_hits=100, n_shards=10)
-    ((_, weights),) = search.probe(bundle)
-    anchors = pa.table({"channel": [0], "shard": [0], "totals": [pack(weights)]})
-    loads = [len(unpack(sent.as_py())) for sent in search.send_hits(bundle, anchors)["places"]]
-    assert sum(loads) >= 18 * len(texts) and max(loads) < sum(loads) / 5
+    bundle = Bundle(0, docs=None, words=Words.of(pa.array(texts)), answers=None)
+    waves = [substring_dedup._Search(35).probes(bundle, Wave(number, 3)) for number in range(3)]
+    keys, counts = (np.concatenate([wave[name] for wave in waves]) for name in ("key", "count"))
+    assert len(set(keys)) == len(keys) and counts.max() == 300 and counts.sum() == 37 * 300
+
+
+def test_a_text_of_several_megabytes_is_searched_to_its_end(documents):
+    words = words_of(prose(1, 1_000_000))
+    rows = [(1, " ".join(words + words[500:540])), (2, " ".join(["x", *words[-35:]]))]
+    kept = " ".join(words[:500] + words[540:-35])
+    spans = (500, 540), (999_965, 1_000_040)
+    expected = [(1, 1_000_040, 115, kept, spans), (2, 36, 35, "x", ((1, 36),))]
+    assert cut(documents(rows), 35) == Counter(expected)
 
 
 def test_odd_rows_periodic_texts_and_a_hot_passage(documents):
@@ -66,7 +74,7 @@ def test_odd_rows_periodic_texts_and_a_hot_passage(documents):
         (2, "do " * 36),
         (3, f"{prose(2, 20)} " * 3),
     ]
-    result = cut(documents(rows), 35, bundle_bytes=40_000, max_anchor_hits=100)
+    result = cut(documents(rows), 35, bundle_bytes=40_000)
     assert result == Counter(brute_force(rows, 35))
 
 
@@ -75,7 +83,14 @@ def test_nothing_to_cut(documents, rows):
     assert cut(documents(rows), 35) == Counter(brute_force(rows, 35))
 
 
-def test_the_texts_are_shuffled_once(spark, sample_dir):
-    result = remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet"))
-    result.collect()
-    assert executed_plan(result).count("ReusedExchange") == 2
+def test_the_texts_are_read_once(spark, documents):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(ODD_DOCUMENTS).select("doc_id", "text")
+    cut(docs.mapInArrow(counting, docs.schema), 35)
+    assert n_read.value == len(ODD_DOCUMENTS)
