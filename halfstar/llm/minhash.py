@@ -13,7 +13,15 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import distinct, mix, offsets_of, ranges, span_hashes, starts_run
+from halfstar.llm.arrays import (
+    distinct,
+    list_array,
+    mix,
+    offsets_of,
+    ranges,
+    span_hashes,
+    starts_run,
+)
 from halfstar.llm.words import Words
 
 SKETCH_TYPE = "n_shingles bigint, digest binary, signature array<int>, short_signature binary"
