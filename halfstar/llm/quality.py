@@ -1,61 +1,37 @@
 """Selecting documents by importance resampling (Xie and others, 2023).
 
-The target text and the raw corpus each get a generative model: a bag of hashed unigrams and
-bigrams. A document's importance weight is its probability under the first over that under the
-second. Adding Gumbel noise to the log weights and taking the top k then samples k documents without
+The target, which is the texts labelled as good, and the raw corpus each get a generative model: a
+bag of hashed unigrams and bigrams, to which every n-gram of every distinct text adds one. A
+document's importance weight is its probability under the first model over that under the second.
+Adding Gumbel noise to the log weights and taking the top k then samples k documents without
 replacement, in proportion to their weights.
 
-The target is the documents labelled as good. Those labelled as toxic are a second target, to stay
-away from: a document that resembles them takes no part in the sampling. They are compared with the
-texts labelled as harmless, because any share of the raw corpus may be toxic itself. A text counts
-once in every model, however many copies it has. Copies that are labelled as toxic still speak
-against each other: a text is suspect, too, if most of its bigrams are typical of toxic documents.
+The target is the smaller corpus, so it is smoothed towards the raw model. For a bucket with t target
+n-grams, where the raw model expects e,
 
-Each model is kept under two independent hashes. An n-gram is only as toxic as the milder of its two
-buckets, so a harmless word isn't blamed for sharing one bucket with an insult.
+    P_target(bucket) is proportional to P_raw(bucket) * (t + prior) / (e + prior).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED
-from halfstar.llm.arrays import span_hashes, starts_run
 from halfstar.llm.batches import count_over_texts, per_text
-from halfstar.llm.rows import MAX_BROADCAST_KEYS, filter_by_keys, row_key
-from halfstar.llm.words import PUNCTUATION, Words
+from halfstar.llm.hashed_grams import HashedGrams
+from halfstar.llm.labelled import MAX_LABELS, distinct_texts, rejection_cut, with_labels
+from halfstar.llm.rows import filter_by_keys, row_key
+from halfstar.llm.toxicity import ToxicityScreen, is_toxic
 from halfstar.operators.ranking import order_statistics
 from halfstar.scratch import materialize
 
-MAX_LABELS = 200_000
-# Unigrams fill the first half of the buckets, and bigrams the second.
-_BUCKET_BITS = 20
-_N_BUCKETS = 1 << _BUCKET_BITS
-_N_HASHES = 2
-# Stands for a word that repeats the one before it, which no bag of plain n-grams would notice.
-_DITTO = "〃"
-# A target departs from the raw model only in buckets that differ by this many standard errors, by
-# this factor, and by this much probability. Elsewhere the ratio would be sampling noise.
-_LEAST_ERRORS, _LEAST_FACTOR, _LEAST_PROBABILITY = 4.0, 3.0, 1e-5
-# About this share of n-grams are insults, which toxic texts use this many times as often as others.
-_INSULT_SHARE, _INSULT_FACTOR = 1e-3, 100
-# One document adds at most this to a bucket, so that a few very long ones can't sway a model.
-_SATURATION = 64
-# Near copies each count for a part of a text, in units of which a whole text has this many.
-_WHOLE_TEXT = 1 << 20
-# A text is taken to have this many more harmless n-grams, so that one can't condemn a short text.
-_NEUTRAL_GRAMS = 200
-# Rejecting a clean document is as bad as keeping this many others.
-_FALSE_ALARM_COST = 3
-_MEASURES = ["log_weight", "toxicity", "toxicity_if_unseen"]
+BUCKET_BITS = 18
+PRIOR_COUNT = 50
 
 
 def judge_quality(
@@ -68,31 +44,32 @@ def judge_quality(
     """One row per document: ``doc_id``, ``log_weight``, ``toxic`` and whether it is ``selected``.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0, 1 or null for unknown; of
-    contradicting labels the worse holds. The targets are fitted on at most ``max_labels`` labelled
-    ids, and the raw model on all distinct texts. By default ``k`` is the number of documents whose
-    weight is above the cut that best separates the labelled good from the labelled bad, so without
-    bad examples nothing is rejected.
+    contradicting labels the worse holds. The target is fitted on at most ``max_labels`` labelled
+    ids, and the raw model on all distinct texts. Documents that the `ToxicityScreen` flags take no
+    part in the draw. By default ``k`` estimates how many of the others are good: those above the
+    weight that best separates the labelled good from the labelled bad. So without bad examples
+    nothing is rejected.
 
     A text without words has log weight 0, as have all if there are no labels. Rows equal in id and
     text draw the same noise and are selected together, even beyond ``k``. ``key`` is the `row_key`.
     """
-    sample = F.broadcast(_label_sample(labels, max_labels, seed))
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    ratios = _Ratios(_distinct_texts(labelled))
-    measures = ", ".join(f"{name} double" for name in _MEASURES)
-    weights = per_text(ratios.weigh, measures).alias("weights")
-    weighed = labelled.select("doc_id", row_key().alias("key"), "is_good", "is_toxic", weights)
-    weighed = materialize(weighed.select("*", "weights.*").drop("weights"))
+    labelled = with_labels(docs, labels, max_labels, seed)
+    ratios, screen = fit_log_ratios(distinct_texts(labelled)), ToxicityScreen(labelled)
 
-    toxicity, weight = F.col("toxicity"), F.col("log_weight")
-    # A harmless text's label has cleared its own n-grams, which would hide false alarms.
-    evidence = F.when(F.col("is_toxic"), toxicity).otherwise(F.col("toxicity_if_unseen"))
-    is_toxic = toxicity > _rejection_cut(weighed, evidence, bad=F.col("is_toxic"))
-    judged = weighed.withColumns({"toxic": is_toxic, "priority": weight + _gumbel_noise(seed)})
+    def measure(texts: pa.Array) -> pa.Array:
+        grams = HashedGrams(texts)
+        log_weights = grams.sum_by_text(ratios[grams.buckets(BUCKET_BITS)])
+        return pa.record_batch({"log_weight": log_weights, **screen.measure(grams)}).to_struct_array()
+
+    measures = per_text(measure, "log_weight double, toxicity double, toxicity_if_unseen double")
+    weighed = labelled.withColumns({"key": row_key(), "measures": measures})
+    weighed = materialize(weighed.select("doc_id", "key", "is_good", "is_toxic", "measures.*"))
+
+    weight = F.col("log_weight")
+    judged = weighed.withColumns({"toxic": is_toxic(weighed), "priority": weight + _gumbel_noise(seed)})
     eligible = judged.where("NOT toxic")
     if k is None:
-        least_weight = -_rejection_cut(weighed, -weight, bad=~F.col("is_good"))
-        k = eligible.where(weight >= least_weight).count()
+        k = eligible.where(weight >= -rejection_cut(weighed, -weight, ~F.col("is_good"))).count()
     selected = ~F.col("toxic") & (F.col("priority") >= _kth_priority(eligible, k))
     return judged.select("doc_id", "key", "log_weight", "toxic", selected.alias("selected"))
 
@@ -102,180 +79,21 @@ def keep_quality(docs: DataFrame, labels: DataFrame, k: int | None = None) -> Da
     return filter_by_keys(docs, judge_quality(docs, labels, k).where("NOT selected"), "left_anti")
 
 
-class _Ratios:
-    """Both targets' log ratios, fitted on `_distinct_texts`, with a row for each hash."""
-
-    def __init__(self, texts: DataFrame):
-        counts = count_over_texts(texts, _count_grams, (_N_HASHES, 6, _N_BUCKETS))
-        raw, good, toxic, squares, toxic_texts, harmless_texts = counts.swapaxes(0, 1)
-        self._good = np.stack(list(map(_log_ratios, good, raw, squares)))
-        self._votes = np.zeros((_N_HASHES, _N_BUCKETS), np.float32)
-        if toxic_texts.any() and harmless_texts.any():
-            families = _count_families(texts.where("is_toxic"), toxic_texts, harmless_texts)
-            self._toxic = _toxic_ratios(families, harmless_texts)
-            self._if_unseen = _toxic_ratios(families, harmless_texts, left_out=1)
-            votes = 2 * np.tanh(_toxic_ratios(toxic_texts, harmless_texts)) - 1
-            self._votes[:, _N_BUCKETS // 2 :] = votes[:, _N_BUCKETS // 2 :]
-        else:
-            tables = zip(toxic, raw, squares)
-            self._toxic = np.stack([_log_ratios(*table, excess_only=True) for table in tables])
-            self._toxic -= self._toxic.min(axis=1, keepdims=True)
-            self._if_unseen = self._toxic
-
-    def weigh(self, texts: pa.Array) -> pa.Array:
-        """Each text's log weight, and by how much its average n-gram points to the toxic target.
-
-        The last of the `_MEASURES` is what a harmless text's toxicity would be without its label.
-        """
-        owners, buckets = _features(texts)
-
-        def total(table: np.ndarray, combine: Callable = np.min) -> np.ndarray:
-            values = combine(np.take_along_axis(table, buckets, axis=1), axis=0)
-            return np.bincount(owners, values, len(texts)).astype(float)
-
-        log_weights, majority = total(self._good, np.mean), np.maximum(total(self._votes), 0)
-        n_grams = np.bincount(owners, minlength=len(texts)) + _NEUTRAL_GRAMS
-        excesses = (total(table) + majority for table in (self._toxic, self._if_unseen))
-        toxicities = [excess / n_grams for excess in excesses]
-        return pa.StructArray.from_arrays([log_weights, *toxicities], _MEASURES)
-
-
-def _label_sample(labels: DataFrame, size: int, seed: int) -> DataFrame:
-    """``is_good`` and ``is_toxic`` for at most ``size`` ids, chosen by their hash."""
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(labels.count(), 1)))
-    drawn = labels.where(F.col("doc_id").isNotNull() & (draw < size)).groupBy("doc_id")
-    classes = drawn.agg(*map(F.expr, ["min(quality) = 1 is_good", "max(toxic) = 1 is_toxic"]))
-    return materialize(classes.orderBy(draw, "doc_id").limit(size))
-
-
-def _distinct_texts(labelled: DataFrame) -> DataFrame:
-    """Each text once, with the worst labels of its copies, of which ``n_toxic`` are toxic.
-
-    If the repeated texts are few enough to broadcast their hashes, the others aren't shuffled.
-    """
-    labelled = labelled.withColumn("n_toxic", F.expr("if(is_toxic, 1L, 0L)")).drop("doc_id")
-    merges = {"is_good": F.min, "is_toxic": F.max, "n_toxic": F.sum}
-    worst = [merge(name).alias(name) for name, merge in merges.items()]
-    tagged = labelled.withColumn("tag", F.xxhash64("text"))
-    repeated = materialize(tagged.groupBy("tag").count().where("count > 1").select("tag"))
-    if repeated.count() > MAX_BROADCAST_KEYS:
-        return labelled.groupBy("text").agg(*worst)
-    copies, single = (tagged.join(F.broadcast(repeated), "tag", how) for how in ("semi", "anti"))
-    return copies.groupBy("text").agg(*worst).unionByName(single.drop("tag"))
-
-
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and a column of buckets for each n-gram of lower-case words and of punctuation."""
-    words = Words.of(texts)
-    spellings = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), PUNCTUATION, r" \0 ")
-    spellings = pa.concat_arrays([spellings, pa.array([_DITTO], spellings.type)])
-    ids = np.where(starts_run(words.ids, words.owners()), words.ids, len(spellings) - 1)
-    tokens = Words(spellings, ids, words.offsets).respelled(spellings)
-
-    hashes, owners, pairs = tokens.hashes(), tokens.owners(), tokens.window_starts(2)
-    grams, bits = np.append(hashes, span_hashes(hashes, pairs, pairs + 2)), _BUCKET_BITS - 1
-    buckets = np.stack([(grams << row * bits) >> (64 - bits) for row in range(_N_HASHES)])
-    buckets[:, len(hashes) :] += _N_BUCKETS // 2
-    return np.append(owners, owners[pairs]), buckets.view(np.int64)
-
-
-def _uses(gram_owners: np.ndarray, hashing: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each pair of a text and a bucket that it fills, and how much it adds there."""
-    filled, uses = np.unique(hashing << 32 | gram_owners, return_counts=True)
-    return filled & 0xFFFFFFFF, filled >> 32, np.minimum(uses, _SATURATION)
+def fit_log_ratios(texts: DataFrame) -> np.ndarray:
+    """For each bucket, the log of its probability in the ``is_good`` texts over that in all."""
 
+    def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        grams, good = HashedGrams(batch["text"]), batch["is_good"].fill_null(False).to_numpy(False)
+        buckets = grams.buckets(BUCKET_BITS)
+        np.add.at(counts[0], buckets, 1)
+        np.add.at(counts[1], buckets[good[grams.owners]], 1)
 
-def _count_grams(counts: np.ndarray, docs: pa.RecordBatch) -> None:
-    """Add each bucket's count in all, the good and the toxic documents, and its squared count.
-
-    The last two rows say in how many toxic documents, copies too, and harmless texts it occurs.
-    """
-    gram_owners, hashings = _features(docs["text"])
-    flags = (docs["is_good"], docs["is_toxic"], pc.invert(docs["is_toxic"]))
-    good, toxic, harmless = (flag.fill_null(False).to_numpy(False) for flag in flags)
-    for table, hashing in zip(counts, hashings):
-        owners, buckets, uses = _uses(gram_owners, hashing)
-        by_use = [uses, uses * good[owners], uses * toxic[owners], uses**2]
-        by_document = [docs["n_toxic"].to_numpy()[owners], harmless.astype(np.int64)[owners]]
-        for row, added in zip(table, by_use + by_document):
-            np.add.at(row, buckets, added)
-
-
-def _count_families(texts: DataFrame, toxic: np.ndarray, harmless: np.ndarray) -> np.ndarray:
-    """In how many of the toxic ``texts`` each bucket occurs, if near copies count as one.
-
-    Otherwise all words of a large family would pass for insults. A text's family is as large as the
-    number of toxic texts that have its median bigram, beyond what the harmless ones suggest.
-    """
-    surpluses = (toxic - harmless * (toxic.sum() / harmless.sum())).astype(np.float32)
-
-    def add(counts: np.ndarray, docs: pa.RecordBatch) -> None:
-        gram_owners, hashings = _features(docs["text"])
-        copies = docs["n_toxic"].to_numpy()
-        for row, hashing, surplus in zip(counts, hashings, surpluses):
-            owners, buckets, _ = _uses(gram_owners, hashing)
-            pairs = buckets >= _N_BUCKETS // 2
-            medians = pd.Series(surplus[buckets[pairs]]).groupby(owners[pairs]).median()
-            sizes = np.maximum(medians.reindex(range(len(docs)), fill_value=0).to_numpy(), copies)
-            np.add.at(row, buckets, np.ceil(_WHOLE_TEXT * copies / sizes).astype(np.int64)[owners])
-
-    return count_over_texts(texts, add, (_N_HASHES, _N_BUCKETS)) / _WHOLE_TEXT
-
-
-def _toxic_ratios(toxic: np.ndarray, harmless: np.ndarray, left_out: int = 0) -> np.ndarray:
-    """For each bucket, the log of how much more often toxic texts have it than harmless ones.
-
-    It is multiplied by the chance that the bucket holds an insult, given its counts. So an insult
-    of a small language has some weight from its first use on, and more with each further one.
-    """
-    odds = toxic.sum() / harmless.sum()
-    harmless = np.maximum(harmless - left_out, 0)
-    ratios = np.maximum(np.log((toxic + 0.5) / (harmless * odds + 0.5)), 0)
-    per_use = math.log((1 + _INSULT_FACTOR * odds) / (1 + odds))
-    support = toxic * math.log(_INSULT_FACTOR) - (toxic + harmless) * per_use
-    chance = np.exp(-np.logaddexp(0, -support - math.log(_INSULT_SHARE)))
-    return (chance * ratios).astype(np.float32)
-
-
-def _log_ratios(
-    target: np.ndarray, raw: np.ndarray, squares: np.ndarray, excess_only: bool = False
-) -> np.ndarray:
-    """For each bucket, the log of its probability in the target over that in the raw text.
-
-    The buckets that don't clearly differ, or with ``excess_only`` aren't clearly more frequent in
-    the target, are pooled. They share the probability that the others leave.
-    """
+    raw, target = count_over_texts(texts, add, (2, 1 << BUCKET_BITS))
     if not target.any():
-        return np.zeros(_N_BUCKETS, np.float32)
-    share = target.sum() / raw.sum()
-    expected = raw * share
-    ratios = np.log((target + 0.5) / (expected + 0.5))
-    # N-grams come in clumps. The root of the number of clumps has a standard error of one half.
-    clump = np.maximum(squares, 1) / np.maximum(raw, 1)
-    differs = 2 * np.abs(np.sqrt(target / clump) - np.sqrt(expected / clump)) >= _LEAST_ERRORS
-    if excess_only:
-        # The factor holds against the rest of the raw text, of which the target is a part.
-        differs &= ratios >= math.log(_LEAST_FACTOR / (1 + (_LEAST_FACTOR - 1) * share))
-    else:
-        differs &= np.abs(ratios) >= math.log(_LEAST_FACTOR)
-    differs &= np.abs(target - expected) >= _LEAST_PROBABILITY * target.sum()
-    left_over = [counts[~differs].sum() + 0.5 for counts in (target, expected)]
-    return np.where(differs, ratios, math.log(left_over[0] / left_over[1])).astype(np.float32)
-
-
-def _rejection_cut(weighed: DataFrame, evidence: Column, bad: Column) -> float:
-    """The positive ``evidence`` above which rejecting does the labelled texts the most good."""
-    suspects = weighed.where(bad.isNotNull() & (evidence > 0)).groupBy("doc_id", bad.alias("bad"))
-    worst = suspects.agg(F.max(F.struct(evidence.alias("evidence"), "key.tag")).alias("text"))
-    texts = worst.groupBy("text").agg(F.max("bad").alias("bad"))
-    sample = texts.select("text.evidence", "bad").toArrow()
-    values, places = np.unique(sample["evidence"].to_numpy(), return_inverse=True)
-    gains = np.bincount(places, np.where(sample["bad"].to_numpy(), 1, -_FALSE_ALARM_COST))
-    gains_from = np.cumsum(gains[::-1])[::-1]
-    if not (gains_from > 0).any():
-        return math.inf
-    lowest = int(np.argmax(gains_from))
-    return float(np.append(0.0, values)[lowest : lowest + 2].mean())
+        return np.zeros(len(raw))
+    raw_model = raw / raw.sum()
+    factors = (target + PRIOR_COUNT) / (raw_model * target.sum() + PRIOR_COUNT)
+    return np.log(factors / (raw_model @ factors))
 
 
 def _gumbel_noise(seed: int) -> Column:

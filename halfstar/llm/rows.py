@@ -50,21 +50,33 @@ def elect(rows: DataFrame, group: str) -> DataFrame:
     return elected.select(*rows.columns, "keep_id", "group_size", kept).drop("row")
 
 
+def fit_a_broadcast(keys: DataFrame) -> bool:
+    """Whether a table of keys has at most `MAX_BROADCAST_KEYS` rows."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def filter_by_keys(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """The documents whose `row_key` is (``left_semi``) or isn't (``left_anti``) a listed ``key``.
 
-    Up to `MAX_BROADCAST_KEYS` keys are broadcast, which spares the texts a shuffle.
+    Keys that `fit_a_broadcast` spare the texts a shuffle.
     """
     listed = unused_name(docs, "key")
     keys = decisions.select(F.col("key").alias(listed))
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    if fit_a_broadcast(keys):
         keys = F.broadcast(keys)
     return docs.join(keys, row_key() == F.col(listed), how)
 
 
 def elected_documents(docs: DataFrame, elected: DataFrame) -> DataFrame:
-    """The documents that `elect` kept. Of rows equal in both id and text, any one is returned."""
+    """The documents that `elect` kept. Of rows equal in both id and text, any one is returned.
+
+    The losers are filtered out, and only the winners that have such twins are deduplicated.
+    """
+    by_key = elected.groupBy("key").agg(F.expr("any(kept) AS won"), F.expr("any(NOT kept) AS lost"))
+    losers = materialize(by_key.where("lost"))
+    single, twins = filter_by_keys(docs, losers, "left_anti"), losers.where("won")
+    if twins.isEmpty():
+        return single
     key = unused_name(docs, "key")
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
-    winners = elected.where("kept").select(F.col("key").alias(key))
-    return once.join(winners, key, "left_semi").drop(key)
+    repeated = filter_by_keys(docs, twins, "left_semi").withColumn(key, row_key())
+    return single.union(repeated.dropDuplicates([key]).drop(key))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import struct
 from itertools import groupby
 
 import numpy as np
@@ -15,6 +16,20 @@ def sha256(*parts: str) -> str:
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
 
+def spark_hash(formats: str, *values) -> int:
+    """Spark's ``xxhash64``, unsigned, of values in these `struct` formats; ``s`` is a string."""
+    state = 42
+    for code, value in zip(formats, values, strict=True):
+        if value is not None:
+            data = value.encode() if code == "s" else struct.pack(f"<{code}", value)
+            state = xxhash.xxh64_intdigest(data, state)
+    return state
+
+
+def uniform(formats: str, *values) -> float:
+    return ((spark_hash(formats, *values) >> 12) + 0.5) / 2**52
+
+
 def leaf_digest(fields) -> str:
     return sha256(*("-" if x is None else f"{len(str(x).encode())}:{x}" for x in fields))
 
