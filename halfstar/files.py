@@ -36,14 +36,9 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was created by another writer")
 
-    def change_suffixes(self, old: str, new: str) -> None:
-        """Rename the folder's non-empty files that end in ``old``, so that they end in ``new``."""
-        for status in self._fs.listStatus(self._path):
-            name = status.getPath().getName()
-            if name.endswith(old) and status.getLen():
-                renamed = self._hadoop.Path(self._path, name.removesuffix(old) + new)
-                if not self._fs.rename(status.getPath(), renamed):
-                    raise OSError(f"{status.getPath().toString()} could not be renamed")
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same to every machine and library."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
