@@ -2,26 +2,39 @@
 
 Records are too short to compress well one by one. A dictionary, trained on some of the records and
 embedded in every archive, supplies the headers and the markup that they have in common.
+
+Tasks write their archives under their final names, and Spark stores an index of them. One manifest
+then publishes the index, so readers get all archives of a run or none, and never the files that a
+failed attempt has left::
+
+    <folder>/archives/<run>/*.warc.zst
+    <folder>/index/v000001-<id>/part-*.parquet
+    <folder>/_versions/000001.json
+
+Spark's own writers can't choose a file's suffix, so tasks reach the folder through Arrow: it may be
+on HDFS, S3, Google Cloud Storage, Azure or a shared mount.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+import re
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.files import SharedPath
 from halfstar.llm.warc_format import (
-    EMPTY_FRAME,
     Compressor,
     message,
     parse_message,
@@ -31,13 +44,15 @@ from halfstar.llm.warc_format import (
 )
 from halfstar.operators.lookup import lookup
 from halfstar.scratch import discard, materialize
+from halfstar.sources.store import Store
 
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 32 << 20
 _DICTIONARY_BYTES = 110 << 10
 # The trainer sees at most this much of a page, and needs some records to work with.
 _SAMPLE_PAGE_BYTES, _LEAST_SAMPLES = 32 << 10, 8
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES, _TASK_BYTES = 8 << 20, 128 << 20
+_INDEX_SCHEMA = "archive string, n_bytes bigint, sha256 string"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_SCHEMA = pa.schema(
     {
@@ -62,7 +77,7 @@ def write_archives(
     archive_bytes: int = ARCHIVE_BYTES,
     level: int = 3,
 ) -> None:
-    """Write a record for each row of ``page_id``, ``url`` and ``html`` to archives in a new folder.
+    """Write a record for each row of ``page_id``, ``url`` and ``html``, and publish the archives.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others are revisits of it. A null id is the smallest, and rows that tie for the
@@ -71,39 +86,77 @@ def write_archives(
 
     The dictionary is trained on at most ``sample_records`` records. A handful of pages is written
     without one, and an empty table gives no archive. An archive is closed at ``archive_bytes``.
+    Writing to the same folder again, also after a stop, publishes a new version.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     date = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     dictionary = _train_dictionary(rows, sample_records, date, level)
+    store = Store(pages.sparkSession, folder)
+    part = store.new_part("archives")
+    uri = SharedPath(store.spark, f"{store.root}/{part}").uri()
 
-    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = Compressor(dictionary, level)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor, (files, directory) = Compressor(dictionary, level), _file_system(uri)
+        files.create_dir(directory)
         records = (_page_record(date, **page) for batch in batches for page in batch.to_pylist())
         frames = map(compressor.frame, records)
         for first in frames:
-            content = bytearray(compressor.leading_frame + first)
+            name, content = uuid.uuid4().hex + SUFFIX, bytearray(compressor.leading_frame + first)
             while len(content) < archive_bytes and (frame := next(frames, None)):
                 content += frame
-            yield pa.record_batch({"content": pa.array([content], pa.binary())})
+            with files.open_output_stream(f"{directory}/{name}", compression=None) as archive:
+                archive.write(content)
+            digest = hashlib.sha256(content).hexdigest()
+            yield pa.record_batch({"archive": [name], "n_bytes": [len(content)], "sha256": [digest]})
 
     # Payloads are compared by SHA-256, because different ones with the same SHA-1 can be made.
     hashed = rows.withColumn("sha256", F.sha2("payload", 256))
     originals = materialize(_originals(hashed.where(F.length("payload") >= min_revisit_bytes)))
     referring = lookup(hashed, originals, "sha256").drop("sha256")
-    _write_files(referring.mapInArrow(archives, "content binary"), folder)
+    store.publish({"index": referring.mapInArrow(write, _INDEX_SCHEMA)}, notes={"archives": part})
     discard(originals)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per response or revisit record in the folder's archives.
+    """One row per response or revisit record in the archives last published in a folder.
 
     Gives the ``archive`` and the record's ``offset`` in it, ``record_type``, ``page_id``, ``url``,
     the page that a revisit ``refers_to``, the declared ``payload_bytes`` and ``payload_digest``,
-    and the ``payload``, which is null for a revisit. A damaged archive fails the job.
+    and the ``payload``, which is null for a revisit. A folder without a published version is an
+    error, and a missing or damaged archive fails the job.
     """
+    version = Store(spark, folder).current()
+    uri, index = SharedPath(spark, version.locate("archives")).uri(), version.read("index")
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        files, directory = _file_system(uri)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with files.open_input_file(f"{directory}/{entry['archive']}") as archive:
+                content = archive.read()
+            if hashlib.sha256(content).hexdigest() != entry["sha256"]:
+                raise ValueError(f"{entry['archive']} has changed since it was published")
+            yield f"{uri}/{entry['archive']}", content
+
+    (n_bytes,) = index.agg(F.zeroifnull(F.sum("n_bytes"))).first()
+    spread = index.repartition(max(math.ceil(n_bytes / _TASK_BYTES), spark.sparkContext.defaultParallelism))
+    return spread.mapInArrow(lambda batches: _read(load(batches)), from_arrow_schema(_RECORD_SCHEMA))
+
+
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_archives`, for a plain folder of archives that has no index."""
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            yield from ((path.as_py(), content.as_py()) for path, content in zip(*batch.columns))
+
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-    return files.select("path", "content").mapInArrow(_read, from_arrow_schema(_RECORD_SCHEMA))
+    named = files.select("path", "content")
+    return named.mapInArrow(lambda batches: _read(load(batches)), from_arrow_schema(_RECORD_SCHEMA))
+
+
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def _originals(hashed: DataFrame) -> DataFrame:
@@ -125,16 +178,6 @@ def _train_dictionary(rows: DataFrame, n_records: int, date: str, level: int) ->
     return trained.as_bytes()
 
 
-def _write_files(archives: DataFrame, folder: str) -> None:
-    """Store each row as a file through Spark's writer, so that failed attempts leave nothing.
-
-    The text writer copies bytes as they are and adds a line end, which here is a frame to skip.
-    """
-    lines = archives.select(F.col("content").cast("string"))
-    lines.write.option("maxRecordsPerFile", 1).text(folder, "none", EMPTY_FRAME.decode())
-    SharedPath(archives.sparkSession, folder).change_suffixes(".txt", SUFFIX)
-
-
 def _page_record(
     date: str,
     page_id: int | None,
@@ -174,18 +217,17 @@ def _uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=string.punctuation)
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(archives: Iterable[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for offset, data in read_frames(content.as_py()):
-                fields, block = parse_record(data)
-                if fields["warc-type"] in ("response", "revisit"):
-                    rows.append({"archive": path, "offset": offset, **_page(fields, block)})
-                    size += len(data)
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
-                    rows, size = [], 0
+    for path, content in archives:
+        for offset, data in read_frames(content):
+            fields, block = parse_record(data)
+            if fields["warc-type"] in ("response", "revisit"):
+                rows.append({"archive": path, "offset": offset, **_page(fields, block)})
+                size += len(data)
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
 

@@ -14,7 +14,7 @@ import zstandard
 # Skippable frames have the magic numbers from 0x184D2A50 to 0x184D2A5F; one marks the dictionary.
 _SKIPPABLE, _DICTIONARY = 0x184D2A50, 0x184D2A5D
 _MAGIC_AND_SIZE = "<II"
-EMPTY_FRAME = struct.pack(_MAGIC_AND_SIZE, _SKIPPABLE, 0)
+_HEADER_BYTES = struct.calcsize(_MAGIC_AND_SIZE)
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 8 << 10
 
@@ -60,11 +60,11 @@ def read_frames(archive: bytes) -> Iterator[tuple[int, bytes]]:
     """The offset and the content of each record's frame. Damage raises an error."""
     decompressor, at = zstandard.ZstdDecompressor(), 0
     while at < len(archive):
-        if len(archive) - at < len(EMPTY_FRAME):
+        if len(archive) - at < _HEADER_BYTES:
             raise ValueError("the archive is cut off")
         magic, size = struct.unpack_from(_MAGIC_AND_SIZE, archive, at)
         if magic & ~0xF == _SKIPPABLE:
-            at += len(EMPTY_FRAME) + size
+            at += _HEADER_BYTES + size
             if at > len(archive):
                 raise ValueError("the archive is cut off")
             if magic == _DICTIONARY:

@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 import zstandard
 
-from halfstar.llm.warc import read_archives, write_archives
+from halfstar.llm.warc import read_archive_files, read_archives, write_archives
 from halfstar.llm.warc_format import Compressor, parse_record, read_frames, record
+from tests.faults import stopped_at_commit
 from tests.llm.texts import prose
 
 SCHEMA = "page_id bigint, url string, html string, payload int, sha256 int, original_id int"
@@ -57,7 +58,7 @@ def test_round_trip_with_revisits_and_odd_rows(archive, either_size):
 
 def test_each_record_can_be_read_alone_with_the_leading_dictionary(archive):
     records, folder = archive([(i, f"u{i}", page(i)) for i in range(300)], archive_bytes=100_000)
-    files = {path.name: path.read_bytes() for path in folder.glob("*.warc.zst")}
+    files = {path.name: path.read_bytes() for path in folder.rglob("*.warc.zst")}
     for found in records:
         data = files[found.archive.rpartition("/")[2]]
         magic, size = struct.unpack_from("<II", data)
@@ -73,7 +74,7 @@ def test_the_dictionary_saves_space_and_archives_roll_over(archive):
     rows = [(i, f"u{i}", page(i)) for i in range(2000)]
     _, with_dictionary = archive(rows, "with")
     records, without = archive(rows, "without", sample_records=0, archive_bytes=200_000)
-    sizes = [[p.stat().st_size for p in f.glob("*.warc.zst")] for f in (with_dictionary, without)]
+    sizes = [[p.stat().st_size for p in f.rglob("*.warc.zst")] for f in (with_dictionary, without)]
     assert sum(sizes[0]) < sum(sizes[1]) / 2
     assert len(records) == len(rows) and max(sizes[1]) < 205_000
 
@@ -83,6 +84,34 @@ def test_hardly_any_pages(archive, rows):
     assert len(archive(rows)[0]) == len(rows)
 
 
+def test_readers_get_all_pages_of_one_run_or_an_error(spark, archive, tmp_path):
+    first, second = ([(i, f"u{i}", page(i)) for i in range(n)] for n in (250, 90))
+    folder = str(tmp_path / "a b%é")
+    with stopped_at_commit(1):
+        archive(first, folder, archive_bytes=1)
+    with pytest.raises(FileNotFoundError):
+        read_archives(spark, folder)
+    assert len(archive(first, folder, archive_bytes=1)[0]) == 250
+
+    with stopped_at_commit(1):
+        archive(second, folder)
+    assert read_archives(spark, folder).count() == 250
+    assert len(archive(second, folder)[0]) == 90
+
+
+def test_leftover_archives_are_ignored_and_shortened_ones_are_not(spark, archive):
+    records, folder = archive([(i, f"u{i}", page(i)) for i in range(20)])
+    (written,) = folder.rglob(records[-1].archive.rpartition("/")[2])
+    written.with_name("failed-attempt.warc.zst").write_bytes(written.read_bytes())
+    assert read_archives(spark, str(folder)).count() == 20
+    assert read_archive_files(spark, str(written.parent)).count() > 20
+
+    # Cut off on purpose, exactly between two records.
+    written.write_bytes(written.read_bytes()[: records[-1].offset])
+    with pytest.raises(Exception, match="has changed since it was published"):
+        read_archives(spark, str(folder)).collect()
+
+
 def test_damage_is_noticed():
     # The archive is corrupted on purpose.
     data = Compressor(b"", 3).frame(record({"WARC-Type": "response"}, page(1).encode()))
