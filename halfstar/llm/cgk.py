@@ -8,11 +8,11 @@ distance. Sampling a few steps of a walk then gives a key that near copies are l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from halfstar.llm.arrays import mix, offsets_of, ranges
+from halfstar.llm.arrays import mix, offsets_of
 
 _SAMPLES_PER_WALK = 4
 _STEPS_PER_SAMPLE = 4
@@ -44,32 +44,45 @@ class WalkIndex:
         self._sampled = [np.flatnonzero(step < _STEPS_PER_SAMPLE) for step in drawn]
 
         heads = np.concatenate([words[:window] for words in sequences])
-        keys = self._keys(heads, np.arange(len(sequences)) * window).ravel()
-        order = np.argsort(keys)
-        self._filed, self._owners = keys[order], (order % len(sequences)).astype(np.int32)
-        self._filter = HashFilter(keys, sparseness=16)
+        keys = self._keys(heads, np.arange(len(sequences)) * window)
+        self._filed, buckets = np.unique(keys, return_inverse=True)
+        self._buckets_of = buckets.reshape(keys.shape).T.astype(np.int32)
+        self._filter = HashFilter(self._filed, sparseness=16)
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct rows of a start and a filed sequence that shares a key with the window there."""
-        found = [np.zeros((0, 2), np.int64)]
-        size = max(_KEYS_AT_ONCE // (self.n_walks * _SAMPLES_PER_WALK), 1)
-        for low in range(0, len(starts), size):
-            batch = starts[low : low + size]
-            keys = self._keys(words, batch).ravel()
+        """Each filled bucket that a window falls into, as ascending ``bucket << 32 | start``.
+
+        Buckets aren't opened, so it doesn't matter how many sequences share one.
+        """
+        found = [np.zeros(0, np.int64)]
+        for batch in self._batches(len(starts)):
+            keys = self._keys(words, starts[batch]).ravel()
             likely = np.flatnonzero(self._filter.may_contain(keys))
-            first = np.searchsorted(self._filed, keys[likely])
-            counts = np.searchsorted(self._filed, keys[likely], "right") - first
-            windows = np.repeat(likely % len(batch), counts)
-            pairs = np.unique(windows << 32 | self._owners[ranges(first, counts)])
-            found.append(np.stack([batch[pairs >> 32], pairs & 0xFFFFFFFF], axis=1))
+            buckets = np.searchsorted(self._filed, keys[likely])
+            filled = self._filed.take(buckets, mode="clip") == keys[likely]
+            found.append((buckets << 32 | starts[batch][likely % len(starts[batch])])[filled])
+        return np.sort(np.concatenate(found))
+
+    def collide(
+        self, collisions: np.ndarray, sequences: np.ndarray, lows: np.ndarray, highs: np.ndarray
+    ) -> np.ndarray:
+        """Whether each sequence shares a bucket with a window that starts in its range."""
+        found = [np.zeros(0, bool)]
+        for batch in self._batches(len(sequences)):
+            buckets = self._buckets_of[sequences[batch]].astype(np.int64) << 32
+            before, until = (collisions.searchsorted(buckets | at[batch, None]) for at in (lows, highs))
+            found.append((before < until).any(axis=1))
         return np.concatenate(found)
 
-    def recall(self, copies: Sequence[np.ndarray], originals: np.ndarray) -> float:
-        """The share of ``copies`` in which some window collides with the sequence copied."""
+    def recall(self, copies: Sequence[np.ndarray]) -> float:
+        """Given a copy of each sequence, the share in which some window collides with it."""
         offsets = offsets_of(np.array([len(words) for words in copies]))
-        starts, sequences = self.collisions(np.concatenate(copies), np.arange(offsets[-1])).T
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        return len(np.unique(owners[originals[owners] == sequences])) / len(copies)
+        collisions = self.collisions(np.concatenate(copies), np.arange(offsets[-1]))
+        return self.collide(collisions, np.arange(len(copies)), offsets[:-1], offsets[1:]).mean()
+
+    def _batches(self, n_rows: int) -> Iterator[slice]:
+        size = max(_KEYS_AT_ONCE // (self.n_walks * _SAMPLES_PER_WALK), 1)
+        return (slice(low, low + size) for low in range(0, n_rows, size))
 
     def _keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A column of keys for each window. A walk that reaches the last word stays there."""

@@ -1,14 +1,15 @@
 """Finding benchmark items in documents, even with some of their words changed.
 
-Items are grouped by length, and each group is filed in a `WalkIndex` whose windows have the size of
-its shortest item. The number of walks is doubled until the index finds enough trial copies that
-carry as many edits as are allowed. The windows of a document are embedded in the same way, and each
-collision is verified by the exact edit distance between the whole item and the text around it.
+Items are grouped by length, and each group is filed in a `WalkIndex` whose windows have its least
+length. The number of walks is doubled until the index finds enough trial copies that carry as many
+edits as are allowed. The windows of a document are embedded in the same way, and a collision is
+verified by the exact edit distance between the whole item and the text around it.
 
 An item of over a hundred words is filed in parts, one of which has at most its share of any edits.
 
-An edit spoils at most three of an item's trigrams. Windows with too few trigrams of the benchmark
-therefore can't begin a match, and aren't embedded. The documents are never shuffled.
+Two filters save work and lose no match. An edit spoils at most three of an item's trigrams, so
+windows with too few trigrams of the benchmark aren't embedded. And items that begin with the same
+instruction share their buckets, so of those only the ones whose `RarePieces` are near are verified.
 """
 
 from __future__ import annotations
@@ -17,18 +18,20 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED
-from halfstar.llm.arrays import offsets_of, span_hashes
+from halfstar.llm.arrays import distinct, offsets_of, ranges, span_hashes, starts_run
 from halfstar.llm.batches import per_text
 from halfstar.llm.cgk import HashFilter, WalkIndex, best_match
-from halfstar.llm.rows import unused_name
+from halfstar.llm.rare_pieces import RarePieces
+from halfstar.llm.rows import row_key, unused_name
 from halfstar.llm.words import PUNCTUATION, Words
 from halfstar.scratch import discard, materialize
 
@@ -77,21 +80,30 @@ def with_benchmark_matches(
     A match has the ``item_id`` (which may be null), the edit ``distance`` in words, and the
     ``start`` and ``stop`` of the passage among the document's words. Case and punctuation are
     ignored. Texts and items that are null or have no words match nothing, and repeated items count
-    once. A benchmark whose index would exceed ``max_index_bytes`` is searched in several passes.
+    once. The documents aren't shuffled, unless the index would exceed ``max_index_bytes``. They are
+    then read once for each share of the benchmark, and the matches of all shares are joined to them.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     cost = F.sum(F.octet_length("text").cast("bigint") * _BYTES_PER_BYTE + _BYTES_PER_ITEM)
     n_passes = math.ceil((items.agg(cost).first()[0] or 0) / max_index_bytes)
-    marked, stored = docs.withColumn(name, F.array().cast(_MATCHES_TYPE)), []
+
+    def matches_in(share: DataFrame) -> Column:
+        return per_text(BenchmarkIndex(share.toArrow(), tolerance).search, _MATCHES_TYPE)
+
+    if n_passes <= 1:
+        found = matches_in(items) if n_passes else F.array().cast(_MATCHES_TYPE)
+        return docs.withColumn(name, F.sort_array(found))
+
+    key, passes = unused_name(docs, f"{name}_key"), []
     for part in range(n_passes):
-        if part:
-            marked = materialize(marked)
-            discard(*stored)
-            stored = [marked]
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == part)
-        found = per_text(BenchmarkIndex(share.toArrow(), tolerance).search, _MATCHES_TYPE)
-        marked = marked.withColumn(name, F.concat(name, found))
-    return marked.withColumn(name, F.sort_array(name))
+        each_match = F.explode(matches_in(share)).alias("match")
+        passes.append(materialize(docs.select(row_key().alias(key), each_match)))
+    by_document = reduce(DataFrame.union, passes).groupBy(key)
+    matches = materialize(by_document.agg(F.sort_array(F.collect_set("match")).alias(name)))
+    discard(*passes)
+    marked = docs.drop(name).join(matches, row_key() == F.col(key), "left").drop(key)
+    return marked.withColumn(name, F.coalesce(name, F.array()))
 
 
 def drop_contaminated(
@@ -120,7 +132,7 @@ class BenchmarkIndex:
         for item in np.flatnonzero(words.lengths):
             n_parts = math.ceil(words.lengths[item] / _LONGEST_WINDOW)
             for part in np.array_split(self._items[item], n_parts):
-                by_length[int(math.log(len(part), _LENGTH_FACTOR))][item, part.tobytes()] = part
+                by_length[_length_class(len(part))][item, part.tobytes()] = part
         self._groups = [
             (np.array([item for item, _ in parts]), _LengthGroup(list(parts.values()), tolerance))
             for parts in by_length.values()
@@ -150,30 +162,66 @@ class BenchmarkIndex:
             reach = group.reach
             within_reach = np.pad(familiar_before, (0, reach), "edge")[reach:] - familiar_before
             starts = np.flatnonzero(within_reach[:-1] >= group.least_trigrams)
-            starts, filed = group.index.collisions(hashes, starts).T
-            texts, items = np.searchsorted(words.offsets, starts, "right") - 1, members[filed]
-            # Neighbouring windows collide together, and are verified together.
-            cells = starts // self._longest_match[items]
-            found.update(zip(texts.tolist(), items.tolist(), cells.tolist()))
+            found.update(self._colliding(group, members, words, hashes, starts))
         for text, item, cell in found:
             size, (first, end) = int(self._longest_match[item]), words.offsets[text : text + 2]
-            yield text, item, int(max((cell - 1) * size, first)), int(min((cell + 3) * size, end))
+            yield text, item, int(max((cell - 1) * size, first)), int(min((cell + 2) * size, end))
+
+    def _colliding(
+        self,
+        group: _LengthGroup,
+        members: np.ndarray,
+        words: Words,
+        hashes: np.ndarray,
+        starts: np.ndarray,
+    ) -> Iterator[tuple[int, int, int]]:
+        """A text, an item that one of the windows collides with, and the cell that has its pieces.
+
+        Cells are as long as the item's longest match, so that neighbours are verified together.
+        """
+        collisions, reach = group.index.collisions(hashes, starts), group.reach
+        windows = distinct(collisions & 0xFFFFFFFF)
+        stops = np.minimum(windows + reach, len(hashes))
+        firsts = np.maximum(windows - reach, np.append(0, stops)[:-1])
+        parts, places = group.pieces.find(hashes, ranges(firsts, stops - firsts))
+        texts = np.searchsorted(words.offsets, places, "right") - 1
+        cells = places // self._longest_match[members[parts]]
+        new = starts_run(parts, texts, cells)
+        parts, texts, cells = parts[new], texts[new], cells[new]
+
+        sizes = self._longest_match[members[parts]]
+        lows = np.maximum(cells * sizes - reach, words.offsets[texts])
+        highs = np.minimum((cells + 1) * sizes + reach, words.offsets[texts + 1])
+        colliding = group.index.collide(collisions, parts, lows, highs)
+        return zip(*(column[colliding].tolist() for column in (texts, members[parts], cells)))
 
 
 class _LengthGroup:
-    """Items of similar length. A match has ``least_trigrams`` of theirs within ``reach`` words."""
+    """Items of similar length. A match has ``least_trigrams`` of theirs within ``reach`` words.
+
+    The walks are fitted to random items of the group's lengths, and not to the items themselves. So
+    an item gets the same keys whichever others it is filed with.
+    """
 
     def __init__(self, items: list[np.ndarray], tolerance: Tolerance):
-        sizes = [(len(words), tolerance.edits(len(words))) for words in items]
-        self.reach = max(n_words + edits for n_words, edits in sizes)
-        self.least_trigrams = min(n_words + 1 - _GRAM * (edits + 1) for n_words, edits in sizes)
+        own_class = _length_class(len(items[0]))
+        lengths = [n for n in range(1, _LONGEST_WINDOW + 1) if _length_class(n) == own_class]
+        self.reach = max(n + tolerance.edits(n) for n in lengths)
+        self.least_trigrams = min(n + 1 - _GRAM * (tolerance.edits(n) + 1) for n in lengths)
+        self.pieces = RarePieces(items, [tolerance.edits(len(words)) for words in items])
 
         random = np.random.default_rng(SEED)
-        originals = random.integers(len(items), size=_TRIAL_COPIES)
-        copies = [_edited(items[item], sizes[item][1], random) for item in originals]
-        self.index = WalkIndex(items, window=min(sizes)[0], n_walks=1, seed=SEED)
-        while self.index.recall(copies, originals) < tolerance.recall:
-            self.index = WalkIndex(items, self.index.window, 2 * self.index.n_walks, SEED)
+        sizes = np.resize(lengths, _TRIAL_COPIES)
+        trials = [random.integers(2**64, size=size, dtype=np.uint64) for size in sizes]
+        copies = [_edited(words, tolerance.edits(len(words)), random) for words in trials]
+        n_walks = 1
+        while WalkIndex(trials, lengths[0], n_walks, SEED).recall(copies) < tolerance.recall:
+            n_walks *= 2
+        self.index = WalkIndex(items, lengths[0], n_walks, SEED)
+
+
+def _length_class(n_words: int) -> int:
+    return int(math.log(n_words, _LENGTH_FACTOR))
 
 
 def _edited(words: np.ndarray, n_edits: int, random: np.random.Generator) -> np.ndarray:

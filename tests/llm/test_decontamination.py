@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.llm import decontamination
 from halfstar.llm.cgk import best_match
 from halfstar.llm.corpus import SCHEMAS
 from halfstar.llm.decontamination import (
@@ -11,7 +12,7 @@ from halfstar.llm.decontamination import (
     drop_contaminated,
     with_benchmark_matches,
 )
-from tests.compare import executed_plan
+from tests.compare import assert_same_rows, executed_plan
 from tests.llm.texts import ODD_DOCUMENTS, edited, prose, words_of
 
 ITEMS = [(item_id, prose(item_id, 8 + 2 * item_id)) for item_id in range(40)]
@@ -56,6 +57,38 @@ def test_recall_and_precision_against_brute_force(edit_percent, least_recall):
     assert sum(map(len, found)) >= least_recall * sum(map(len, expected))
 
 
+@pytest.mark.parametrize("n_own_words", [10, 20])
+def test_items_with_a_common_instruction_are_not_all_verified(monkeypatch, n_own_words):
+    verified, instruction = [], prose(0, 20)
+    monkeypatch.setattr(
+        decontamination, "best_match", lambda *pair: verified.append(pair) or best_match(*pair)
+    )
+    items = [(i, f"{instruction} {prose(i, n_own_words)}") for i in range(1, 5001)]
+    innocent = [f"{prose(10_000 + n, 100)} {instruction} {prose(20_000 + n, 100)}" for n in range(50)]
+    assert search(items, innocent) == [[]] * len(innocent)
+    assert len(verified) < len(innocent)
+
+    n_edits = (20 + n_own_words) // 5
+    quotes = [f"{prose(30_000 + i, 9)} {edited(text, n_edits, i)}" for i, text in items[:400]]
+    found = [[match[0] for match in matches] for matches in search(items, quotes)]
+    assert sum(ids == [i] for i, ids in enumerate(found, 1)) >= 0.98 * len(quotes)
+
+
+def test_several_passes_find_the_same_and_store_no_text(documents, table, monkeypatch):
+    store, stored = decontamination.materialize, []
+    monkeypatch.setattr(
+        decontamination, "materialize", lambda rows: stored.extend(rows.columns) or store(rows)
+    )
+    quoted = [ITEMS[n % len(ITEMS)][1] for n in range(400)]
+    docs = documents([(n, edited(text, len(words_of(text)) // 5, n)) for n, text in enumerate(quoted)])
+    whole, in_passes = (
+        with_benchmark_matches(docs, table(ITEMS, SCHEMAS["benchmark"]), max_index_bytes=size)
+        for size in (1 << 27, 150_000)
+    )
+    assert_same_rows(*(marked.selectExpr("doc_id", "inline(matches)") for marked in (whole, in_passes)))
+    assert stored and "text" not in stored
+
+
 def test_case_and_punctuation_are_ignored_and_the_passage_is_located():
     items = [(1, "Wie groß ist die Straße, bitte?"), (2, "今天天气很好我们去公园"), (3, "zyx")]
     texts = ['x y {"q":"WIE GROSS IST DIE STRASSE -- BITTE"}', "他说今天天气不好我们去公园吧", "a ZYX!", "zy x"]
