@@ -36,7 +36,7 @@ def mark_near_copies(
     sketch = per_text(similarity.sketch, SKETCH_TYPE).alias("sketch")
     sketched = docs.select("doc_id", row_key().alias("key"), sketch)
     sketches = with_row_ids(sketched.select("doc_id", "key", "sketch.*"))
-    first = F.min(F.struct(F.col("row").alias("node"), "key", "n_shingles", "signature"))
+    first = F.expr("min(struct(row AS node, key, n_shingles, signature, short_signature))")
     sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first.alias("first"))
     nodes = materialize(sets.select("digest", "first.*"))
 

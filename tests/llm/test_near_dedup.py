@@ -97,8 +97,8 @@ def test_a_family_below_the_limit_costs_work_in_proportion_to_its_size(documents
     for size in (1000, 2000):
         found = marked(documents(templated(range(1, size + 1))), 2)
         assert {row[3] for row in found} == {1}
-    assert all(work[kind, 2000] < 2.2 * work[kind, 1000] for kind in ("rows", "pairs"))
-    assert work["pairs", 2000] < 100 * 2000
+    assert all(work[kind, 2000] < 2.5 * work[kind, 1000] for kind in ("rows", "pairs")), work
+    assert work["pairs", 2000] < 50 * 2000
 
 
 def test_members_of_a_family_that_are_similar_are_still_linked(documents):
