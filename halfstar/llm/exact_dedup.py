@@ -41,14 +41,14 @@ def mark_copies(
     texts are equal. One row of each group is ``kept``, also if its smallest id is repeated or all
     its ids are null. ``key`` is the `row_key`, and ``carry`` names further expressions to return.
     """
-    carried = [value.alias(name) for name, value in (carry or {}).items()]
-    levels = _name_levels(docs.select("doc_id", "text"), block_bytes)
+    carry = carry or {}
+    levels = _name_levels(docs, block_bytes, carry)
     finished = (
         named.where("last = 0").selectExpr("key", f"name * {_MAX_LEVELS} + {level} AS identity")
         for level, named in enumerate(levels)
     )
     identities = reduce(DataFrame.union, finished).distinct()
-    keyed = docs.select("doc_id", row_key().alias("key"), *carried)
+    keyed = levels[0].where("place = 0").selectExpr("key.id AS doc_id", "key", *carry)
     rows = with_row_ids(keyed.join(identities, "key"))
     discard(*levels)
     return elect(rows, "identity")
@@ -59,9 +59,9 @@ def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return elected_documents(docs, mark_copies(docs, block_bytes=block_bytes))
 
 
-def _name_levels(docs: DataFrame, block_bytes: int) -> list[DataFrame]:
+def _name_levels(docs: DataFrame, block_bytes: int, carry: Mapping[str, Column]) -> list[DataFrame]:
     """A table per level with the ``name`` at each ``place``, up to ``last``, of each ``key``."""
-    parts = _blocks(docs, block_bytes)
+    parts = _blocks(docs, block_bytes, **carry)
     hot = _hot_names(_blocks(docs.sample(_SAMPLE_FRACTION, SEED), block_bytes))
     levels = []
     while True:
@@ -75,12 +75,16 @@ def _name_levels(docs: DataFrame, block_bytes: int) -> list[DataFrame]:
             hot = _hot_names(parts.sample(_SAMPLE_FRACTION, SEED))
 
 
-def _blocks(docs: DataFrame, size: int) -> DataFrame:
-    data = docs.select(row_key().alias("key"), normalized_text().cast("binary").alias("data"))
+def _blocks(docs: DataFrame, size: int, /, **carry: Column) -> DataFrame:
+    """Each block's ``value``. A text's first block carries its other columns, which saves a scan."""
+    carried = (value.alias(name) for name, value in carry.items())
+    normalized = normalized_text().cast("binary").alias("data")
+    data = docs.select(row_key().alias("key"), normalized, *carried)
     measured = data.withColumn("last", F.expr(f"int(greatest(length(data) - 1, 0) div {size})"))
     places = measured.withColumn("place", F.expr("explode(sequence(0, last))"))
     block = f"substring(data, place * {size} + 1, {size}) AS value"
-    return places.selectExpr("key", "last", "place", block)
+    once = (f"if(place = 0, {name}, NULL) AS {name}" for name in carry)
+    return places.selectExpr("key", "last", "place", block, *once)
 
 
 def _pairs(named: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def _named(parts: DataFrame, hot: DataFrame | None) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value")).cast("bigint")
     name = F.coalesce("hot_name", rank * _BUCKETS + F.col("bucket"))
     bucketed = parts.withColumn("bucket", F.pmod(draw, _BUCKETS))
-    return bucketed.select("key", "last", "place", name.alias("name"))
+    return bucketed.withColumn("name", name).drop("value", "hot_name", "bucket")
 
 
 def _hot_names(sample: DataFrame) -> DataFrame | None:

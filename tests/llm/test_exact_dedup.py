@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import exact_dedup
 from halfstar.llm.exact_dedup import drop_copies, mark_copies
+from tests.compare import executed_plan
 from tests.llm.texts import CLASHING_COLUMNS, ODD_DOCUMENTS, prose, smallest_id
 
 
@@ -59,6 +60,12 @@ def test_dropping_keeps_one_row_with_all_its_columns(documents):
     assert Counter(map(tuple, kept.collect())) == Counter(expected)
 
 
+def test_dropping_a_few_rows_with_unique_ids_shuffles_no_text(documents, nothing_is_small):
+    kept = drop_copies(documents([(i, f"text {i % 40}") for i in range(50)]))
+    assert "hashpartitioning" not in executed_plan(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+
+
 @pytest.mark.parametrize("operator", [mark_copies, drop_copies])
 def test_empty_table(documents, operator):
     assert operator(documents([])).count() == 0
