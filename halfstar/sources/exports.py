@@ -17,7 +17,7 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import number_rows
 from halfstar.scratch import materialize
 from halfstar.sources import archives, delimited
-from halfstar.sources.tables import read_table, table_path
+from halfstar.sources.tables import files_digest, read_table, table_path
 
 # The names of the two files that an export consists of, inside an archive or not.
 RATINGS_FILE = "ratings.dat"
@@ -61,12 +61,11 @@ class _Export:
         return reader.load(str(self.location), pathGlobFilter=_FILE_PATTERNS[name])
 
     def _digest(self, *names: str) -> str:
-        fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        count, digest = append_rows(map(self._files, names)).agg(F.count("*"), fingerprint).first()
-        if not count:
+        digest = files_digest(append_rows(map(self._files, names)))
+        if digest is None:
             wanted = f"a {names[0]} table or files named {_FILE_PATTERNS[names[0]]}"
             raise FileNotFoundError(f"expected {wanted} in {self.location}")
-        return f"{count}:{digest}"
+        return digest
 
 
 class ZippedExport(_Export):

@@ -46,6 +46,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def files_digest(files: DataFrame) -> str | None:
+    """Changes when one of some binary files is added, removed or modified. None without files."""
+    fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    count, digest = files.agg(F.count("*"), fingerprint).first()
+    return f"{count}:{digest}" if count else None
+
+
+def table_digest(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The `files_digest` of a table. No file is opened for it."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return files_digest(reader.load(table_path(data_dir, name)))
+
+
 def read_model_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The training ratings, the holdout ratings and the catalog."""
     return read_tables(spark, data_dir, "ratings", "holdout_ratings", "movies")
