@@ -2,12 +2,14 @@
 
 Each stage takes the documents that the stage before it kept, and the data folder, which holds the
 ``labels`` and the ``benchmark``. All but the last return the documents that stay, with all their
-columns. `halfstar.llm` says what becomes of nulls, empty texts and repeated rows.
+columns, whatever their names. Texts are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,30 +26,51 @@ from halfstar.llm.tokens import tokenize_into_pieces
 from halfstar.scratch import discard, materialize
 from halfstar.session import build_session
 from halfstar.sources.store import Store
+from halfstar.sources.tables import table_digest
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble those labelled as good, and not those labelled as toxic."""
+    """Keep the documents that resemble those labelled as good, and not those labelled as toxic.
+
+    A null or empty text gives no evidence either way, and a null id has no label. Identical rows
+    stay or go together.
+    """
     return keep_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in white space, keep the one with the smallest id."""
+    """Of texts that differ at most in white space, keep the one with the smallest id.
+
+    Null and empty texts are copies of each other. A null id comes last, and of rows that tie, one
+    stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    A shorter text is one shingle, and a null or empty one is like no other and stays. A null id
+    comes last, and of rows that tie, one stays.
+    """
     return drop_near_copies(docs, Similarity(shingle_words=5, min_percent=80))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item with up to a fifth of its words edited."""
+    """Drop the documents that contain a benchmark item with up to a fifth of its words edited.
+
+    Each row is judged by its text alone, so repeated rows stay or go together, and a null or empty
+    text stays.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids``, its sequence and its offset there."""
+    """One row per piece of a document: its token ``ids``, its sequence and its offset there.
+
+    A null or empty text is one piece that holds only the end token. Every row is packed, also if it
+    is repeated or its id is null.
+    """
     pieces = tokenize_into_pieces(docs, default_tokenizer_file(), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -71,14 +94,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_stored(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
-    """Like `run`, but keep each stage's table in a store. A rerun skips the finished stages."""
+    """Like `run`, but keep each stage's table in a store.
+
+    A rerun skips a finished stage as long as nothing that it or an earlier one reads has changed.
+    """
     store, docs = Store(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
-    version = store.latest() or store.publish(notes={"input": sf_dir})
-    if version.notes["input"] != sf_dir:
-        raise ValueError(f"{output_dir} holds the stages of {version.notes['input']}")
+    side_inputs = {
+        "quality_classifier": table_digest(spark, sf_dir, "labels"),
+        "decontamination": table_digest(spark, sf_dir, "benchmark"),
+        "best_fit_packing": hashlib.sha256(Path(default_tokenizer_file()).read_bytes()).hexdigest(),
+    }
+    version, inputs = store.latest(), [table_digest(spark, sf_dir, "documents")]
     for name, stage in STAGES:
-        if name not in version.tables:
-            version = store.publish({name: stage(spark, docs, sf_dir)})
+        inputs = [*inputs, side_inputs.get(name)]
+        if version is None or version.notes.get(name) != inputs:
+            version = store.publish({name: stage(spark, docs, sf_dir)}, notes={name: inputs})
         docs = version.read(name)
     return docs
 
