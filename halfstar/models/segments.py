@@ -42,8 +42,9 @@ def segment_users(profiles: DataFrame, segments: int = 8, seed: int = SEED) -> D
         return lookup(profiles, numbered.withColumn("segment", F.col("segment") - 1), "profile")
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # Profiles are in stars, so centres that move by less than the tolerance have settled.
-    clusters = KMeans(k=segments, seed=seed, initSteps=4, tol=2e-3, maxIter=50)
+    # Profiles are in stars, so centres that move by less than the tolerance have settled. Each
+    # step lowers the error, so that happens sooner or later, and the steps need no limit.
+    clusters = KMeans(k=segments, seed=seed, initSteps=4, tol=2e-3, maxIter=2**31 - 1)
     return clusters.setPredictionCol("segment").fit(points).transform(points).drop("features")
 
 

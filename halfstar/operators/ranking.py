@@ -50,13 +50,14 @@ def running_total(
         return rows.withColumn(name, F.sum(weight).over(so_far))
 
     # Range bounds come from a sample, so the ranges are written out before they are used twice.
-    cut = rows.repartitionByRange(*order)
-    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    part = "_range"
+    while part in {column.lower() for column in (*rows.columns, name)}:
+        part += "_"
+    ranged = materialize(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+    totals = dict(ranged.groupBy(part).agg(F.sum(weight)).collect())
     starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    start = pick(starts, "_range", "bigint")
-    within_range = F.sum(weight).over(so_far.partitionBy("_range"))
-    return ranged.withColumn(name, start + within_range).drop("_range")
+    within_range = F.sum(weight).over(so_far.partitionBy(part))
+    return ranged.withColumn(name, pick(starts, part, "bigint") + within_range).drop(part)
 
 
 def number_rows(
