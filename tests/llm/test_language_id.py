@@ -1,9 +1,15 @@
+import math
 import random
+from collections import Counter
+from functools import cache
+from statistics import fmean
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm.arrays import mix
 from halfstar.llm.language_id import LanguageModel, codewords, fit_language_model, with_language
 from tests.llm.texts import ODD_DOCUMENTS
 
@@ -22,6 +28,70 @@ def predictions(docs, model):
     return {row.doc_id: row[1:] for row in found.collect()}
 
 
+@cache
+def plain_hash(gram):
+    start = plain_hash(gram[:-1]) if len(gram) > 1 else 0
+    return mix(np.array([start ^ ord(gram[-1])], np.uint64)).item()
+
+
+def plain_buckets(text):
+    normalized = pc.utf8_normalize(text, "NFC").as_py().lower()
+    words = {f" {word} " for word in normalized.replace(",", " ").split()}
+    spans = ((w, i, i + n) for w in words for n in range(1, 5) for i in range(len(w) - n + 1))
+    return [plain_hash(word[start:stop]) >> 48 for word, start, stop in spans]
+
+
+class PlainIdentifier:
+    """One naive Bayes classifier per bit, and loss-weighted decoding, a value at a time."""
+
+    def __init__(self, examples):
+        texts = {name: [t for t, own in examples if own == name] for _, name in examples}
+        self.code = dict(zip(sorted(texts), codewords(len(texts)).tolist()))
+        self.shares, self.reliability = {}, {}
+        for name, own in texts.items():
+            grams = [bucket for text in own for bucket in plain_buckets(text)]
+            self.shares[name] = Counter({b: n / len(grams) for b, n in Counter(grams).items()})
+        for name, own in texts.items():
+            by_bit = zip(self.code[name], zip(*map(self.margins, own)))
+            hits = [1 + sum(side * m > 0 for m in margins) for side, margins in by_bit]
+            self.reliability[name] = [n / sum(hits) for n in hits]
+
+    def margins(self, text):
+        def log_chance(bucket, sides, side):
+            members = (name for name, own in zip(self.code, sides) if own == side)
+            return math.log(fmean(self.shares[name][bucket] for name in members) + 0.1 / 2**16)
+
+        grams = plain_buckets(text)
+        return [
+            sum(log_chance(b, sides, 1) - log_chance(b, sides, -1) for b in grams) / (len(grams) + 20)
+            for sides in zip(*self.code.values())
+        ]
+
+    def predict(self, text):
+        margins, closeness = self.margins(text), {}
+        for name, codeword in self.code.items():
+            bits = zip(self.reliability[name], codeword, margins)
+            loss = sum(weight * math.log1p(math.exp(-side * m)) for weight, side, m in bits)
+            closeness[name] = math.exp(-len(margins) * loss)
+        best = max(closeness, key=closeness.get)
+        return best, closeness[best] / sum(closeness.values())
+
+
+def test_predictions_equal_plain_classifiers_and_decoding(table, documents):
+    examples = [(speech(name, seed, 8), name) for name in "abcd" for seed in range(6)]
+    examples += [(speech("a", 9, 8), "b"), (speech("c", 9, 8), "b")]
+    texts = [f"{speech(one, 50, 3).title()}, {speech(other, 51, 2)}" for one in "abcx" for other in "bdy"]
+    found = predictions(documents(enumerate(texts)), fit_language_model(table(examples, LABELLED)))
+    expected = map(PlainIdentifier(examples).predict, texts)
+    for number, (language, score) in enumerate(expected):
+        assert found[number][:2] == (language, pytest.approx(score, abs=1e-5))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(table, documents):
+    model = fit_language_model(table([("same words", "zu"), ("same words", "af")], LABELLED))
+    assert predictions(documents([(1, "same words")]), model) == {1: ("af", 0.5, True)}
+
+
 @pytest.mark.parametrize("n_languages", [2, 4, 12])
 def test_unseen_texts_get_their_language(table, documents, n_languages):
     sizes = {f"l{number}": 200 if number == 0 else 8 for number in range(n_languages)}

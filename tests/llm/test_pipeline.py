@@ -1,3 +1,7 @@
+import shutil
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -39,12 +43,34 @@ def test_a_stopped_and_resumed_run_equals_a_plain_one(spark, sample_dir, tmp_pat
     assert 0.6 * n_docs < len({row.doc_id for row in pieces}) < n_docs
     assert all(len(row.ids) == 4 * row.length <= 4 * (2048 - row.offset) for row in pieces)
 
-    with stopped_at_commit(5):
+    with stopped_at_commit(4):
         corpus_pipeline.run_stored(spark, sample_dir, tmp_path)
     assert_same_rows(corpus_pipeline.run_stored(spark, sample_dir, tmp_path), pieces)
     assert len(list((tmp_path / "near_dedup").iterdir())) == 1
-    with pytest.raises(ValueError, match="holds the stages"):
-        corpus_pipeline.run_stored(spark, f"{sample_dir}/.", tmp_path)
+
+
+def test_a_rerun_recomputes_the_stages_whose_input_has_changed(spark, sample_dir, tmp_path, monkeypatch):
+    names, ran = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def record(name, spark, docs, sf_dir):
+        ran.append(name)
+        return docs
+
+    def rerun_after_cutting(table):
+        if table:
+            pq.write_table(pq.read_table(tmp_path / table)[:7], tmp_path / table)
+        ran.clear()
+        return corpus_pipeline.run_stored(spark, str(tmp_path), tmp_path / "stages").count(), ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(record, name)) for name in names])
+    for table in ("documents", "labels", "benchmark"):
+        shutil.copyfile(f"{sample_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+    n_docs = read_corpus_table(spark, sample_dir, "documents").count()
+    assert rerun_after_cutting(None) == (n_docs, names)
+    assert rerun_after_cutting(None) == (n_docs, [])
+    assert rerun_after_cutting("benchmark.parquet") == (n_docs, names[3:])
+    assert rerun_after_cutting("labels.parquet") == (n_docs, names)
+    assert rerun_after_cutting("documents.parquet") == (7, names)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -2,9 +2,11 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm.sharding import Shard, assign_shards, even_layout, number_slots, write_shards
 from tests.compare import assert_same_rows, executed_plan
+from tests.llm import plain
 from tests.llm.texts import ODD_DOCUMENTS
 
 N_ROWS = 40_000
@@ -24,6 +26,38 @@ def assert_shares_follow_weights(placed, layout):
         assert abs(counts[path] - expected) < 4.5 * math.sqrt(expected)
 
 
+def plain_descent(key, leaves, depth=0):
+    """The path that a key takes among some leaves, and how long their vacancies delay it."""
+    if depth == 3:
+        return (), math.inf if leaves[0].vacant else 0.0
+    draws, arrivals = [], []
+    for number in {leaf[depth] for leaf in leaves}:
+        below = [leaf for leaf in leaves if leaf[depth] == number]
+        weight = sum(leaf.weight for leaf in below)
+        draws.append(-math.log(plain.uniform("qii", key, depth, number)) / weight)
+        path, delay = plain_descent(key, below, depth + 1)
+        arrivals.append((draws[-1] + delay, (number, *path)))
+    time, path = min(arrivals)
+    return path, time - min(draws)
+
+
+def test_rows_take_the_path_of_a_plain_descent(documents):
+    layout = [leaf._replace(weight=1.0 + leaf.shard % 3) for leaf in even_layout(21)]
+    ids = [None, -(2**63), 2**40, *range(1000)]
+    placed = assign_shards(documents([(doc_id, "") for doc_id in ids]), layout)
+    expected = [(doc_id, *plain_descent(doc_id, layout)[0]) for doc_id in ids]
+    assert_same_rows(placed.select("doc_id", "region", "rack", "shard"), expected)
+
+
+def test_own_columns_are_replaced_and_all_others_kept(spark, either_size):
+    ids = spark.range(100).toDF("doc_id")
+    own, others = ["region", "rack", "shard", "slot"], ["_range", "_range_", "row", "first"]
+    clashing = ids.withColumns(dict.fromkeys(own + others, F.lit("theirs")))
+    found, expected = (number_slots(assign_shards(rows, even_layout(5))) for rows in (clashing, ids))
+    assert_same_rows(found.select(expected.columns), expected)
+    assert set(found.select(others).collect()) == {("theirs",) * 4}
+
+
 @pytest.mark.parametrize("n_shards", [1, 4, 16, 38, 40])
 def test_one_more_shard_takes_its_share_and_moves_nothing_else(spark, n_shards):
     before, after = (placement(spark, even_layout(n)) for n in (n_shards, n_shards + 1))
