@@ -63,9 +63,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[starts_run(ordered)]
 
 
-def first_places(numbers: np.ndarray) -> np.ndarray:
-    """Where each number first occurs, for numbers that were given out in order of appearance."""
-    return np.flatnonzero(starts_run(np.maximum.accumulate(numbers)))
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """`np.argsort` of non-negative integers. Small ones sort quicker with their places attached."""
+    n_bits = len(values).bit_length()
+    if int(values.max(initial=0)) >> 63 - n_bits:
+        return np.argsort(values)
+    return np.sort(values.astype(np.int64) << n_bits | np.arange(len(values))) & (1 << n_bits) - 1
+
+
+def classes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's number among the distinct ones, and where each of those first occurs."""
+    order, numbers = sorting_order(values), np.empty(len(values), np.int64)
+    is_new = starts_run(values[order])
+    numbers[order] = np.cumsum(is_new) - 1
+    return numbers, np.minimum.reduceat(order, np.flatnonzero(is_new))
 
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

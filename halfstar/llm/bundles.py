@@ -1,10 +1,9 @@
 """Counting keys over a whole corpus when there is about one key for every word in it.
 
-Texts are split into words once and stored in bundles of a fixed size. A bundle sums its own keys
-into ordinary rows, so even the most frequent key has only one row per bundle. Spark totals the rows
-by key, and each bundle learns how often its keys occur elsewhere.
+Texts are split into words once and stored in bundles of a fixed size. Each bundle tallies its own
+keys, the tallies are summed by key, and the answers are joined to the bundles.
 
-Those rows are several times the size of the texts. The keys are therefore counted in a few waves,
+The tallies are several times the size of the texts. The keys are therefore counted in a few waves,
 and the shuffle files of one wave are freed before the next.
 
 A task needs about 40 times a bundle's size in memory, however large the corpus is. A text that is
@@ -20,12 +19,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import list_array, offsets_of, pack, unpack
 from halfstar.llm.batches import chunks, limit_batches
 from halfstar.llm.rows import with_row_ids
+from halfstar.llm.tallies import answers_to, tally_rows, tally_schema
 from halfstar.llm.words import Words
 from halfstar.scratch import discard, freeing_shuffles, materialize
 
@@ -48,41 +48,43 @@ class Wave:
 
 @dataclass(frozen=True)
 class Bundle:
-    """The ``words`` of some texts, the other columns of their ``docs``, and the ``answers`` so far."""
+    """The ``words`` of some texts, the rest of their ``docs``, and the ``answers`` by tally."""
 
     number: int
     docs: pa.RecordBatch
     words: Words
     answers: pa.RecordBatch
 
-    def shared(self, name: str, n_slots: int) -> np.ndarray:
-        """For each slot of the tally of that name, whether another bundle has tallied its key."""
-        found = np.zeros(n_slots, bool)
-        for answer in self.answers[name].flatten().to_pylist():
-            found[unpack(answer["gaps"]).cumsum()] = True
-        return found
+    def shared(self, name: str, slots: np.ndarray) -> np.ndarray:
+        """For slots of the named tally, whether another bundle has tallied their keys."""
+        return self._answered(name, slots) >= 0
+
+    def elsewhere(self, name: str, slots: np.ndarray) -> np.ndarray:
+        """For slots of the named tally, the counts of their keys in all other bundles."""
+        return np.maximum(self._answered(name, slots), 0)
 
-    def elsewhere(self, name: str, n_slots: int) -> np.ndarray:
-        """For each slot of the tally of that name, the count of its key in all other bundles."""
-        counts = np.zeros(n_slots, np.int64)
+    def _answered(self, name: str, slots: np.ndarray) -> np.ndarray:
+        counts = np.full(slots.max(initial=0) + 1, -1)
         for answer in self.answers[name].flatten().to_pylist():
-            counts[unpack(answer["gaps"]).cumsum()] = unpack(answer["counts"])
-        return counts
+            counts[unpack(answer["gaps"]).cumsum(dtype=np.int64)] = unpack(answer["counts"])
+        return counts[slots]
 
 
 class Bundles:
     """The rows of a table with a ``text``, stored as bundles. Their numbers survive any retry."""
 
-    def __init__(self, rows: DataFrame, bundle_bytes: int, max_waves: int):
+    def __init__(self, rows: DataFrame, bundle_bytes: int, lower_case: bool = False):
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from (_stored(batch[part]) for part in chunks(batch["text"], bundle_bytes))
+                texts = pc.ascii_lower(batch["text"]) if lower_case else batch["text"]
+                for part in chunks(texts, bundle_bytes):
+                    yield _stored(Words.of(texts[part]), batch[part].drop_columns("text"))
 
         limit_batches(rows.sparkSession)
         docs = rows.drop("text").schema.simpleString()
         schema = f"docs array<{docs}>, vocabulary string, ids binary, lengths binary"
         self._table = with_row_ids(rows.mapInArrow(store, schema), "bundle")
-        self._n_waves = min(1 + self._table.count() // _BUNDLES_PER_WAVE, max_waves)
+        self._n_bundles = self._table.count()
 
     def visit(self, function: Callable[[Bundle], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that a function makes of each bundle."""
@@ -97,31 +99,29 @@ class Bundles:
         self,
         name: str,
         tally: Callable[[Bundle, Wave], dict[str, np.ndarray]],
+        max_waves: int,
         keys: Sequence[str] = ("key",),
         among: DataFrame | None = None,
     ) -> None:
         """Find what `Bundle.elsewhere` gives under a ``name`` at the visits that follow.
 
         ``tally`` gives a bundle's distinct 64-bit ``keys`` within a wave, each with its ``count``
-        and a ``slot`` of the bundle's choice. With ``among``, only the keys listed there are counted.
+        and a ``slot`` of the bundle's choice. With ``among``, only the keys listed there are
+        counted.
         """
-        columns = dict.fromkeys(keys, np.int64) | {"slot": np.int32, "count": np.int32}
-        schema = ", ".join(f"{name} bigint" for name in ("bundle", *keys)) + ", slot int, count int"
+        spark = self._table.sparkSession
+        n_waves, answered = min(1 + self._n_bundles // _BUNDLES_PER_WAVE, max_waves), []
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # A shard gets about as many keys as a bundle has.
+        n_shards = max(self._n_bundles // n_waves, partitions)
 
         def rows_of(wave: Wave, bundle: Bundle) -> pa.RecordBatch:
-            found = tally(bundle, wave)
-            typed = {name: found[name].astype(dtype) for name, dtype in columns.items()}
-            return pa.record_batch({"bundle": np.full(len(found["slot"]), bundle.number), **typed})
-
-        answered = []
-        with freeing_shuffles(self._table.sparkSession):
-            for number in range(self._n_waves):
-                rows = self.visit(partial(rows_of, Wave(number, self._n_waves)), schema)
-                if among is not None:
-                    rows = rows.join(among, list(keys), "left_semi")
-                shared = _with_count_elsewhere(rows, list(keys)).groupBy("bundle")
-                answers = shared.applyInArrow(_answer, "bundle bigint, gaps binary, counts binary")
-                answered.append(materialize(answers))
+            return tally_rows(bundle.number, tally(bundle, wave), keys, n_shards)
+
+        with freeing_shuffles(spark):
+            for number in range(n_waves):
+                tallies = self.visit(partial(rows_of, Wave(number, n_waves)), tally_schema(keys))
+                answered.append(materialize(answers_to(tallies, keys, n_shards, among)))
 
             by_bundle = reduce(DataFrame.union, answered).groupBy("bundle")
             answers = by_bundle.agg(F.collect_list(F.struct("gaps", "counts")).alias(name))
@@ -130,23 +130,7 @@ class Bundles:
         discard(before, *answered)
 
 
-def _with_count_elsewhere(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``bundle``, ``slot`` and count ``elsewhere`` of the rows that share their key."""
-    same_key = Window.partitionBy(keys)
-    elsewhere = F.sum("count").over(same_key) - F.col("count")
-    totalled = rows.withColumns({"elsewhere": elsewhere, "n_rows": F.count("*").over(same_key)})
-    return totalled.where("n_rows > 1").select("bundle", "slot", "elsewhere")
-
-
-def _answer(rows: pa.Table) -> pa.Table:
-    slots = rows["slot"].to_numpy()
-    order = np.argsort(slots)
-    gaps, counts = np.diff(slots[order], prepend=0), rows["elsewhere"].to_numpy()[order]
-    return pa.table({"bundle": rows["bundle"][:1], "gaps": [pack(gaps)], "counts": [pack(counts)]})
-
-
-def _stored(rows: pa.RecordBatch) -> pa.RecordBatch:
-    words, others = Words.of(rows["text"]), rows.drop_columns("text")
+def _stored(words: Words, others: pa.RecordBatch) -> pa.RecordBatch:
     docs = pa.StructArray.from_arrays(others.columns, others.column_names)
     spellings = list_array([0, len(words.vocabulary)], words.vocabulary.cast(pa.string()))
     return pa.record_batch(

@@ -20,22 +20,19 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import first_places, mix, offsets_of, ranges
+from halfstar.llm.arrays import classes, mix, offsets_of, ranges, sorting_order
 from halfstar.llm.bundles import BUNDLE_BYTES, Bundle, Bundles, Wave
-from halfstar.llm.words import Words
 
 # Stretches of this many tokens are traversed side by side, one array operation per step.
-_STRETCH = 64
+_STRETCH = 32
 
 
 @dataclass(frozen=True)
@@ -67,9 +64,10 @@ def score_texts(
     if order < 1:
         raise ValueError("order must be positive")
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    bundles = Bundles(rows, bundle_bytes, max_waves=2)
-    for k in range(order):
-        bundles.count_elsewhere(f"grams_{k}", partial(_tally, k))
+    bundles = Bundles(rows, bundle_bytes, lower_case=True)
+    bundles.count_elsewhere("grams_0", _tally_tokens, max_waves=1)
+    for k in range(1, order):
+        bundles.count_elsewhere(f"grams_{k}", partial(_tally_grams, k), max_waves=2)
     n_tokens, n_distinct = _census(bundles)
 
     def score(bundle: Bundle) -> pa.RecordBatch:
@@ -97,14 +95,14 @@ def score_texts(
     )
 
 
-def _tally(k: int, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
-    """The n-grams of k + 1 tokens that another bundle may have, since it has both their halves."""
-    grams = _Grams(bundle, order=k + 1)
-    slots = wave.select(grams.keys[k])
-    if k:
-        shared, (history, suffix, _) = grams.shared(k - 1), grams.parts[k]
-        slots = slots[shared[history[slots]] & shared[suffix[slots]]]
-    return {"key": grams.keys[k][slots], "slot": slots, "count": grams.counts[k][slots]}
+def _tally_tokens(bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
+    grams = _Grams(bundle, order=1)
+    slots = wave.select(grams.token_hashes)
+    return {"key": grams.token_hashes[slots], "slot": slots, "count": grams.counts[0][slots]}
+
+
+def _tally_grams(k: int, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
+    return _Grams(bundle, order=k).tally_longer(wave)
 
 
 def _census(bundles: Bundles) -> tuple[int, int]:
@@ -124,38 +122,57 @@ class _Grams:
     """The distinct n-grams of a bundle, whose ``tokens`` are its texts' words and ends.
 
     The end of a text also serves as the start of the next. For the n-grams of k + 1 tokens,
-    ``keys[k]`` has their hashes and ``counts[k]`` their occurrences in the texts learned from.
-    ``parts[k]`` has the numbers of all but their last token, all but their first, and their last.
+    ``counts[k]`` has their occurrences in the texts learned from, and ``parts[k]`` the numbers of
+    all but their last token, all but their first, and their last. An n-gram's slot in a tally is
+    the place where it first ends.
     """
 
     def __init__(self, bundle: Bundle, order: int):
-        folded = pc.ascii_lower(bundle.words.vocabulary).dictionary_encode()
-        ids = folded.indices.to_numpy().astype(np.int64)[bundle.words.ids]
-        words = Words(folded.dictionary, ids, bundle.words.offsets)
+        self._bundle, words = bundle, bundle.words
         self.end, self.offsets = len(words.vocabulary), offsets_of(words.lengths + 1)
-        tokens = np.insert(words.ids, words.offsets, self.end)
-        learned = np.append(False, np.repeat(~bundle.docs["held_out"].to_numpy(False), words.lengths + 1))
+        self._stream = np.insert(words.ids, words.offsets, self.end)
+        held_out = bundle.docs["held_out"].to_numpy(zero_copy_only=False)
+        self._learned = np.append(False, np.repeat(~held_out, words.lengths + 1))
 
-        self._bundle, self.tokens, self.parts = bundle, tokens[1:], {}
-        self.keys = [np.append(words.vocabulary_hashes(), mix(np.zeros(1, np.uint64)))]
-        self.counts = [np.bincount(tokens[learned], minlength=self.end + 1)]
-        ending_at = tokens.copy()
+        self.tokens, self.parts, self._slots = self._stream[1:], {}, [np.arange(self.end + 1)]
+        self.counts = [np.bincount(self._stream[self._learned], minlength=self.end + 1)]
+        ending_at = self._ending_at = self._stream.copy()
         for k in range(1, order):
-            ends = ranges(self.offsets[:-1] + k, np.maximum(words.lengths + 2 - k, 0))
-            numbers = pd.factorize(ending_at[ends - 1] * (self.end + 1) + tokens[ends])[0]
-            at = ends[first_places(numbers)]
-            history, _, last = self.parts[k] = ending_at[at - 1], ending_at[at], tokens[at]
-            self.keys.append(mix(self.keys[-1])[history] + self.keys[0][last])
-            self.counts.append(np.bincount(numbers[learned[ends]], minlength=len(at)))
+            ends = self._ends(k)
+            numbers, firsts = classes(ending_at[ends - 1] * (self.end + 1) + self._stream[ends])
+            at = ends[firsts]
+            self.parts[k] = ending_at[at - 1], ending_at[at], self._stream[at]
+            self.counts.append(np.bincount(numbers[self._learned[ends]], minlength=len(at)))
+            self._slots.append(at)
             ending_at[ends] = numbers
 
-    def shared(self, k: int) -> np.ndarray:
-        """Which of ``keys[k]`` another bundle has, be it only in texts that are held out."""
-        return self._bundle.shared(f"grams_{k}", len(self.keys[k]))
+    @cached_property
+    def token_hashes(self) -> np.ndarray:
+        return np.append(self._bundle.words.vocabulary_hashes(), mix(np.zeros(1, np.uint64)))
+
+    def hashes(self, k: int, ends: np.ndarray) -> np.ndarray:
+        """The hashes of the n-grams of k + 1 tokens that end at some places."""
+        last = self.token_hashes[self._stream[ends]]
+        return mix(self.hashes(k - 1, ends - 1)) + last if k else last
+
+    def tally_longer(self, wave: Wave) -> dict[str, np.ndarray]:
+        """The n-grams of one more token that may occur elsewhere, since both their halves do."""
+        k = len(self.counts)
+        shared = self._bundle.shared(f"grams_{k - 1}", self._slots[-1])
+        ends = self._ends(k)
+        ends = ends[shared[self._ending_at[ends - 1]] & shared[self._ending_at[ends]]]
+        hashes = self.hashes(k, ends)
+        chosen = wave.select(hashes)
+        numbers, firsts = classes(hashes[chosen])
+        counts = np.bincount(numbers[self._learned[ends[chosen]]], minlength=len(firsts))
+        return {"key": hashes[chosen[firsts]], "slot": ends[chosen[firsts]], "count": counts}
 
     def elsewhere(self, k: int) -> np.ndarray:
-        """How often each of ``keys[k]`` occurs in the other bundles' texts that are learned from."""
-        return self._bundle.elsewhere(f"grams_{k}", len(self.keys[k]))
+        """Like ``counts[k]``, for the texts of all other bundles."""
+        return self._bundle.elsewhere(f"grams_{k}", self._slots[k])
+
+    def _ends(self, k: int) -> np.ndarray:
+        return ranges(self.offsets[:-1] + k, np.maximum(np.diff(self.offsets) + 1 - k, 0))
 
 
 class _Automaton:
@@ -165,7 +182,7 @@ class _Automaton:
         self, grams: _Grams, counts: list[np.ndarray], unigrams: np.ndarray, smoothing: Smoothing
     ):
         self._history, self._end, self._n_tokens = len(counts) - 1, grams.end, len(unigrams)
-        first_state = 1 + offsets_of(np.array([len(keys) for keys in grams.keys]))
+        first_state = 1 + offsets_of(np.array([len(found) for found in counts]))
         every_token = np.arange(self._n_tokens)
         # The empty history has an arc for every token, so it never fails.
         arcs = [(every_token, (every_token + 1) * (self._history > 0), np.log10(unigrams))]
@@ -185,8 +202,8 @@ class _Automaton:
             targets[token[seen] == self._end] = 1 + self._end
             arcs.append((labels, targets, np.log10(chances[seen])))
 
-        labels, self._arc_target, self._arc_weight = map(np.concatenate, zip(*arcs))
-        self._arcs = pd.Index(labels)
+        # N-grams are numbered by history and token, so the arcs' labels ascend.
+        self._arc_label, self._arc_target, self._arc_weight = map(np.concatenate, zip(*arcs))
         self._failure_target, self._failure_weight = map(np.concatenate, zip(*failures))
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
@@ -202,10 +219,17 @@ class _Automaton:
         for token, weight in zip(steps, weights):
             reading = np.arange(n_stretches)
             while len(reading):
-                arcs = self._arcs.get_indexer(states[reading] * self._n_tokens + token[reading])
+                arcs = self._arcs(states[reading], token[reading])
                 moving, taken, reading = reading[arcs >= 0], arcs[arcs >= 0], reading[arcs < 0]
                 weight[moving] += self._arc_weight[taken]
                 states[moving] = self._arc_target[taken]
                 weight[reading] += self._failure_weight[states[reading]]
                 states[reading] = self._failure_target[states[reading]]
         return weights[self._history :].T.ravel()[: len(tokens)]
+
+    def _arcs(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Each state's arc for a token, or -1. Searching in order spares the processor's cache."""
+        labels, arcs = states * self._n_tokens + tokens, np.empty(len(states), np.int64)
+        order = sorting_order(labels)
+        arcs[order] = np.searchsorted(self._arc_label, labels[order])
+        return np.where(self._arc_label.take(arcs, mode="clip") == labels, arcs, -1)

@@ -19,12 +19,11 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from halfstar.llm.arrays import covered, first_places, list_array, ranges, span_hashes
+from halfstar.llm.arrays import classes, covered, distinct, list_array, ranges, span_hashes
 from halfstar.llm.bundles import BUNDLE_BYTES, Bundle, Bundles, Wave
 from halfstar.llm.words import Words
 from halfstar.scratch import discard, materialize
@@ -42,12 +41,11 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    bundles = Bundles(docs.select("doc_id", "text"), bundle_bytes, max_waves=3)
-    search = _Search(min_words)
+    bundles, search = Bundles(docs.select("doc_id", "text"), bundle_bytes), _Search(min_words)
     index = materialize(bundles.visit(search.index, "key bigint"))
-    bundles.count_elsewhere("probes", search.probes, among=index)
+    bundles.count_elsewhere("probes", search.probes, max_waves=2, among=index)
     discard(index)
-    bundles.count_elsewhere("extensions", search.extensions, keys=["high", "low"])
+    bundles.count_elsewhere("extensions", search.extensions, max_waves=2, keys=["high", "low"])
     return bundles.visit(
         search.cut,
         f"doc_id {docs.select('doc_id').dtypes[0][1]}, n_words bigint, n_removed bigint,"
@@ -56,18 +54,19 @@ def remove_repeated_passages(
 
 
 class _Occurrences:
-    """Places in a bundle, and the ``numbers`` that those with equal words share.
+    """Places in a bundle, and the ``numbers`` that those with equal ``contents`` share.
 
     The first place that has a number is its slot in the tally.
     """
 
-    def __init__(self, places: np.ndarray, numbers: np.ndarray, **keys: np.ndarray):
-        self.places, self.numbers = places, numbers
-        self.tally = {**keys, "slot": places[first_places(numbers)], "count": np.bincount(numbers)}
+    def __init__(self, places: np.ndarray, contents: np.ndarray, **keys: np.ndarray):
+        self.places, (self.numbers, firsts) = places, classes(contents)
+        self.tally = {name: values[firsts] for name, values in {**keys, "slot": places}.items()}
+        self.tally["count"] = np.bincount(self.numbers)
 
     def repeated(self, bundle: Bundle, name: str, eligible: np.ndarray | bool = True) -> np.ndarray:
         """The places whose words another bundle has, or, if ``eligible``, this one has twice."""
-        shared = bundle.shared(name, len(bundle.words.ids))[self.tally["slot"]]
+        shared = bundle.shared(name, self.tally["slot"])
         return self.places[(shared | eligible & (self.tally["count"] > 1))[self.numbers]]
 
 
@@ -85,7 +84,7 @@ class _Search:
         """The hashes of the bundle's blocks."""
         starts = self._window_starts(bundle.words, step=self.block)
         hashes = span_hashes(bundle.words.hashes(), starts, starts + self.block)
-        return pa.record_batch({"key": pd.unique(hashes).view(np.int64)})
+        return pa.record_batch({"key": distinct(hashes).view(np.int64)})
 
     def probes(self, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
         """The hashes of the bundle's rolling windows."""
@@ -119,8 +118,7 @@ class _Search:
         starts = self._window_starts(words)
         rolling = span_hashes(hashes, starts, starts + self.block)
         chosen = wave.select(rolling)
-        numbers, keys = pd.factorize(rolling[chosen])
-        return _Occurrences(starts[chosen], numbers, key=keys)
+        return _Occurrences(starts[chosen], rolling[chosen], key=rolling[chosen])
 
     def _hits(self, bundle: Bundle, hashes: np.ndarray) -> np.ndarray:
         windows = self._windows(bundle.words, hashes, Wave())
@@ -137,9 +135,10 @@ class _Search:
         starts = starts[wave.select(span_hashes(hashes, starts, starts + self.min_words))]
 
         passages = chain.from_iterable(words.passages(starts, starts + self.min_words))
-        digests = pa.array(map(xxhash.xxh3_128_digest, passages), pa.binary()).dictionary_encode()
-        halves = np.frombuffer(b"".join(digests.dictionary.to_numpy(False)), "<i8")
-        return _Occurrences(starts, digests.indices.to_numpy(), high=halves[::2], low=halves[1::2])
+        digests = b"".join(map(xxhash.xxh3_128_digest, passages))
+        high, low = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+        contents = classes(high)[0] * len(starts) + classes(low)[0]
+        return _Occurrences(starts, contents, high=high, low=low)
 
 
 def _spans(removed: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -15,3 +15,10 @@ def documents(table):
         return table([(*row, *CLASHING_COLUMNS) for row in rows], schema)
 
     return build
+
+
+@pytest.fixture(params=["by shard", "by key"])
+def either_summing(request, monkeypatch):
+    """Also takes the path on which the tallies of a very large corpus are summed."""
+    if request.param == "by key":
+        monkeypatch.setattr("halfstar.llm.tallies.MAX_SHARDS", 2)

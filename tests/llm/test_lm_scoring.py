@@ -64,24 +64,23 @@ def test_the_automaton_gives_the_smoothed_probabilities(documents, order):
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, [(4, "nothing to learn from")], [(1, None)], []])
-def test_odd_tables(documents, rows):
+def test_odd_tables(documents, either_summing, rows):
     assert_equals_plain_model(documents(rows), rows, order=3, bundle_bytes=30_000)
 
 
-def test_bigrams_whose_hashes_begin_alike_keep_their_own_counts(documents):
-    text = " ".join(f"a{n % 2000} b{n // 2000}" for n in range(2_000_000))
-    words = Words.of(pa.array([text]))
+def test_bigrams_whose_hashes_share_forty_bits_keep_their_own_counts(documents):
+    frequent, rare = "a990 b1941", "a1302 b1510"
+    words = Words.of(pa.array([f"{frequent} {rare}"]))
     grams = lm_scoring._Grams(Bundle(0, pa.record_batch({"held_out": [False]}), words, None), 2)
-    order = np.argsort(grams.keys[1])
-    alike = np.flatnonzero(np.diff(grams.keys[1][order] >> 24) == 0)[0]
-    firsts, _, lasts = (words.vocabulary.take(part[order[alike:][:2]]) for part in grams.parts[1])
-    frequent, rare = (f"{first} {last}" for first, last in zip(firsts, lasts))
+    assert 0 < np.bitwise_xor(*grams.hashes(1, ends=np.array([2, 4]))) < 2**24
     rows = [(1, f"{frequent} " * 50), (2, rare), (4, rare)]
     assert_equals_plain_model(documents(rows), rows, order=2, bundle_bytes=1)
 
 
 @pytest.mark.parametrize("n_partitions, bundle_bytes", [(1, 10**6), (13, 1)])
-def test_the_partitioning_changes_no_score(documents, configure, n_partitions, bundle_bytes):
+def test_the_partitioning_changes_no_score(
+    documents, configure, either_summing, n_partitions, bundle_bytes
+):
     configure("spark.sql.shuffle.partitions", n_partitions)
     rows = [(seed, prose(seed, 40, vocabulary=12)) for seed in range(60)]
     docs = documents(rows).repartition(n_partitions)

@@ -28,7 +28,7 @@ def cut(docs, size, **options):
     return Counter((*row[:4], tuple(map(tuple, row.spans))) for row in rows)
 
 
-def test_a_passage_goes_at_every_alignment_and_one_word_less_stays(documents):
+def test_a_passage_goes_at_every_alignment_and_one_word_less_stays(documents, either_summing):
     rows = []
     for shift in range(19):
         for length in (34, 35):
@@ -65,7 +65,7 @@ def test_a_text_of_several_megabytes_is_searched_to_its_end(documents):
     assert cut(documents(rows), 35) == Counter(expected)
 
 
-def test_odd_rows_periodic_texts_and_a_hot_passage(documents):
+def test_odd_rows_periodic_texts_and_a_hot_passage(documents, either_summing):
     everywhere = prose(1, 45)
     rows = [
         *ODD_DOCUMENTS,
