@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalog import release_year
 from halfstar.models import promotion
 from halfstar.models.incremental import refresh_by_month
+from halfstar.operators import catalog_history
 from halfstar.operators.features import rated, with_movie
 from halfstar.operators.upsert import KeyedTable, latest_per_key
+from halfstar.scratch import discard, materialize
 from halfstar.sources.store import Store
 from halfstar.sources.tables import monthly_batches, read_tables
 
@@ -72,6 +74,21 @@ def upsert_movie_catalog(
     return catalog.read().drop(*catalog.precedence)
 
 
+def build_catalog_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store all ``versions`` of each movie, and the feed's ``events`` with the one then in force.
+
+    Returns every version with the number and the mean of the ratings made while it was valid.
+    """
+    movies, updates, feed = read_tables(spark, data_dir, "movies", "movie_updates", "rating_feed")
+    versions = materialize(catalog_history.catalog_versions(movies, updates))
+    events = catalog_history.with_version_in_force(feed.distinct(), versions)
+    stored = Store(spark, output_dir).publish({"versions": versions, "events": events})
+    discard(versions)
+    return catalog_history.ratings_by_version(stored.read("versions"), stored.read("events"))
+
+
 def refresh_effects_incrementally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

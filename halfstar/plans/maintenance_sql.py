@@ -32,6 +32,32 @@ SELECT c.*,
 FROM catalog c LEFT JOIN movies m ON c.movie_id = m.movie_id
 """
 
+CATALOG_VERSIONS_SQL = f"""
+WITH states AS (
+    FROM movies
+    UNION ALL BY NAME
+    SELECT movie_id, title, genres, updated_at AS valid_from FROM movie_updates
+    QUALIFY row_number() OVER (PARTITION BY movie_id, updated_at ORDER BY update_id DESC) = 1
+),
+changes AS (
+    FROM states WINDOW movie AS (PARTITION BY movie_id ORDER BY valid_from NULLS FIRST)
+    QUALIFY row_number() OVER movie = 1
+         OR title IS DISTINCT FROM lag(title) OVER movie
+         OR genres IS DISTINCT FROM lag(genres) OVER movie
+),
+versions AS (
+    SELECT movie_id, (row_number() OVER movie)::INTEGER AS version, title, genres, valid_from,
+           lead(valid_from) OVER movie AS valid_to
+    FROM changes WINDOW movie AS (PARTITION BY movie_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT v.*, count(event_id) AS n, avg(rating) AS mean_rating
+FROM versions v
+LEFT JOIN (SELECT *, make_timestamp(ts * 1000000) AS made_at FROM {sql.EVENTS}) e
+       ON e.movie_id = v.movie_id
+      AND made_at >= coalesce(valid_from, '-infinity') AND made_at < coalesce(valid_to, 'infinity')
+GROUP BY ALL
+"""
+
 REFRESHED_EFFECTS_SQL = f"""
 WITH {sql.model_sets(f"(FROM ratings UNION ALL BY NAME FROM {sql.EVENTS})")},
 {sql.fit("movie user", 5.25)}
