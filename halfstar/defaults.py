@@ -16,6 +16,9 @@ ACTIVE_USER_RATINGS = 500
 FIRST_RELEASE_YEAR = 1960
 HISTOGRAM_BINS = 20
 
+# A rating from this value up says that the user liked the movie.
+LIKED_FROM = 4.0
+
 # Penalty grids, both ends included: 0 to 15 by 0.25, and 4 to 5.5 by 0.1 for the final model.
 COARSE_GRID = tuple(step / 4 for step in range(61))
 FINE_GRID = tuple(step / 10 for step in range(40, 56))
