@@ -128,8 +128,8 @@ class ByteIndex:
         return retained[distances <= self.max_distance]
 
     def _close_pairs(self, fingerprints: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        found, rows, lists = [np.zeros((2, 0), np.int64)], np.arange(len(lists)), np.append(lists, 0)
-        gap = 1
+        rows, lists = np.arange(len(lists)), np.append(lists, 0)
+        found, gap = [np.zeros((2, 0), np.int64)], 1
         while len(rows := rows[lists[rows + gap] == lists[rows]]):
             pairs = fingerprints[[rows, rows + gap]]
             found.append(pairs[:, self.close(pairs[0] ^ pairs[1])])
@@ -154,8 +154,9 @@ def _posted_again(postings: DataFrame, paths: list[str], index: ByteIndex) -> Da
     """Each posting on its list of every branch of its path."""
 
     def branches(path: str) -> str:
-        steps = (f"('{step}' AS step, {index.mask(step)}L AS mask)" for step in index.branches(path))
+        steps = (f"('{to}' AS step, {index.mask(to)}L AS mask)" for to in index.branches(path))
         return f"'{path}', array({', '.join(steps)})"
 
-    posted = postings.selectExpr("fingerprint", f"inline(map({', '.join(map(branches, paths))})[path])")
+    by_path = f"map({', '.join(map(branches, paths))})"
+    posted = postings.selectExpr("fingerprint", f"inline({by_path}[path])")
     return posted.selectExpr("step AS path", "fingerprint & mask AS value", "fingerprint")

@@ -70,8 +70,9 @@ class WalkIndex:
         found = [np.zeros(0, bool)]
         for batch in self._batches(len(sequences)):
             buckets = self._buckets_of[sequences[batch]].astype(np.int64) << 32
-            before, until = (collisions.searchsorted(buckets | at[batch, None]) for at in (lows, highs))
-            found.append((before < until).any(axis=1))
+            firsts = np.searchsorted(collisions, buckets | lows[batch, None])
+            stops = np.searchsorted(collisions, buckets | highs[batch, None])
+            found.append((firsts < stops).any(axis=1))
         return np.concatenate(found)
 
     def recall(self, copies: Sequence[np.ndarray]) -> float:

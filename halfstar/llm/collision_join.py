@@ -91,8 +91,8 @@ class InvertedLists:
     def other_candidates(self, standings: DataFrame) -> DataFrame:
         """Like `first_candidates`, the pairs on crowded lists that could still add a connection.
 
-        ``standings`` has each ``node`` of the `crowd` with its ``component`` so far, and the size of
-        the ``largest_partner`` that it can have in another component.
+        ``standings`` has each ``node`` of the `crowd` with its ``component`` so far, and the size
+        of the ``largest_partner`` that it can have in another component.
         """
         return self._merge(self._crowded_tiles(standings))
 

@@ -81,7 +81,8 @@ def with_benchmark_matches(
     ``start`` and ``stop`` of the passage among the document's words. Case and punctuation are
     ignored. Texts and items that are null or have no words match nothing, and repeated items count
     once. The documents aren't shuffled, unless the index would exceed ``max_index_bytes``. They are
-    then read once for each share of the benchmark, and the matches of all shares are joined to them.
+    then read once for each share of the benchmark, and the matches of all shares are joined to
+    them.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     cost = F.sum(F.octet_length("text").cast("bigint") * _BYTES_PER_BYTE + _BYTES_PER_ITEM)

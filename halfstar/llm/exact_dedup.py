@@ -76,7 +76,7 @@ def _name_levels(docs: DataFrame, block_bytes: int, carry: Mapping[str, Column])
 
 
 def _blocks(docs: DataFrame, size: int, /, **carry: Column) -> DataFrame:
-    """Each block's ``value``. A text's first block carries its other columns, which saves a scan."""
+    """Each block's ``value``. A text's first block carries its other columns, to save a scan."""
     carried = (value.alias(name) for name, value in carry.items())
     normalized = normalized_text().cast("binary").alias("data")
     data = docs.select(row_key().alias("key"), normalized, *carried)

@@ -151,7 +151,7 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's stretches of words that repeat four times or more, and the longest of them."""
+    """Each document's stretches of words that repeat four times or more, and its longest."""
     return run_report(read_corpus_table(spark, data_dir, "documents"))
 
 

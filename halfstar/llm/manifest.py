@@ -59,7 +59,7 @@ class Layout:
         return next(levels for levels in count() if self.fan_out**levels >= n_nodes)
 
     def tile(self, nodes: pa.Table, above: pa.Table | None = None) -> Tile:
-        """The tile of some nodes, which are in order. ``above`` has its proof, unless it is root."""
+        """The tile of some ordered nodes. ``above`` has its proof, unless its top is the root."""
         n_levels = min(self.height(nodes["size"][0].as_py()), self.tile_levels)
         steps = above["proof"][0].as_py() if above else []
         proof = [(step["slot"], step["siblings"]) for step in steps]
@@ -100,9 +100,9 @@ class Manifest:
     def audit(self, docs: DataFrame) -> DataFrame:
         """The `proofs`, with the ``folded_root`` of the row in ``docs`` and if it is ``verified``.
 
-        A row that is still there folds to the root, as often as ``docs`` has it. Any other is folded
-        with the row that has taken its id, or the least digest of several. If there is none, the row
-        is missing and its ``folded_root`` is null. A null id counts as an id.
+        A row that is still there folds to the root, as often as ``docs`` has it. Any other is
+        folded with the row that has taken its id, or the least digest of several. If there is none,
+        the row is missing and its ``folded_root`` is null. A null id counts as an id.
         """
         presented = materialize(self._counted(docs))
         listed = self.leaves.groupBy("digest").agg(F.min("index").alias("first"))
@@ -164,7 +164,8 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> Manifest:
     an empty table has no root.
     """
     rows = materialize(docs.select("doc_id", "source", layout.leaf().alias("digest")))
-    placed = materialize(number_rows(rows, ["source", F.asc_nulls_last("doc_id"), "digest"], "place"))
+    order = ["source", F.asc_nulls_last("doc_id"), "digest"]
+    placed = materialize(number_rows(rows, order, "place"))
     spans = placed.groupBy("source").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     trees = materialize(number_rows(spans, ["first"], "tree").withColumn("tree", F.col("tree") - 1))
     n_trees, largest = trees.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()

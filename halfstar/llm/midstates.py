@@ -35,7 +35,7 @@ class Parent:
 
 
 class Tile:
-    """The subtree of ``n_levels`` over consecutive nodes, and the ancestors that its proof names."""
+    """The subtree of ``n_levels`` over consecutive nodes, and the ancestors in its proof."""
 
     def __init__(self, digests: Sequence[str], n_levels: int, fan_out: int, proof: Iterable[Step]):
         self._fan_out, self._levels = fan_out, []

@@ -68,17 +68,19 @@ class Similarity:
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's `SKETCH_TYPE`. Equal sets have equal digests, and the empty set has none.
 
-        The short signature has a byte of each value. Bytes that agree by chance only add candidates.
+        The short signature has a byte of each value. Bytes that agree by chance only add
+        candidates.
         """
         sets = self.shingle_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
         signatures = np.zeros((len(sets), self.coordinates), np.int32)
         signatures[sizes > 0] = self._signatures([shingles for shingles in sets if len(shingles)])
         digests = pa.array(list(map(xxhash.xxh3_128_digest, sets)), pa.binary(), mask=sizes == 0)
+        offsets = np.arange(len(sets) + 1) * self.coordinates
         fields = {
             "n_shingles": sizes,
             "digest": digests,
-            "signature": list_array(np.arange(len(sets) + 1) * self.coordinates, signatures.ravel()),
+            "signature": list_array(offsets, signatures.ravel()),
             "short_signature": list(map(bytes, (signatures >> 24).astype(np.uint8))),
         }
         return pa.record_batch(fields).to_struct_array()

@@ -1,9 +1,9 @@
 """Stretches of a text that repeat with a fixed period, found by seeding and extending diagonals.
 
 A run of period q equals itself shifted by the lag q. That overlap has a guaranteed length, so the
-run shows as a k-gram, or seed, that occurs twice in its text, q words apart. Such a pair is extended
-along its diagonal for as long as the words agree. A table holds the furthest place covered at each
-lag, so the later pairs of the same stretch cost one lookup each.
+run shows as a k-gram, or seed, that occurs twice in its text, q words apart. Such a pair is
+extended along its diagonal for as long as the words agree. A table holds the furthest place covered
+at each lag, so the later pairs of the same stretch cost one lookup each.
 
 Lags are searched in bands, and a band's seeds are as long as its least guaranteed overlap. That is
 at least a whole period, so the next occurrence of a seed within a run is exactly one period later.
@@ -111,7 +111,7 @@ def _runs(words: Words, periodicity: Periodicity) -> Iterator[tuple[int, int, in
 
 
 def _end_of_agreement(words: Words, place: int, lag: int) -> int:
-    """The first place from ``place`` on whose word doesn't recur ``lag`` words later in its text."""
+    """The first place from here on whose word doesn't recur ``lag`` words later in its text."""
     limit = int(words.offsets[np.searchsorted(words.offsets, place, "right")]) - lag
     stride = _FIRST_STRIDE
     while place < limit:

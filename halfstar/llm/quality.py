@@ -6,8 +6,8 @@ document's importance weight is its probability under the first model over that
 Adding Gumbel noise to the log weights and taking the top k then samples k documents without
 replacement, in proportion to their weights.
 
-The target is the smaller corpus, so it is smoothed towards the raw model. For a bucket with t target
-n-grams, where the raw model expects e,
+The target is the smaller corpus, so it is smoothed towards the raw model. For a bucket with t
+target n-grams, where the raw model expects e,
 
     P_target(bucket) is proportional to P_raw(bucket) * (t + prior) / (e + prior).
 """
@@ -59,14 +59,16 @@ def judge_quality(
     def measure(texts: pa.Array) -> pa.Array:
         grams = HashedGrams(texts)
         log_weights = grams.sum_by_text(ratios[grams.buckets(BUCKET_BITS)])
-        return pa.record_batch({"log_weight": log_weights, **screen.measure(grams)}).to_struct_array()
+        fields = {"log_weight": log_weights, **screen.measure(grams)}
+        return pa.record_batch(fields).to_struct_array()
 
     measures = per_text(measure, "log_weight double, toxicity double, toxicity_if_unseen double")
     weighed = labelled.withColumns({"key": row_key(), "measures": measures})
     weighed = materialize(weighed.select("doc_id", "key", "is_good", "is_toxic", "measures.*"))
 
     weight = F.col("log_weight")
-    judged = weighed.withColumns({"toxic": is_toxic(weighed), "priority": weight + _gumbel_noise(seed)})
+    priority = weight + _gumbel_noise(seed)
+    judged = weighed.withColumns({"toxic": is_toxic(weighed), "priority": priority})
     eligible = judged.where("NOT toxic")
     if k is None:
         k = eligible.where(weight >= -rejection_cut(weighed, -weight, ~F.col("is_good"))).count()

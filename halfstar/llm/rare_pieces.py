@@ -1,8 +1,9 @@
 """A test that every near copy of a sequence passes, and a text with only its common words doesn't.
 
 Cut a sequence into pieces that don't overlap. An edit spoils at most one of them, so a copy with e
-edits has all but e of any chosen pieces, each within e words of where the others suggest. The rarest
-pieces are chosen, so what many sequences share, such as an instruction, points to none of them.
+edits has all but e of any chosen pieces, each within e words of where the others suggest. The
+rarest pieces are chosen, so what many sequences share, such as an instruction, points to none of
+them.
 """
 
 from __future__ import annotations

@@ -114,7 +114,9 @@ def _count_families(texts: DataFrame, toxic: np.ndarray, harmless: np.ndarray) -
     return count_over_texts(texts, add, (_N_HASHINGS, _N_BUCKETS)) / _WHOLE_TEXT
 
 
-def _evidence(toxic: np.ndarray, harmless: np.ndarray, factor: int, left_out: int = 0) -> np.ndarray:
+def _evidence(
+    toxic: np.ndarray, harmless: np.ndarray, factor: int, left_out: int = 0
+) -> np.ndarray:
     """For each bucket, the log of how much more often toxic texts have it than harmless ones.
 
     It is multiplied by the chance that the bucket holds an insult, given its counts. So an insult

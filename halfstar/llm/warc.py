@@ -107,8 +107,8 @@ def write_archives(
                 content += frame
             with files.open_output_stream(f"{directory}/{name}", compression=None) as archive:
                 archive.write(content)
-            digest = hashlib.sha256(content).hexdigest()
-            yield pa.record_batch({"archive": [name], "n_bytes": [len(content)], "sha256": [digest]})
+            size, digest = len(content), hashlib.sha256(content).hexdigest()
+            yield pa.record_batch({"archive": [name], "n_bytes": [size], "sha256": [digest]})
 
     # Payloads are compared by SHA-256, because different ones with the same SHA-1 can be made.
     hashed = rows.withColumn("sha256", F.sha2("payload", 256))
@@ -139,8 +139,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield f"{uri}/{entry['archive']}", content
 
     (n_bytes,) = index.agg(F.zeroifnull(F.sum("n_bytes"))).first()
-    spread = index.repartition(max(math.ceil(n_bytes / _TASK_BYTES), spark.sparkContext.defaultParallelism))
-    return spread.mapInArrow(lambda batches: _read(load(batches)), from_arrow_schema(_RECORD_SCHEMA))
+    n_tasks = max(math.ceil(n_bytes / _TASK_BYTES), spark.sparkContext.defaultParallelism)
+    spread = index.repartition(n_tasks)
+    return spread.mapInArrow(lambda rows: _read(load(rows)), from_arrow_schema(_RECORD_SCHEMA))
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +153,7 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
     named = files.select("path", "content")
-    return named.mapInArrow(lambda batches: _read(load(batches)), from_arrow_schema(_RECORD_SCHEMA))
+    return named.mapInArrow(lambda rows: _read(load(rows)), from_arrow_schema(_RECORD_SCHEMA))
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:

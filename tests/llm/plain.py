@@ -72,7 +72,8 @@ def folded(digest: str, proof) -> str:
 def simhash(text: str | None, shingle_words: int) -> int:
     words = lower_words_of(text)
     starts = range(max(len(words) - shingle_words, 0) + 1) if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + shingle_words]).encode(), 42) for i in starts]
+    shingles = (" ".join(words[start : start + shingle_words]) for start in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 

@@ -64,7 +64,7 @@ def test_items_with_a_common_instruction_are_not_all_verified(monkeypatch, n_own
         decontamination, "best_match", lambda *pair: verified.append(pair) or best_match(*pair)
     )
     items = [(i, f"{instruction} {prose(i, n_own_words)}") for i in range(1, 5001)]
-    innocent = [f"{prose(10_000 + n, 100)} {instruction} {prose(20_000 + n, 100)}" for n in range(50)]
+    innocent = [f"{prose(6000 + n, 100)} {instruction} {prose(7000 + n, 100)}" for n in range(50)]
     assert search(items, innocent) == [[]] * len(innocent)
     assert len(verified) < len(innocent)
 
@@ -80,12 +80,14 @@ def test_several_passes_find_the_same_and_store_no_text(documents, table, monkey
         decontamination, "materialize", lambda rows: stored.extend(rows.columns) or store(rows)
     )
     quoted = [ITEMS[n % len(ITEMS)][1] for n in range(400)]
-    docs = documents([(n, edited(text, len(words_of(text)) // 5, n)) for n, text in enumerate(quoted)])
+    copies = (edited(text, len(words_of(text)) // 5, seed) for seed, text in enumerate(quoted))
+    docs = documents(enumerate(copies))
     whole, in_passes = (
         with_benchmark_matches(docs, table(ITEMS, SCHEMAS["benchmark"]), max_index_bytes=size)
         for size in (1 << 27, 150_000)
     )
-    assert_same_rows(*(marked.selectExpr("doc_id", "inline(matches)") for marked in (whole, in_passes)))
+    each_match = "doc_id", "inline(matches)"
+    assert_same_rows(in_passes.selectExpr(*each_match), whole.selectExpr(*each_match))
     assert stored and "text" not in stored
 
 

@@ -63,7 +63,8 @@ class PlainIdentifier:
 
         grams = plain_buckets(text)
         return [
-            sum(log_chance(b, sides, 1) - log_chance(b, sides, -1) for b in grams) / (len(grams) + 20)
+            sum(log_chance(bucket, sides, 1) - log_chance(bucket, sides, -1) for bucket in grams)
+            / (len(grams) + 20)
             for sides in zip(*self.code.values())
         ]
 
@@ -80,7 +81,7 @@ class PlainIdentifier:
 def test_predictions_equal_plain_classifiers_and_decoding(table, documents):
     examples = [(speech(name, seed, 8), name) for name in "abcd" for seed in range(6)]
     examples += [(speech("a", 9, 8), "b"), (speech("c", 9, 8), "b")]
-    texts = [f"{speech(one, 50, 3).title()}, {speech(other, 51, 2)}" for one in "abcx" for other in "bdy"]
+    texts = [f"{speech(a, 50, 3).title()}, {speech(b, 51, 2)}" for a in "abcx" for b in "bdy"]
     found = predictions(documents(enumerate(texts)), fit_language_model(table(examples, LABELLED)))
     expected = map(PlainIdentifier(examples).predict, texts)
     for number, (language, score) in enumerate(expected):

@@ -41,8 +41,8 @@ def assert_plain_proofs(manifest, rows):
 def test_a_stored_manifest_equals_a_plain_tree(manifest):
     assert_plain_proofs(manifest, ROWS)
     sizes = {**SIZES, "odd": len(ODD_DOCUMENTS)}
-    expected = {(row[1], sizes[row[1]], subroot) for row, _, subroot, *_ in plain.manifest_rows(ROWS)}
-    assert_same_rows(manifest.sources, expected)
+    subroots = {row[1]: subroot for row, _, subroot, *_ in plain.manifest_rows(ROWS)}
+    assert_same_rows(manifest.sources, [(name, sizes[name], subroots[name]) for name in sizes])
 
 
 @pytest.mark.parametrize("layout", [Layout(), Layout(fan_out=2, tile_levels=3)])
@@ -90,5 +90,6 @@ def test_folding_leaves_the_midstates_as_they_were():
     children = [plain.sha256(name) for name in "abc"]
     parent, other = Parent(children), plain.sha256("other")
     for slot in (0, 1, 2, 1, 0):
-        assert parent.fold(slot, other) == plain.sha256(*children[:slot], other, *children[slot + 1 :])
+        replaced = [*children[:slot], other, *children[slot + 1 :]]
+        assert parent.fold(slot, other) == plain.sha256(*replaced)
         assert parent.fold(slot, children[slot]) == parent.digest

@@ -56,7 +56,8 @@ def test_a_run_needs_its_last_word_in_every_band(period):
 
 
 def test_texts_that_are_rich_in_squares_or_defeat_rolling_hashes():
-    fibonacci, thue_morse = rewritten({"a": "ab", "b": "a"}, 13), rewritten({"a": "ab", "b": "ba"}, 11)
+    fibonacci = rewritten({"a": "ab", "b": "a"}, 13)
+    thue_morse = rewritten({"a": "ab", "b": "ba"}, 11)
     for text in (fibonacci, f"{thue_morse} " * 3):
         assert reports([text], 6, 3) == [expected_report(text, 6, 3)]
 

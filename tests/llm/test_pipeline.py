@@ -49,7 +49,9 @@ def test_a_stopped_and_resumed_run_equals_a_plain_one(spark, sample_dir, tmp_pat
     assert len(list((tmp_path / "near_dedup").iterdir())) == 1
 
 
-def test_a_rerun_recomputes_the_stages_whose_input_has_changed(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_rerun_recomputes_the_stages_whose_input_has_changed(
+    spark, sample_dir, tmp_path, monkeypatch
+):
     names, ran = [name for name, _ in corpus_pipeline.STAGES], []
 
     def record(name, spark, docs, sf_dir):
@@ -62,7 +64,8 @@ def test_a_rerun_recomputes_the_stages_whose_input_has_changed(spark, sample_dir
         ran.clear()
         return corpus_pipeline.run_stored(spark, str(tmp_path), tmp_path / "stages").count(), ran
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(record, name)) for name in names])
+    stages = [(name, partial(record, name)) for name in names]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     for table in ("documents", "labels", "benchmark"):
         shutil.copyfile(f"{sample_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
     n_docs = read_corpus_table(spark, sample_dir, "documents").count()

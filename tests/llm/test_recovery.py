@@ -62,7 +62,7 @@ def test_rows_may_come_in_another_order_at_each_read(docs, undisturbed, operator
 
 
 @pytest.mark.parametrize("operator", [cut, scored, audited])
-def test_shuffle_files_may_be_lost_while_a_step_runs(spark, docs, undisturbed, monkeypatch, operator):
+def test_shuffle_files_may_be_lost_during_a_step(spark, docs, undisturbed, monkeypatch, operator):
     expected, n_lost = undisturbed(operator), 0
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     outputs, holder = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()

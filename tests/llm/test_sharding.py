@@ -53,7 +53,8 @@ def test_own_columns_are_replaced_and_all_others_kept(spark, either_size):
     ids = spark.range(100).toDF("doc_id")
     own, others = ["region", "rack", "shard", "slot"], ["_range", "_range_", "row", "first"]
     clashing = ids.withColumns(dict.fromkeys(own + others, F.lit("theirs")))
-    found, expected = (number_slots(assign_shards(rows, even_layout(5))) for rows in (clashing, ids))
+    layout = even_layout(5)
+    found, expected = (number_slots(assign_shards(rows, layout)) for rows in (clashing, ids))
     assert_same_rows(found.select(expected.columns), expected)
     assert set(found.select(others).collect()) == {("theirs",) * 4}
 

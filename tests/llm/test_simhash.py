@@ -74,7 +74,7 @@ def test_a_huge_cluster_costs_far_less_than_its_pairs(count_tallies):
 def test_lists_that_are_too_long_for_a_task_lose_no_link(table, either_size):
     crowd = flipped(np.zeros(900, np.uint64), 5, among=range(30, 64))
     fingerprints = np.unique(np.concatenate([crowd, scattered(300), flipped(scattered(300), 4)]))
-    nodes = table([(value,) for value in fingerprints.view(np.int64).tolist()], "fingerprint bigint")
+    nodes = table(zip(fingerprints.view(np.int64).tolist()), "fingerprint bigint")
     links = close_links(nodes, max_distance=4, max_list_length=600).collect()
     assert groups_of(fingerprints, links) == plain.hamming_groups(fingerprints, 4)
 
@@ -104,7 +104,8 @@ def test_documents_are_grouped_as_by_brute_force(documents, rows):
 def test_one_whole_row_of_each_group_stays(documents, rows):
     kept = drop_close_copies(documents(rows))
     assert kept.columns == documents(rows).columns
-    assert kept.count() == len(plain.hamming_groups([plain.simhash(text, 5) for _, text in rows], 4))
+    fingerprints = [plain.simhash(text, 5) for _, text in rows]
+    assert kept.count() == len(plain.hamming_groups(fingerprints, 4))
 
 
 def test_an_empty_table_has_no_groups(documents):
