@@ -26,7 +26,7 @@ from halfstar.llm.batches import count_over_texts, per_text
 from halfstar.llm.hashed_grams import HashedGrams
 from halfstar.llm.labelled import MAX_LABELS, distinct_texts, rejection_cut, with_labels
 from halfstar.llm.rows import filter_by_keys, row_key
-from halfstar.llm.toxicity import ToxicityScreen, is_toxic
+from halfstar.llm.toxicity import fit_toxicity_screen, is_toxic
 from halfstar.operators.ranking import order_statistics
 from halfstar.scratch import materialize
 
@@ -54,7 +54,7 @@ def judge_quality(
     text draw the same noise and are selected together, even beyond ``k``. ``key`` is the `row_key`.
     """
     labelled = with_labels(docs, labels, max_labels, seed)
-    ratios, screen = fit_log_ratios(distinct_texts(labelled)), ToxicityScreen(labelled)
+    ratios, screen = fit_log_ratios(distinct_texts(labelled)), fit_toxicity_screen(labelled)
 
     def measure(texts: pa.Array) -> pa.Array:
         grams = HashedGrams(texts)

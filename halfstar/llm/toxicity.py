@@ -12,6 +12,7 @@ two buckets, so a harmless word isn't blamed for sharing one bucket with an insu
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,29 +37,13 @@ _WHOLE_TEXT = 1 << 20
 _NEUTRAL_GRAMS = 200
 
 
+@dataclass(frozen=True)
 class ToxicityScreen:
-    """Fitted on documents `with_labels`. Without toxic examples, every toxicity is 0.
+    """Each bucket's ``evidence``, that with one harmless text fewer, and its vote as a bigram."""
 
-    If no text is labelled as harmless, the unlabelled ones stand in for them.
-    """
-
-    def __init__(self, labelled: DataFrame):
-        if labelled.where("NOT is_toxic").isEmpty():
-            examples, factor = labelled.fillna({"is_toxic": False}), _OVER_UNLABELLED
-        else:
-            examples, factor = labelled.where("is_toxic IS NOT NULL"), _OVER_HARMLESS
-        self._evidence, self._if_unseen, self._votes = np.zeros((3, _N_HASHINGS, _N_BUCKETS), "f4")
-        if examples.where("is_toxic").isEmpty():
-            return
-
-        texts = distinct_texts(examples)
-        toxic, harmless = count_over_texts(texts, _count_documents, (2, _N_HASHINGS, _N_BUCKETS))
-        if toxic.any() and harmless.any():
-            families = _count_families(texts.where("is_toxic"), toxic, harmless)
-            self._evidence = _evidence(families, harmless, factor)
-            self._if_unseen = _evidence(families, harmless, factor, left_out=1)
-            votes = 2 * np.tanh(_evidence(toxic, harmless, factor)) - 1
-            self._votes[:, _N_BUCKETS // 2 :] = votes[:, _N_BUCKETS // 2 :]
+    evidence: np.ndarray
+    evidence_if_unseen: np.ndarray
+    votes: np.ndarray
 
     def measure(self, grams: HashedGrams) -> dict[str, np.ndarray]:
         """Each text's ``toxicity``, and what a harmless text's would be without its own label."""
@@ -67,11 +52,34 @@ class ToxicityScreen:
         def total(table: np.ndarray) -> np.ndarray:
             return grams.sum_by_text(np.minimum(*map(np.take, table, buckets)))
 
-        majority, n_grams = np.maximum(total(self._votes), 0), grams.sum_by_text() + _NEUTRAL_GRAMS
-        tables = {"toxicity": self._evidence, "toxicity_if_unseen": self._if_unseen}
+        majority, n_grams = np.maximum(total(self.votes), 0), grams.sum_by_text() + _NEUTRAL_GRAMS
+        tables = {"toxicity": self.evidence, "toxicity_if_unseen": self.evidence_if_unseen}
         return {name: (total(table) + majority) / n_grams for name, table in tables.items()}
 
 
+def fit_toxicity_screen(labelled: DataFrame) -> ToxicityScreen:
+    """Learn from documents `with_labels`. Without toxic examples, every toxicity is 0.
+
+    If no text is labelled as harmless, the unlabelled ones stand in for them.
+    """
+    blank = ToxicityScreen(*[np.zeros((_N_HASHINGS, _N_BUCKETS), np.float32)] * 3)
+    if labelled.where("is_toxic").isEmpty():
+        return blank
+    if labelled.where("NOT is_toxic").isEmpty():
+        texts, factor = distinct_texts(labelled), _OVER_UNLABELLED
+    else:
+        texts, factor = distinct_texts(labelled.where("is_toxic IS NOT NULL")), _OVER_HARMLESS
+    toxic, harmless = count_over_texts(texts, _count_documents, (2, _N_HASHINGS, _N_BUCKETS))
+    if not (toxic.any() and harmless.any()):
+        return blank
+
+    families = _count_families(texts.where("is_toxic"), toxic, harmless)
+    votes = 2 * np.tanh(_evidence(toxic, harmless, factor)) - 1
+    votes[:, : _N_BUCKETS // 2] = 0
+    if_unseen = _evidence(families, harmless, factor, left_out=1)
+    return ToxicityScreen(_evidence(families, harmless, factor), if_unseen, votes)
+
+
 def is_toxic(measured: DataFrame) -> Column:
     """Whether a row's toxicity is above the cut that best separates the labelled rows."""
     # A harmless text's label has cleared its own n-grams, which would hide false alarms.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.cloudpickle import CloudPickler
 
 from tests.llm.texts import CLASHING_COLUMNS
 
@@ -17,6 +18,19 @@ def documents(table):
     return build
 
 
+@pytest.fixture(autouse=True)
+def tasks_carry_their_code(monkeypatch):
+    """Fails a test whose tasks would need the rest of the library installed on the executors."""
+    reduce = CloudPickler.reducer_override
+
+    def checked(pickler, value):
+        module = str(getattr(value, "__module__", ""))
+        assert module.startswith("halfstar.llm") or not module.startswith("halfstar"), value
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(CloudPickler, "reducer_override", checked)
+
+
 @pytest.fixture(params=["by shard", "by key"])
 def either_summing(request, monkeypatch):
     """Also takes the path on which the tallies of a very large corpus are summed."""

@@ -11,6 +11,8 @@ import pytest
 from halfstar.llm import jobs, jobs_sql
 from halfstar.llm.corpus import SCHEMAS
 from tests.compare import assert_same_rows
+from tests.llm import plain
+from tests.llm.texts import words_of
 
 STATEMENTS = {
     jobs.substring_dedup: jobs_sql.UNREPEATED_WORDS_SQL,
@@ -102,3 +104,33 @@ def test_language_id_is_accurate_on_held_out_texts(spark, corpus_dir, docs):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
     judged = [row for row in found if row.held_out and docs[row.doc_id]["lang"]]
     assert sum(row.lang_pred == docs[row.doc_id]["lang"] for row in judged) >= 0.99 * len(judged)
+
+
+def test_simhash_groups_equal_brute_force(spark, corpus_dir, docs):
+    prints = {doc_id: plain.simhash(doc["text"], 4) for doc_id, doc in docs.items()}
+    expected = []
+    for group in plain.hamming_groups(prints.values(), 4):
+        ids = [doc_id for doc_id, fingerprint in prints.items() if fingerprint in group]
+        expected += [(doc_id, f"{prints[doc_id]:016x}", min(ids)) for doc_id in ids]
+    assert_same_rows(jobs.simhash_dedup(spark, corpus_dir), expected)
+
+
+def test_the_longest_run_is_the_first_of_equals(documents):
+    text = "x " + "a b " * 4 + "a y " + "c " * 9
+    runs, kept = plain.sha256("1,9,2\n11,9,1\n"), plain.sha256("x a b y c")
+    expected = [(1, 2, 1, 9, 2, 4500, runs, kept), (2, 0, *[None] * 4, *[plain.sha256()] * 2)]
+    assert_same_rows(jobs.run_report(documents([(1, text), (2, None)])), expected)
+
+
+def test_periodic_runs_are_counted_in_every_document(spark, sample_dir):
+    docs = stored(sample_dir, "documents").to_pylist()
+    expected = [(doc["doc_id"], len(plain.periodic_runs(words_of(doc["text"])))) for doc in docs]
+    assert_same_rows(jobs.periodic_runs(spark, sample_dir).select("doc_id", "n_runs"), expected)
+
+
+def test_a_later_run_checks_the_documents_against_the_stored_manifest(
+    spark, corpus_dir, larger_dir, tmp_path
+):
+    assert jobs.dataset_manifest(spark, corpus_dir, tmp_path).where("NOT verified").isEmpty()
+    missing = jobs.dataset_manifest(spark, larger_dir, tmp_path).where("NOT verified")
+    assert_same_rows(missing.select("doc_id", "folded_root"), [(10**6 + i, None) for i in range(5)])

@@ -74,7 +74,8 @@ def test_shuffle_files_may_be_lost_during_a_step(spark, docs, undisturbed, monke
         first = spark._jsc.sc().newShuffleId()
         rows.toArrow()
         for number in range(first, spark._jsc.sc().newShuffleId()):
-            if (shuffle := outputs.shuffleStatuses().get(number)).isDefined():
+            shuffle = outputs.shuffleStatuses().get(number)
+            if shuffle.isDefined() and shuffle.get().numAvailableMapOutputs():
                 shuffle.get().removeMapOutput(0, holder)
                 n_lost += 1
         return write(spark.createDataFrame(rows.toArrow(), rows.schema))
