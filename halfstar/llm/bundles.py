@@ -48,12 +48,16 @@ class Wave:
 
 @dataclass(frozen=True)
 class Bundle:
-    """The ``words`` of some texts, the rest of their ``docs``, and the ``answers`` by tally."""
+    """The ``words`` of some texts, the rest of their ``docs``, and the ``notes`` on them."""
 
     number: int
     docs: pa.RecordBatch
     words: Words
-    answers: pa.RecordBatch
+    notes: pa.RecordBatch
+
+    def places(self, name: str) -> np.ndarray:
+        """The places that `Bundles.store` has kept under a name."""
+        return unpack(self.notes[name][0].as_py()).cumsum(dtype=np.int64)
 
     def shared(self, name: str, slots: np.ndarray) -> np.ndarray:
         """For slots of the named tally, whether another bundle has tallied their keys."""
@@ -65,8 +69,10 @@ class Bundle:
 
     def _answered(self, name: str, slots: np.ndarray) -> np.ndarray:
         counts = np.full(slots.max(initial=0) + 1, -1)
-        for answer in self.answers[name].flatten().to_pylist():
-            counts[unpack(answer["gaps"]).cumsum(dtype=np.int64)] = unpack(answer["counts"])
+        for answer in self.notes[name].flatten().to_pylist():
+            answered = unpack(answer["gaps"]).cumsum(dtype=np.int64)
+            n_wanted = np.searchsorted(answered, len(counts))
+            counts[answered[:n_wanted]] = unpack(answer["counts"])[:n_wanted]
         return counts[slots]
 
 
@@ -74,7 +80,7 @@ class Bundles:
     """The rows of a table with a ``text``, stored as bundles. Their numbers survive any retry."""
 
     def __init__(self, rows: DataFrame, bundle_bytes: int, lower_case: bool = False):
-        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = pc.ascii_lower(batch["text"]) if lower_case else batch["text"]
                 for part in chunks(texts, bundle_bytes):
@@ -83,17 +89,14 @@ class Bundles:
         limit_batches(rows.sparkSession)
         docs = rows.drop("text").schema.simpleString()
         schema = f"docs array<{docs}>, vocabulary string, ids binary, lengths binary"
-        self._table = with_row_ids(rows.mapInArrow(store, schema), "bundle")
-        self._n_bundles = self._table.count()
+        self._table = with_row_ids(rows.mapInArrow(split, schema), "bundle")
+        self._n_bundles, self._inputs = self._table.count(), [self._table]
 
     def visit(self, function: Callable[[Bundle], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that a function makes of each bundle."""
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from (function(_loaded(batch.slice(row, 1))) for row in range(len(batch)))
-
-        return self._table.mapInArrow(apply, schema)
+        return self._table.mapInArrow(
+            lambda batches: (function(_loaded(row)) for row in _single_rows(batches)), schema
+        )
 
     def count_elsewhere(
         self,
@@ -123,11 +126,35 @@ class Bundles:
                 tallies = self.visit(partial(rows_of, Wave(number, n_waves)), tally_schema(keys))
                 answered.append(materialize(answers_to(tallies, keys, n_shards, among)))
 
-            by_bundle = reduce(DataFrame.union, answered).groupBy("bundle")
-            answers = by_bundle.agg(F.collect_list(F.struct("gaps", "counts")).alias(name))
-            before = self._table
-            self._table = materialize(before.join(answers, "bundle", "left"))
-        discard(before, *answered)
+        by_bundle = reduce(DataFrame.union, answered).groupBy("bundle")
+        answers = by_bundle.agg(F.collect_list(F.struct("gaps", "counts")).alias(name))
+        self._table = self._table.join(answers, "bundle", "left")
+        self._inputs += answered
+
+    def store(self, **places: Callable[[Bundle], np.ndarray]) -> None:
+        """Write the bundles anew with their answers, which spares later visits the join.
+
+        Each of ``places`` finds ascending places in a bundle, and `Bundle.places` then has them.
+        """
+
+        def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _single_rows(batches):
+                for name, find in places.items():
+                    row = row.append_column(name, [pack(np.diff(find(_loaded(row)), prepend=0))])
+                yield row
+
+        table = self._table
+        if places:
+            added = "".join(f", {name} binary" for name in places)
+            table = table.mapInArrow(add_places, table.schema.toNullable().toDDL() + added)
+        with freeing_shuffles(table.sparkSession):
+            self._table = materialize(table)
+        discard(*self._inputs)
+        self._inputs = [self._table]
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
 def _stored(words: Words, others: pa.RecordBatch) -> pa.RecordBatch:
@@ -147,4 +174,4 @@ def _loaded(row: pa.RecordBatch) -> Bundle:
     ids, lengths = (unpack(row[name][0].as_py()).view(np.int64) for name in ("ids", "lengths"))
     words = Words(pc.split_pattern(row["vocabulary"], " ").flatten(), ids, offsets_of(lengths))
     docs = pa.RecordBatch.from_struct_array(row["docs"].flatten())
-    return Bundle(row["bundle"][0].as_py(), docs, words, answers=row)
+    return Bundle(row["bundle"][0].as_py(), docs, words, notes=row)

@@ -5,7 +5,7 @@ smoothed log probability, and a failure arc leads from each state to its history
 token. A text is read once from left to right, and its score is the weight of its path.
 
 The model keeps every n-gram of the corpus and so fits in no task. Spark counts the n-grams by their
-64-bit hashes, one length after the other. Each bundle of documents is joined to the counts of its
+64-bit hashes, the shorter ones first. Each bundle of documents is joined to the counts of its
 own, and builds the part of the automaton that its texts can reach.
 
 Smoothing interpolates with the shorter history h', as Witten and Bell's does:
@@ -65,10 +65,11 @@ def score_texts(
         raise ValueError("order must be positive")
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     bundles = Bundles(rows, bundle_bytes, lower_case=True)
-    bundles.count_elsewhere("grams_0", _tally_tokens, max_waves=1)
-    for k in range(1, order):
-        bundles.count_elsewhere(f"grams_{k}", partial(_tally_grams, k), max_waves=2)
+    bundles.count_elsewhere(_tally_name(0), partial(_tally_short, order > 1), max_waves=2)
+    bundles.store()
     n_tokens, n_distinct = _census(bundles)
+    for k in range(2, order):
+        bundles.count_elsewhere(_tally_name(k), partial(_tally_long, k), max_waves=2)
 
     def score(bundle: Bundle) -> pa.RecordBatch:
         grams = _Grams(bundle, order)
@@ -95,13 +96,23 @@ def score_texts(
     )
 
 
-def _tally_tokens(bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
+def _tally_name(k: int) -> str:
+    """The tally of the n-grams of k + 1 tokens.
+
+    Few words are in one bundle only, which rules out few bigrams. So both are counted together.
+    """
+    return f"grams_{max(k, 1)}"
+
+
+def _tally_short(with_bigrams: bool, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
     grams = _Grams(bundle, order=1)
-    slots = wave.select(grams.token_hashes)
-    return {"key": grams.token_hashes[slots], "slot": slots, "count": grams.counts[0][slots]}
+    tally = grams.tally_tokens(wave)
+    if not with_bigrams:
+        return tally
+    return {name: np.append(tally[name], more) for name, more in grams.tally_longer(wave).items()}
 
 
-def _tally_grams(k: int, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
+def _tally_long(k: int, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
     return _Grams(bundle, order=k).tally_longer(wave)
 
 
@@ -124,7 +135,7 @@ class _Grams:
     The end of a text also serves as the start of the next. For the n-grams of k + 1 tokens,
     ``counts[k]`` has their occurrences in the texts learned from, and ``parts[k]`` the numbers of
     all but their last token, all but their first, and their last. An n-gram's slot in a tally is
-    the place where it first ends.
+    the place where it first ends, counted on from the tokens' own numbers.
     """
 
     def __init__(self, bundle: Bundle, order: int):
@@ -143,7 +154,7 @@ class _Grams:
             at = ends[firsts]
             self.parts[k] = ending_at[at - 1], ending_at[at], self._stream[at]
             self.counts.append(np.bincount(numbers[self._learned[ends]], minlength=len(at)))
-            self._slots.append(at)
+            self._slots.append(self.end + at)
             ending_at[ends] = numbers
 
     @cached_property
@@ -155,21 +166,27 @@ class _Grams:
         last = self.token_hashes[self._stream[ends]]
         return mix(self.hashes(k - 1, ends - 1)) + last if k else last
 
+    def tally_tokens(self, wave: Wave) -> dict[str, np.ndarray]:
+        slots = wave.select(self.token_hashes)
+        return {"key": self.token_hashes[slots], "slot": slots, "count": self.counts[0][slots]}
+
     def tally_longer(self, wave: Wave) -> dict[str, np.ndarray]:
-        """The n-grams of one more token that may occur elsewhere, since both their halves do."""
+        """The n-grams of one more token, but for those with a half that no other bundle has."""
         k = len(self.counts)
-        shared = self._bundle.shared(f"grams_{k - 1}", self._slots[-1])
         ends = self._ends(k)
-        ends = ends[shared[self._ending_at[ends - 1]] & shared[self._ending_at[ends]]]
+        if k > 1:
+            shared = self._bundle.shared(_tally_name(k - 1), self._slots[-1])
+            ends = ends[shared[self._ending_at[ends - 1]] & shared[self._ending_at[ends]]]
         hashes = self.hashes(k, ends)
         chosen = wave.select(hashes)
         numbers, firsts = classes(hashes[chosen])
         counts = np.bincount(numbers[self._learned[ends[chosen]]], minlength=len(firsts))
-        return {"key": hashes[chosen[firsts]], "slot": ends[chosen[firsts]], "count": counts}
+        slots = self.end + ends[chosen[firsts]]
+        return {"key": hashes[chosen[firsts]], "slot": slots, "count": counts}
 
     def elsewhere(self, k: int) -> np.ndarray:
         """Like ``counts[k]``, for the texts of all other bundles."""
-        return self._bundle.elsewhere(f"grams_{k}", self._slots[k])
+        return self._bundle.elsewhere(_tally_name(k), self._slots[k])
 
     def _ends(self, k: int) -> np.ndarray:
         return ranges(self.offsets[:-1] + k, np.maximum(np.diff(self.offsets) + 1 - k, 0))

@@ -45,6 +45,7 @@ def remove_repeated_passages(
     index = materialize(bundles.visit(search.index, "key bigint"))
     bundles.count_elsewhere("probes", search.probes, max_waves=2, among=index)
     discard(index)
+    bundles.store()
     bundles.count_elsewhere("extensions", search.extensions, max_waves=2, keys=["high", "low"])
     return bundles.visit(
         search.cut,

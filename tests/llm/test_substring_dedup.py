@@ -50,7 +50,7 @@ def test_texts_of_few_different_words_equal_brute_force(documents, size, bundle_
 
 def test_a_hot_anchor_is_one_row_for_a_bundle():
     texts = [f"{prose(2 * i + 1, 18)} {prose(0, 18)} {prose(2 * i + 2, 18)}" for i in range(300)]
-    bundle = Bundle(0, docs=None, words=Words.of(pa.array(texts)), answers=None)
+    bundle = Bundle(0, docs=None, words=Words.of(pa.array(texts)), notes=None)
     waves = [substring_dedup._Search(35).probes(bundle, Wave(number, 3)) for number in range(3)]
     keys, counts = (np.concatenate([wave[name] for wave in waves]) for name in ("key", "count"))
     assert len(set(keys)) == len(keys) and counts.max() == 300 and counts.sum() == 37 * 300
