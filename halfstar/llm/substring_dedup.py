@@ -23,7 +23,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from halfstar.llm.arrays import classes, covered, distinct, list_array, ranges, span_hashes
+from halfstar.llm.arrays import (
+    classes,
+    covered,
+    distinct,
+    list_array,
+    offsets_of,
+    ranges,
+    span_hashes,
+)
 from halfstar.llm.bundles import BUNDLE_BYTES, Bundle, Bundles, Wave
 from halfstar.llm.words import Words
 from halfstar.scratch import discard, materialize
@@ -45,7 +53,7 @@ def remove_repeated_passages(
     index = materialize(bundles.visit(search.index, "key bigint"))
     bundles.count_elsewhere("probes", search.probes, max_waves=2, among=index)
     discard(index)
-    bundles.store()
+    bundles.store(extended=search.extend)
     bundles.count_elsewhere("extensions", search.extensions, max_waves=2, keys=["high", "low"])
     return bundles.visit(
         search.cut,
@@ -89,7 +97,19 @@ class _Search:
 
     def probes(self, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
         """The hashes of the bundle's rolling windows."""
-        return self._windows(bundle.words, bundle.words.hashes(), wave).tally
+        return self._windows(bundle.words, wave).tally
+
+    def extend(self, bundle: Bundle) -> np.ndarray:
+        """Where a passage as long as a repeat begins that has a hit in it."""
+        words, windows = bundle.words, self._windows(bundle.words, Wave())
+        blocks = np.searchsorted(windows.places, self._window_starts(words, step=self.block))
+        is_block = np.zeros(len(windows.tally["slot"]), bool)
+        is_block[windows.numbers[blocks]] = True
+        hits = windows.repeated(bundle, "probes", eligible=is_block)
+
+        leftmost = np.maximum(hits + self.block - self.min_words, 0)
+        starts = words.window_starts(self.min_words)
+        return starts[covered(leftmost, hits + 1, len(words.ids))[starts]]
 
     def extensions(self, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
         """The digests of the bundle's extended hits."""
@@ -115,27 +135,20 @@ class _Search:
         counts = ((words.lengths - self.block) // step + 1) * (words.lengths >= self.min_words)
         return np.repeat(words.offsets[:-1], counts) + step * ranges(np.zeros_like(counts), counts)
 
-    def _windows(self, words: Words, hashes: np.ndarray, wave: Wave) -> _Occurrences:
+    def _windows(self, words: Words, wave: Wave) -> _Occurrences:
         starts = self._window_starts(words)
-        rolling = span_hashes(hashes, starts, starts + self.block)
+        rolling = span_hashes(words.hashes(), starts, starts + self.block)
         chosen = wave.select(rolling)
         return _Occurrences(starts[chosen], rolling[chosen], key=rolling[chosen])
 
-    def _hits(self, bundle: Bundle, hashes: np.ndarray) -> np.ndarray:
-        windows = self._windows(bundle.words, hashes, Wave())
-        blocks = np.searchsorted(windows.places, self._window_starts(bundle.words, self.block))
-        is_block = np.zeros(len(windows.tally["slot"]), bool)
-        is_block[windows.numbers[blocks]] = True
-        return windows.repeated(bundle, "probes", eligible=is_block)
-
     def _extended_hits(self, bundle: Bundle, wave: Wave) -> _Occurrences:
-        words, hashes = bundle.words, bundle.words.hashes()
-        hits, starts = self._hits(bundle, hashes), words.window_starts(self.min_words)
-        leftmost = np.maximum(hits + self.block - self.min_words, 0)
-        starts = starts[covered(leftmost, hits + 1, len(hashes))[starts]]
-        starts = starts[wave.select(span_hashes(hashes, starts, starts + self.min_words))]
+        starts = bundle.places("extended")
+        needed = covered(starts, starts + self.min_words, len(bundle.words.ids))
+        words, at = bundle.words.only(needed), offsets_of(needed)[starts]
+        chosen = wave.select(span_hashes(words.hashes(), at, at + self.min_words))
+        starts, at = starts[chosen], at[chosen]
 
-        passages = chain.from_iterable(words.passages(starts, starts + self.min_words))
+        passages = chain.from_iterable(words.passages(at, at + self.min_words))
         digests = b"".join(map(xxhash.xxh3_128_digest, passages))
         high, low = np.frombuffer(digests, "<u8").reshape(-1, 2).T
         contents = classes(high)[0] * len(starts) + classes(low)[0]
