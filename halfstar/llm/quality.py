@@ -9,7 +9,10 @@ replacement, in proportion to their weights.
 The target is the smaller corpus, so it is smoothed towards the raw model. For a bucket with t
 target n-grams, where the raw model expects e,
 
-    P_target(bucket) is proportional to P_raw(bucket) * (t + prior) / (e + prior).
+    P_target(bucket) is proportional to P_raw(bucket) * (t + usual * prior) / (e + prior).
+
+``usual`` is the mean of t / e over the target's n-grams, each leaving itself out. It is above 1 by
+about the share of junk, so words about which little is known count as ordinary and not as junk.
 """
 
 from __future__ import annotations
@@ -93,9 +96,11 @@ def fit_log_ratios(texts: DataFrame) -> np.ndarray:
     raw, target = count_over_texts(texts, add, (2, 1 << BUCKET_BITS))
     if not target.any():
         return np.zeros(len(raw))
-    raw_model = raw / raw.sum()
-    factors = (target + PRIOR_COUNT) / (raw_model * target.sum() + PRIOR_COUNT)
-    return np.log(factors / (raw_model @ factors))
+    share = target.sum() / raw.sum()
+    trust = target / (raw * share + PRIOR_COUNT)
+    usual = (trust @ (target - 1) + 1) / (trust @ (raw - 1) * share + 1)
+    factors = (target + usual * PRIOR_COUNT) / (raw * share + PRIOR_COUNT)
+    return np.log(factors / np.average(factors, weights=raw))
 
 
 def _gumbel_noise(seed: int) -> Column:
