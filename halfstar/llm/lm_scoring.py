@@ -18,21 +18,21 @@ history has add-one probabilities, with one more token for all unknown words.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import classes, mix, offsets_of, ranges, sorting_order
+from halfstar.llm.arrays import classes, mix, offsets_of, ranges
 from halfstar.llm.bundles import BUNDLE_BYTES, Bundle, Bundles, Wave
 
 # Stretches of this many tokens are traversed side by side, one array operation per step.
-_STRETCH = 32
+_STRETCH = 64
+_NO_ARC = -1
 
 
 @dataclass(frozen=True)
@@ -66,25 +66,27 @@ def score_texts(
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     bundles = Bundles(rows, bundle_bytes, lower_case=True)
     bundles.count_elsewhere(_tally_name(0), partial(_tally_short, order > 1), max_waves=2)
-    bundles.store()
+    bundles.store(**_hopeful_for(2, order))
     n_tokens, n_distinct = _census(bundles)
     for k in range(2, order):
         bundles.count_elsewhere(_tally_name(k), partial(_tally_long, k), max_waves=2)
+        if hopeful := _hopeful_for(k + 1, order):
+            bundles.store(**hopeful)
 
     def score(bundle: Bundle) -> pa.RecordBatch:
         grams = _Grams(bundle, order)
         counts = [own + grams.elsewhere(k) for k, own in enumerate(grams.counts)]
         unigrams = (counts[0] + 1) / (n_tokens + n_distinct + 1)
-        path = _Automaton(grams, counts, unigrams, smoothing).traverse(grams.tokens)
-        starts = grams.offsets[:-1]
+        path = _Automaton(grams, counts, unigrams, smoothing).traverse()
+        tokens, starts = grams.stream.tokens[1:], grams.stream.offsets[:-1]
         return pa.record_batch(
             {
                 "doc_id": bundle.docs["doc_id"],
                 "held_out": bundle.docs["held_out"],
-                "n_tokens": np.diff(grams.offsets),
-                "n_known": np.add.reduceat(counts[0][grams.tokens] > 0, starts, dtype=np.int64),
+                "n_tokens": np.diff(grams.stream.offsets),
+                "n_known": np.add.reduceat(counts[0][tokens] > 0, starts, dtype=np.int64),
                 "train_tokens": np.full(len(starts), n_tokens),
-                "base_score": np.add.reduceat(np.log10(unigrams)[grams.tokens], starts),
+                "base_score": np.add.reduceat(np.log10(unigrams)[tokens], starts),
                 "score": np.add.reduceat(path, starts),
             }
         )
@@ -105,148 +107,163 @@ def _tally_name(k: int) -> str:
 
 
 def _tally_short(with_bigrams: bool, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
-    grams = _Grams(bundle, order=1)
-    tally = grams.tally_tokens(wave)
+    stream = _Stream(bundle)
+    hashes = stream.token_hashes()
+    slots = wave.select(hashes)
+    tally = {"key": hashes[slots], "slot": slots, "count": stream.token_counts()[slots]}
     if not with_bigrams:
         return tally
-    return {name: np.append(tally[name], more) for name, more in grams.tally_longer(wave).items()}
+    bigrams = stream.tally(1, stream.ends(1), hashes, wave)
+    return {name: np.append(tally[name], bigrams[name]) for name in tally}
+
+
+def _hopeful_for(k: int, order: int) -> dict[str, Callable[[Bundle], np.ndarray]]:
+    """The places that `_tally_long` needs stored, if the model has n-grams of k + 1 tokens.
+
+    Those are the ends of the ones that may occur elsewhere, since both their halves do.
+    """
+
+    def find(bundle: Bundle) -> np.ndarray:
+        grams = _Grams(bundle, order=k)
+        shared = bundle.shared(_tally_name(k - 1), grams.slots[-1])[grams.ending_at[-1]]
+        ends = grams.stream.ends(k)
+        return ends[shared[ends - 1] & shared[ends]]
+
+    return {f"ends_{k}": find} if k < order else {}
 
 
 def _tally_long(k: int, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
-    return _Grams(bundle, order=k).tally_longer(wave)
+    stream = _Stream(bundle)
+    return stream.tally(k, bundle.places(f"ends_{k}"), stream.token_hashes(), wave)
 
 
 def _census(bundles: Bundles) -> tuple[int, int]:
     """The number of training tokens, and of distinct ones: a token's shares add up to one."""
 
     def shares(bundle: Bundle) -> pa.RecordBatch:
-        grams = _Grams(bundle, order=1)
-        (own,) = grams.counts
-        share = own / np.maximum(own + grams.elsewhere(0), 1)
+        own = _Stream(bundle).token_counts()
+        share = own / np.maximum(own + bundle.elsewhere(_tally_name(0), np.arange(len(own))), 1)
         return pa.record_batch({"n": [own.sum()], "share": [share.sum()]})
 
     sums = bundles.visit(shares, "n bigint, share double").groupBy().sum().first()
     return tuple(round(value or 0) for value in sums)
 
 
-class _Grams:
-    """The distinct n-grams of a bundle, whose ``tokens`` are its texts' words and ends.
+class _Stream:
+    """A bundle's ``tokens``: its texts' words and ends, behind one more ``end``.
 
-    The end of a text also serves as the start of the next. For the n-grams of k + 1 tokens,
-    ``counts[k]`` has their occurrences in the texts learned from, and ``parts[k]`` the numbers of
-    all but their last token, all but their first, and their last. An n-gram's slot in a tally is
-    the place where it first ends, counted on from the tokens' own numbers.
+    The end of a text thus serves as the start of the next. In a tally, a token's slot is its
+    number, and a longer n-gram's slot counts on from there to the place where it first ends.
     """
 
-    def __init__(self, bundle: Bundle, order: int):
-        self._bundle, words = bundle, bundle.words
+    def __init__(self, bundle: Bundle):
+        words = self._words = bundle.words
         self.end, self.offsets = len(words.vocabulary), offsets_of(words.lengths + 1)
-        self._stream = np.insert(words.ids, words.offsets, self.end)
+        self.tokens = np.insert(words.ids, words.offsets, self.end)
         held_out = bundle.docs["held_out"].to_numpy(zero_copy_only=False)
-        self._learned = np.append(False, np.repeat(~held_out, words.lengths + 1))
+        self.learned = np.append(False, np.repeat(~held_out, words.lengths + 1))
 
-        self.tokens, self.parts, self._slots = self._stream[1:], {}, [np.arange(self.end + 1)]
-        self.counts = [np.bincount(self._stream[self._learned], minlength=self.end + 1)]
-        ending_at = self._ending_at = self._stream.copy()
-        for k in range(1, order):
-            ends = self._ends(k)
-            numbers, firsts = classes(ending_at[ends - 1] * (self.end + 1) + self._stream[ends])
-            at = ends[firsts]
-            self.parts[k] = ending_at[at - 1], ending_at[at], self._stream[at]
-            self.counts.append(np.bincount(numbers[self._learned[ends]], minlength=len(at)))
-            self._slots.append(self.end + at)
-            ending_at[ends] = numbers
+    def token_counts(self) -> np.ndarray:
+        return np.bincount(self.tokens[self.learned], minlength=self.end + 1)
 
-    @cached_property
     def token_hashes(self) -> np.ndarray:
-        return np.append(self._bundle.words.vocabulary_hashes(), mix(np.zeros(1, np.uint64)))
-
-    def hashes(self, k: int, ends: np.ndarray) -> np.ndarray:
-        """The hashes of the n-grams of k + 1 tokens that end at some places."""
-        last = self.token_hashes[self._stream[ends]]
-        return mix(self.hashes(k - 1, ends - 1)) + last if k else last
-
-    def tally_tokens(self, wave: Wave) -> dict[str, np.ndarray]:
-        slots = wave.select(self.token_hashes)
-        return {"key": self.token_hashes[slots], "slot": slots, "count": self.counts[0][slots]}
-
-    def tally_longer(self, wave: Wave) -> dict[str, np.ndarray]:
-        """The n-grams of one more token, but for those with a half that no other bundle has."""
-        k = len(self.counts)
-        ends = self._ends(k)
-        if k > 1:
-            shared = self._bundle.shared(_tally_name(k - 1), self._slots[-1])
-            ends = ends[shared[self._ending_at[ends - 1]] & shared[self._ending_at[ends]]]
-        hashes = self.hashes(k, ends)
+        return np.append(self._words.vocabulary_hashes(), mix(np.zeros(1, np.uint64)))
+
+    def ends(self, k: int) -> np.ndarray:
+        """The places at which an n-gram of k + 1 tokens ends."""
+        return ranges(self.offsets[:-1] + k, np.maximum(np.diff(self.offsets) + 1 - k, 0))
+
+    def tally(
+        self, k: int, ends: np.ndarray, token_hashes: np.ndarray, wave: Wave
+    ) -> dict[str, np.ndarray]:
+        """The n-grams of k + 1 tokens at some ends, with their counts in the texts learned from."""
+        hashes = token_hashes[self.tokens[ends - k]]
+        for back in reversed(range(k)):
+            hashes = mix(hashes) + token_hashes[self.tokens[ends - back]]
         chosen = wave.select(hashes)
-        numbers, firsts = classes(hashes[chosen])
-        counts = np.bincount(numbers[self._learned[ends[chosen]]], minlength=len(firsts))
-        slots = self.end + ends[chosen[firsts]]
-        return {"key": hashes[chosen[firsts]], "slot": slots, "count": counts}
+        hashes, ends = hashes[chosen], ends[chosen]
+        numbers, firsts = classes(hashes)
+        counts = np.bincount(numbers[self.learned[ends]], minlength=len(firsts))
+        return {"key": hashes[firsts], "slot": self.end + ends[firsts], "count": counts}
+
+
+class _Grams:
+    """The distinct n-grams of a bundle's ``stream``.
+
+    For those of k + 1 tokens, ``ending_at[k]`` says which one ends at each place, ``counts[k]`` how
+    often each occurs in the texts learned from, and ``parts[k]`` has the numbers of all but its
+    last token and of all but its first.
+    """
+
+    def __init__(self, bundle: Bundle, order: int):
+        self._bundle, self.parts = bundle, {}
+        stream = self.stream = _Stream(bundle)
+        self.ending_at = np.zeros((order, len(stream.tokens)), np.int64)
+        self.ending_at[0] = stream.tokens
+        self.counts, self.slots = [stream.token_counts()], [np.arange(stream.end + 1)]
+        for k in range(1, order):
+            ends, shorter = stream.ends(k), self.ending_at[k - 1]
+            numbers, firsts = classes(shorter[ends - 1] * (stream.end + 1) + stream.tokens[ends])
+            at = ends[firsts]
+            self.ending_at[k, ends], self.parts[k] = numbers, (shorter[at - 1], shorter[at])
+            self.counts.append(np.bincount(numbers[stream.learned[ends]], minlength=len(at)))
+            self.slots.append(stream.end + at)
 
     def elsewhere(self, k: int) -> np.ndarray:
         """Like ``counts[k]``, for the texts of all other bundles."""
-        return self._bundle.elsewhere(_tally_name(k), self._slots[k])
-
-    def _ends(self, k: int) -> np.ndarray:
-        return ranges(self.offsets[:-1] + k, np.maximum(np.diff(self.offsets) + 1 - k, 0))
+        return self._bundle.elsewhere(_tally_name(k), self.slots[k])
 
 
 class _Automaton:
-    """The states and arcs that some texts can reach. State 0 is the empty history."""
+    """The states and arcs that a bundle's texts can reach. State 0 is the empty history.
+
+    An arc has the number of its n-gram, so a state's arc for the next token needs no search.
+    """
 
     def __init__(
         self, grams: _Grams, counts: list[np.ndarray], unigrams: np.ndarray, smoothing: Smoothing
     ):
-        self._history, self._end, self._n_tokens = len(counts) - 1, grams.end, len(unigrams)
-        first_state = 1 + offsets_of(np.array([len(found) for found in counts]))
-        every_token = np.arange(self._n_tokens)
+        self._history, self._ending_at = len(counts) - 1, grams.ending_at
+        sizes, start = [len(found) for found in counts], 1 + grams.stream.end
+        self._first_arc = offsets_of(np.array(sizes))
+        self._depth = np.repeat(np.arange(len(sizes), dtype=np.int8), [1, *sizes[:-1]])
         # The empty history has an arc for every token, so it never fails.
-        arcs = [(every_token, (every_token + 1) * (self._history > 0), np.log10(unigrams))]
-        failures = [(np.zeros(1, np.int64), np.zeros(1))]
-        shorter_states, chances = np.zeros_like(every_token), unigrams
+        targets = (1 + np.arange(len(unigrams))) * (self._history > 0)
+        arcs, failures = [(targets, np.log10(unigrams))], [(np.zeros(1, np.int64), np.zeros(1))]
+        shorter_states, chances = np.zeros_like(targets), unigrams
         for k in range(1, len(counts)):
             mass = smoothing.mass(counts[k - 1])
             whole = counts[k - 1] + mass
             failures.append((shorter_states, np.log10(mass / whole)))
-            history, suffix, token = grams.parts[k]
+            history, suffix = grams.parts[k]
             chances = (counts[k] + mass[history] * chances[suffix]) / whole[history]
-            shorter_states = first_state[k - 1] + suffix
 
-            seen = np.flatnonzero(counts[k])
-            labels = (first_state[k - 1] + history[seen]) * self._n_tokens + token[seen]
-            targets = first_state[k] + seen if k < self._history else shorter_states[seen]
-            targets[token[seen] == self._end] = 1 + self._end
-            arcs.append((labels, targets, np.log10(chances[seen])))
+            shorter_states = 1 + self._first_arc[k - 1] + suffix
+            own_states = 1 + self._first_arc[k] + np.arange(len(suffix))
+            onward = own_states if k < self._history else shorter_states
+            targets = np.where(targets[suffix] == start, start, onward)
+            arcs.append((np.where(counts[k] > 0, targets, _NO_ARC), np.log10(chances)))
 
-        # N-grams are numbered by history and token, so the arcs' labels ascend.
-        self._arc_label, self._arc_target, self._arc_weight = map(np.concatenate, zip(*arcs))
+        self._arc_target, self._arc_weight = map(np.concatenate, zip(*arcs))
         self._failure_target, self._failure_weight = map(np.concatenate, zip(*failures))
 
-    def traverse(self, tokens: np.ndarray) -> np.ndarray:
+    def traverse(self) -> np.ndarray:
         """The log10 probability of each token after those before it.
 
         A state depends only on the last few tokens, so each stretch reads those first.
         """
-        n_stretches = math.ceil(len(tokens) / _STRETCH)
-        padding = (self._history, n_stretches * _STRETCH - len(tokens))
-        padded = np.pad(tokens, padding, constant_values=self._end)
-        steps = sliding_window_view(padded, self._history + _STRETCH)[::_STRETCH].T
-        states, weights = np.zeros(n_stretches, np.int64), np.zeros(steps.shape)
-        for token, weight in zip(steps, weights):
-            reading = np.arange(n_stretches)
+        n_places = self._ending_at.shape[1]
+        steps = np.add.outer(np.arange(-self._history, _STRETCH), np.arange(1, n_places, _STRETCH))
+        states, weights = np.zeros(steps.shape[1], np.int64), np.zeros(steps.shape)
+        for places, weight in zip(steps, weights):
+            reading = np.flatnonzero((0 <= places) & (places < n_places))
             while len(reading):
-                arcs = self._arcs(states[reading], token[reading])
-                moving, taken, reading = reading[arcs >= 0], arcs[arcs >= 0], reading[arcs < 0]
+                depths = self._depth[states[reading]]
+                arcs = self._first_arc[depths] + self._ending_at[depths, places[reading]]
+                exists = self._arc_target[arcs] != _NO_ARC
+                moving, taken, reading = reading[exists], arcs[exists], reading[~exists]
                 weight[moving] += self._arc_weight[taken]
                 states[moving] = self._arc_target[taken]
                 weight[reading] += self._failure_weight[states[reading]]
                 states[reading] = self._failure_target[states[reading]]
-        return weights[self._history :].T.ravel()[: len(tokens)]
-
-    def _arcs(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Each state's arc for a token, or -1. Searching in order spares the processor's cache."""
-        labels, arcs = states * self._n_tokens + tokens, np.empty(len(states), np.int64)
-        order = sorting_order(labels)
-        arcs[order] = np.searchsorted(self._arc_label, labels[order])
-        return np.where(self._arc_label.take(arcs, mode="clip") == labels, arcs, -1)
+        return weights[self._history :].T.ravel()[: n_places - 1]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import lm_scoring
-from halfstar.llm.bundles import Bundle
+from halfstar.llm.bundles import Bundle, Wave
 from halfstar.llm.lm_scoring import Smoothing, score_texts
 from halfstar.llm.words import Words
 from tests.compare import assert_same_rows
@@ -71,8 +71,9 @@ def test_odd_tables(documents, either_summing, rows):
 def test_bigrams_whose_hashes_share_forty_bits_keep_their_own_counts(documents):
     frequent, rare = "a990 b1941", "a1302 b1510"
     words = Words.of(pa.array([f"{frequent} {rare}"]))
-    grams = lm_scoring._Grams(Bundle(0, pa.record_batch({"held_out": [False]}), words, None), 2)
-    assert 0 < np.bitwise_xor(*grams.hashes(1, ends=np.array([2, 4]))) < 2**24
+    stream = lm_scoring._Stream(Bundle(0, pa.record_batch({"held_out": [False]}), words, None))
+    one, other = stream.tally(1, np.array([2, 4]), stream.token_hashes(), Wave())["key"]
+    assert one >> 24 == other >> 24
     rows = [(1, f"{frequent} " * 50), (2, rare), (4, rare)]
     assert_equals_plain_model(documents(rows), rows, order=2, bundle_bytes=1)
 
