@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import offsets_of, pack, starts_run, unpack
 
 # Working on a chunk takes some tens of times its size in memory.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _SLICES = 64
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -29,6 +29,12 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, str(4 * CHUNK_BYTES))
 
 
+def release_memory() -> None:
+    """Give back what earlier work has freed. A worker outlives its tasks and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def chunks(texts: pa.Array | pa.ChunkedArray, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts into slices of ``n_bytes``, plus the rest of the text that crosses the limit."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
@@ -72,6 +78,7 @@ def count_over_texts(
             yield pa.record_batch({"slice": [number], "counts": [pack(counts)]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         counts = np.zeros(shape, np.int64)
         for batch in batches:
             for chunk in chunks(batch["text"]):
@@ -80,6 +87,7 @@ def count_over_texts(
         yield from packed((number, part) for number, part in slices if part.any())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         sums = {}
         for batch in batches:
             for number, counts in zip(*batch.to_pydict().values()):
