@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from halfstar.llm.arrays import mix, offsets_of
+from halfstar.llm.arrays import HashFilter, mix, offsets_of
 
 _SAMPLES_PER_WALK = 4
 _STEPS_PER_SAMPLE = 4
@@ -20,18 +20,6 @@ _STEPS_PER_SAMPLE = 4
 _KEYS_AT_ONCE = 1 << 17
 
 
-class HashFilter:
-    """A set of 64-bit hashes that may take one in ``sparseness`` other hashes for a member."""
-
-    def __init__(self, hashes: np.ndarray, sparseness: int = 64):
-        self._shift = 64 - (max(len(hashes), 1) * sparseness).bit_length()
-        self._filled = np.zeros(1 << (64 - self._shift), bool)
-        self._filled[hashes >> self._shift] = True
-
-    def may_contain(self, hashes: np.ndarray) -> np.ndarray:
-        return self._filled[(hashes >> self._shift).view(np.int64)]
-
-
 class WalkIndex:
     """Sequences of at least ``window`` words, filed under keys from ``n_walks`` embeddings."""
 

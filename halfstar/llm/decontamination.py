@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED
-from halfstar.llm.arrays import distinct, offsets_of, ranges, span_hashes, starts_run
+from halfstar.llm.arrays import HashFilter, distinct, offsets_of, ranges, span_hashes, starts_run
 from halfstar.llm.batches import per_text
-from halfstar.llm.cgk import HashFilter, WalkIndex, best_match
+from halfstar.llm.cgk import WalkIndex, best_match
 from halfstar.llm.rare_pieces import RarePieces
 from halfstar.llm.rows import row_key, unused_name
 from halfstar.llm.words import PUNCTUATION, Words

@@ -20,14 +20,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import (
+    HashFilter,
     classes,
     covered,
     distinct,
     list_array,
+    mix,
     offsets_of,
     ranges,
     span_hashes,
@@ -91,20 +94,25 @@ class _Search:
 
     def index(self, bundle: Bundle) -> pa.RecordBatch:
         """The hashes of the bundle's blocks."""
-        starts = self._window_starts(bundle.words, step=self.block)
-        hashes = span_hashes(bundle.words.hashes(), starts, starts + self.block)
+        _, hashes = self._windows(bundle.words, step=self.block)
         return pa.record_batch({"key": distinct(hashes).view(np.int64)})
 
     def probes(self, bundle: Bundle, wave: Wave) -> dict[str, np.ndarray]:
         """The hashes of the bundle's rolling windows."""
-        return self._windows(bundle.words, wave).tally
+        starts, hashes = self._windows(bundle.words)
+        chosen = wave.select(hashes)
+        return _Occurrences(starts[chosen], hashes[chosen], key=hashes[chosen]).tally
 
     def extend(self, bundle: Bundle) -> np.ndarray:
         """Where a passage as long as a repeat begins that has a hit in it."""
-        words, windows = bundle.words, self._windows(bundle.words, Wave())
-        blocks = np.searchsorted(windows.places, self._window_starts(words, step=self.block))
+        words, (starts, hashes) = bundle.words, self._windows(bundle.words)
+        blocks = self._window_starts(words, step=self.block)
+        answered = hashes[bundle.shared("probes", starts)]
+        anchors = np.append(answered, hashes[starts.searchsorted(blocks)])
+        likely = np.flatnonzero(HashFilter(anchors, sparseness=16).may_contain(hashes))
+        windows = _Occurrences(starts[likely], hashes[likely])
         is_block = np.zeros(len(windows.tally["slot"]), bool)
-        is_block[windows.numbers[blocks]] = True
+        is_block[windows.numbers[windows.places.searchsorted(blocks)]] = True
         hits = windows.repeated(bundle, "probes", eligible=is_block)
 
         leftmost = np.maximum(hits + self.block - self.min_words, 0)
@@ -135,17 +143,17 @@ class _Search:
         counts = ((words.lengths - self.block) // step + 1) * (words.lengths >= self.min_words)
         return np.repeat(words.offsets[:-1], counts) + step * ranges(np.zeros_like(counts), counts)
 
-    def _windows(self, words: Words, wave: Wave) -> _Occurrences:
-        starts = self._window_starts(words)
-        rolling = span_hashes(words.hashes(), starts, starts + self.block)
-        chosen = wave.select(rolling)
-        return _Occurrences(starts[chosen], rolling[chosen], key=rolling[chosen])
+    def _windows(self, words: Words, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        starts = self._window_starts(words, step)
+        return starts, span_hashes(words.hashes(), starts, starts + self.block)
 
     def _extended_hits(self, bundle: Bundle, wave: Wave) -> _Occurrences:
         starts = bundle.places("extended")
         needed = covered(starts, starts + self.min_words, len(bundle.words.ids))
         words, at = bundle.words.only(needed), offsets_of(needed)[starts]
-        chosen = wave.select(span_hashes(words.hashes(), at, at + self.min_words))
+        # Equal passages are equally long, so that is enough to put them in the same wave.
+        n_bytes = offsets_of(pc.binary_length(words.vocabulary).to_numpy()[words.ids])
+        chosen = wave.select(mix(n_bytes[at + self.min_words] - n_bytes[at]))
         starts, at = starts[chosen], at[chosen]
 
         passages = chain.from_iterable(words.passages(at, at + self.min_words))
