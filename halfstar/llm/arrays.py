@@ -76,11 +76,17 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def sorting_order(values: np.ndarray) -> np.ndarray:
-    """`np.argsort` of non-negative integers. Small ones sort quicker with their places attached."""
+    """The stable `np.argsort` of non-negative integers.
+
+    It is quicker to sort them with their places attached. Where those displace low bits, a second
+    sort settles the few ties, and takes linear time over what is in order already.
+    """
     n_bits = len(values).bit_length()
-    if int(values.max(initial=0)) >> 63 - n_bits:
-        return np.argsort(values)
-    return np.sort(values.astype(np.int64) << n_bits | np.arange(len(values))) & (1 << n_bits) - 1
+    displaced = max(int(values.max(initial=0)).bit_length() + n_bits - 64, 0)
+    keys = values.astype(np.uint64) >> displaced << n_bits | np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    order = keys.view(np.int64) & (1 << n_bits) - 1
+    return order[np.argsort(values[order], kind="stable")] if displaced else order
 
 
 def classes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +94,15 @@ def classes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order, numbers = sorting_order(values), np.empty(len(values), np.int64)
     is_new = starts_run(values[order])
     numbers[order] = np.cumsum(is_new) - 1
-    return numbers, np.minimum.reduceat(order, np.flatnonzero(is_new))
+    return numbers, order[is_new]
+
+
+def recurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values that have occurred before, and where each of them first did."""
+    order = sorting_order(values)
+    again = np.flatnonzero(~starts_run(values[order]))
+    run_starts = np.maximum.accumulate((again - 1) * (np.diff(again, prepend=-1) > 1))
+    return order[again], order[run_starts]
 
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -27,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import classes, mix, offsets_of, ranges
+from halfstar.llm.arrays import mix, offsets_of, ranges, recurrences
 from halfstar.llm.bundles import BUNDLE_BYTES, Bundle, Bundles, Wave
 
-# Stretches of this many tokens are traversed side by side, one array operation per step.
-_STRETCH = 64
+# Stretches of tokens are traversed side by side, one array operation per step, and so many at a
+# time that their arcs stay in the processor's cache.
+_STRETCH, _SIDE_BY_SIDE = 15, 2048
 _NO_ARC = -1
 
 
@@ -75,7 +76,7 @@ def score_texts(
 
     def score(bundle: Bundle) -> pa.RecordBatch:
         grams = _Grams(bundle, order)
-        counts = [own + grams.elsewhere(k) for k, own in enumerate(grams.counts)]
+        counts = [grams.counts(k) for k in range(order)]
         unigrams = (counts[0] + 1) / (n_tokens + n_distinct + 1)
         path = _Automaton(grams, counts, unigrams, smoothing).traverse()
         tokens, starts = grams.stream.tokens[1:], grams.stream.offsets[:-1]
@@ -177,41 +178,47 @@ class _Stream:
         self, k: int, ends: np.ndarray, token_hashes: np.ndarray, wave: Wave
     ) -> dict[str, np.ndarray]:
         """The n-grams of k + 1 tokens at some ends, with their counts in the texts learned from."""
-        hashes = token_hashes[self.tokens[ends - k]]
+        hash_at = token_hashes.take(self.tokens)
+        hashes = hash_at[ends - k]
         for back in reversed(range(k)):
-            hashes = mix(hashes) + token_hashes[self.tokens[ends - back]]
+            hashes = mix(hashes) + hash_at[ends - back]
         chosen = wave.select(hashes)
         hashes, ends = hashes[chosen], ends[chosen]
-        numbers, firsts = classes(hashes)
-        counts = np.bincount(numbers[self.learned[ends]], minlength=len(firsts))
-        return {"key": hashes[firsts], "slot": self.end + ends[firsts], "count": counts}
+        again, firsts = recurrences(hashes)
+        counts = self.learned[ends].astype(np.int64)
+        np.add.at(counts, firsts, counts[again])
+        new = np.delete(np.arange(len(ends)), again)
+        return {"key": hashes[new], "slot": self.end + ends[new], "count": counts[new]}
 
 
 class _Grams:
-    """The distinct n-grams of a bundle's ``stream``.
+    """The n-grams of a bundle's ``stream``, each numbered by the place where it first ends.
 
-    For those of k + 1 tokens, ``ending_at[k]`` says which one ends at each place, ``counts[k]`` how
-    often each occurs in the texts learned from, and ``parts[k]`` has the numbers of all but its
-    last token and of all but its first.
+    ``ending_at[k]`` says which n-gram of k + 1 tokens ends at each place; single tokens keep their
+    own numbers. Most n-grams occur once, so a text reads a table of them nearly in order.
     """
 
     def __init__(self, bundle: Bundle, order: int):
-        self._bundle, self.parts = bundle, {}
+        self._bundle = bundle
         stream = self.stream = _Stream(bundle)
-        self.ending_at = np.zeros((order, len(stream.tokens)), np.int64)
-        self.ending_at[0] = stream.tokens
-        self.counts, self.slots = [stream.token_counts()], [np.arange(stream.end + 1)]
+        places = np.arange(len(stream.tokens))
+        self.ending_at = np.stack([stream.tokens, *[places] * (order - 1)])
+        self.slots = [np.arange(stream.end + 1), *[stream.end + places] * (order - 1)]
+        recurs = np.ones(len(places), bool)
         for k in range(1, order):
+            # An n-gram can recur only if both its halves do.
             ends, shorter = stream.ends(k), self.ending_at[k - 1]
-            numbers, firsts = classes(shorter[ends - 1] * (stream.end + 1) + stream.tokens[ends])
-            at = ends[firsts]
-            self.ending_at[k, ends], self.parts[k] = numbers, (shorter[at - 1], shorter[at])
-            self.counts.append(np.bincount(numbers[stream.learned[ends]], minlength=len(at)))
-            self.slots.append(stream.end + at)
+            ends = ends[recurs[ends - 1] & recurs[ends]]
+            grams = shorter[ends - 1] * (stream.end + 1) + stream.tokens[ends]
+            again, firsts = (ends[found] for found in recurrences(grams))
+            self.ending_at[k, again] = firsts
+            recurs[:] = False
+            recurs[again] = recurs[firsts] = True
 
-    def elsewhere(self, k: int) -> np.ndarray:
-        """Like ``counts[k]``, for the texts of all other bundles."""
-        return self._bundle.elsewhere(_tally_name(k), self.slots[k])
+    def counts(self, k: int) -> np.ndarray:
+        """How often each n-gram of k + 1 tokens occurs in the texts learned from, in any bundle."""
+        own = np.bincount(self.ending_at[k][self.stream.learned], minlength=len(self.slots[k]))
+        return own + self._bundle.elsewhere(_tally_name(k), self.slots[k])
 
 
 class _Automaton:
@@ -226,7 +233,7 @@ class _Automaton:
         self._history, self._ending_at = len(counts) - 1, grams.ending_at
         sizes, start = [len(found) for found in counts], 1 + grams.stream.end
         self._first_arc = offsets_of(np.array(sizes))
-        self._depth = np.repeat(np.arange(len(sizes), dtype=np.int8), [1, *sizes[:-1]])
+        self._depth = np.repeat(np.arange(len(sizes)), [1, *sizes[:-1]])
         # The empty history has an arc for every token, so it never fails.
         targets = (1 + np.arange(len(unigrams))) * (self._history > 0)
         arcs, failures = [(targets, np.log10(unigrams))], [(np.zeros(1, np.int64), np.zeros(1))]
@@ -235,7 +242,7 @@ class _Automaton:
             mass = smoothing.mass(counts[k - 1])
             whole = counts[k - 1] + mass
             failures.append((shorter_states, np.log10(mass / whole)))
-            history, suffix = grams.parts[k]
+            history, suffix = np.roll(grams.ending_at[k - 1], 1), grams.ending_at[k - 1]
             chances = (counts[k] + mass[history] * chances[suffix]) / whole[history]
 
             shorter_states = 1 + self._first_arc[k - 1] + suffix
@@ -248,22 +255,26 @@ class _Automaton:
         self._failure_target, self._failure_weight = map(np.concatenate, zip(*failures))
 
     def traverse(self) -> np.ndarray:
-        """The log10 probability of each token after those before it.
+        """The log10 probability of each token after those before it."""
+        n_places = self._ending_at.shape[1]
+        starts = np.arange(1, n_places, _STRETCH)
+        groups = np.split(starts, range(_SIDE_BY_SIDE, len(starts), _SIDE_BY_SIDE))
+        return np.concatenate([self._stretches(group) for group in groups])[: n_places - 1]
 
-        A state depends only on the last few tokens, so each stretch reads those first.
-        """
+    def _stretches(self, starts: np.ndarray) -> np.ndarray:
+        """A state depends only on the last few tokens, so each stretch reads those first."""
         n_places = self._ending_at.shape[1]
-        steps = np.add.outer(np.arange(-self._history, _STRETCH), np.arange(1, n_places, _STRETCH))
-        states, weights = np.zeros(steps.shape[1], np.int64), np.zeros(steps.shape)
+        steps = np.add.outer(np.arange(-self._history, _STRETCH), starts)
+        states, weights = np.zeros(len(starts), np.int64), np.zeros(steps.shape)
         for places, weight in zip(steps, weights):
             reading = np.flatnonzero((0 <= places) & (places < n_places))
+            at, places, paid = states[reading], places[reading], np.zeros(len(reading))
             while len(reading):
-                depths = self._depth[states[reading]]
-                arcs = self._first_arc[depths] + self._ending_at[depths, places[reading]]
-                exists = self._arc_target[arcs] != _NO_ARC
-                moving, taken, reading = reading[exists], arcs[exists], reading[~exists]
-                weight[moving] += self._arc_weight[taken]
-                states[moving] = self._arc_target[taken]
-                weight[reading] += self._failure_weight[states[reading]]
-                states[reading] = self._failure_target[states[reading]]
-        return weights[self._history :].T.ravel()[: n_places - 1]
+                depths = self._depth[at]
+                arcs = self._first_arc[depths] + self._ending_at.take(depths * n_places + places)
+                targets = states[reading] = self._arc_target[arcs]
+                weight[reading] = paid + self._arc_weight[arcs]
+                failing = np.flatnonzero(targets == _NO_ARC)
+                reading, at, places = reading[failing], at[failing], places[failing]
+                at, paid = self._failure_target[at], paid[failing] + self._failure_weight[at]
+        return weights[self._history :].T.ravel()

@@ -76,7 +76,7 @@ def _summed_by_shard(
 ) -> DataFrame:
     def answer(lists: pa.Table, listed: pa.Table | None) -> pa.Table:
         values, counts = [_flat(lists[name]) for name in keys], _flat(lists["count"])
-        order = np.lexsort(values) if len(keys) > 1 else np.argsort(values[0])
+        order = np.lexsort(values) if len(keys) > 1 else sorting_order(values[0].view(np.uint64))
         starts = np.flatnonzero(starts_run(*(column[order] for column in values)))
         sizes = np.diff(starts, append=len(order))
         wanted = sizes > 1

@@ -54,7 +54,8 @@ class Words:
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each vocabulary entry, the same in every batch and process."""
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        digests = b"".join(map(xxhash.xxh3_64_digest, spellings))
+        return np.frombuffer(digests, ">u8").astype(np.uint64)
 
     def hashes(self) -> np.ndarray:
         """The hash of each word."""

@@ -4,11 +4,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm import batches
-from halfstar.llm.arrays import mix, pack, span_hashes, unpack
+from halfstar.llm.arrays import classes, mix, pack, recurrences, sorting_order, span_hashes, unpack
 from halfstar.llm.words import Words
 from tests.llm.texts import words_of
 
 quickly = settings(deadline=None, database=None)
+# Numbers of any size that often agree, or differ only in their lowest bits.
+close_numbers = st.lists(
+    st.builds(int.__add__, st.sampled_from([0, 2**40, 2**63, 2**64 - 4]), st.integers(0, 3))
+)
 
 
 @quickly
@@ -17,6 +21,23 @@ def test_packed_integers_come_back(values, copies):
     assert unpack(pack(np.array(values * copies, np.uint64))).tolist() == values * copies
 
 
+@quickly
+@given(close_numbers)
+def test_sorting_is_stable_and_heeds_every_bit(values):
+    expected = sorted(range(len(values)), key=values.__getitem__)
+    assert sorting_order(np.array(values, np.uint64)).tolist() == expected
+
+
+@quickly
+@given(close_numbers)
+def test_equal_values_are_traced_to_their_first_place(values):
+    expected = [values.index(value) for value in values]
+    numbers, firsts = classes(np.array(values, np.uint64))
+    assert firsts[numbers].tolist() == expected
+    repeats = dict(zip(*recurrences(np.array(values, np.uint64))))
+    assert repeats == {place: first for place, first in enumerate(expected) if first < place}
+
+
 @quickly
 @given(st.lists(st.none() | st.text("ab é\t\n\x0b\x0c\r\x1c\x85 ")))
 def test_words_are_split_at_ascii_white_space_only(texts):
