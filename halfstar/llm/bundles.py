@@ -124,7 +124,7 @@ class Bundles:
         with freeing_shuffles(spark):
             for number in range(n_waves):
                 tallies = self.visit(partial(rows_of, Wave(number, n_waves)), tally_schema(keys))
-                answered.append(materialize(answers_to(tallies, keys, n_shards, among)))
+                answered.append(answers_to(tallies, keys, n_shards, among))
 
         by_bundle = reduce(DataFrame.union, answered).groupBy("bundle")
         answers = by_bundle.agg(F.collect_list(F.struct("gaps", "counts")).alias(name))

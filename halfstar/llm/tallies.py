@@ -6,7 +6,8 @@ their ``count``. A key is in it only once, so even the most frequent has one ent
 Spark takes ten times as long over a row as over an entry of a list. Up to `MAX_SHARDS`, which is
 some hundred GB of text, the lists are therefore shuffled as they are and a task sums one shard at a
 time. Beyond that they would be too short to save anything, and the entries of a frequent key too
-many to hold. They are then unnested and summed by Spark, which can spill. The answers are the same.
+many to hold. They are then unnested, summed by Spark with partial aggregates, and joined to their
+sums with the frequent keys salted. The answers are the same.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import list_array, offsets_of, pack, sorting_order, starts_run
+from halfstar.operators.lookup import lookup
+from halfstar.scratch import discard, materialize
 
 MAX_SHARDS = 1 << 16
 _ANSWERS = "bundle bigint, slot array<int>, elsewhere array<bigint>"
@@ -51,24 +54,28 @@ def answers_to(
     """For each ``bundle``, the slots whose keys others have too, and their ``counts`` there.
 
     Both are packed, the slots as their ``gaps``. With ``among``, a table of the first key column,
-    only the keys listed there are answered.
+    only the keys listed there are answered. The result is a scratch table.
     """
     if n_shards <= MAX_SHARDS:
-        answers = _summed_by_shard(tallies, keys, among, n_shards)
-    else:
-        answers = _summed_by_key(tallies, keys, among)
+        return _stored_by_bundle(_summed_by_shard(tallies, keys, among, n_shards))
+    entries = materialize(tallies.select("bundle", F.inline(F.arrays_zip(*keys, "slot", "count"))))
+    totals = materialize(_shared_totals(entries, keys, among))
+    answers = lookup(entries, totals, keys, "inner")
+    stored = _stored_by_bundle(answers.selectExpr("bundle", "slot", "total - count AS elsewhere"))
+    discard(entries, totals)
+    return stored
+
+
+def _stored_by_bundle(answers: DataFrame) -> DataFrame:
     schema = "bundle bigint, gaps binary, counts binary"
-    return answers.groupBy("bundle").applyInArrow(_packed, schema)
+    return materialize(answers.groupBy("bundle").applyInArrow(_packed, schema))
 
 
-def _summed_by_key(tallies: DataFrame, keys: Sequence[str], among: DataFrame | None) -> DataFrame:
-    rows = tallies.select("bundle", F.inline(F.arrays_zip(*keys, "slot", "count")))
-    if among is not None:
-        rows = rows.join(among, keys[0], "left_semi")
-    same_key = Window.partitionBy(*keys)
-    elsewhere = F.sum("count").over(same_key) - F.col("count")
-    summed = rows.withColumns({"elsewhere": elsewhere, "n_rows": F.count("*").over(same_key)})
-    return summed.where("n_rows > 1").select("bundle", "slot", "elsewhere")
+def _shared_totals(entries: DataFrame, keys: Sequence[str], among: DataFrame | None) -> DataFrame:
+    """The ``total`` count of each key that several bundles have."""
+    sums = entries.groupBy(*keys).agg(F.sum("count").alias("total"), F.count("*").alias("bundles"))
+    shared = sums.where("bundles > 1").drop("bundles")
+    return shared if among is None else shared.join(among.distinct(), keys[0], "left_semi")
 
 
 def _summed_by_shard(
