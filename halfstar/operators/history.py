@@ -1,72 +1,166 @@
-"""Features of each rating that use only what was known before it was made."""
+"""Features of each rating that use only what was known before it was made.
+
+The ratings are shuffled three times: by time, by movie and by user. Each time a window adds running
+sums to the rows themselves, so no table of their size is stored or joined back.
+
+A window covers one *stretch* of a group. Most movies and users are a single stretch. The group of
+all ratings and the hot keys are cut into periods, and a small table carries the totals of the
+earlier periods into each.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from halfstar.defaults import MOVIE_PENALTY
+from halfstar.functions.catalog import genre_tags
+from halfstar.operators import spreading
 from halfstar.operators.features import per_genre_tag, rated_and_dated
-from halfstar.operators.grouping import rating_totals
-from halfstar.operators.lookup import Lookup, lookup, lookup_all
+from halfstar.operators.grouping import count_by
 from halfstar.parallel import map_concurrently
-from halfstar.scratch import materialize
+from halfstar.scratch import discard, materialize
 
-# The root of the calendar's length: about as many seconds per period as there are periods.
-_PERIOD_SECONDS = 1 << 16
+# The first is the root of the calendar's length. A crowded period is cut into the next shorter.
+_PERIOD_SECONDS = (1 << 16, 1 << 8, 1)
 
 
-def totals_before(ratings: DataFrame, *keys: str) -> DataFrame:
-    """For each group and ``ts``: ``n``, ``total`` and ``last_ts`` of its strictly earlier ratings.
+@dataclass(frozen=True)
+class _Calendar:
+    """A row's ``period``, named by its first second, and the seconds too ``crowded`` for a task.
 
-    Running sums go over the seconds of a period and over the periods, so no window has more than
-    65,536 rows, even for the group of all ratings.
+    Rows of the same second don't see each other, so those can be dealt to ``n_pieces`` at will.
     """
 
-    def earlier(order: str, *group: str) -> WindowSpec:
-        return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    period: Column
+    crowded: list[int]
+    n_pieces: int
 
-    seconds = rating_totals(ratings, *keys, "ts").selectExpr(
-        "*", "ts AS last_ts", f"ts DIV {_PERIOD_SECONDS} AS period"
-    )
-    sums = {"n": F.sum("n"), "total": F.sum("total"), "last_ts": F.max("last_ts")}.items()
-    periods = seconds.groupBy(*keys, "period").agg(*(value.alias(name) for name, value in sums))
-    past_periods, past_seconds = earlier("period", *keys), earlier("ts", *keys, "period")
-    carried = (value.over(past_periods).alias(f"carried_{name}") for name, value in sums)
-    within = {name: value.over(past_seconds) for name, value in sums}
-    joined = seconds.join(periods.select(*keys, "period", *carried), [*keys, "period"])
-    return joined.withColumns(within).selectExpr(
-        *keys,
-        "ts",
-        "zeroifnull(n) + zeroifnull(carried_n) AS n",
-        "zeroifnull(total) + zeroifnull(carried_total) AS total",
-        "coalesce(last_ts, carried_last_ts) AS last_ts",
-    )
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Calendar:
+        period, crowded = None, {}
+        for seconds in _PERIOD_SECONDS:
+            start = F.expr(f"ts - pmod(ts, {seconds})")
+            period = F.when(period.isin(*crowded), start).otherwise(period) if crowded else start
+            crowded = dict(count_by(rows, period).where(F.col("n") > spreading.TASK_ROWS).collect())
+            if not crowded:
+                break
+        n_pieces = math.ceil(max(crowded.values(), default=1) / spreading.TASK_ROWS)
+        return cls(period, list(crowded), n_pieces)
 
 
-def history_tables(ratings: DataFrame, movies: DataFrame) -> list[Lookup]:
-    """What `with_history` looks up. These scratch tables can be discarded once it is stored."""
-    rows = rated_and_dated(ratings)
-    tagged = per_genre_tag(rows, movies)
-    tag_totals = totals_before(tagged, "user_id", "genre")
-    tags = lookup(tagged.drop("rating"), tag_totals, ["user_id", "genre", "ts"])
-    moment, mean = ("user_id", "movie_id", "ts"), "try_divide(total, n)"
-    tables = {
-        ("ts",): totals_before(rows).selectExpr("ts", f"{mean} AS past_mean"),
-        ("movie_id", "ts"): totals_before(rows, "movie_id").selectExpr(
-            "movie_id", "ts", "n AS movie_n", "total AS movie_total"
-        ),
-        ("user_id", "ts"): totals_before(rows, "user_id").selectExpr(
-            "user_id", "ts", "n AS user_n", f"{mean} AS user_mean", "ts - last_ts AS user_gap"
-        ),
-        moment: tags.groupBy(*moment).agg(F.expr(f"avg({mean}) AS user_genre_mean")),
-    }
-    stored = map_concurrently(rows.sparkSession, materialize, tables.values())
-    return [Lookup(table, keys) for table, keys in zip(stored, tables)]
+@dataclass(frozen=True)
+class _Stretches:
+    """How the groups of ``keys`` are cut: the ``hot`` ones by the calendar, others not at all."""
+
+    keys: tuple[str, ...]
+    hot: Column | None
+    calendar: _Calendar
+
+    @property
+    def columns(self) -> list[str]:
+        """What tells stretches apart. A constant among them would cost another shuffle."""
+        if self.hot is None:
+            return list(self.keys)
+        return [*self.keys, "_period", *(["_piece"] if self.calendar.crowded else [])]
+
+    def cut_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot groups, with their ``_period``."""
+        return rows.where(self._is_cut).withColumn("_period", self.calendar.period)
+
+    def per_piece(self, periods: DataFrame) -> DataFrame:
+        """Repeat each row of a hot group's ``_period`` for every ``_piece`` of it."""
+        return periods.withColumn("_piece", F.explode(F.sequence(F.lit(0), self._n_pieces - 1)))
+
+    def deal(self, rows: DataFrame, n_tasks: int) -> DataFrame:
+        """Bring the rows of each stretch together."""
+        dated = rows.withColumn("_period", F.when(self._is_cut, self.calendar.period).otherwise(0))
+        draw = F.hash("user_id", "movie_id").cast("bigint") + F.spark_partition_id()
+        piece = F.when(self._is_cut, F.pmod(draw, self._n_pieces).cast("int")).otherwise(0)
+        return dated.withColumn("_piece", piece).repartition(n_tasks, *self.columns)
+
+    def in_time(self, *subgroup: str) -> WindowSpec:
+        """A stretch, or a subgroup of it, in order of time."""
+        return Window.partitionBy(*self.columns, *subgroup).orderBy("ts")
+
+    def totals_within(self, *subgroup: str) -> Column:
+        """``n``, ``total`` and ``last_ts`` of the strictly earlier rows of a row's stretch."""
+        earlier = self.in_time(*subgroup).rangeBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(value.over(earlier).alias(name) for name, value in _totals().items()))
+
+    def join(self, dealt: DataFrame, table: DataFrame) -> DataFrame:
+        """Add a table's row for each stretch. The ``dealt`` rows stay where they are."""
+        own = [name for name in table.columns if name not in (*self.keys, "_period", "_piece")]
+        by_stretch = table.select(*self.columns, *own).hint("shuffle_hash")
+        return dealt.join(by_stretch, self.columns, "left")
+
+    @property
+    def _is_cut(self) -> Column:
+        return F.lit(False) if self.hot is None else self.hot
+
+    @property
+    def _n_pieces(self) -> Column:
+        is_crowded = F.col("_period").isin(self.calendar.crowded)
+        return F.when(is_crowded, self.calendar.n_pieces).otherwise(1)
+
+
+@dataclass(frozen=True)
+class HistoryTables:
+    """The ``stretches`` of all ratings, movies and users, and what is ``carried`` into them."""
+
+    stretches: list[_Stretches]
+    carried: list[DataFrame]
+    n_tasks: int
+
+    def discard(self) -> None:
+        """Free the scratch tables. Results that still read them become unusable."""
+        discard(*self.carried)
+
+
+def _totals() -> dict[str, Column]:
+    return {"n": F.count("*"), "total": F.sum("rating"), "last_ts": F.max("ts")}
+
+
+def totals_before(ratings: DataFrame, *keys: str) -> DataFrame:
+    """For each group and ``_period``, its earlier periods' totals as ``_carried``."""
+    periods = ratings.groupBy(*keys, "_period").agg(*(v.alias(k) for k, v in _totals().items()))
+    in_time = Window.partitionBy(*keys).orderBy("_period")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {"n": F.sum("n"), "total": F.sum("total"), "last_ts": F.max("last_ts")}
+    carried = F.struct(*(value.over(earlier).alias(name) for name, value in sums.items()))
+    return periods.select(*keys, "_period", carried.alias("_carried"))
+
+
+def history_tables(ratings: DataFrame, movies: DataFrame) -> HistoryTables:
+    """What `with_history` needs for the same ratings. It can be discarded once those are stored."""
+    rows, spark = rated_and_dated(ratings), ratings.sparkSession
+    calendar = _Calendar.of(rows)
+    overall = _Stretches((), F.lit(True), calendar)
+    by_movie, by_user = (
+        _Stretches((key,), spreading.is_hot(rows, key), calendar) for key in ("movie_id", "user_id")
+    )
+
+    catalog = movies.selectExpr("movie_id", "genres AS _genres").dropDuplicates(["movie_id"])
+    of_movies = by_movie.per_piece(totals_before(by_movie.cut_rows(rows), "movie_id"))
+    busy, user_period = by_user.cut_rows(rows), ["user_id", "_period"]
+    of_tags = totals_before(per_genre_tag(busy, movies), "user_id", "genre").groupBy(user_period)
+    by_tag = F.expr("map_from_entries(collect_list(struct(genre, _carried))) AS _carried_by_tag")
+    of_users = totals_before(busy, "user_id").join(of_tags.agg(by_tag), user_period, "left")
+    tables = [
+        overall.per_piece(totals_before(overall.cut_rows(rows))),
+        of_movies.join(catalog, "movie_id", "full").fillna(0, ["_period", "_piece"]),
+        by_user.per_piece(of_users),
+    ]
+    stored = map_concurrently(spark, materialize, tables)
+    n_tasks = spreading.task_count(spark, rows.count())
+    return HistoryTables([overall, by_movie, by_user], stored, n_tasks)
 
 
 def with_history(
-    ratings: DataFrame, tables: list[Lookup], penalty: float = MOVIE_PENALTY
+    ratings: DataFrame, tables: HistoryTables, penalty: float = MOVIE_PENALTY
 ) -> DataFrame:
     """Add to each rated and dated row what all strictly earlier rows say of it.
 
@@ -74,6 +168,47 @@ def with_history(
     ``user_n``, ``user_mean`` and the ``user_gap`` in seconds since the user's last rating; and the
     ``user_genre_mean``: the user's mean rating per tag, averaged over the tags of the movie.
     """
-    score = F.expr(f"(movie_total + {penalty}D * past_mean) / (movie_n + {penalty}D)")
-    joined = lookup_all(rated_and_dated(ratings), tables)
-    return joined.withColumn("movie_total", score).withColumnRenamed("movie_total", "movie_score")
+    overall, by_movie, by_user = tables.stretches
+    of_all, of_movies, of_users = tables.carried
+
+    def past(within: str, carried: str) -> list[str]:
+        return [f"(zeroifnull({within}.{x}) + zeroifnull({carried}.{x}))" for x in ("n", "total")]
+
+    def features(key: str, **values: str) -> list[str]:
+        return [f"if({key} IS NULL, NULL, {value}) AS {name}" for name, value in values.items()]
+
+    def with_totals(rows: DataFrame, stretches: _Stretches) -> DataFrame:
+        return stretches.deal(rows, tables.n_tasks).withColumn("_within", stretches.totals_within())
+
+    n, total = past("_within", "_carried")
+    rows = rated_and_dated(ratings)
+    rows = overall.join(with_totals(rows, overall), of_all).selectExpr(
+        *rows.columns, f"try_divide({total}, {n}) AS past_mean"
+    )
+    score = f"({total} + {penalty}D * past_mean) / ({n} + {penalty}D)"
+    rows = by_movie.join(with_totals(rows, by_movie), of_movies).selectExpr(
+        *rows.columns, *features("movie_id", movie_n=n, movie_score=score), "_genres"
+    )
+
+    # A row is repeated per tag and put together again within its task.
+    tagged = (
+        with_totals(rows, by_user)
+        .withColumn("_row", F.row_number().over(by_user.in_time()))
+        .withColumn("_tag", F.explode_outer(genre_tags("_genres")))
+        .withColumn("_within_tag", by_user.totals_within("_tag"))
+    )
+    tag_n, tag_total = past("_within_tag", "_carried_by_tag[_tag]")
+    of_user = features(
+        "user_id",
+        user_n=n,
+        user_mean=f"try_divide({total}, {n})",
+        user_gap="ts - coalesce(_within.last_ts, _carried.last_ts)",
+        _tag_mean=f"if(_tag IS NULL, NULL, try_divide({tag_total}, {tag_n}))",
+    )
+    identity = [*by_user.columns, "_row"]
+    hidden = identity[1:]
+    per_tag = by_user.join(tagged, of_users).selectExpr(*rows.columns, *of_user, *hidden)
+    kept = per_tag.drop("_genres", "_tag_mean", *hidden).columns
+    alike = (F.first(name).alias(name) for name in kept if name != "user_id")
+    joined = per_tag.groupBy(identity).agg(*alike, F.avg("_tag_mean").alias("user_genre_mean"))
+    return joined.select(*kept, "user_genre_mean")

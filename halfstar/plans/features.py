@@ -8,7 +8,6 @@ from halfstar.defaults import ACTIVE_USER_RATINGS, FIRST_RELEASE_YEAR
 from halfstar.functions.catalog import release_year
 from halfstar.operators import features, history
 from halfstar.operators.combine import append_labeled
-from halfstar.scratch import discard
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_model_inputs, read_table, read_tables
 
@@ -69,5 +68,5 @@ def point_in_time_features(
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     tables = history.history_tables(ratings, movies)
     version = Store(spark, output_dir).publish({"features": history.with_history(ratings, tables)})
-    discard(*(step.table for step in tables))
+    tables.discard()
     return version.read("features")
