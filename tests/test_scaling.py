@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 
 from halfstar.operators import spreading
+from halfstar.operators.similarity import similar_movies
 from halfstar.plans import features, features_sql
 from halfstar.scratch import materialize
 from tests.compare import assert_matches_sql
 from tests.costs import recorded
 from tests.tables import add_file, stored_rows
+from tests.test_similarity import assert_best_lists, made_up_ratings
 
 N_RATINGS = 100_000
 
@@ -64,3 +66,18 @@ def test_past_features_of_a_crowded_second_are_spread(spark, tmp_path_factory, m
         result = features.point_in_time_features(spark, folder)
     assert_matches_sql(result, features_sql.PAST_FEATURES_SQL, folder)
     assert costs.most_rows_of_a_task < 2000
+
+
+def test_similar_movies_do_not_shuffle_a_basket_for_each_of_its_ratings(spark, tmp_path):
+    ratings = materialize(made_up_ratings(spark, [1000] * 100, n_movies=4000))
+    with recorded(spark, tmp_path) as costs:
+        lists = materialize(similar_movies(ratings))
+    assert_best_lists(lists, ratings)
+    assert costs.shuffled_bytes < 70 * spark.sparkContext.defaultParallelism**0.5 * N_RATINGS
+
+
+def test_similar_movies_are_exact_over_several_waves_with_split_movies(spark):
+    ratings = made_up_ratings(spark, [8] * 400, n_movies=60)
+    with_two_hits = "if(movie_id < 30, movie_id % 2, movie_id) AS movie_id"
+    ratings = ratings.selectExpr("user_id", with_two_hits, "rating")
+    assert_best_lists(similar_movies(ratings, block_values=1200), ratings)
