@@ -3,11 +3,15 @@
 import numpy as np
 import pytest
 
+from halfstar.models import personal
+from halfstar.models.factors import fit_factor_model
+from halfstar.models.terms import MOVIE, USER
 from halfstar.operators import spreading
 from halfstar.operators.similarity import similar_movies
 from halfstar.plans import features, features_sql
 from halfstar.scratch import materialize
-from tests.compare import assert_matches_sql
+from halfstar.sources.tables import read_table
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.costs import recorded
 from tests.tables import add_file, stored_rows
 from tests.test_similarity import assert_best_lists, made_up_ratings
@@ -81,3 +85,30 @@ def test_similar_movies_are_exact_over_several_waves_with_split_movies(spark):
     with_two_hits = "if(movie_id < 30, movie_id % 2, movie_id) AS movie_id"
     ratings = ratings.selectExpr("user_id", with_two_hits, "rating")
     assert_best_lists(similar_movies(ratings, block_values=1200), ratings)
+
+
+def test_equally_popular_movies_are_not_paired_with_users(spark, data_dir, tmp_path, monkeypatch):
+    train = read_table(spark, data_dir, "ratings")
+    model = fit_factor_model(train, iterations=1)
+    users, movies = (
+        model.additive.tables[term].join(model.factors[term], term.key).sort(term.key).toPandas()
+        for term in (USER, MOVIE)
+    )
+    effects = model.additive.mean + np.add.outer(users.effect.to_numpy(), movies.effect.to_numpy())
+    predictions = effects + np.stack(users.factors) @ np.stack(movies.factors).T
+    scores = movies.n.to_numpy() / N_RATINGS / (1 + np.exp(2 * (3.75 - predictions)))
+    for user, movie, *_ in stored_rows(data_dir, "ratings"):
+        scores[user, movie] = 0
+    expected = [
+        (user, place, movie, scores[user, movie])
+        for user, best in enumerate(np.argsort(-scores)[:, :10].tolist())
+        for place, movie in enumerate(best, 1)
+    ]
+
+    ranker = personal.PersonalRanker(model)
+    with recorded(spark, tmp_path) as costs:
+        assert_same_rows(ranker.top_lists(train), expected, tolerance=1e-12)
+    assert costs.output_rows < scores.size
+    monkeypatch.setattr(personal, "_STRETCH_MOVIES", 150)
+    monkeypatch.setattr(personal, "_PARTY_USERS", 2000)
+    assert_same_rows(ranker.top_lists(train), expected, tolerance=1e-12)
