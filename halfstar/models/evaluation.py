@@ -143,6 +143,6 @@ def ablation(
 ) -> DataFrame:
     """Training and validation RMSE of each list of terms, all scored on the same rows."""
     sweep = Sweep(train, [Recipe.of(terms, penalty) for terms in variants], movies)
-    on_train = sweep.errors(train).selectExpr("recipe", "rmse AS train_rmse")
+    on_train = sweep.training_errors().selectExpr("recipe", "rmse AS train_rmse")
     both = on_train.join(sweep.errors(holdout), "recipe")
     return both.select(recipe_names(sweep.recipes).alias("model"), "train_rmse", "rmse")

@@ -7,12 +7,16 @@ A group's effect is its shrunken mean of what the earlier terms leave::
 The sum doesn't involve the term's own penalty. So each term is fitted by a single aggregation, a
 *stage*, that yields one sum per distinct setting of the earlier terms, and recipes that begin alike
 share it. A whole grid of penalties reads the ratings no more often than a single fit does.
+
+Genres and year follow from the movie. Unless the grid is wide, they are fitted from sums per movie,
+so the ratings meet neither the catalog nor the movie effects for them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +29,23 @@ from halfstar.models.terms import (
     FINAL_TERMS,
     MOVIE,
     MOVIE_USER,
+    USER,
     Recipe,
     Term,
     Terms,
     join_terms,
     model_name,
 )
+from halfstar.operators.combine import append_rows
 from halfstar.operators.features import rated
 from halfstar.operators.grouping import gathered, rating_totals
 from halfstar.operators.split import seen_values
 from halfstar.parallel import map_concurrently
 from halfstar.scratch import discard, materialize
 
+# With more sums than this, a row per movie and task is more to shuffle than the ratings are.
+_MAX_SUMS_PER_MOVIE = 4
+
 
 @dataclass(frozen=True)
 class _Totals:
@@ -106,6 +115,9 @@ class Sweep:
         centred = by_movie.select(MOVIE.key, "n", F.col("total") - F.col("n") * self.mean)
         first_stage = _Totals.of(MOVIE.name, centred.toDF(MOVIE.key, "_n", "_sums"), [Recipe()])
         self._computed = {((MOVIE,), frozenset(first_stage.after)): first_stage}
+        untouched = centred.toDF(MOVIE.key, "_n", "_sums").withColumn("_summed", F.col("_n"))
+        self._leftovers = {frozenset([Recipe()]): _Totals.of("leftover", untouched, [Recipe()])}
+        self._leftovers_lock = Lock()
 
         # Single ratings are groups of one, from which only the mean has been taken.
         singles = self._train.withColumns({"_n": F.lit(1), "_sums": F.col("rating") - self.mean})
@@ -166,6 +178,28 @@ class Sweep:
         rmse = f"rmses[lane][{literal_array(model_of, 'int')}[recipe]] AS rmse"
         return summary.selectExpr("*", recipes).selectExpr("recipe", rmse, "n")
 
+    def training_errors(self) -> DataFrame:
+        """The `errors` on the training rows, without joining anything to them.
+
+        Taking an effect e from n residuals that sum to s changes their squares by e * (n * e - 2s).
+        """
+        if not self._train.where(F.isnull(MOVIE.key) | F.isnull(USER.key)).isEmpty():
+            # Such rows count in a fit but are never scored, so the stages don't tell the error.
+            return self.errors(self._train)
+        every_recipe = f"explode({literal_array(range(len(self.recipes)), 'int')}) AS recipe"
+        around_mean = F.sum(F.pow(F.col("rating") - self.mean, 2)).alias("squares")
+        parts = [self._train.agg(around_mean).selectExpr(every_recipe, "squares")]
+        for terms, stage in self._stages.items():
+            changes = ", ".join(
+                f"struct({i} AS recipe, {stage.effect(r)} * ({stage.count} * {stage.effect(r)}"
+                f" - 2 * {stage.residual(r)}) AS squares)"
+                for i, r in enumerate(self.recipes)
+                if r.terms[: len(terms)] == terms
+            )
+            parts.append(stage.table.selectExpr(f"inline(array({changes}))"))
+        rmse = F.expr(f"sqrt(try_divide(greatest(sum(squares), 0), {self.n})) AS rmse")
+        return append_rows(parts).groupBy("recipe").agg(rmse, F.expr(f"{self.n}L AS n"))
+
     def discard(self) -> None:
         """Free the fitted tables. Results that still read them become unusable."""
         discard(*self._scratch)
@@ -232,25 +266,60 @@ class Sweep:
 
         earlier = after[0].terms
         stages = self._stages_of(earlier)[source.depth :]
-        tables = [(earlier[stage.depth], stage.table) for stage in stages]
+        summed = source.count
+        if source is self._ratings and all(map(self._follows_from_movie, by)):
+            per_rating = [s for s in stages if not self._follows_from_movie(earlier[s.depth])]
+            reach = max((stage.depth + 1 for stage in per_rating), default=0)
+            heads = list(dict.fromkeys(recipe.first(reach) for recipe in after))
+            if len(heads) <= _MAX_SUMS_PER_MOVIE:
+                source, summed = self._leftover_per_movie(per_rating, heads), "_summed"
+                stages = [s for s in stages if self._follows_from_movie(earlier[s.depth])]
+        totals = self._subtract(source, summed, stages, by, after)
+        return self._computed.setdefault(request, _Totals.of(name, totals, after))
+
+    def _follows_from_movie(self, term: Term) -> bool:
+        return term == MOVIE or term.key not in self._train.columns
+
+    def _leftover_per_movie(self, stages: Sequence[_Totals], after: Sequence[Recipe]) -> _Totals:
+        """Each movie's sums of what ``stages`` alone leave, over the ``_summed`` rows they know."""
+        with self._leftovers_lock:
+            if frozenset(after) not in self._leftovers:
+                known = f"count({' + '.join(stage.effect(after[0]) for stage in stages)}) _summed"
+                rows = self._ratings
+                table = self._subtract(rows, rows.count, stages, (MOVIE,), after, known)
+                self._leftovers[frozenset(after)] = _Totals.of("leftover", table, after)
+            return self._leftovers[frozenset(after)]
+
+    def _subtract(
+        self,
+        source: _Totals,
+        summed: str,
+        stages: Sequence[_Totals],
+        by: Terms,
+        after: Sequence[Recipe],
+        *more: str,
+    ) -> DataFrame:
+        """Store ``_n`` and ``_sums`` of ``source``, less the stages' effects on ``summed`` rows."""
+        tables = [(after[0].terms[stage.depth], stage.table) for stage in stages]
         keys = [term.key for term in by]
         rows = join_terms(source.table, tables, self._movies, also_keys=keys)
-        if not by[0].coarse:
+        if source is self._ratings and not by[0].coarse:
             rows = gathered(rows, by[0].key, self.n, len(after))
 
         def residual_sum(recipe: Recipe) -> str:
             effects = " + ".join(stage.effect(recipe) for stage in stages) or "0"
-            return f"sum({source.residual(recipe)} - {source.count} * ({effects}))"
+            return f"sum({source.residual(recipe)} - {summed} * ({effects}))"
 
         sums = ", ".join(map(residual_sum, after))
         totals = materialize(
             rows.groupBy(*keys).agg(
                 F.sum(source.count).alias("_n"),
                 F.expr(f"array({sums})" if len(after) > 1 else sums).alias("_sums"),
+                *map(F.expr, more),
             )
         )
         self._scratch.append(totals)
-        return self._computed.setdefault(request, _Totals.of(name, totals, after))
+        return totals
 
 
 def _share_lanes(recipes: Sequence[Recipe]) -> tuple[list[dict[Terms, Recipe]], list[int]]:

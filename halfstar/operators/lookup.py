@@ -4,28 +4,39 @@ The result is always that of a plain join. How it is reached depends on the meas
 
 - A small table is joined as it is, and Spark broadcasts it.
 - A few rows first pick their keys out of a large table, which is thus scanned but not shuffled.
+- Many rows stay where they are if the table, measured as a hash table, fits the `broadcast_room`.
 - Two large sides need a shuffle, which would send all rows of a hot key to one task. Those rows are
   salted into several pieces instead, and the table's row for that key is repeated for each piece.
+  While a task can hash its share of the table, the rows aren't sorted, and so never spill.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType, NumericType, StringType, StructField
 
 from halfstar.defaults import SEED
-from halfstar.scratch import is_small
+from halfstar.scratch import broadcast_threshold, estimated_bytes, is_small
 
 # Hot keys are spotted in a sample. It decides where rows are joined, never which rows are.
 _SAMPLE_FRACTION = 0.01
 # A piece of a hot key is about a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+# Spark's threshold is on compressed files, which can take this many times their size in memory.
+_MEMORY_PER_FILE_BYTE = 16
+_HEAP_SHARE = 0.1
+# What a row takes in a hash table besides its values.
+_ROW_OVERHEAD = 40
+# The most stored bytes of a table per shuffle partition that are hashed and not sorted.
+_HASHED_BYTES = 8 << 20
+
 # Iterative jobs join the same DataFrame again and again. It is sampled only once.
 _hot_keys_found: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
@@ -63,6 +74,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Join several tables in turn. Neighbours with the same key share one shuffle of ``rows``."""
     joined = rows
     salts: dict[tuple[str, ...], tuple[str, DataFrame]] = {}
+    room = broadcast_room(rows.sparkSession)
     for step in lookups:
         keys, table = step.keys, step.table
         # Taking the keys from the original rows, where those have them, repeats no earlier join.
@@ -70,17 +82,62 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         large_table = not is_small(table)
         if large_table and is_small(rows):
             table = _join(table, keyed.select(*keys), keys, "left_semi", step.null_safe)
+        elif large_table and _outweighs(rows, table) and (size := broadcast_bytes(table)) <= room:
+            table, room = F.broadcast(table), room - size
         elif large_table:
             if keys not in salts:
                 salts[keys] = (f"_salt_{len(salts)}", hot_keys(keyed, keys))
                 joined = _scatter(joined, keys, *salts[keys])
             table = _repeat(table, keys, *salts[keys])
             keys = (*keys, salts[keys][0])
+            if _outweighs(rows, step.table) and _can_be_hashed(step.table):
+                table = table.hint("shuffle_hash")
         joined = _join(joined, table, keys, step.how, step.null_safe)
     hidden = {*rows.columns, *(salt for salt, _ in salts.values())}
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in hidden))
 
 
+def broadcast_room(spark: SparkSession) -> float:
+    """The memory that one join's measured broadcasts may take on the driver and on an executor."""
+    context = spark.sparkContext
+    heap = context._jvm.Runtime.getRuntime().maxMemory()
+    if not context._jsc.sc().isLocal():
+        heap = min(heap, context._jsc.sc().executorMemory() << 20)
+    return min(_MEMORY_PER_FILE_BYTE * broadcast_threshold(spark), _HEAP_SHARE * heap)
+
+
+def broadcast_bytes(table: DataFrame) -> float:
+    """The size of a table as a hash table; infinite if it is clearly too large or unknown."""
+    sizes = [_value_bytes(field) for field in table.schema]
+    too_large = estimated_bytes(table) > broadcast_room(table.sparkSession)
+    if too_large or any(size is None for size in sizes):
+        return math.inf
+    return table.agg(F.sum(sum(map(F.zeroifnull, sizes), F.lit(_ROW_OVERHEAD)))).first()[0] or 0
+
+
+def _value_bytes(field: StructField) -> Column | None:
+    value = F.col(field.name)
+    match field.dataType:
+        case NumericType():
+            return F.lit(8)
+        case StringType():
+            return 12 + F.octet_length(value)
+        case ArrayType(elementType=NumericType()):
+            return 24 + 8 * F.array_size(value)
+        case ArrayType(elementType=StringType()):
+            return 24 + 12 * F.array_size(value) + F.octet_length(F.array_join(value, ""))
+    return None
+
+
+def _outweighs(rows: DataFrame, table: DataFrame) -> bool:
+    return estimated_bytes(rows) >= 2 * estimated_bytes(table)
+
+
+def _can_be_hashed(table: DataFrame) -> bool:
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return estimated_bytes(table) <= partitions * _HASHED_BYTES
+
+
 def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have many rows of a key."""
     if is_small(left) or is_small(right):

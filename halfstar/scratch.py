@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -50,8 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _own_folders[table] = SharedPath(spark, path)
+    return _owned(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def _owned(table: DataFrame, path: str) -> DataFrame:
+    _own_folders[table] = SharedPath(table.sparkSession, path)
     _own_folders[table].remove_at_exit()
     return table
 
@@ -64,20 +67,36 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a query's shuffle files go when it ends, not at some garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a query's shuffle files go when it ends, not at some garbage collection."""
+    return configured(spark, {_FREE_SHUFFLES: "true"})
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects, which for a stored table follows from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from halfstar.models.factors import fit_factor_model
 from halfstar.models.terms import MOVIE, USER
 from halfstar.operators import spreading
 from halfstar.operators.similarity import similar_movies
-from halfstar.plans import features, features_sql
+from halfstar.plans import evaluation, evaluation_sql, features, features_sql
 from halfstar.scratch import materialize
 from halfstar.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -112,3 +112,14 @@ def test_equally_popular_movies_are_not_paired_with_users(spark, data_dir, tmp_p
     monkeypatch.setattr(personal, "_STRETCH_MOVIES", 150)
     monkeypatch.setattr(personal, "_PARTY_USERS", 2000)
     assert_same_rows(ranker.top_lists(train), expected, tolerance=1e-12)
+
+
+def test_ablation_does_not_shuffle_the_ratings(costs_of):
+    costs = costs_of(evaluation.effect_ablation, evaluation_sql.ABLATION_SQL)
+    assert costs.shuffled_rows < N_RATINGS
+
+
+def test_ablation_shuffles_a_rating_three_times_if_no_effects_can_be_broadcast(costs_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    costs = costs_of(evaluation.effect_ablation, evaluation_sql.ABLATION_SQL)
+    assert 3 * N_RATINGS < costs.shuffled_rows < 5 * N_RATINGS
