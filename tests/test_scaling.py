@@ -123,3 +123,16 @@ def test_ablation_shuffles_a_rating_three_times_if_no_effects_can_be_broadcast(c
     configure("spark.sql.autoBroadcastJoinThreshold", "4k")
     costs = costs_of(evaluation.effect_ablation, evaluation_sql.ABLATION_SQL)
     assert 3 * N_RATINGS < costs.shuffled_rows < 5 * N_RATINGS
+
+
+@pytest.mark.parametrize("threshold", ["32k", "4k"])
+def test_factor_fits_do_not_shuffle_the_ratings_for_each_step(
+    spark, data_dir, tmp_path, configure, threshold
+):
+    train, holdout = (read_table(spark, data_dir, name) for name in ("ratings", "holdout_ratings"))
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    with recorded(spark, tmp_path) as costs:
+        model = fit_factor_model(train, iterations=3)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert_same_rows(model.predict(holdout), fit_factor_model(train, iterations=3).predict(holdout))
+    assert costs.shuffles_of(0.8 * N_RATINGS) <= 4
