@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import EffectModel
 from halfstar.models.terms import GENRES, MOVIE, MOVIE_USER, USER, YEAR, Recipe, Term, join_terms
+from halfstar.operators.blocks import RatingBlocks, Summary
 from halfstar.operators.combine import append_rows
 from halfstar.operators.features import movie_traits, rated
 from halfstar.scratch import discard, materialize
@@ -55,10 +56,12 @@ class _NormalEquations:
     own key; a movie's row also has the keys of its traits.
     """
 
-    def __init__(self, ratings: DataFrame, traits: Sequence[Term], penalty: float):
+    def __init__(self, ratings: DataFrame, n: int, traits: Sequence[Term], penalty: float):
         self.ratings, self.traits, self.penalty = ratings, traits, f"{penalty}D"
         self.keys = [term.key for term in (MOVIE, *traits)]
         self.trust = f"n / (n + {self.penalty})"
+        self.by_user = RatingBlocks(ratings, USER.key, MOVIE.key, n)
+        self.by_movie = RatingBlocks(ratings, MOVIE.key, USER.key, n)
 
     def part(self, vectors: DataFrame, term: Term) -> DataFrame:
         """The rows of one term."""
@@ -79,15 +82,14 @@ class _NormalEquations:
 
     def user_effects(self, amount: str, movies: DataFrame | None = None) -> DataFrame:
         """The user effects that best explain ``amount``, which may use the movies' ``shift``."""
-        shifts = [] if movies is None else [(MOVIE, movies.select(MOVIE.key, "shift"))]
-        by_user = join_terms(self.ratings, shifts).groupBy(USER.key)
-        effect = F.expr(f"sum({amount}) / (count(*) + {self.penalty}) AS effect")
-        return materialize(by_user.agg(F.count("*").alias("n"), effect))
+        effects = _sums("count(*) AS n", f"sum({amount}) / (count(*) + {self.penalty}) AS effect")
+        if movies is None:
+            return materialize(effects(self.ratings, [USER.key]))
+        return self.by_user.summarize(movies.select(MOVIE.key, "shift"), effects)
 
     def over_raters(self, users: DataFrame, *sums: str) -> DataFrame:
         """Sums over each movie's ratings, which may use the ``n`` and ``effect`` of their users."""
-        by_movie = join_terms(self.ratings, [(USER, users)]).groupBy(MOVIE.key)
-        return by_movie.agg(*map(F.expr, sums))
+        return self.by_movie.summarize(users, _sums(*sums))
 
     def shares(self, movies: DataFrame, *weights: str) -> DataFrame:
         """What each movie adds to the ``pull`` on itself and on its traits, and to their weights.
@@ -115,16 +117,17 @@ class _NormalEquations:
         The first grows with ``n``, the second with ``anchor``: how many ratings would still hold a
         movie's effect in place if all other effects followed it.
         """
-        remainder = self.over_raters(
+        totals = self.over_raters(
             users,
             "count(*) AS n",
             "sum(deviation - effect) AS rest",
             f"sum({self.penalty} / (n + {self.penalty})) AS anchor",
-        ).withColumn("effect", F.lit(0.0))
+        )
+        remainder = totals.withColumn("effect", F.lit(0.0))
         if self.traits:
             remainder = remainder.join(movie_traits(catalog), MOVIE.key, "left")
         by_group = self.shares(remainder, "n", "anchor").groupBy("term", *self.keys)
-        return materialize(
+        result = materialize(
             by_group.agg(
                 F.expr("sum(n) AS n"),
                 F.expr("sum(pull) AS residual"),
@@ -132,12 +135,15 @@ class _NormalEquations:
                 F.expr(f"sum(anchor_weight) + {self.penalty} AS floor"),
             )
         )
+        discard(totals)
+        return result
 
     def with_product(self, vectors: DataFrame) -> DataFrame:
         """Add ``product``: the equations' matrix times the vector ``direction``."""
         movies = self.per_movie(vectors, "direction")
         users = self.user_effects("shift", movies)
-        absorbed = self.over_raters(users, "sum(effect) AS absorbed").join(movies, MOVIE.key)
+        totals = self.over_raters(users, "sum(effect) AS absorbed")
+        absorbed = totals.join(movies, MOVIE.key)
         pulls = self.shares(absorbed.withColumn("rest", F.expr("n * shift - absorbed"))).drop("n")
 
         group = ["term", *self.keys]
@@ -145,10 +151,14 @@ class _NormalEquations:
         product = f"sum(pull) + if(term = 'movie', 0, {self.penalty} * max(direction)) AS product"
         by_group = append_rows([vectors, pulls]).groupBy(*group)
         result = materialize(by_group.agg(*carried, F.expr(product)))
-        discard(movies, users)
+        discard(movies, users, totals)
         return result
 
 
+def _sums(*sums: str) -> Summary:
+    return lambda rows, keys: rows.groupBy(keys).agg(*map(F.expr, sums))
+
+
 def fit_jointly(
     train: DataFrame,
     terms: Sequence[Term],
@@ -173,7 +183,7 @@ def fit_jointly(
     train = rated(train)
     n, mean, variance = train.agg(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
     deviations = train.select(USER.key, MOVIE.key, (F.col("rating") - mean).alias("deviation"))
-    system = _NormalEquations(deviations, traits, penalty)
+    system = _NormalEquations(deviations, n, traits, penalty)
 
     users = system.user_effects("deviation")
     gain = users.agg(F.expr(f"sum(effect * effect * (n + {penalty}D))")).first()[0]
@@ -212,5 +222,7 @@ def fit_jointly(
         USER: system.user_effects("deviation - shift", solved),
         **{t: system.part(vectors, t).selectExpr(t.key, "n", "value AS effect") for t in traits},
     }
+    system.by_user.discard()
+    system.by_movie.discard()
     model = EffectModel(Recipe.of(list(tables), penalty), n, mean, tables)
     return JointFit(model, iterations, objective)

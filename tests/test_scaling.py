@@ -5,7 +5,8 @@ import pytest
 
 from halfstar.models import personal
 from halfstar.models.factors import fit_factor_model
-from halfstar.models.terms import MOVIE, USER
+from halfstar.models.joint import fit_jointly
+from halfstar.models.terms import MOVIE, MOVIE_USER, USER
 from halfstar.operators import spreading
 from halfstar.operators.similarity import similar_movies
 from halfstar.plans import evaluation, evaluation_sql, features, features_sql
@@ -136,3 +137,16 @@ def test_factor_fits_do_not_shuffle_the_ratings_for_each_step(
     configure("spark.sql.autoBroadcastJoinThreshold", "10m")
     assert_same_rows(model.predict(holdout), fit_factor_model(train, iterations=3).predict(holdout))
     assert costs.shuffles_of(0.8 * N_RATINGS) <= 4
+
+
+@pytest.mark.parametrize("threshold", ["32k", "4k"])
+def test_joint_fits_shuffle_the_ratings_once_for_each_side(
+    spark, data_dir, tmp_path, configure, threshold
+):
+    train = read_table(spark, data_dir, "ratings")
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    with recorded(spark, tmp_path) as costs:
+        fit = fit_jointly(train, MOVIE_USER, 5)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert_same_rows(fit.model.effect_rows(), fit_jointly(train, MOVIE_USER, 5).model.effect_rows())
+    assert fit.iterations > 1 and costs.shuffles_of(N_RATINGS) == 2
