@@ -9,7 +9,14 @@ from halfstar.models.joint import fit_jointly
 from halfstar.models.terms import MOVIE, MOVIE_USER, USER
 from halfstar.operators import spreading
 from halfstar.operators.similarity import similar_movies
-from halfstar.plans import evaluation, evaluation_sql, features, features_sql
+from halfstar.plans import (
+    evaluation,
+    evaluation_sql,
+    features,
+    features_sql,
+    maintenance,
+    maintenance_sql,
+)
 from halfstar.scratch import materialize
 from halfstar.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -150,3 +157,8 @@ def test_joint_fits_shuffle_the_ratings_once_for_each_side(
     configure("spark.sql.autoBroadcastJoinThreshold", "10m")
     assert_same_rows(fit.model.effect_rows(), fit_jointly(train, MOVIE_USER, 5).model.effect_rows())
     assert fit.iterations > 1 and costs.shuffles_of(N_RATINGS) == 2
+
+
+def test_retraining_does_not_shuffle_the_ratings(costs_of):
+    costs = costs_of(maintenance.retrain_and_promote, maintenance_sql.PROMOTION_SQL)
+    assert costs.shuffled_rows < N_RATINGS
