@@ -3,11 +3,14 @@
 A term's table has one row per group. For each fold it holds what the other folds say of the group:
 their number of rows and, per penalty, their sum of residuals. Ratings meet the folds only inside a
 task, between the joins and the partial sums, so more folds cost no more scans or shuffled ratings.
+
+The last term gets no table, which would be the widest. Its groups are fitted and scored in the same
+task: taking an effect b from n errors e leaves the squares sum(e * e) - 2 * b * sum(e) + n * b * b.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from halfstar.functions.literals import literal_array, pick
 from halfstar.models.terms import MOVIE_USER, Term, join_terms
 from halfstar.models.tuning import best_point
 from halfstar.operators.features import rated
-from halfstar.operators.grouping import gathered, rating_totals
+from halfstar.operators.grouping import rating_totals
+from halfstar.operators.spreading import aggregate_by
 from halfstar.scratch import discard, materialize
 
 
@@ -40,36 +44,78 @@ def cross_validate(
     tables: list[tuple[Term, DataFrame]] = []
 
     def seen_from(fold: Column, joined: DataFrame) -> DataFrame:
-        """The rows with their ``deviation`` from a fold's mean, and that fold's ``_<term>``."""
-        fits = {f"_{term.name}": F.expr(f"_{term.name}[fold]") for term, _ in tables}
-        deviation = F.col("rating") - pick(means, "fold")
-        return joined.withColumn("fold", fold).withColumns({**fits, "deviation": deviation})
-
-    def residual(slot: int | str, penalty: str) -> str:
-        # Nothing comes before the first term, so it has the same sum for all penalties.
-        effects = (
-            f"zeroifnull(_{term.name}.sums[{slot if depth else 0}] / (_{term.name}.n + {penalty}))"
-            for depth, (term, _) in enumerate(tables)
-        )
-        return " - ".join(["deviation", *effects])
-
-    every_fold = F.expr(f"explode({literal_array(range(folds), 'int')})")
-    for term in terms:
-        penalties = grid if tables else grid[:1]
-        sums = ", ".join(f"sum({residual(i, f'{p}D')})" for i, p in enumerate(penalties))
-        joined = join_terms(rows, tables, movies, also_keys=[term.key])
-        if not term.coarse:
-            joined = gathered(joined, term.key, sum(s.n for s in sizes), folds * len(penalties))
-        by_fold = seen_from(every_fold, joined).where("fold != own_fold").groupBy(term.key, "fold")
+        """The rows with their ``deviation`` from a fold's mean, and that fold's sizes of groups."""
+        mean = pick(means, "fold")
+        columns = {"deviation": F.col("rating") - mean}
+        for depth, (term, _) in enumerate(tables):
+            n = columns[f"_{term.name}_n"] = F.expr(f"nullif(_{term.name}_sizes[fold], 0)")
+            if not depth:
+                columns["_first_sum"] = F.expr(f"_{term.name}_sums[fold]") - n * mean
+        return joined.withColumn("fold", fold).withColumns(columns)
+
+    def residuals() -> list[str]:
+        """What the terms with a table leave of a row, for each penalty."""
+
+        def effect(depth: int, name: str, slot: int) -> str:
+            total = f"_{name}_sums[fold * {len(grid)} + {slot}]" if depth else "_first_sum"
+            return f"zeroifnull({total} / (_{name}_n + {grid[slot]}D))"
+
+        names = list(enumerate(term.name for term, _ in tables))
+        slots = range(len(grid))
+        return [" - ".join(["deviation", *(effect(*n, slot) for n in names)]) for slot in slots]
+
+    def fit(joined: DataFrame, keys: list[str]) -> DataFrame:
+        # Nothing comes before the first term, so its total of ratings serves all penalties.
+        amounts = residuals() if tables else ["rating"]
+        sums = ", ".join(f"sum({amount})" for amount in amounts)
+        every_fold = F.expr(f"explode({literal_array(range(folds), 'int')})")
+        by_fold = seen_from(every_fold, joined).where("fold != own_fold").groupBy(*keys, "fold")
         fits = by_fold.agg(F.expr(f"struct(count(*) AS n, array({sums}) AS sums) AS fit"))
-        by_group = F.expr(f"map_from_entries(collect_list(struct(fold, fit))) AS _{term.name}")
-        tables.append((term, materialize(fits.groupBy(term.key).agg(by_group))))
+        by_group = F.expr("map_from_entries(collect_list(struct(fold, fit))) AS fits")
+        nothing = f"array_repeat(0D, {len(amounts)})"
+        counts = ", ".join(f"zeroifnull(fits[{fold}].n)" for fold in range(folds))
+        totals = ", ".join(f"coalesce(fits[{fold}].sums, {nothing})" for fold in range(folds))
+        flat = f"array({counts}) AS sizes", f"concat({totals}) AS sums"
+        return fits.groupBy(keys).agg(by_group).selectExpr(*keys, *flat)
+
+    def fit_and_score(joined: DataFrame, keys: list[str]) -> DataFrame:
+        """Per group and fold: sums to ``fit`` on, and the ``held`` rows' errors and ``squares``."""
+        # A row has a lane for each fold, and one more for its squares.
+        lanes = joined.withColumn("lane", F.expr(f"explode(sequence(0, {folds}))"))
+        seen = seen_from(F.expr(f"if(lane = {folds}, own_fold, lane)"), lanes)
+        roles = seen.withColumn("role", F.expr(f"int(fold = own_fold) + int(lane = {folds})"))
+        known = (f"_{term.name}_n IS NOT NULL" for term, _ in tables if not term.coarse)
+        counted = roles.where(f"role = 0 OR {' AND '.join(known) or 'true'}")
+        sums = ", ".join(f"sum(({e}) * if(role = 2, {e}, 1D))" for e in residuals())
+        totals = F.expr(f"struct(count(*) AS n, array({sums}) AS sums) AS totals")
+        by_role = (
+            F.expr(f"first(totals) FILTER (WHERE role = {role}) AS {name}")
+            for role, name in enumerate(["fit", "held", "squares"])
+        )
+        group = [*keys, "fold"]
+        return counted.groupBy(*group, "role").agg(totals).groupBy(group).agg(*by_role)
+
+    def summed(by: Sequence[Term], how: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        keys = [term.key for term in by]
+        joined = join_terms(rows, tables, movies, also_keys=keys)
+        if all(term.coarse for term in by):
+            return how(joined, keys)
+        n_rows = sum(size.n for size in sizes)
+        return aggregate_by(joined, keys[0], lambda part: how(part, keys), rows, n_rows)
+
+    for term in terms[:-1]:
+        names = term.key, f"_{term.name}_sizes", f"_{term.name}_sums"
+        tables.append((term, materialize(summed([term], fit).toDF(*names))))
 
-    held = seen_from(F.col("own_fold"), join_terms(rows, tables, movies))
-    known = held.dropna(subset=[f"_{term.name}" for term in terms if not term.coarse])
+    groups = summed(terms[-1:], fit_and_score).where("held IS NOT NULL")
+    if terms and not terms[-1].coarse:
+        groups = groups.where("fit IS NOT NULL")
     points = f"posexplode({literal_array(map(float, grid), 'double')}) AS (slot, penalty)"
-    errors = known.selectExpr("*", points).groupBy("penalty").agg(
-        F.expr(f"sqrt(avg(pow({residual('slot', 'penalty')}, 2))) AS rmse"), F.count("*").alias("n")
+    last_effect = F.expr("zeroifnull(fit.sums[slot] / (fit.n + penalty))" if terms else "0D")
+    squares = "squares.sums[slot] - 2 * b * held.sums[slot] + held.n * b * b"
+    errors = groups.selectExpr("*", points).withColumn("b", last_effect).groupBy("penalty").agg(
+        F.expr(f"sqrt(greatest(sum({squares}), 0) / sum(held.n)) AS rmse"),
+        F.sum("held.n").alias("n"),
     )
     whole_grid = ratings.sparkSession.range(0, 1, 1, 1).selectExpr(points).drop("slot")
     curve = materialize(whole_grid.join(errors, "penalty", "left").fillna(0, ["n"]))

@@ -16,6 +16,8 @@ from halfstar.plans import (
     features_sql,
     maintenance,
     maintenance_sql,
+    tuning,
+    tuning_sql,
 )
 from halfstar.scratch import materialize
 from halfstar.sources.tables import read_table
@@ -162,3 +164,8 @@ def test_joint_fits_shuffle_the_ratings_once_for_each_side(
 def test_retraining_does_not_shuffle_the_ratings(costs_of):
     costs = costs_of(maintenance.retrain_and_promote, maintenance_sql.PROMOTION_SQL)
     assert costs.shuffled_rows < N_RATINGS
+
+
+def test_cross_validation_does_not_shuffle_a_sum_per_user_fold_and_penalty(costs_of):
+    costs = costs_of(tuning.cross_validated_penalty, tuning_sql.CROSS_VALIDATION_SQL)
+    assert costs.shuffled_bytes < 100 * N_RATINGS
