@@ -13,10 +13,10 @@ from halfstar.defaults import FIRST_RELEASE_YEAR, RATING_SCALE
 from halfstar.functions.calendar import months_since_epoch, nearest_month, utc_year
 from halfstar.functions.catalog import genre_tags
 from halfstar.functions.metrics import pooled_mean, rating_moments
-from halfstar.operators.combine import append_rows
 from halfstar.operators.features import movie_traits, per_genre_tag, rated_and_dated
 from halfstar.operators.grouping import rating_sum, rating_totals, row_count
 from halfstar.operators.smoothing import smooth
+from halfstar.operators.spreading import aggregate_by
 
 MIN_MONTHS_FOR_A_TREND = 8
 
@@ -71,16 +71,15 @@ def genre_year_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     rows = rated_and_dated(ratings).select(
         "user_id", "movie_id", "rating", utc_year().alias("rating_year")
     )
-    per_user = rating_totals(per_genre_tag(rows, movies), "genre", "rating_year", "user_id")
 
-    # Both levels read the same shuffle, in which a user already appears once per tag and year.
-    def level(audience: Column, *keys: str) -> DataFrame:
-        return per_user.groupBy(*keys).agg(
-            F.sum("n").alias("n"), audience.alias("n_users"), pooled_mean().alias("mean_rating")
-        )
+    def per_user(tagged: DataFrame) -> DataFrame:
+        twice = tagged.withColumn("rating_year", F.expr("explode(array(rating_year, NULL))"))
+        return rating_totals(twice, "user_id", "genre", "rating_year")
 
-    summary = append_rows(
-        [level(F.count("*"), "genre", "rating_year"), level(F.count_distinct("user_id"), "genre")]
+    # A task holds the groups of its own users only, and passes on a row per tag and period.
+    audience = aggregate_by(per_genre_tag(rows, movies), "user_id", per_user, rows, ratings.count())
+    summary = audience.groupBy("genre", "rating_year").agg(
+        F.sum("n").alias("n"), F.count("*").alias("n_users"), pooled_mean().alias("mean_rating")
     )
     # One row per calendar year and one for the total, whatever the size of the data.
     periods = rows.groupBy("rating_year").count().rollup("rating_year").sum("count")

@@ -16,6 +16,8 @@ from halfstar.plans import (
     features_sql,
     maintenance,
     maintenance_sql,
+    trends,
+    trends_sql,
     tuning,
     tuning_sql,
 )
@@ -169,3 +171,8 @@ def test_retraining_does_not_shuffle_the_ratings(costs_of):
 def test_cross_validation_does_not_shuffle_a_sum_per_user_fold_and_penalty(costs_of):
     costs = costs_of(tuning.cross_validated_penalty, tuning_sql.CROSS_VALIDATION_SQL)
     assert costs.shuffled_bytes < 100 * N_RATINGS
+
+
+def test_genre_audiences_are_counted_in_tasks_of_bounded_size(costs_of):
+    costs = costs_of(trends.genre_year_summary, trends_sql.GENRE_YEAR_SUMMARY_SQL)
+    assert costs.most_rows_of_a_task < 3 * spreading.TASK_ROWS
