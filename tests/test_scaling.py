@@ -176,3 +176,8 @@ def test_cross_validation_does_not_shuffle_a_sum_per_user_fold_and_penalty(costs
 def test_genre_audiences_are_counted_in_tasks_of_bounded_size(costs_of):
     costs = costs_of(trends.genre_year_summary, trends_sql.GENRE_YEAR_SUMMARY_SQL)
     assert costs.most_rows_of_a_task < 3 * spreading.TASK_ROWS
+
+
+def test_predictions_do_not_shuffle_the_training_ratings(costs_of):
+    costs = costs_of(evaluation.predict_ratings, evaluation_sql.HOLDOUT_PREDICTIONS_SQL)
+    assert costs.shuffled_rows < N_RATINGS
