@@ -181,3 +181,8 @@ def test_genre_audiences_are_counted_in_tasks_of_bounded_size(costs_of):
 def test_predictions_do_not_shuffle_the_training_ratings(costs_of):
     costs = costs_of(evaluation.predict_ratings, evaluation_sql.HOLDOUT_PREDICTIONS_SQL)
     assert costs.shuffled_rows < N_RATINGS
+
+
+def test_model_gains_do_not_shuffle_the_training_ratings(costs_of):
+    costs = costs_of(evaluation.model_gain_significance, evaluation_sql.STEPWISE_GAINS_SQL)
+    assert costs.shuffled_rows < N_RATINGS
