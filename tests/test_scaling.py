@@ -16,6 +16,8 @@ from halfstar.plans import (
     features_sql,
     maintenance,
     maintenance_sql,
+    streams,
+    streams_sql,
     trends,
     trends_sql,
     tuning,
@@ -186,3 +188,8 @@ def test_predictions_do_not_shuffle_the_training_ratings(costs_of):
 def test_model_gains_do_not_shuffle_the_training_ratings(costs_of):
     costs = costs_of(evaluation.model_gain_significance, evaluation_sql.STEPWISE_GAINS_SQL)
     assert costs.shuffled_rows < N_RATINGS
+
+
+def test_daily_errors_do_not_shuffle_the_training_ratings(costs_of):
+    costs = costs_of(streams.stream_model_error, streams_sql.DAILY_ERRORS_SQL)
+    assert costs.shuffled_rows < N_RATINGS
