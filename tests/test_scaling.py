@@ -193,3 +193,8 @@ def test_model_gains_do_not_shuffle_the_training_ratings(costs_of):
 def test_daily_errors_do_not_shuffle_the_training_ratings(costs_of):
     costs = costs_of(streams.stream_model_error, streams_sql.DAILY_ERRORS_SQL)
     assert costs.shuffled_rows < N_RATINGS
+
+
+def test_errors_by_genre_do_not_shuffle_the_training_ratings(costs_of):
+    costs = costs_of(evaluation.error_by_genre, evaluation_sql.ERROR_BY_GENRE_SQL)
+    assert costs.shuffled_rows < N_RATINGS
