@@ -16,6 +16,8 @@ from halfstar.plans import (
     features_sql,
     maintenance,
     maintenance_sql,
+    serving,
+    serving_sql,
     streams,
     streams_sql,
     trends,
@@ -198,3 +200,8 @@ def test_daily_errors_do_not_shuffle_the_training_ratings(costs_of):
 def test_errors_by_genre_do_not_shuffle_the_training_ratings(costs_of):
     costs = costs_of(evaluation.error_by_genre, evaluation_sql.ERROR_BY_GENRE_SQL)
     assert costs.shuffled_rows < N_RATINGS
+
+
+def test_scoring_requests_does_not_shuffle_the_training_ratings(costs_of):
+    costs = costs_of(serving.score_requested_pairs, serving_sql.REQUEST_SCORES_SQL)
+    assert costs.shuffled_rows < N_RATINGS
