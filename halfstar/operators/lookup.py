@@ -71,19 +71,34 @@ def lookup(
 
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Join several tables in turn. Neighbours with the same key share one shuffle of ``rows``."""
-    joined = rows
+    """Join several tables in turn. Neighbours with the same key share one shuffle of ``rows``.
+
+    Columns that come from a broadcast are added as late as possible, so no shuffle carries them.
+    """
+    joined, names = rows, list(rows.columns)
     salts: dict[tuple[str, ...], tuple[str, DataFrame]] = {}
     room = broadcast_room(rows.sparkSession)
+    postponed: list[Lookup] = []
+
+    def catch_up(joined: DataFrame) -> DataFrame:
+        while postponed:
+            step = postponed.pop(0)
+            joined = _join(joined, step.table, step.keys, step.how, step.null_safe)
+        return joined
+
     for step in lookups:
         keys, table = step.keys, step.table
         # Taking the keys from the original rows, where those have them, repeats no earlier join.
-        keyed = rows if set(keys) <= set(rows.columns) else joined
+        keyed = rows
+        if not set(keys) <= set(rows.columns):
+            keyed = joined = catch_up(joined)
+        if step.how in ("left", "inner"):
+            names += [name for name in table.columns if name not in keys]
         large_table = not is_small(table)
         if large_table and is_small(rows):
             table = _join(table, keyed.select(*keys), keys, "left_semi", step.null_safe)
         elif large_table and _outweighs(rows, table) and (size := broadcast_bytes(table)) <= room:
-            table, room = F.broadcast(table), room - size
+            table, room, large_table = F.broadcast(table), room - size, False
         elif large_table:
             if keys not in salts:
                 salts[keys] = (f"_salt_{len(salts)}", hot_keys(keyed, keys))
@@ -92,9 +107,11 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
             keys = (*keys, salts[keys][0])
             if _outweighs(rows, step.table) and _can_be_hashed(step.table):
                 table = table.hint("shuffle_hash")
-        joined = _join(joined, table, keys, step.how, step.null_safe)
-    hidden = {*rows.columns, *(salt for salt, _ in salts.values())}
-    return joined.select(*rows.columns, *(name for name in joined.columns if name not in hidden))
+        if large_table or step.how != "left":
+            joined = _join(joined, table, keys, step.how, step.null_safe)
+        else:
+            postponed.append(Lookup(table, keys, step.how, step.null_safe))
+    return catch_up(joined).select(names)
 
 
 def broadcast_room(spark: SparkSession) -> float:

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.models import personal
 from halfstar.models.factors import fit_factor_model
 from halfstar.models.joint import fit_jointly
 from halfstar.models.terms import MOVIE, MOVIE_USER, USER
 from halfstar.operators import spreading
+from halfstar.operators.lookup import Lookup, lookup_all
 from halfstar.operators.similarity import similar_movies
 from halfstar.plans import (
     evaluation,
@@ -205,3 +207,16 @@ def test_errors_by_genre_do_not_shuffle_the_training_ratings(costs_of):
 def test_scoring_requests_does_not_shuffle_the_training_ratings(costs_of):
     costs = costs_of(serving.score_requested_pairs, serving_sql.REQUEST_SCORES_SQL)
     assert costs.shuffled_rows < N_RATINGS
+
+
+def test_broadcast_columns_are_not_carried_through_a_later_shuffle(spark, data_dir, tmp_path):
+    pairs = read_table(spark, data_dir, "ratings").select("user_id", "movie_id")
+    wide = "transform(sequence(1, 61), i -> sin(id * i)) AS sums"
+    movies = materialize(spark.range(0, 2000, 1, 1).selectExpr("id movie_id", "sin(id) effect"))
+    users = materialize(spark.range(0, 1000, 1, 1).selectExpr("id AS user_id", wide))
+    tables = [Lookup(movies, "movie_id"), Lookup(users, "user_id")]
+    with recorded(spark, tmp_path) as costs:
+        joined = materialize(lookup_all(pairs, tables).withColumn("sums", F.get("sums", 0)))
+    plain = pairs.join(movies, "movie_id", "left").join(users, "user_id", "left")
+    assert_same_rows(joined, plain.selectExpr(*pairs.columns, "effect", "sums[0]"))
+    assert costs.shuffles_of(N_RATINGS) == 1 and costs.shuffled_bytes < 20 * N_RATINGS
