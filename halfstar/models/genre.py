@@ -17,6 +17,7 @@ from halfstar.models.sweep import fit_model
 from halfstar.models.terms import MOVIE, MOVIE_USER
 from halfstar.operators.features import per_genre_tag, rated
 from halfstar.operators.lookup import Lookup, lookup, lookup_all
+from halfstar.operators.spreading import aggregate_by, task_count
 from halfstar.scratch import materialize
 
 TASTE_GRID = tuple(5.0 * step for step in range(1, 11))
@@ -56,14 +57,14 @@ def tag_records(train: DataFrame, movie_tags: DataFrame, base: EffectModel) -> D
         Lookup(base.tables[MOVIE].select("movie_id", "effect"), "movie_id"),
         Lookup(movie_tags.select("movie_id", "tags"), "movie_id"),
     ]
-    rows = lookup_all(rated(train), per_movie).select(
-        "user_id",
-        F.explode("tags").alias("genre"),
-        residual(base.mean_column + F.col("effect")).alias("excess"),
-    )
-    return rows.groupBy("user_id", "genre").agg(
-        F.count("*").alias("tag_n"), F.sum("excess").alias("tag_total")
-    )
+    ratings, excess = rated(train), residual(base.mean_column + F.col("effect")).alias("excess")
+    rows = lookup_all(ratings, per_movie).select("user_id", "tags", excess)
+
+    def per_tag(part: DataFrame) -> DataFrame:
+        by_tag = part.withColumn("genre", F.explode("tags")).groupBy("user_id", "genre")
+        return by_tag.agg(F.count("*").alias("tag_n"), F.sum("excess").alias("tag_total"))
+
+    return aggregate_by(rows, "user_id", per_tag, ratings, base.n)
 
 
 def taste_curve(
@@ -95,7 +96,8 @@ def taste_curve(
         for penalty in grid
     )
     return (
-        tagged.groupBy(*pairs.columns)
+        tagged.repartition(task_count(train.sparkSession, pairs.count()), "user_id", "movie_id")
+        .groupBy(*pairs.columns)
         .agg(F.expr(f"array({tastes}) AS tastes"))
         .selectExpr("n", "e1", "e2", "posexplode(tastes) AS (slot, taste)")
         .unionByName(

@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.functions.catalog import genre_tags
 from halfstar.models import personal
 from halfstar.models.factors import fit_factor_model
+from halfstar.models.genre import tag_records
 from halfstar.models.joint import fit_jointly
+from halfstar.models.sweep import fit_movie_user_model
 from halfstar.models.terms import MOVIE, MOVIE_USER, USER
 from halfstar.operators import spreading
 from halfstar.operators.lookup import Lookup, lookup_all
@@ -220,3 +223,14 @@ def test_broadcast_columns_are_not_carried_through_a_later_shuffle(spark, data_d
     plain = pairs.join(movies, "movie_id", "left").join(users, "user_id", "left")
     assert_same_rows(joined, plain.selectExpr(*pairs.columns, "effect", "sums[0]"))
     assert costs.shuffles_of(N_RATINGS) == 1 and costs.shuffled_bytes < 20 * N_RATINGS
+
+
+def test_tastes_are_summed_in_tasks_of_bounded_size(spark, data_dir, tmp_path):
+    train = read_table(spark, data_dir, "ratings")
+    tags = read_table(spark, data_dir, "movies").select("movie_id", genre_tags().alias("tags"))
+    base = fit_movie_user_model(train)
+    with recorded(spark, tmp_path) as costs:
+        materialize(tag_records(train, tags, base))
+    assert costs.most_rows_of_a_task < 1.4 * spreading.TASK_ROWS
+    curve = tuning.model_user_genre_taste(spark, data_dir)
+    assert_matches_sql(curve, tuning_sql.TASTE_CURVE_SQL, data_dir)
