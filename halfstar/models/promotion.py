@@ -46,9 +46,12 @@ def retrain_and_promote(
     in ``serving``, in one step with the ``decision`` table, and that version is returned.
     """
     limit = F.expr(f"TIMESTAMP_NTZ '{cutoff}'")
-    events = materialize(rated(feed).distinct())
-    known = events.where(F.col("received_at") < limit).select(*history.columns)
-    test = events.where(F.col("received_at") >= limit)
+    # Ids and times are most of an event's bytes, and no fit or prediction uses them.
+    history = history.drop("ts")
+    marked = rated(feed).distinct().withColumn("_is_test", F.col("received_at") >= limit)
+    events = materialize(marked.select(*history.columns, "_is_test"))
+    known = events.where("NOT _is_test").drop("_is_test")
+    test = events.where("_is_test").drop("_is_test")
     timely = updates.where(F.col("updated_at") < limit)
     latest = latest_per_key(timely, ["movie_id"], ["updated_at", "update_id"])
     revised = movies.join(latest, "movie_id", "left_anti").union(latest.select(movies.columns))

@@ -9,7 +9,8 @@ The sum doesn't involve the term's own penalty. So each term is fitted by a sing
 share it. A whole grid of penalties reads the ratings no more often than a single fit does.
 
 Genres and year follow from the movie. Unless the grid is wide, they are fitted from sums per movie,
-so the ratings meet neither the catalog nor the movie effects for them.
+so the ratings meet neither the catalog nor the movie effects for them. A pass over the ratings then
+needs a single table of effects, which can be sent to them in slices once it outgrows a broadcast.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from halfstar.models.terms import (
 from halfstar.operators.combine import append_rows
 from halfstar.operators.features import rated
 from halfstar.operators.grouping import gathered, rating_totals
+from halfstar.operators.lookup import lookup_in_slices
 from halfstar.operators.split import seen_values
 from halfstar.parallel import map_concurrently
 from halfstar.scratch import discard, materialize
@@ -284,9 +286,8 @@ class Sweep:
         """Each movie's sums of what ``stages`` alone leave, over the ``_summed`` rows they know."""
         with self._leftovers_lock:
             if frozenset(after) not in self._leftovers:
-                known = f"count({' + '.join(stage.effect(after[0]) for stage in stages)}) _summed"
                 rows = self._ratings
-                table = self._subtract(rows, rows.count, stages, (MOVIE,), after, known)
+                table = self._subtract(rows, rows.count, stages, (MOVIE,), after, count_known=True)
                 self._leftovers[frozenset(after)] = _Totals.of("leftover", table, after)
             return self._leftovers[frozenset(after)]
 
@@ -297,30 +298,52 @@ class Sweep:
         stages: Sequence[_Totals],
         by: Terms,
         after: Sequence[Recipe],
-        *more: str,
+        count_known: bool = False,
     ) -> DataFrame:
-        """Store ``_n`` and ``_sums`` of ``source``, less the stages' effects on ``summed`` rows."""
-        tables = [(after[0].terms[stage.depth], stage.table) for stage in stages]
+        """Store ``_n`` and ``_sums`` of ``source``, less the stages' effects on ``summed`` rows.
+
+        ``count_known`` adds the number of rows that have those effects, as ``_summed``.
+        """
         keys = [term.key for term in by]
-        rows = join_terms(source.table, tables, self._movies, also_keys=keys)
+        parts, effects = self._join_effects(source, stages, keys, after)
         if source is self._ratings and not by[0].coarse:
-            rows = gathered(rows, by[0].key, self.n, len(after))
-
-        def residual_sum(recipe: Recipe) -> str:
-            effects = " + ".join(stage.effect(recipe) for stage in stages) or "0"
-            return f"sum({source.residual(recipe)} - {summed} * ({effects}))"
-
-        sums = ", ".join(map(residual_sum, after))
-        totals = materialize(
-            rows.groupBy(*keys).agg(
-                F.sum(source.count).alias("_n"),
-                F.expr(f"array({sums})" if len(after) > 1 else sums).alias("_sums"),
-                *map(F.expr, more),
-            )
-        )
+            parts = [gathered(rows, by[0].key, self.n, len(after)) for rows in parts]
+        counts = {"_n": f"sum({source.count})"}
+        if count_known:
+            counts["_summed"] = f"count({effects[0]})"
+        residuals = [f"{source.residual(r)} - {summed} * ({e})" for r, e in zip(after, effects)]
+        totals = _store_sums(parts, keys, counts, residuals)
         self._scratch.append(totals)
         return totals
 
+    def _join_effects(
+        self, source: _Totals, stages: Sequence[_Totals], keys: list[str], after: Sequence[Recipe]
+    ) -> tuple[list[DataFrame], list[str]]:
+        """The parts of ``source`` with ``keys`` and the stages, and each recipe's effect as SQL."""
+        tables = [(after[0].terms[stage.depth], stage.table) for stage in stages]
+        effects = [" + ".join(stage.effect(recipe) for stage in stages) or "0" for recipe in after]
+        if source is self._ratings and len(tables) == 1 and len(after) <= _MAX_SUMS_PER_MOVIE:
+            term, table = tables[0]
+            if not term.coarse and {term.key, *keys} <= set(source.table.columns):
+                return lookup_in_slices(source.table, table, term.key), effects
+        return [join_terms(source.table, tables, self._movies, also_keys=keys)], effects
+
+
+def _store_sums(
+    parts: Sequence[DataFrame], keys: list[str], counts: dict[str, str], residuals: Sequence[str]
+) -> DataFrame:
+    """A scratch table of the ``counts`` and the residuals' ``_sums``. Parts run one at a time."""
+    sums = [F.expr(f"sum({residual})") for residual in residuals]
+    columns = [F.expr(count).alias(name) for name, count in counts.items()]
+    columns.append((F.array(*sums) if len(sums) > 1 else sums[0]).alias("_sums"))
+    stored = [materialize(rows.groupBy(*keys).agg(*columns)) for rows in parts]
+    if len(stored) == 1:
+        return stored[0]
+    slots = [f"_sums[{i}]" for i in range(len(sums))] if len(sums) > 1 else ["_sums"]
+    totals = _store_sums([append_rows(stored)], keys, {n: f"sum({n})" for n in counts}, slots)
+    discard(*stored)
+    return totals
+
 
 def _share_lanes(recipes: Sequence[Recipe]) -> tuple[list[dict[Terms, Recipe]], list[int]]:
     """Put recipes in the same lane if they agree wherever they begin with the same terms.

@@ -8,6 +8,8 @@ The result is always that of a plain join. How it is reached depends on the meas
 - Two large sides need a shuffle, which would send all rows of a hot key to one task. Those rows are
   salted into several pieces instead, and the table's row for that key is repeated for each piece.
   While a task can hash its share of the table, the rows aren't sorted, and so never spill.
+
+Rows that are only summed can also stay where they are for a larger table: see `lookup_in_slices`.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ _HEAP_SHARE = 0.1
 _ROW_OVERHEAD = 40
 # The most stored bytes of a table per shuffle partition that are hashed and not sorted.
 _HASHED_BYTES = 8 << 20
+# Each slice of a table costs a scan of the rows. Beyond this many, the rows are shuffled instead.
+_MAX_SLICES = 8
 
 # Iterative jobs join the same DataFrame again and again. It is sampled only once.
 _hot_keys_found: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
@@ -114,6 +118,26 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return catch_up(joined).select(names)
 
 
+def lookup_in_slices(rows: DataFrame, table: DataFrame, key: str) -> list[DataFrame]:
+    """A left `lookup` as one or more parts, which are meant to be summed one after the other.
+
+    A table of a few times the `broadcast_room` is cut by key into slices that fit it, and each part
+    has the rows of one slice. The rows are then scanned once per slice, but not shuffled.
+    """
+    room = broadcast_room(rows.sparkSession)
+    many_rows = not is_small(table) and _outweighs(rows, table)
+    if not many_rows or (size := broadcast_bytes(table, _MAX_SLICES)) > _MAX_SLICES * room:
+        return [lookup(rows, table, key)]
+    slices = [(rows, table)]
+    if size > room:
+        n_slices = math.ceil(size / room)
+        # Equal keys of different types would hash differently.
+        number = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), n_slices)
+        slices = [(rows.where(number == i), table.where(number == i)) for i in range(n_slices)]
+    names = [*rows.columns, *table.drop(key).columns]
+    return [part.join(F.broadcast(piece), key, "left").select(names) for part, piece in slices]
+
+
 def broadcast_room(spark: SparkSession) -> float:
     """The memory that one join's measured broadcasts may take on the driver and on an executor."""
     context = spark.sparkContext
@@ -123,10 +147,10 @@ def broadcast_room(spark: SparkSession) -> float:
     return min(_MEMORY_PER_FILE_BYTE * broadcast_threshold(spark), _HEAP_SHARE * heap)
 
 
-def broadcast_bytes(table: DataFrame) -> float:
-    """The size of a table as a hash table; infinite if it is clearly too large or unknown."""
+def broadcast_bytes(table: DataFrame, n_slices: int = 1) -> float:
+    """A table's size as a hash table; infinite if unknown or clearly too large for ``n_slices``."""
     sizes = [_value_bytes(field) for field in table.schema]
-    too_large = estimated_bytes(table) > broadcast_room(table.sparkSession)
+    too_large = estimated_bytes(table) > n_slices * broadcast_room(table.sparkSession)
     if too_large or any(size is None for size in sizes):
         return math.inf
     return table.agg(F.sum(sum(map(F.zeroifnull, sizes), F.lit(_ROW_OVERHEAD)))).first()[0] or 0

@@ -3,7 +3,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Lookup, join_pairs, lookup, lookup_all
+from halfstar.operators.combine import append_rows
+from halfstar.operators.lookup import Lookup, join_pairs, lookup, lookup_all, lookup_in_slices
+from halfstar.scratch import materialize
 from tests.compare import assert_same_rows, executed_plan
 
 
@@ -70,3 +72,14 @@ def test_lookups_by_one_key_shuffle_the_rows_once(skewed, labels, nothing_is_sma
     others = labels.selectExpr("key", "length(label) AS size")
     joined = lookup_all(skewed, [Lookup(labels, "key"), Lookup(others, "key")])
     assert executed_plan(joined).count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_the_slices_of_a_lookup_add_up_to_a_plain_join(skewed, labels, configure, key_type):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    stored = materialize(labels.withColumn("key", F.col("key").cast(key_type)))
+    parts = lookup_in_slices(skewed, stored, "key")
+    assert len(parts) == 4
+    assert not any("hashpartitioning" in executed_plan(part) for part in parts)
+    plain = skewed.join(labels, "key", "left").select("payload", "key", "label")
+    assert_same_rows(append_rows(parts), plain)

@@ -9,8 +9,8 @@ from halfstar.models import personal
 from halfstar.models.factors import fit_factor_model
 from halfstar.models.genre import tag_records
 from halfstar.models.joint import fit_jointly
-from halfstar.models.sweep import fit_movie_user_model
-from halfstar.models.terms import MOVIE, MOVIE_USER, USER
+from halfstar.models.sweep import Sweep, fit_movie_user_model
+from halfstar.models.terms import FINAL_TERMS, MOVIE, MOVIE_USER, USER, Recipe
 from halfstar.operators import spreading
 from halfstar.operators.lookup import Lookup, lookup_all
 from halfstar.operators.similarity import similar_movies
@@ -63,6 +63,12 @@ def scaled_down(configure, monkeypatch):
     monkeypatch.setattr(spreading, "TASK_ROWS", 5000)
 
 
+@pytest.fixture
+def large_effects(scaled_down, configure):
+    """A limit under which neither the movie nor the user effects fit a single broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+
+
 @pytest.fixture
 def costs_of(spark, data_dir, tmp_path):
     """Runs a job, checks its result against SQL, and returns its costs."""
@@ -143,7 +149,15 @@ def test_ablation_does_not_shuffle_the_ratings(costs_of):
 def test_ablation_shuffles_a_rating_three_times_if_no_effects_can_be_broadcast(costs_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "4k")
     costs = costs_of(evaluation.effect_ablation, evaluation_sql.ABLATION_SQL)
-    assert 3 * N_RATINGS < costs.shuffled_rows < 5 * N_RATINGS
+    # No table fits a broadcast whole, but its slices do, so only sums and holdout rows move.
+    assert 0.3 * N_RATINGS < costs.shuffled_rows < 1.5 * N_RATINGS
+    assert costs.shuffles_of(0.1 * N_RATINGS) == 0
+
+
+def test_ablation_shuffles_the_ratings_if_effects_need_too_many_slices(costs_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "512")
+    costs = costs_of(evaluation.effect_ablation, evaluation_sql.ABLATION_SQL)
+    assert costs.shuffles_of(N_RATINGS) == 3
 
 
 @pytest.mark.parametrize("threshold", ["32k", "4k"])
@@ -234,3 +248,20 @@ def test_tastes_are_summed_in_tasks_of_bounded_size(spark, data_dir, tmp_path):
     assert costs.most_rows_of_a_task < 1.4 * spreading.TASK_ROWS
     curve = tuning.model_user_genre_taste(spark, data_dir)
     assert_matches_sql(curve, tuning_sql.TASTE_CURVE_SQL, data_dir)
+
+
+def test_retraining_with_large_effects_does_not_shuffle_the_ratings(costs_of, large_effects):
+    costs = costs_of(maintenance.retrain_and_promote, maintenance_sql.PROMOTION_SQL)
+    assert costs.shuffled_rows < N_RATINGS
+
+
+def test_a_fit_in_slices_equals_one_in_a_single_pass(spark, data_dir, configure):
+    with_null_keys = "nullif(user_id, 5) user_id", "nullif(movie_id, 5) movie_id", "rating", "ts"
+    train = read_table(spark, data_dir, "ratings").selectExpr(*with_null_keys)
+    movies = read_table(spark, data_dir, "movies")
+    recipes = [Recipe.of(FINAL_TERMS, penalty) for penalty in (0, 5)]
+    whole = Sweep(train, recipes, movies)
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    sliced = Sweep(train, recipes, movies)
+    for recipe in recipes:
+        assert_same_rows(sliced.model(recipe).effect_rows(), whole.model(recipe).effect_rows())
