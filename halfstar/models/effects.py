@@ -51,7 +51,7 @@ class EffectModel:
             for term, table in self.tables.items()
         ]
         effects = [F.col(f"{term.name}_effect") for term in self.tables]
-        joined = join_terms(rows, [*tables, *extras], movies)
+        joined = join_terms(rows, [*tables, *extras], movies, catalog_last=not extras)
         if known_only:
             joined = joined.dropna(subset=[f"{t.name}_n" for t in self.tables if not t.coarse])
         return joined.withColumns(

@@ -82,11 +82,13 @@ def join_terms(
     movies: DataFrame | None = None,
     known_only: bool = False,
     also_keys: Iterable[str] = (),
+    catalog_last: bool = False,
 ) -> DataFrame:
     """Look up each table by its term's key.
 
     Keys that ``rows`` lacks, genres and release year, are first fetched from ``movies``; so are
     ``also_keys``. With ``known_only``, rows whose user or movie is in no table are dropped.
+    ``catalog_last`` suits narrow tables: no shuffle by user then carries the catalog's columns.
     """
     lookups = [
         Lookup(table, term.key, "inner" if known_only else "left")
@@ -102,5 +104,8 @@ def join_terms(
     # Lookups by the same key go next to each other, where they share a shuffle.
     order = [step.on for step in lookups]
     lookups.sort(key=lambda step: order.index(step.on))
-    lookups += [Lookup(table, term.key, null_safe=True) for term, table in tables if term.coarse]
-    return lookup_all(rows, lookups)
+    coarse = [Lookup(table, term.key, null_safe=True) for term, table in tables if term.coarse]
+    added = [name for step in lookups + coarse for name in step.table.columns if name != step.on]
+    if missing and catalog_last:
+        lookups.sort(key=lambda step: step.on == MOVIE.key)
+    return lookup_all(rows, lookups + coarse).select(*rows.columns, *added)

@@ -34,8 +34,16 @@ class Costs:
     @property
     def output_rows(self) -> int:
         """The rows that all steps of all plans have put out."""
+        return self._total("number of output rows")
+
+    @property
+    def uncompressed_bytes(self) -> int:
+        """The size in memory of all shuffled rows."""
+        return self._total("data size")
+
+    def _total(self, name: str) -> int:
         metrics = (metric for task in self.tasks for metric in task["Task Info"]["Accumulables"])
-        return sum(int(m["Update"]) for m in metrics if m.get("Name") == "number of output rows")
+        return sum(int(m["Update"]) for m in metrics if m.get("Name") == name)
 
     def shuffles_of(self, n_rows: float) -> int:
         """The number of shuffles of at least so many rows."""

@@ -9,7 +9,7 @@ from halfstar.models import personal
 from halfstar.models.factors import fit_factor_model
 from halfstar.models.genre import tag_records
 from halfstar.models.joint import fit_jointly
-from halfstar.models.sweep import Sweep, fit_movie_user_model
+from halfstar.models.sweep import Sweep, fit_final_model, fit_movie_user_model
 from halfstar.models.terms import FINAL_TERMS, MOVIE, MOVIE_USER, USER, Recipe
 from halfstar.operators import spreading
 from halfstar.operators.lookup import Lookup, lookup_all
@@ -265,3 +265,19 @@ def test_a_fit_in_slices_equals_one_in_a_single_pass(spark, data_dir, configure)
     sliced = Sweep(train, recipes, movies)
     for recipe in recipes:
         assert_same_rows(sliced.model(recipe).effect_rows(), whole.model(recipe).effect_rows())
+
+
+def test_predictions_with_large_effects_do_not_shuffle_the_ratings(costs_of, large_effects):
+    costs = costs_of(evaluation.predict_ratings, evaluation_sql.HOLDOUT_PREDICTIONS_SQL)
+    assert costs.shuffled_rows < N_RATINGS
+
+
+def test_predicted_rows_do_not_carry_genres_through_a_shuffle(
+    spark, data_dir, tmp_path, large_effects
+):
+    ratings = read_table(spark, data_dir, "ratings")
+    movies = read_table(spark, data_dir, "movies").withColumn("genres", F.repeat("genres", 100))
+    model = fit_final_model(ratings, movies)
+    with recorded(spark, tmp_path) as costs:
+        materialize(model.predict(ratings, movies))
+    assert costs.uncompressed_bytes < 300 * N_RATINGS
