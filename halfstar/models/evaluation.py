@@ -114,12 +114,16 @@ def stepwise_gains(
     ``se`` is the standard error of that ``gain``. Both models score the same rows, and a user's
     ratings aren't independent, so it comes from the paired differences summed per user.
     """
-    scored = Sweep(train, recipes, movies).predict(holdout, known_only=True)
-    saving = "pow(rating - predictions[recipe - 1], 2) - pow(rating - predictions[recipe], 2)"
+    scored = Sweep(train, recipes, movies).predict(holdout.drop("ts"), known_only=True)
+    squares = [f"pow(rating - predictions[{i}], 2)" for i in range(len(recipes))]
+    savings = ", ".join(
+        f"struct({i} AS recipe, sum({squares[i - 1]} - {squares[i]}) AS saved)"
+        for i in range(1, len(recipes))
+    )
     per_user = (
-        scored.withColumn("recipe", F.expr(f"explode(sequence(1, {len(recipes) - 1}))"))
-        .groupBy("recipe", "user_id")
-        .agg(F.expr("double(count(*)) AS n"), F.expr(f"sum({saving}) AS saved"))
+        scored.groupBy("user_id")
+        .agg(F.expr("double(count(*)) AS n"), F.expr(f"array({savings}) AS savings"))
+        .selectExpr("n", "inline(savings)")
     )
     gain = "(sum(saved) / sum(n))"
     # The sum over users of (saved - gain * n) ** 2, multiplied out so that one pass is enough.

@@ -325,6 +325,10 @@ class Sweep:
         if source is self._ratings and len(tables) == 1 and len(after) <= _MAX_SUMS_PER_MOVIE:
             term, table = tables[0]
             if not term.coarse and {term.key, *keys} <= set(source.table.columns):
+                if len(effects) <= len(stages[0].after):
+                    # The effects alone are narrower than counts and sums, so take fewer slices.
+                    named = {f"_effect_{i}": F.expr(effect) for i, effect in enumerate(effects)}
+                    table, effects = table.withColumns(named).select(term.key, *named), list(named)
                 return lookup_in_slices(source.table, table, term.key), effects
         return [join_terms(source.table, tables, self._movies, also_keys=keys)], effects
 

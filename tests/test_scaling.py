@@ -281,3 +281,10 @@ def test_predicted_rows_do_not_carry_genres_through_a_shuffle(
     with recorded(spark, tmp_path) as costs:
         materialize(model.predict(ratings, movies))
     assert costs.uncompressed_bytes < 300 * N_RATINGS
+
+
+def test_model_gains_with_large_effects_do_not_shuffle_the_ratings(costs_of, large_effects):
+    costs = costs_of(evaluation.model_gain_significance, evaluation_sql.STEPWISE_GAINS_SQL)
+    assert costs.shuffled_rows < N_RATINGS
+    # The largest shuffles add up three slices of sums by movie and two of sums by user.
+    assert costs.shuffles_of(6001) == 0
