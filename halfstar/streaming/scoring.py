@@ -66,8 +66,10 @@ def daily_model_error(
     """
 
     def update(events: DataFrame, before: Version | None) -> Update:
-        amounts = model.predict(events, movies).select(
-            utc_date().alias("rating_day"),
+        # Lookups salt by every integer column, which would keep ids and times in their shuffles.
+        dated = events.withColumn("rating_day", utc_date()).drop("event_id", "ts")
+        amounts = model.predict(dated, movies).select(
+            "rating_day",
             F.expr("1L AS n"),
             F.expr("bigint(prediction IS NOT NULL) AS n_scored"),
             F.pow(residual(), 2).alias("squares"),

@@ -288,3 +288,8 @@ def test_model_gains_with_large_effects_do_not_shuffle_the_ratings(costs_of, lar
     assert costs.shuffled_rows < N_RATINGS
     # The largest shuffles add up three slices of sums by movie and two of sums by user.
     assert costs.shuffles_of(6001) == 0
+
+
+def test_daily_errors_with_large_effects_do_not_shuffle_the_ratings(costs_of, large_effects):
+    costs = costs_of(streams.stream_model_error, streams_sql.DAILY_ERRORS_SQL)
+    assert costs.shuffled_rows < N_RATINGS
