@@ -75,7 +75,9 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's validation errors per single genre."""
     train, holdout, movies = read_model_inputs(spark, data_dir)
-    predictions = evaluation.validation_predictions(fit_final_model(train, movies), holdout, movies)
+    model = fit_final_model(train, movies)
+    # Lookups salt by every integer column, which would keep the times in their shuffles.
+    predictions = evaluation.validation_predictions(model, holdout.drop("ts"), movies)
     return evaluation.error_by_genre(predictions)
 
 

@@ -293,3 +293,8 @@ def test_model_gains_with_large_effects_do_not_shuffle_the_ratings(costs_of, lar
 def test_daily_errors_with_large_effects_do_not_shuffle_the_ratings(costs_of, large_effects):
     costs = costs_of(streams.stream_model_error, streams_sql.DAILY_ERRORS_SQL)
     assert costs.shuffled_rows < N_RATINGS
+
+
+def test_errors_by_genre_with_large_effects_do_not_shuffle_the_ratings(costs_of, large_effects):
+    costs = costs_of(evaluation.error_by_genre, evaluation_sql.ERROR_BY_GENRE_SQL)
+    assert costs.shuffled_rows < N_RATINGS
