@@ -133,11 +133,24 @@ def lookup_in_slices(rows: DataFrame, table: DataFrame, key: str) -> list[DataFr
         n_slices = math.ceil(size / room)
         # Equal keys of different types would hash differently.
         number = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), n_slices)
-        slices = [(rows.where(number == i), table.where(number == i)) for i in range(n_slices)]
+        n_tasks = _tasks_per_slice(rows, n_slices)
+        slices = [
+            (rows.where(number == i).coalesce(n_tasks), table.where(number == i))
+            for i in range(n_slices)
+        ]
     names = [*rows.columns, *table.drop(key).columns]
     return [part.join(F.broadcast(piece), key, "left").select(names) for part, piece in slices]
 
 
+def _tasks_per_slice(rows: DataFrame, n_slices: int) -> int:
+    """So few that each keeps as many rows as in a plain scan, and its sums save as much."""
+    spark = rows.sparkSession
+    task_bytes = n_slices * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    # The planner's guess for a join can exceed any number of tasks.
+    n_tasks = min(estimated_bytes(rows) // task_bytes + 1, 2**31 - 1)
+    return max(spark.sparkContext.defaultParallelism, n_tasks)
+
+
 def broadcast_room(spark: SparkSession) -> float:
     """The memory that one join's measured broadcasts may take on the driver and on an executor."""
     context = spark.sparkContext

@@ -12,7 +12,7 @@ from halfstar.models.joint import fit_jointly
 from halfstar.models.sweep import Sweep, fit_final_model, fit_movie_user_model
 from halfstar.models.terms import FINAL_TERMS, MOVIE, MOVIE_USER, USER, Recipe
 from halfstar.operators import spreading
-from halfstar.operators.lookup import Lookup, lookup_all
+from halfstar.operators.lookup import Lookup, lookup_all, lookup_in_slices
 from halfstar.operators.similarity import similar_movies
 from halfstar.plans import (
     evaluation,
@@ -30,7 +30,7 @@ from halfstar.plans import (
     tuning,
     tuning_sql,
 )
-from halfstar.scratch import materialize
+from halfstar.scratch import estimated_bytes, materialize
 from halfstar.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.costs import recorded
@@ -298,3 +298,20 @@ def test_daily_errors_with_large_effects_do_not_shuffle_the_ratings(costs_of, la
 def test_errors_by_genre_with_large_effects_do_not_shuffle_the_ratings(costs_of, large_effects):
     costs = costs_of(evaluation.error_by_genre, evaluation_sql.ERROR_BY_GENRE_SQL)
     assert costs.shuffled_rows < N_RATINGS
+
+
+def test_scoring_requests_with_large_effects_does_not_shuffle_the_ratings(costs_of, large_effects):
+    costs = costs_of(serving.score_requested_pairs, serving_sql.REQUEST_SCORES_SQL)
+    assert costs.shuffled_rows < N_RATINGS
+
+
+def test_slices_do_not_multiply_the_tasks_that_send_partial_sums(
+    spark, data_dir, configure, large_effects
+):
+    ratings = read_table(spark, data_dir, "ratings")
+    n_tasks = 6 * spark.sparkContext.defaultParallelism
+    configure("spark.sql.files.maxPartitionBytes", str(estimated_bytes(ratings) // n_tasks))
+    users = spark.range(3000).selectExpr("id AS user_id", "sin(id) AS effect")
+    parts = lookup_in_slices(ratings, users, "user_id")
+    assert len(parts) == 3 and sum(part.count() for part in parts) == N_RATINGS
+    assert sum(part.rdd.getNumPartitions() for part in parts) <= n_tasks + len(parts)
